@@ -1,0 +1,100 @@
+"""Many text files, each with a header of its own, as blocks of lines.
+
+Blocks are the unit of work, so a file that holds a third of all lines is parsed by many tasks.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seriesmill.cluster import across_cores, materialize
+from seriesmill.functions.delimited import (
+    first_line,
+    split_lines,
+    utf8_text,
+    without_byte_order_mark,
+)
+from seriesmill.functions.evaluation import once
+
+BLOCK_LINES = 20_000
+BLOCK_BYTES = 8 << 20
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """Files named by the columns ``keys``.
+
+    ``headers`` has one row per file. Its ``header`` is the first non-empty line, the empty string
+    without one, and null if the file is not UTF-8. ``blocks`` adds runs of the file's non-empty
+    ``lines``, header included, with the number of ``lines_before`` each run.
+    """
+
+    keys: list[str]
+    headers: DataFrame
+    blocks: DataFrame
+
+
+def from_contents(files: DataFrame, block_lines: int = BLOCK_LINES) -> TextFiles:
+    """Open files whose bytes are in the column ``content``; all other columns name them."""
+    keys = [name for name in files.columns if name != "content"]
+    text = utf8_text(without_byte_order_mark(F.col("content")))
+    opened = files.select(*keys, once(text).alias("text")).select(
+        *keys, first_line(F.col("text")).alias("header"), split_lines(F.col("text")).alias("lines")
+    )
+    last_line = F.greatest(F.array_size("lines") - 1, F.lit(0))
+    runs = F.transform(
+        F.sequence(F.lit(0), last_line, F.lit(block_lines)),
+        lambda start: F.struct(
+            start.cast("bigint").alias("lines_before"),
+            F.slice("lines", start + 1, block_lines).alias("lines"),
+        ),
+    )
+    blocks = across_cores(opened.select(*keys, "header", F.inline(runs)), *keys, "lines_before")
+    return TextFiles(keys, opened.drop("lines"), blocks)
+
+
+def from_ranges(
+    files: DataFrame, read_ranges: Callable[[DataFrame], DataFrame], block_bytes: int = BLOCK_BYTES
+) -> TextFiles:
+    """Open stored files of any size, listed with their ``size_bytes``, by byte ranges.
+
+    ``read_ranges`` adds as ``content`` the lines that begin from ``start`` up to ``end``. A first
+    pass checks the encoding and counts the lines of every range. That places each range in its
+    file, so the second pass needs no shuffle of the text.
+    """
+    keys = [name for name in files.columns if name != "size_bytes"]
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes))
+    ranges = files.select(*keys, F.explode(starts).alias("start"))
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.withColumn("end", F.col("start") + block_bytes)
+        content = F.col("content")
+        content = F.when(F.col("start") == 0, without_byte_order_mark(content)).otherwise(content)
+        read = read_ranges(across_cores(wanted, *keys, "start"))
+        return read.withColumn("text", utf8_text(content))
+
+    summaries = with_text(ranges).select(
+        *keys,
+        "start",
+        first_line(F.col("text")).alias("first_line"),
+        F.array_size(split_lines(F.col("text"))).alias("line_count"),
+    )
+    so_far = Window.partitionBy(*keys).orderBy("start")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_utf8 = F.bool_and(F.col("first_line").isNotNull()).over(whole_file)
+    header = F.first(F.nullif("first_line", F.lit("")), ignorenulls=True).over(whole_file)
+    placed = materialize(
+        summaries.select(
+            *keys,
+            "start",
+            F.when(is_utf8, F.coalesce(header, F.lit(""))).alias("header"),
+            (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),
+        )
+    )
+    blocks = with_text(placed.filter(F.col("header") != "")).select(
+        *keys, "header", "lines_before", split_lines(F.col("text")).alias("lines")
+    )
+    return TextFiles(keys, placed.filter(F.col("start") == 0).select(*keys, "header"), blocks)
