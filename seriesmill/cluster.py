@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them, which only reads the Parquet footers."""
+    """Materialize ``rows`` and count them, which reads only the Parquet footers."""
     stored = materialize(rows)
     return stored, stored.count()
 
@@ -72,6 +72,15 @@ def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
+def widened(scan: DataFrame, column: str) -> DataFrame:
+    """Deal a scan out by ``column`` if its files are too few to occupy half the cores.
+
+    Documents compress so well that minutes of parsing can lie in one small file.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return across_cores(scan, column) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -13,11 +13,9 @@ MISSING_TOKENS = (
 )
 
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-NUMBER_LIMIT = 1e15
-YEAR_LIMIT = 1e4
 
-# The right-aligned decimals that nearly all cells hold; these can be cast without trimming.
-_PLAIN_NUMBER_PATTERN = r"\A *+-?[0-9]++\.?[0-9]*+\z"
+# The most digits that a number, and a year, may have before the decimal point.
+NUMBER_DIGITS, YEAR_DIGITS = 15, 4
 
 
 def trimmed(cell: Column) -> Column:
@@ -41,17 +39,20 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~is_missing(cell), cell)
 
 
-def to_number(cell: Column, limit: float = NUMBER_LIMIT) -> Column:
-    """Read a decimal number smaller in size than ``limit``; anything else gives null.
-
-    The pattern keeps out what a bare cast would accept, such as ``1d``, ``0x1p3`` and ``inf``.
-    """
+def _any_number(cell: Column, digits: int) -> Column:
+    """The pattern keeps out what a bare cast would accept, such as ``1d`` and ``0x1p3``."""
     bare = F.btrim(cell, F.lit(WHITESPACE))
-    text = F.when(cell.rlike(_PLAIN_NUMBER_PATTERN), cell).when(bare.rlike(NUMBER_PATTERN), bare)
-    # Clamping, unlike a range test, names the number once and so parses it once.
-    clamped = F.greatest(F.least(text.cast("double"), F.lit(limit)), F.lit(-limit))
+    number = bare.try_cast("double")
+    return F.when(bare.rlike(NUMBER_PATTERN) & (F.abs(number) < 10**digits), number)
+
+
+def to_number(cell: Column) -> Column:
+    """Read a decimal number, with any padding, sign and exponent; anything else gives null."""
+    # Nearly all cells are short right-aligned decimals, which need no trimming and no size check.
+    is_plain = cell.rlike(rf"\A *+-?[0-9]{{1,{NUMBER_DIGITS - 1}}}+(?:\.[0-9]*+)?+\z")
+    number = F.when(is_plain, cell.try_cast("double")).otherwise(_any_number(cell, NUMBER_DIGITS))
     # Adding zero turns minus zero into zero.
-    return F.nullif(F.nullif(clamped, F.lit(limit)), F.lit(-limit)) + 0.0
+    return number + 0.0
 
 
 def to_integer(cell: Column) -> Column:
@@ -61,7 +62,9 @@ def to_integer(cell: Column) -> Column:
 
 def to_year(cell: Column) -> Column:
     """Read a year of at most four digits, which bounds every per-series and per-area calendar."""
-    return to_number(cell, YEAR_LIMIT).cast("bigint")
+    year = cell.try_cast("bigint")
+    is_plain = (F.octet_length(cell) == YEAR_DIGITS) & (cell <= "9999") & (year >= 1000)
+    return F.when(is_plain, year).otherwise(_any_number(cell, YEAR_DIGITS).cast("bigint"))
 
 
 def settled(figure: Column) -> Column:

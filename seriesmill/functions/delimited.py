@@ -30,13 +30,19 @@ def first_line(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)", 1)
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a line. A cell in double quotes may hold tabs and doubled quotes."""
-
-    def unquoted(cell: Column) -> Column:
-        inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(rf"\A{_QUOTED_CELL}\z"), inside).otherwise(cell)
-
+def raw_cells(line: Column) -> Column:
+    """The cells of a line as written. A cell in double quotes may hold tabs and doubled quotes."""
     cell_and_tab = F.lit(rf"({_QUOTED_CELL}|[^\t]*+)\t")
     cells = F.regexp_extract_all(F.concat(line, F.lit("\t")), cell_and_tab, 1)
-    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, "\t"))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, "\t"))
+
+
+def unquoted(cell: Column) -> Column:
+    """The text of a raw cell."""
+    is_quoted = cell.startswith('"') & cell.rlike(rf"\A{_QUOTED_CELL}\z")
+    return F.when(is_quoted, F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")).otherwise(cell)
+
+
+def split_cells(line: Column) -> Column:
+    """The texts of all cells of a line."""
+    return F.transform(raw_cells(line), unquoted)

@@ -5,7 +5,8 @@ Documents are therefore opened by Python's ``json``, in Arrow batches; the rest
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from types import NoneType
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,31 +48,36 @@ def _storable(text: str) -> str:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
-def _type_and_text(value) -> tuple[str, str | None]:
-    match value:
-        case _NumberText():
-            return "number", value
-        case str():
-            return "string", _storable(value)
-        case bool():
-            return "boolean", "true" if value else "false"
-        case list():
-            return "array", None
-        case tuple():
-            return "object", None
-    return "null", None
+_JSON_TYPES = {
+    _NumberText: "number",
+    str: "string",
+    bool: "boolean",
+    NoneType: "null",
+    list: "array",
+    tuple: "object",
+}
 
 
-def _members(pairs: tuple, flatten: bool, prefix: str = "") -> Iterator[tuple[str, object]]:
-    """Yield an object's members in order; of equal names only the last counts."""
+def _scalar_text(value) -> str | None:
+    if isinstance(value, str):
+        return _storable(value)
+    return json.dumps(value) if isinstance(value, bool) else None
+
+
+def _members(pairs: tuple) -> Iterable[tuple[str, object]]:
+    """An object's members in order; of equal names only the last counts."""
+    if len(dict(pairs)) == len(pairs):
+        return pairs
     last_places = {name: place for place, (name, _) in enumerate(pairs)}
-    for place, (name, value) in enumerate(pairs):
-        if place != last_places[name]:
-            continue
-        if flatten and isinstance(value, tuple):
-            yield from _members(value, flatten, f"{prefix}{name}.")
+    return [pairs[place] for place in sorted(last_places.values())]
+
+
+def _leaves(pairs: tuple, prefix: str = "") -> Iterator[tuple[str, object]]:
+    for name, value in _members(pairs):
+        if isinstance(value, tuple):
+            yield from _leaves(value, f"{prefix}{name}.")
         else:
-            yield _storable(prefix + name), value
+            yield prefix + name, value
 
 
 def parse_document(
@@ -89,28 +95,30 @@ def parse_document(
     """
 
     def described(record: tuple) -> list[tuple]:
-        named = ((name, column_name(name), value) for name, value in _members(record, flatten))
         return [
-            (name, column, *_type_and_text(value))
-            for name, column, value in named
+            (_storable(name), _storable(column), _JSON_TYPES[type(value)], _scalar_text(value))
+            for name, value in (_leaves(record) if flatten else _members(record))
+            for column in [column_name(name)]
             if columns is None or column in columns
         ]
 
-    def records(document) -> list[tuple] | None:
-        data = dict(document).get(RECORDS_MEMBER) if isinstance(document, tuple) else None
-        if not isinstance(data, list):
-            return None
-        return [(pos, described(item)) for pos, item in enumerate(data) if isinstance(item, tuple)]
+    def opened(text: str | None, decoder: json.JSONDecoder) -> tuple[bool, list | None]:
+        try:
+            document = decoder.decode(text or "")
+            data = dict(document).get(RECORDS_MEMBER) if isinstance(document, tuple) else None
+            if not isinstance(data, list):
+                return True, None
+            objects = ((pos, item) for pos, item in enumerate(data) if isinstance(item, tuple))
+            return True, [(pos, described(item)) for pos, item in objects]
+        except (ValueError, RecursionError):
+            return False, None
 
     @F.arrow_udf(_SPARK_DOCUMENT)
     def parse(bodies: pa.Array) -> pa.Array:
-        decoder, documents = _decoder(), []
-        for text in bodies.to_pylist():
-            try:
-                documents.append((True, records(decoder.decode(text or ""))))
-            except (ValueError, RecursionError):
-                documents.append((False, None))
-        return pa.array(documents, _ARROW_DOCUMENT)
+        # An API mostly repeats its last answer, so each distinct text is opened once.
+        decoder, distinct = _decoder(), bodies.dictionary_encode(null_encoding="encode")
+        documents = [opened(text, decoder) for text in distinct.dictionary.to_pylist()]
+        return pa.array(documents, _ARROW_DOCUMENT).take(distinct.indices)
 
     return parse(body)
 

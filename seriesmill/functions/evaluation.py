@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def once(expression: Column) -> Column:
     Like any generator, this must be the outermost expression of its column.
     """
     return F.explode(F.array(expression))
+
+
+def bound(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``expression`` once and pass it to ``use``, which may name it many times."""
+    return F.transform(F.array(expression), use)[0]

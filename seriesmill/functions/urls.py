@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seriesmill.functions.evaluation import bound
+
 # The leading parts of a URL, after RFC 3986 section 3. Each includes its delimiter.
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = r"//[^/?#]*+"
@@ -47,8 +49,8 @@ def _remove_dot_segments(path: Column) -> Column:
 
 def _normalize_path(url: Column) -> Column:
     origin, path, rest = (_match(url, f"({_ORIGIN})({_PATH})(.*)", part) for part in (1, 2, 3))
-    has_dot_segment = url.rlike(r"[:/]\.\.?(?:[/?#]|\z)")
-    return F.when(has_dot_segment, F.concat(origin, _remove_dot_segments(path), rest)).otherwise(url)
+    normalized = F.concat(origin, _remove_dot_segments(path), rest)
+    return F.when(url.rlike(r"[:/]\.\.?(?:[/?#]|\z)"), normalized).otherwise(url)
 
 
 def resolve(base: Column, link: Column) -> Column:
@@ -68,6 +70,6 @@ def resolve(base: Column, link: Column) -> Column:
     resolved = (
         F.when(without_fragment(link) == "", F.concat(without_fragment(base), link))
         .when(link.startswith("?"), F.concat(document, link))
-        .otherwise(_normalize_path(F.concat(inherited, link)))
+        .otherwise(bound(F.concat(inherited, link), _normalize_path))
     )
     return F.when(base.rlike(rf"\A{_SCHEME}"), resolved)

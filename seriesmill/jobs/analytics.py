@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.cluster import concurrently
+from seriesmill.cluster import concurrently, materialize
 from seriesmill.jobs.quarantine import OnJunk, check_junk
+from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import (
     Profile,
     clean_population,
@@ -23,7 +24,6 @@ from seriesmill.operators.reports import (
     statistics_log,
     summarize_reports,
 )
-from seriesmill.sources.buckets import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.sources.files import read_population_document, read_series_file
 from seriesmill.sources.tables import Table, publish
 
@@ -41,22 +41,23 @@ def analyse_files(
 
     The strict profile also publishes ``junk_lines`` and ``junk_records``, or fails on them.
     """
+    # The text is split into cells once, so all reports also see the same version of the file.
     lines, records = concurrently(
         spark,
-        partial(read_series_file, spark, series_path),
-        partial(read_population_document, spark, population_path),
+        lambda: materialize(read_series_file(spark, series_path)),
+        lambda: read_population_document(spark, population_path),
     )
     junk = {}
     if Profile(profile) is Profile.STRICT:
         junk["junk_lines"] = check_junk(junk_lines(lines), on_junk)
         junk["junk_records"] = check_junk(junk_records(records), on_junk)
-    reports = build_reports(clean_series(lines, profile), clean_population(records, profile), settings)
-    stored = publish(output, **reports._asdict(), **junk)
+    series, population = clean_series(lines, profile), clean_population(records, profile)
+    stored = publish(output, **build_reports(series, population, settings)._asdict(), **junk)
     return Reports(*[stored[name] for name in Reports._fields])
 
 
 def write_log(output: str, **sections: DataFrame) -> None:
-    """Replace ``<output>/<section>`` by UTF-8 text whose files, taken by name, are in line order."""
+    """Replace ``<output>/<section>`` by numbered files of UTF-8 text, in line order."""
     spark = next(iter(sections.values())).sparkSession
 
     def write(name: str) -> None:
@@ -66,6 +67,16 @@ def write_log(output: str, **sections: DataFrame) -> None:
     concurrently(spark, *[partial(write, name) for name in sections])
 
 
+def log_reports(reports: Reports, output: str) -> None:
+    """Write the statistics, the first best years and the joined rows to ``<output>/log``."""
+    write_log(
+        f"{output}/log",
+        population_stats=statistics_log(reports.population_stats),
+        best_year=best_year_log(reports.best_year),
+        series_population=series_population_log(reports.series_population),
+    )
+
+
 def analyse_folder(
     spark: SparkSession,
     folder: str,
@@ -78,10 +89,5 @@ def analyse_folder(
     """The unattended run: publish one bucket's reports and their log, and return the summary."""
     inputs = f"{folder}/{series_key}", f"{folder}/{population_key}"
     reports = analyse_files(spark, *inputs, output, profile, settings)
-    write_log(
-        f"{output}/log",
-        population_stats=statistics_log(reports.population_stats),
-        best_year=best_year_log(reports.best_year),
-        series_population=series_population_log(reports.series_population),
-    )
+    log_reports(reports, output)
     return summarize_reports(reports)

@@ -13,8 +13,8 @@ from seriesmill.operators.columns import extract
 from seriesmill.operators.reports import sum_by_year
 from seriesmill.operators.responses import NO_RECORDS, RECORD_COLUMNS, open_responses, typed_records
 from seriesmill.operators.series_files import combine_files, file_lines, unreadable_files
+from seriesmill.operators.text_files import TextFiles
 from seriesmill.sources.tables import Table, publish
-from seriesmill.sources.text_files import TextFiles
 
 
 def publish_series(lines: DataFrame, output: str, on_junk: OnJunk = OnJunk.QUARANTINE) -> DataFrame:
@@ -32,7 +32,7 @@ def publish_population(
 
 
 def publish_records(responses: DataFrame, output: str) -> DataFrame:
-    """Store the tables ``records`` and ``unusable_responses`` below ``output``; return the first."""
+    """Store ``records`` and ``unusable_responses`` below ``output``; return the first."""
     lacks_records = F.col("document.records").isNull()
     opened = open_responses(responses, RECORD_COLUMNS)
     opened = materialize(opened.withColumn("body", F.when(lacks_records, F.col("body"))))
@@ -41,7 +41,7 @@ def publish_records(responses: DataFrame, output: str) -> DataFrame:
 
 
 def publish_combined_files(files: TextFiles, output: str) -> DataFrame:
-    """Store ``series``, ``unreadable_files`` and ``junk_lines`` below ``output``; return the first."""
+    """Store ``series``, ``unreadable_files`` and ``junk_lines``, and return the first."""
     lines = materialize(file_lines(files))
     return publish(
         output,
@@ -66,7 +66,7 @@ def export(
     columns: Sequence[str] | None = None,
     renames: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace ``<output>/<format>`` by an extract of ``rows`` and return each format as read back."""
+    """Replace ``<output>/<format>`` by an extract of ``rows``; return each as read back."""
     chosen = extract(rows, where, columns, renames)
     if len(file_formats) > 1:
         chosen = materialize(chosen)

@@ -9,6 +9,7 @@ from seriesmill.cluster import concurrently, materialize
 from seriesmill.functions.cells import to_integer, to_year
 from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
+from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
@@ -19,12 +20,16 @@ from seriesmill.operators.reports import (
 )
 from seriesmill.operators.responses import FIGURE_COLUMNS, document_problem, figure_cells
 from seriesmill.operators.series_files import file_lines, file_problems
-from seriesmill.sources.buckets import CURRENT_SERIES_KEY, POPULATION_KEY, Buckets, object_of_each
+from seriesmill.sources.buckets import Buckets, object_of_each
 from seriesmill.sources.tables import Table
 
 FAILED = "failed"
 
 _BY_FEED = ["feed_id"]
+_SUMMARY_SCHEMA = (
+    "feed_id bigint, status string, mean_population double, std_population double, "
+    "best_years_count bigint, report_rows bigint, reason string"
+)
 _REPORT_SCHEMAS = {
     "population_stats": "records bigint, mean_population double, std_population double",
     "best_year": "series_id string, year bigint, value double",
@@ -76,10 +81,7 @@ class FeedReports:
         self.spark = spark
         self.profile = Profile(profile)
         self.settings = settings
-        self._summary = Table(spark, f"{output}/summary", _BY_FEED, schema=(
-            "feed_id bigint, status string, mean_population double, std_population double, "
-            "best_years_count bigint, report_rows bigint, reason string"
-        ))
+        self._summary = Table(spark, f"{output}/summary", _BY_FEED, schema=_SUMMARY_SCHEMA)
         self._reports = [
             Table(spark, f"{output}/{name}", _BY_FEED, schema=f"feed_id bigint, {columns}")
             for name, columns in _REPORT_SCHEMAS.items()
@@ -99,8 +101,8 @@ class FeedReports:
         }
         inputs, series = concurrently(
             self.spark,
-            partial(materialize, _with_reason(feeds, found).select("feed_id", "records", "reason")),
-            partial(materialize, clean_series(file_lines(files), self.profile, "line_no", _BY_FEED)),
+            lambda: materialize(_with_reason(feeds, found).select("feed_id", "records", "reason")),
+            lambda: materialize(clean_series(file_lines(files), self.profile, "line_no", _BY_FEED)),
         )
         usable = inputs.filter(F.col("reason").isNull())
         reports = build_reports(

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.functions.documents import compact_json
-from seriesmill.jobs.landing import JSON_CONTENT_TYPE, judge_responses, population_objects
+from seriesmill.jobs.landing import JSON_CONTENT_TYPE, population_objects
 from seriesmill.jobs.mirror import MirrorRun, mirror_feeds
+from seriesmill.layout import POPULATION_KEY
 from seriesmill.operators.events import CREATED
+from seriesmill.operators.responses import check_responses
 from seriesmill.operators.snapshots import NEW, STALE, UNCHANGED, UPDATED
-from seriesmill.sources.buckets import POPULATION_KEY, BucketStore
+from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.tables import publish
 from seriesmill.sources.web import Web
 
@@ -33,7 +35,9 @@ def _notices(landed: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def _report(feeds: DataFrame, mirror: MirrorRun, answers: DataFrame, stored: DataFrame) -> DataFrame:
+def _report(
+    feeds: DataFrame, mirror: MirrorRun, answers: DataFrame, stored: DataFrame
+) -> DataFrame:
     counts = {f"{action}_objects": action for action in (NEW, UPDATED, UNCHANGED, STALE)}
     actions = mirror.actions.groupBy("feed_id").agg(
         *[F.count_if(F.col("action") == action).alias(name) for name, action in counts.items()]
@@ -67,7 +71,7 @@ def ingest_feeds(feeds: DataFrame, web: Web, store: BucketStore, output: str) ->
     """
     mirror = mirror_feeds(feeds, web, store, output, protected=[POPULATION_KEY])
     mirrored = feeds.join(mirror.failed_feeds, "feed_id", "left_anti")
-    answers = materialize(judge_responses(web.population(mirrored)))
+    answers = materialize(check_responses(web.population(mirrored)))
     accepted = answers.filter(F.col("rejection").isNull())
     landed = population_objects(accepted, compact_json(F.col("body")))
     store.write(landed, JSON_CONTENT_TYPE)

@@ -5,27 +5,24 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.functions.documents import compact_json
+from seriesmill.layout import POPULATION_KEY
 from seriesmill.operators.responses import (
     HTTP_ERROR,
     INVALID_JSON,
     RESPONSE_ORDER,
+    check_responses,
     newest_responses,
-    open_responses,
 )
-from seriesmill.sources.buckets import POPULATION_KEY, BucketStore
+from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.tables import publish
 
 JSON_CONTENT_TYPE = "application/json"
 
 
 def population_objects(responses: DataFrame, text: Column) -> DataFrame:
-    """Add the ``object_key`` and, from ``text``, the ``content`` under which an answer is stored."""
-    return responses.withColumns({"object_key": F.lit(POPULATION_KEY), "content": text.cast("binary")})
-
-
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add the ``rejection`` of each response, which is null if its status and JSON are good."""
-    return open_responses(responses, columns=()).drop("document")
+    """Add the ``object_key`` and, from ``text``, the ``content`` of the object to store."""
+    stored = {"object_key": F.lit(POPULATION_KEY), "content": text.cast("binary")}
+    return responses.withColumns(stored)
 
 
 def land_verbatim(responses: DataFrame, store: BucketStore) -> DataFrame:
@@ -45,7 +42,7 @@ def land_validated(responses: DataFrame, store: BucketStore, output: str) -> Dat
     is_accepted = rejection.isNull()
     # Most bodies are neither landed nor quarantined; they are not carried any further.
     verdicts = materialize(
-        judge_responses(responses).withColumn("body", F.when(~is_accepted, F.col("body")))
+        check_responses(responses).withColumn("body", F.when(~is_accepted, F.col("body")))
     )
     last_accepted = F.max(F.when(is_accepted, F.struct(*RESPONSE_ORDER)))["response_id"]
     tallies = verdicts.groupBy("feed_id").agg(

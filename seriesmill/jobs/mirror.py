@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
+from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.links import file_links, index_requests, manifest, rejected_links
 from seriesmill.operators.snapshots import NEW, STALE, UPDATED, sync_action, with_fingerprint
-from seriesmill.sources.buckets import OBJECT_KEY, BucketStore
+from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.tables import publish
 from seriesmill.sources.web import Web
 
@@ -39,7 +40,7 @@ def download(wanted: DataFrame, web: Web, output: str) -> DataFrame:
 
 
 def _failed_feeds(pages: DataFrame, downloads: DataFrame) -> DataFrame:
-    failure = F.concat("url", F.lit(": "), "error")
+    failure = F.when(F.col("error").isNotNull(), F.format_string("%s: %s", "url", "error"))
     files = downloads.groupBy("feed_id").agg(
         F.count("*").alias("files"), F.min(failure).alias("file_failure")
     )
@@ -51,7 +52,9 @@ def _failed_feeds(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     return pages.join(files, "feed_id", "left").select("feed_id", reason.alias("reason")).dropna()
 
 
-def _plan(feeds: DataFrame, downloads: DataFrame, failed: DataFrame, store: BucketStore) -> DataFrame:
+def _plan(
+    feeds: DataFrame, downloads: DataFrame, failed: DataFrame, store: BucketStore
+) -> DataFrame:
     upstream = downloads.selectExpr(*OBJECT_KEY, "size_bytes AS new_size", "sha256 AS new_sha256")
     is_healthy, is_stored = F.col("reason").isNull(), F.col("size_bytes").isNotNull()
     keys = (
@@ -64,7 +67,8 @@ def _plan(feeds: DataFrame, downloads: DataFrame, failed: DataFrame, store: Buck
     action = sync_action(
         F.col("new_size").isNotNull(), is_stored, F.col("sha256") == F.col("new_sha256")
     )
-    return compared.select(*OBJECT_KEY, F.when(is_healthy, action).otherwise(UNTOUCHED).alias("action"))
+    action = F.when(is_healthy, action).otherwise(UNTOUCHED)
+    return compared.select(*OBJECT_KEY, action.alias("action"))
 
 
 def mirror_feeds(

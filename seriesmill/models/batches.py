@@ -27,7 +27,8 @@ def map_points(
             lengths = batch["quarters"].value_lengths().to_numpy()
             owners = np.repeat(np.arange(len(lengths)), lengths)
             quarters, values = (batch[name].flatten().to_numpy() for name in ("quarters", "values"))
-            points = {"series_id": batch["series_id"].take(owners), "quarter": quarters, "value": values}
+            series_ids = batch["series_id"].take(owners)
+            points = {"series_id": series_ids, "quarter": quarters, "value": values}
             yield pa.record_batch(points | compute(SeriesBatch(lengths, owners, quarters, values)))
 
     return histories.mapInArrow(apply, f"series_id string, quarter bigint, value double, {added}")

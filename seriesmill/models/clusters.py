@@ -24,8 +24,9 @@ def cluster_shapes(
     )
     if size:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id")
-        members = k_means.fit(points).transform(points)
+        # Only the row solver copes with fewer distinct shapes than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, solver="row")
+        members = k_means.setPredictionCol("cluster_id").fit(points).transform(points)
     else:
         members = shapes.withColumn("cluster_id", F.lit(0))
 

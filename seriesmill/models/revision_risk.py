@@ -2,13 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize, materialize_and_count
+from seriesmill.cluster import materialize
 from seriesmill.functions.calendar import quarter_number, utc_date
 from seriesmill.operators.cleaning import OBSERVATION_KEY
 from seriesmill.operators.revisions import released_values
@@ -18,59 +15,70 @@ PRELIMINARY = "P"
 # Observations first published this many quarters late, or later, all count as back data.
 BACK_DATA_AGE = 8
 
-_TRAITS = ["age", "preliminary", "measure_code", "duration_code", "seasonal"]
-_HASHED_FEATURES = 1 << 12
+# A group's own rate and the rate of the wider group around it weigh the same at this many cases.
+PRIOR_CASES = 20
+_RATE_WITHOUT_CASES = 0.5
 
-
-def first_releases(lines: DataFrame) -> DataFrame:
-    """Each observation's first release, its footnote then, and whether it was ``revised`` later."""
-    is_preliminary = F.col("footnote_codes").rlike(rf"(?:\A|,)\s*{PRELIMINARY}\s*(?:,|\z)")
-    flagged = lines.withColumn("preliminary", is_preliminary.eqNullSafe(True))
-    return released_values(flagged, "preliminary")
+# From the most telling to the least; each one narrows the group formed by those before it.
+_TRAITS = ["preliminary", "age", "measure_code"]
 
 
 def _outcomes(lines: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each observation's first release, and whether it was revised before ``cutoff`` and ever."""
+    is_preliminary = F.col("footnote_codes").rlike(rf"(?:\A|,)\s*{PRELIMINARY}\s*(?:,|\z)")
+    flagged = lines.withColumn("preliminary", is_preliminary.eqNullSafe(True))
     known_value = F.when(F.col("released_at") < F.lit(cutoff), F.col("value"))
     return (
-        first_releases(lines)
+        released_values(flagged, "preliminary")
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.min("released_at").alias("first_released_at"),
             F.min_by("preliminary", "released_at").alias("preliminary"),
             (F.min("value") < F.max("value")).alias("revised"),
-            (F.min(known_value) < F.max(known_value)).cast("double").alias("label"),
+            (F.min(known_value) < F.max(known_value)).alias("known_revised"),
         )
     )
 
 
-def predict_revisions(lines: DataFrame, catalog: DataFrame, cutoff: datetime) -> DataFrame:
-    """Score the observations first released from ``cutoff`` on, learning only from earlier lines.
-
-    The model is a logistic regression on how fresh a figure was when it first appeared, its
-    footnote and its catalog codes. These traits have few combinations, so it is fitted on their
-    counts, whatever the number of observations.
-    """
+def _with_traits(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
     published = utc_date(F.col("first_released_at"))
     # An annual figure is as old as its year's last quarter.
     covered = F.coalesce(quarter_number(F.col("year"), F.col("period")), F.col("year") * 4 + 3)
     age = F.year(published) * 4 + F.quarter(published) - 1 - covered
-    observations = (
-        materialize(_outcomes(lines, cutoff))
-        .join(catalog, "series_id", "left")
-        .withColumn("age", F.least(F.greatest(age, F.lit(0)), F.lit(BACK_DATA_AGE)).cast("string"))
+    listed = outcomes.join(catalog.select("series_id", "measure_code"), "series_id", "left")
+    return listed.withColumn("age", F.least(F.greatest(age, F.lit(0)), F.lit(BACK_DATA_AGE)))
+
+
+def _learn_rates(past: DataFrame) -> DataFrame:
+    """Per combination of traits, ``rate_<n>`` for the group that shares the first n of them."""
+    rates = past.groupBy(*_TRAITS).agg(
+        F.count("*").alias("cases"),
+        F.count_if("known_revised").alias("revisions"),
+        F.lit(_RATE_WITHOUT_CASES).alias("rate_0"),
     )
+    for depth in range(1, len(_TRAITS) + 1):
+        group = Window.partitionBy(*_TRAITS[:depth])
+        revisions = F.sum("revisions").over(group) + PRIOR_CASES * F.col(f"rate_{depth - 1}")
+        cases = F.sum("cases").over(group) + PRIOR_CASES
+        rates = rates.withColumn(f"rate_{depth}", revisions / cases)
+    return rates
+
+
+def predict_revisions(lines: DataFrame, catalog: DataFrame, cutoff: datetime) -> DataFrame:
+    """Score the observations first released from ``cutoff`` on, learning only from earlier lines.
+
+    The ``probability`` is the past rate of revision among figures that had the same footnote, were
+    equally fresh when they first appeared and belong to the same measure. The rate of a small group
+    is drawn towards that of the wider group around it, which also stands in for an unseen one.
+    """
+    observations = _with_traits(materialize(_outcomes(lines, cutoff)), catalog)
     is_past = F.col("first_released_at") < F.lit(cutoff)
-    cases, case_count = materialize_and_count(
-        observations.filter(is_past).groupBy(*_TRAITS, "label").count()
-    )
-    scored = observations.filter(~is_past)
-    if case_count:
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_TRAITS, outputCol="features")
-        learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15, family="binomial")
-        scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(scored))
-        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    else:
-        probability = F.lit(0.5)
+    rates = materialize(_learn_rates(observations.filter(is_past)))
+    scored, probability = observations.filter(~is_past), F.lit(_RATE_WITHOUT_CASES)
+    for depth in range(1, len(_TRAITS) + 1):
+        group, rate = _TRAITS[:depth], f"rate_{depth}"
+        scored = scored.join(rates.select(*group, rate).distinct(), group, "left")
+        probability = F.coalesce(rate, probability)
     return scored.select(
         *OBSERVATION_KEY, "first_released_at", "revised", probability.alias("probability")
     )

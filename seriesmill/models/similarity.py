@@ -11,13 +11,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seriesmill.cluster import across_cores, materialize, materialize_and_count
 from seriesmill.functions.cells import settled
 from seriesmill.functions.evaluation import once
 from seriesmill.models.shapes import standardized
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.quarters import unbroken_histories
 from seriesmill.operators.ranking import last_per_key
 
@@ -30,7 +33,7 @@ BUCKET_ROWS = 256
 TILE_ROWS = 2_048
 _MIN_PLANES = 4
 
-_MATCHES = "series_id string, similar_id string, correlation double"
+_MATCHES = pa.schema({"series_id": pa.string(), "similar_id": pa.string(), "correlation": "double"})
 
 
 def _matrix(shapes: pa.Array) -> np.ndarray:
@@ -56,72 +59,77 @@ def _buckets(shape: Column, series_count: int, seed: int) -> Column:
 
 def _best_in_tile(seekers: pa.Table, members: pa.Table) -> pa.Table:
     if not len(seekers) or not len(members):
-        nobody = seekers["series_id"][:0]
-        return pa.table([nobody, nobody, pa.array([], pa.float64())], _match_names())
+        return _MATCHES.empty_table()
     ours, theirs = (_matrix(side["shape"].combine_chunks()) for side in (seekers, members))
     correlations = ours @ theirs.T / ours.shape[1]
-    own_places = pa.compute.index_in(seekers["series_id"], members["series_id"].combine_chunks())
-    is_member = own_places.is_valid().to_numpy()
-    correlations[is_member, own_places.drop_null().to_numpy()] = -1.0
+    own_places = pc.index_in(seekers["series_id"], members["series_id"].combine_chunks())
+    correlations[own_places.is_valid().to_numpy(), own_places.drop_null().to_numpy()] = -1.0
     partners = members["series_id"].take(correlations.argmax(axis=1))
     best = np.minimum(correlations.max(axis=1), 1.0)
-    return pa.table([seekers["series_id"], partners, best], _match_names())
+    return pa.table([seekers["series_id"], partners, best], schema=_MATCHES)
 
 
-def _match_names() -> list[str]:
-    return [column.split()[0] for column in _MATCHES.split(", ")]
+def _with_part_count(rows: DataFrame, counted: DataFrame, name: str, tile_rows: int) -> DataFrame:
+    """Add into how many parts the rows that ``counted`` has in the same bucket must be cut."""
+    parts = counted.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    return salted_join(rows, parts, ["bucket"])
 
 
-def _tile_counts(placed: DataFrame, name: str, tile_rows: int) -> DataFrame:
-    return placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+def _own_part(count: str) -> Column:
+    return F.pmod(F.xxhash64("series_id", "bucket"), F.col(count))
 
 
-def _own_tile(tiles: str) -> Column:
-    return F.pmod(F.xxhash64("series_id", "bucket"), F.col(tiles))
+def _every_part(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _every_tile(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+def _search(meetings: DataFrame, *keys: str) -> DataFrame:
+    """Give each row that ``seeks`` its best partner among the ``sought`` rows of its group."""
+    matches = across_cores(meetings, *keys).groupBy(*keys).applyInArrow(
+        lambda met: _best_in_tile(met.filter(met["seeks"]), met.filter(met["sought"])),
+        from_arrow_schema(_MATCHES),
+    )
+    return matches.filter(F.col("correlation") >= REPORTED)
+
+
+def _in_role(rows: DataFrame, seeks: bool, sought: bool) -> DataFrame:
+    return rows.withColumns({"seeks": F.lit(seeks), "sought": F.lit(sought)})
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    reported = matches.filter(F.col("correlation") >= REPORTED)
-    return last_per_key(reported, ["series_id"], ["correlation", "similar_id"])
+    return last_per_key(matches, ["series_id"], ["correlation", "similar_id"])
+
+
+def _search_whole_buckets(seekers: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
+    """Let the seekers of each bucket, in teams of bounded size, meet every one of its tiles."""
+    visitors = (
+        _with_part_count(seekers, seekers, "teams", tile_rows)
+        .withColumn("team", _own_part("teams"))
+        .withColumn("tile", _every_part("tiles"))
+    )
+    hosts = _with_part_count(members, seekers, "teams", tile_rows)
+    hosts = _in_role(hosts.withColumn("team", _every_part("teams")), seeks=False, sought=True)
+    meetings = _in_role(visitors, seeks=True, sought=False).unionByName(hosts)
+    return _search(meetings, "bucket", "tile", "team")
 
 
 def nearest_shapes(shapes: DataFrame, tile_rows: int = TILE_ROWS, seed: int = 1) -> DataFrame:
     """Each standardised ``shape``'s most correlated partner, as ``similar_id``."""
     shapes, series_count = materialize_and_count(shapes)
-    placed = materialize(
-        shapes.withColumn("buckets", _buckets(F.col("shape"), series_count, seed))
-    ).select("series_id", "shape", F.explode("buckets").alias("bucket"))
-    tiles = _tile_counts(placed, "tiles", tile_rows)
-    members = placed.join(tiles, "bucket").withColumn("tile", _own_tile("tiles"))
-    nearby = materialize(
-        _best_matches(
-            across_cores(members, "bucket", "tile")
-            .groupBy("bucket", "tile")
-            .applyInArrow(lambda tile: _best_in_tile(tile, tile), _MATCHES)
-        )
+    hashed = materialize(shapes.withColumn("buckets", _buckets(F.col("shape"), series_count, seed)))
+    placed = hashed.select("series_id", "shape", F.explode("buckets").alias("bucket"))
+    members = _with_part_count(placed, placed, "tiles", tile_rows)
+    members = members.withColumn("tile", _own_part("tiles"))
+    in_own_tile = _search(_in_role(members, seeks=True, sought=True), "bucket", "tile")
+    nearby = materialize(_best_matches(in_own_tile))
+
+    satisfied = nearby.filter(F.col("correlation") >= UNBEATABLE)
+    seekers, seeker_count = materialize_and_count(
+        members.filter(F.col("tiles") > 1).join(satisfied, "series_id", "left_anti")
     )
-
-    content = nearby.filter(F.col("correlation") >= UNBEATABLE)
-    seekers = members.filter(F.col("tiles") > 1).join(content, "series_id", "left_anti")
-    seekers, seeker_count = materialize_and_count(seekers)
     if not seeker_count:
         return nearby
-    teams = _tile_counts(seekers, "teams", tile_rows)
-    visits = ["bucket", "tile", "team"]
-    visitors = seekers.join(teams, "bucket").withColumn("team", _own_tile("teams"))
-    visitors = visitors.withColumn("tile", _every_tile("tiles"))
-    hosts = members.join(teams, "bucket").withColumn("team", _every_tile("teams"))
-    farther = (
-        across_cores(visitors, *visits)
-        .groupBy(*visits)
-        .cogroup(across_cores(hosts, *visits).groupBy(*visits))
-        .applyInArrow(_best_in_tile, _MATCHES)
-    )
-    return _best_matches(nearby.union(farther))
+    return _best_matches(nearby.union(_search_whole_buckets(seekers, members, tile_rows)))
 
 
 def similar_series(series: DataFrame, first_year: int = 2013, last_year: int = 2018) -> DataFrame:

@@ -44,6 +44,12 @@ def _solve_banded(
 
 
 def _fit(batch: SeriesBatch, smoothing: float) -> dict[str, np.ndarray]:
+    """Solve (R + smoothing Q'Q) bend = Q'values, then level = values - smoothing Q bend.
+
+    Q takes the change of slope at each point. R holds the inner products of the tent-shaped
+    sequences that rise to 1 at one observed quarter and are 0 at its observed neighbours.
+    """
+
     def following(values: np.ndarray) -> np.ndarray:
         return np.roll(values, -1)
 
@@ -56,9 +62,9 @@ def _fit(batch: SeriesBatch, smoothing: float) -> dict[str, np.ndarray]:
     def slope_change(values: np.ndarray) -> np.ndarray:
         return forward * (following(values) - values) + backward * (np.roll(values, 1) - values)
 
-    self_overlap = (2 * span**2 + 1) / (6 * span)
+    overlap = (2 * span**2 + 1) / (6 * span)
     bands = (
-        self_overlap + np.roll(self_overlap, 1) + smoothing * (backward**2 + centre**2 + forward**2),
+        overlap + np.roll(overlap, 1) + smoothing * (backward**2 + centre**2 + forward**2),
         (span**2 - 1) / (6 * span) + smoothing * forward * (centre + following(centre)),
         smoothing * forward * following(forward),
     )

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.cleaning import strict_population
-from seriesmill.operators.ranking import last_per_key
+from seriesmill.operators.joins import hot_key_salts, salted_join
 from seriesmill.operators.reports import sum_by_year
 
 
 def yearly_population(records: DataFrame) -> DataFrame:
     """One population per area and year from raw records: that of the last usable one."""
     usable = strict_population(records.select("area_id", "year", "population", "record_id"))
-    return last_per_key(usable, ["area_id", "year"], ["record_id"]).drop("record_id")
+    last = F.max_by("population", "record_id").alias("population")
+    return usable.groupBy("area_id", "year").agg(last)
 
 
 def fill_gaps(population: DataFrame) -> DataFrame:
@@ -51,21 +52,24 @@ def project(population: DataFrame, years_ahead: int = 3, min_years: int = 3) ->
     )
 
 
-def per_capita(series: DataFrame, catalog: DataFrame, population: DataFrame) -> DataFrame:
-    """Relate yearly totals to the latest population that the series' area had by that year.
+def _figures_by_series(catalog: DataFrame, population: DataFrame) -> DataFrame:
+    """Each listed series with its area's ``figures``, at most one per calendar year, as one array.
 
-    An area's figures travel as one array, at most one per calendar year. This as-of join therefore
-    forms no pairs of years, and a popular area is met once per series instead of once per total.
+    A popular area is then met once per series instead of once per observation.
     """
-    figures = population.groupBy("area_id").agg(
-        F.collect_list(F.struct("year", "population")).alias("figures")
-    )
-    areas = catalog.select("series_id", "area_id").join(figures, "area_id", "left")
+    figures = F.collect_list(F.struct("year", "population")).alias("figures")
+    listed, areas = catalog.select("series_id", "area_id"), population.groupBy("area_id")
+    salts = hot_key_salts(listed, "area_id")
+    return salted_join(listed, areas.agg(figures), ["area_id"], "left", salts)
+
+
+def per_capita(series: DataFrame, catalog: DataFrame, population: DataFrame) -> DataFrame:
+    """Relate yearly totals to the latest population that the series' area had by that year."""
     latest = F.array_max(F.filter("figures", lambda figure: figure["year"] <= F.col("year")))
     people = F.col("latest.population")
     return (
         sum_by_year(series)
-        .join(areas, "series_id", "left")
+        .join(_figures_by_series(catalog, population), "series_id", "left")
         .withColumn("latest", latest)
         .select(
             "series_id",
@@ -87,13 +91,15 @@ def correlate(
     min_pairs: int = 3,
 ) -> DataFrame:
     """Pearson correlation and least-squares slope of one period's values on the population."""
+    same_year = F.filter("figures", lambda figure: figure["year"] == F.col("year"))
     pairs = (
         series.filter(F.col("period") == period)
-        .join(catalog.select("series_id", "area_id"), "series_id")
-        .join(population, ["area_id", "year"])
+        .join(_figures_by_series(catalog, population), "series_id")
+        .withColumn("population", F.explode(same_year["population"]))
     )
     # Extremes tell a constant exactly, where a computed variance may be a hair above zero.
-    value_varies, population_varies = (F.min(name) < F.max(name) for name in ("value", "population"))
+    value_varies = F.min("value") < F.max("value")
+    population_varies = F.min("population") < F.max("population")
     covariance = F.when(value_varies, F.covar_pop("value", "population")).otherwise(0.0)
     correlation = F.try_divide(covariance, F.stddev_pop("value") * F.stddev_pop("population"))
     slope = F.try_divide(covariance, F.var_pop("population"))

@@ -76,7 +76,7 @@ def roll_up_sectors(series: DataFrame, catalog: DataFrame, code_lists: DataFrame
     Rows are first reduced within their own sector, so only those sums climb the hierarchy. A series
     has one sector, which lets its count be summed as well.
     """
-    kinds = catalog.select("series_id", F.col("sector_code").alias("node"), "duration_code").dropna()
+    kinds = catalog.selectExpr("series_id", "sector_code AS node", "duration_code").dropna()
     own = (
         quarterly(series)
         .groupBy("series_id", "year")
@@ -84,7 +84,7 @@ def roll_up_sectors(series: DataFrame, catalog: DataFrame, code_lists: DataFrame
         .agg(F.count("*").alias("rows"), F.sum("value").cast("decimal(28, 10)").alias("total"))
         .join(kinds, "series_id")
         .groupBy("node", "duration_code", "year")
-        .agg(F.count("*").alias("series"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        .agg(F.count("*").alias("series"), *[F.sum(name).alias(name) for name in ("rows", "total")])
     )
     sectors = code_lists.filter(F.col("code_type") == "sector")
     return (

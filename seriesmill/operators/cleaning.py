@@ -11,17 +11,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.cells import (
-    is_missing,
-    null_if_missing,
-    to_integer,
-    to_number,
-    to_year,
-    trimmed,
-)
+from seriesmill.functions.calendar import ANNUAL_AVERAGE, QUARTERS
+from seriesmill.functions.cells import is_missing, to_integer, to_number, to_year, trimmed
 from seriesmill.functions.evaluation import once
-from seriesmill.operators.columns import require_columns, trim_strings
-from seriesmill.operators.ranking import last_per_key
+from seriesmill.operators.columns import missing_to_null, require_columns, trim_strings
 
 SERIES_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes"]
 OBSERVATION_KEY = ["series_id", "year", "period"]
@@ -36,9 +29,9 @@ class Profile(StrEnum):
 
 def _with_numbers(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
     """Replace text columns by their ``numbers`` and keep the rows that have them all."""
-    parsed = F.struct(*[number.alias(name) for name, number in numbers.items()])
-    columns = [f"_numbers.{name}" if name in numbers else name for name in rows.columns]
-    return rows.withColumn("_numbers", once(parsed)).select(columns).dropna(subset=list(numbers))
+    for name, number in numbers.items():
+        rows = rows.withColumn(name, once(number)).filter(F.col(name).isNotNull())
+    return rows
 
 
 def _junk_rows(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
@@ -63,22 +56,51 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     named = (
         require_columns(lines, SERIES_COLUMNS)
         .filter(~is_missing(series_id) & ~is_missing(period))
-        .withColumns({"series_id": trimmed(series_id), "period": trimmed(period)})
+        .withColumn("series_id", once(trimmed(series_id)))
+        .withColumn("period", once(trimmed(period)))
     )
     return _with_numbers(named, _series_numbers())
 
 
+def last_lines(
+    usable: DataFrame, columns: Sequence[str], order: str = "line_id", by: Sequence[str] = ()
+) -> DataFrame:
+    """The non-null ``columns`` of each observation's last usable line in ``order``.
+
+    Every task reduces its own lines first, so repeats of a hot series never meet in one task. The
+    usual periods of a year are reduced side by side in one group, which cuts the rows of the
+    shuffle to about a fifth; any other period code gets a group of its own.
+    """
+    period, usual = F.col("period"), (*QUARTERS, ANNUAL_AVERAGE)
+    slot = F.coalesce(*[F.when(period == code, place) for place, code in enumerate(usual)])
+    slots = [(F.lit(code), F.col("_slot") == place) for place, code in enumerate(usual)]
+    slots.append((F.col("_code"), F.col("_slot").isNull()))
+    observations = [
+        F.struct(
+            code.alias("period"),
+            *[F.max_by(name, F.when(in_slot, F.col(order))).alias(name) for name in columns],
+        )
+        for code, in_slot in slots
+    ]
+    return (
+        usable.withColumn("_slot", slot)
+        .withColumn("_code", F.when(F.col("_slot").isNull(), period).otherwise(""))
+        .groupBy(*by, "series_id", "year", "_code")
+        .agg(F.array(*observations).alias("observations"))
+        .select(*by, "series_id", "year", F.inline_outer("observations"))
+        .dropna(subset=list(columns))
+    )
+
+
 def strict_series(lines: DataFrame, order: str = "line_id", by: Sequence[str] = ()) -> DataFrame:
     """One value per ``by``, series, year and period: that of the last usable line in ``order``."""
-    keys = [*by, *OBSERVATION_KEY]
-    return last_per_key(usable_lines(lines).select(*keys, "value", order), keys, [order]).drop(order)
+    return last_lines(usable_lines(lines), ["value"], order, by)
 
 
 def lenient_series(lines: DataFrame) -> DataFrame:
     """Type every line without trimming it, and drop its footnote."""
-    names = {name: null_if_missing(F.col(name)) for name in ("series_id", "period")}
     lines = require_columns(lines, SERIES_COLUMNS).drop("footnote_codes")
-    return lines.withColumns(names | _series_numbers())
+    return missing_to_null(lines, ["series_id", "period"]).withColumns(_series_numbers())
 
 
 def junk_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.cells import column_name, trimmed
+from seriesmill.functions.cells import column_name, null_if_missing, trimmed
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -30,6 +30,11 @@ def trim_strings(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: trimmed(F.col(f"`{name}`")) for name in texts})
 
 
+def missing_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn the empty cells and missing-value tokens of text columns into null."""
+    return rows.withColumns({name: null_if_missing(F.col(name)) for name in names})
+
+
 def extract(
     rows: DataFrame,
     where: str | None = None,

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import plus_seconds, time_slot, utc_date
+from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, POPULATION_KEY
 from seriesmill.operators.ordering import with_preceding
 from seriesmill.operators.ranking import last_per_key
-from seriesmill.sources.buckets import CURRENT_SERIES_KEY, OBJECT_KEY, POPULATION_KEY
 
 CREATED, REMOVED = "created", "removed"
 EVENT_ORDER = ["event_time", "event_id"]
@@ -132,7 +132,7 @@ def unexplained_objects(events: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return (
         last_per_key(changes, OBJECT_KEY, EVENT_ORDER)
-        .join(stored.select(*OBJECT_KEY, F.col("size_bytes").alias("stored_bytes")), OBJECT_KEY, "full")
+        .join(stored.selectExpr(*OBJECT_KEY, "size_bytes AS stored_bytes"), OBJECT_KEY, "full")
         .select(
             *OBJECT_KEY,
             finding.alias("finding"),

@@ -1,32 +1,66 @@
-"""Joins on keys with so few values that every one of them is hot."""
+"""Joins of many rows to a lookup, where one key may hold a large share of the rows.
+
+Spark broadcasts a lookup that it finds small enough, and splits a hot key by itself when both sides
+come straight from a shuffle. It cannot do that against a lookup that was just aggregated by the
+same key, so such joins are salted.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
-SALTS = 32
+
+# Copies of every row of a narrow lookup, and copies of the hot rows of any other.
+SALTS, HOT_KEY_SALTS = 16, 256
+HOT_SHARE = 0.02
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, salts: Column | int) -> tuple[DataFrame, DataFrame]:
+    salts = F.lit(salts)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
-def look_up(
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
-    salts: int = SALTS,
+    how: str = "inner",
+    salts: Column | int = SALTS,
+) -> DataFrame:
+    """An inner or left join that spreads each key's rows over ``salts`` copies of its lookup."""
+    rows, lookup = _salted(rows, lookup, salts)
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_key_salts(rows: DataFrame, key: str) -> Column:
+    """Salts for ``salted_join`` that repeat only the keys with ``HOT_SHARE`` of the rows or more.
+
+    One pass over the key column finds them, and there can be at most 1 / ``HOT_SHARE`` of them.
+    """
+    [hot_keys] = rows.dropna(subset=[key]).freqItems([key], HOT_SHARE).first()
+    return F.when(F.col(key).isin(hot_keys), HOT_KEY_SALTS).otherwise(1)
+
+
+def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which null keys match each other."""
+    renames = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renames.items()]
+    return rows.join(lookup.withColumnsRenamed(renames), matches, "left").drop(*renames.values())
+
+
+def join_on_few_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Left-join a narrow ``lookup``, with null keys matching each other.
+    """A ``null_safe_join`` on keys with so few values, like years, that all of them are hot.
 
-    The lookup is broadcast only after a count shows that it has at most ``broadcast_rows`` rows.
-    A larger one is repeated once per salt, and each key's rows are spread over the salts.
+    The narrow lookup is broadcast once it is known to have at most ``broadcast_rows`` rows, and
+    salted otherwise.
     """
-    columns = rows.columns + [name for name in lookup.columns if name not in keys]
-    is_small = lookup.limit(broadcast_rows + 1).count() <= broadcast_rows
-    if not is_small:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys = [*keys, "_salt"]
-    lookup = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-    matches = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys]
-    return rows.join(F.broadcast(lookup) if is_small else lookup, matches, "left").select(columns)
+    if lookup.offset(broadcast_rows).isEmpty():
+        return null_safe_join(rows, F.broadcast(lookup), keys)
+    return null_safe_join(*_salted(rows, lookup, SALTS), [*keys, "_salt"]).drop("_salt")

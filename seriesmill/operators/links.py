@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.evaluation import once
 from seriesmill.functions.markup import anchor_hrefs, decode_entities
 from seriesmill.functions.urls import file_name, resolve, without_fragment
+from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.responses import is_success
 
 # File names that cannot be keys, because they would name a folder.
@@ -43,8 +44,8 @@ def file_links(index_pages: DataFrame) -> DataFrame:
     The last link with a name wins it. The others have a ``rejection``, and the winner's URL as
     ``kept_url``. A name's links all come from one page, which bounds the window.
     """
-    rivals = Window.partitionBy("feed_id", "object_key").orderBy(F.desc("pos"))
-    rejection: Column = F.when(F.col("object_key").isin(*UNUSABLE_KEYS), "no file name").when(
+    rivals = Window.partitionBy(*OBJECT_KEY).orderBy(F.desc("pos"))
+    rejection = F.when(F.col("object_key").isin(*UNUSABLE_KEYS), "no file name").when(
         F.row_number().over(rivals) > 1, "a later link has the same name"
     )
     return (
@@ -57,7 +58,7 @@ def file_links(index_pages: DataFrame) -> DataFrame:
 
 def manifest(links: DataFrame) -> DataFrame:
     """The files to fetch: one link per feed and key."""
-    return links.filter(F.col("rejection").isNull()).select("feed_id", "object_key", "pos", "url")
+    return links.filter(F.col("rejection").isNull()).select(*OBJECT_KEY, "pos", "url")
 
 
 def rejected_links(links: DataFrame) -> DataFrame:
@@ -67,15 +68,13 @@ def rejected_links(links: DataFrame) -> DataFrame:
 
 def lost_files(links: DataFrame, remote_files: DataFrame) -> DataFrame:
     """URLs that lose their key to another URL, and whether both serve the same bytes."""
-    collisions = (
-        links.filter(~F.col("object_key").isin(*UNUSABLE_KEYS) & (F.col("url") != F.col("kept_url")))
-        .select("feed_id", "object_key", F.col("url").alias("lost_url"), "kept_url")
-        .distinct()
-    )
+    is_lost = ~F.col("object_key").isin(*UNUSABLE_KEYS) & (F.col("url") != F.col("kept_url"))
+    collisions = links.filter(is_lost).selectExpr(*OBJECT_KEY, "url AS lost_url", "kept_url")
     digests = remote_files.filter(is_success(F.col("status"))).select("url", F.sha2("content", 256))
-    compared = collisions
+    compared = collisions.distinct()
     for side in ("lost", "kept"):
+        answers = digests.toDF(f"{side}_address", f"{side}_sha256")
         is_answer = without_fragment(F.col(f"{side}_url")) == F.col(f"{side}_address")
-        compared = compared.join(digests.toDF(f"{side}_address", f"{side}_sha256"), is_answer, "left")
+        compared = compared.join(answers, is_answer, "left")
     same_content = F.col("lost_sha256") == F.col("kept_sha256")
     return compared.select(*collisions.columns, same_content.alias("same_content"))

@@ -6,7 +6,7 @@ instead, work inside each slice, and pass one summary row per slice on to the sl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
@@ -18,7 +18,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _earlier(keys: Sequence[str], order: str):
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -35,8 +35,9 @@ def with_preceding(
         .select(*in_slice, handed_on.alias("_inherited"))
         .filter(F.col("_inherited").isNotNull())
     )
+    near = F.last(value, ignorenulls=True).over(_earlier(in_slice, "_order"))
     return (
-        sliced.withColumn("_near", F.last(value, ignorenulls=True).over(_earlier(in_slice, "_order")))
+        sliced.withColumn("_near", near)
         .join(inherited, in_slice, "left")
         .select(*rows.columns, F.coalesce("_near", "_inherited").alias(name))
     )

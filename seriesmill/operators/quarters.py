@@ -4,7 +4,7 @@ Cleaning leaves one row per quarter and years have four digits, so a series' win
 the calendar however many raw lines the series had.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import (
@@ -46,7 +46,7 @@ def unbroken_histories(series: DataFrame, first_year: int, last_year: int) -> Da
     return in_span.filter(is_unbroken).drop("quarters")
 
 
-def _in_order():
+def _in_order() -> WindowSpec:
     return Window.partitionBy("series_id").orderBy("quarter")
 
 

@@ -13,12 +13,8 @@ def last_per_key(
 
     This is an aggregate, not a window: every task reduces a hot key to one row before the shuffle.
     """
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    others = [name for name in rows.columns if name not in keys]
-    if len(others) <= 2 and len(order) == 1:
-        # Without a struct in its buffer, Spark can aggregate by hashing instead of sorting.
-        return rows.groupBy(*keys).agg(*[F.max_by(name, rank).alias(name) for name in others], *totals)
-    kept = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("_last"), *totals)
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    kept = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_last"), *totals)
     return kept.select(*keys, "_last.*", *kept.columns[len(keys) + 1 :])
 
 

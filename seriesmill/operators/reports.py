@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.cells import settled
-from seriesmill.operators.joins import look_up
+from seriesmill.operators.joins import join_on_few_keys, null_safe_join
 from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.ranking import last_per_key
 
@@ -64,6 +64,7 @@ def sum_by_year(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         series.groupBy(*by, "series_id", "year")
         .agg(total.alias("total_value"), F.count("*").alias("periods"))
+        # Naming the count keeps this test on the groups, instead of parsing every raw year twice.
         .dropna(subset=["series_id", "year", "periods"])
     )
 
@@ -82,7 +83,8 @@ def best_years(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_population(series: DataFrame, population: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every population record of its year; rows without one stay."""
-    return look_up(series, population, [*by, "year"])
+    join = null_safe_join if by else join_on_few_keys
+    return join(series, population, [*by, "year"])
 
 
 def chosen_series_with_population(
@@ -93,7 +95,8 @@ def chosen_series_with_population(
 ) -> DataFrame:
     """The chosen series and period, year by year, with that year's population where known."""
     is_chosen = (F.col("series_id") == settings.series_id) & (F.col("period") == settings.period)
-    return with_population(series.filter(is_chosen), population.select(*by, "year", "population"), by)
+    figures = population.select(*by, "year", "population")
+    return with_population(series.filter(is_chosen), figures, by)
 
 
 def build_reports(

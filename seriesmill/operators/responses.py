@@ -5,9 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.cluster import materialize
 from seriesmill.functions.cells import to_integer, to_year, trimmed
+from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import member, parse_document
 from seriesmill.functions.evaluation import once
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.ordering import with_preceding
 from seriesmill.operators.ranking import last_per_key
 
@@ -38,6 +41,11 @@ def open_responses(
     return responses.withColumn("document", once(document)).withColumn("rejection", rejection)
 
 
+def check_responses(responses: DataFrame) -> DataFrame:
+    """Add the ``rejection`` of each response, which is null if its status and JSON are good."""
+    return open_responses(responses, columns=()).drop("document")
+
+
 def document_problem(document: Column) -> Column:
     """Why the reports cannot use a parsed population document; null if they can."""
 
@@ -94,7 +102,7 @@ def record_leaves(responses: DataFrame) -> DataFrame:
     )
 
 
-def member_sightings(responses: DataFrame) -> DataFrame:
+def _member_sightings(responses: DataFrame) -> DataFrame:
     """Per feed, how often and when each member name was seen with each JSON type.
 
     Records without members are counted under a null name.
@@ -115,40 +123,55 @@ def member_sightings(responses: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(sightings: DataFrame) -> DataFrame:
-    """Mark the sightings that still occur in their feed's newest response with a record."""
+def schema_drift(responses: DataFrame) -> DataFrame:
+    """Every member name and type of each feed, and whether its newest records still show it."""
+    sightings = materialize(_member_sightings(responses))
     newest = sightings.groupBy("feed_id").agg(F.max("last_response").alias("newest_response"))
     return (
-        sightings.filter(F.col("member").isNotNull())
-        .join(newest, "feed_id")
+        salted_join(sightings.filter(F.col("member").isNotNull()), newest, ["feed_id"])
         .withColumn("is_current", F.col("last_response") == F.col("newest_response"))
         .drop("last_response", "newest_response")
     )
 
 
-def response_figures(responses: DataFrame) -> DataFrame:
-    """Each accepted response with its ``figures``: the last stated population of every year."""
+def _with_figures(opened: DataFrame) -> DataFrame:
+    """Add the ``figures`` of each ``document``: the last stated population of every year."""
 
-    def latest_per_year(figure: Column, place: Column) -> Column:
+    def is_last_of_year(figure: Column, place: Column) -> Column:
         return ~figure["year"].eqNullSafe(F.get("stated", place + 1)["year"])
 
-    cells = F.transform("document.records", lambda record: F.struct(*figure_cells(record)))
-    typed = F.transform(
-        cells,
-        lambda record, pos: F.struct(
-            to_year(record["year"]).alias("year"),
-            pos.alias("pos"),
-            to_integer(record["population"]).alias("population"),
-        ),
-    )
-    stated = F.filter(typed, lambda r: r["year"].isNotNull() & r["population"].isNotNull())
-    figures = F.transform(F.filter("stated", latest_per_year), lambda r: r.dropFields("pos"))
-    return (
-        open_responses(responses, FIGURE_COLUMNS)
-        .filter(F.col("rejection").isNull())
-        .withColumn("stated", once(F.coalesce(F.sort_array(stated), F.array())))
-        .select("feed_id", *RESPONSE_ORDER, figures.alias("figures"))
+    def typed(cells: Column, pos: Column) -> Column:
+        year, population = to_year(cells["year"]), to_integer(cells["population"])
+        return F.struct(year.alias("year"), pos.alias("pos"), population.alias("population"))
+
+    records = F.transform("document.records", lambda record: F.struct(*figure_cells(record)))
+    stated = F.filter(
+        F.transform(records, typed),
+        lambda figure: figure["year"].isNotNull() & figure["population"].isNotNull(),
     )
+    figures = F.transform(F.filter("stated", is_last_of_year), lambda last: last.dropFields("pos"))
+    in_order = opened.withColumn("stated", once(F.coalesce(F.sort_array(stated), F.array())))
+    return in_order.withColumn("figures", figures).drop("stated")
+
+
+def response_figures(responses: DataFrame) -> DataFrame:
+    """Each accepted response with its ``figures``: the last stated population of every year."""
+    accepted = open_responses(responses, FIGURE_COLUMNS).filter(F.col("rejection").isNull())
+    return _with_figures(accepted).select("feed_id", *RESPONSE_ORDER, "figures")
+
+
+def _differences(now: Column, before: Column) -> list[Column]:
+    def only_in(these: Column, those: Column) -> Column:
+        return F.array_size(F.array_except(these, those)).cast("bigint")
+
+    before = F.coalesce(before, F.array())
+    added, removed = only_in(now["year"], before["year"]), only_in(before["year"], now["year"])
+    return [
+        added.alias("years_added"),
+        removed.alias("years_removed"),
+        (only_in(now, before) - added).alias("years_revised"),
+        (now != before).alias("changed"),
+    ]
 
 
 def with_previous_response(responses: DataFrame) -> DataFrame:
@@ -160,23 +183,46 @@ def with_previous_response(responses: DataFrame) -> DataFrame:
 
 def figure_changes(successions: DataFrame, figures: DataFrame) -> DataFrame:
     """Count the years that each response adds, removes and revises against its previous one."""
-
-    def only_in(these: Column, those: Column) -> Column:
-        return F.array_size(F.array_except(these, those)).cast("bigint")
-
     own = figures.select("response_id", "figures")
-    now, before = F.col("figures"), F.coalesce("previous_figures", F.array())
-    added, removed = only_in(now["year"], before["year"]), only_in(before["year"], now["year"])
+    differences = _differences(F.col("figures"), F.col("previous_figures"))
     return (
         successions.join(own, "response_id")
         .join(own.toDF("previous_response_id", "previous_figures"), "previous_response_id", "left")
-        .select(
-            "response_id",
-            "feed_id",
-            "previous_response_id",
-            added.alias("years_added"),
-            removed.alias("years_removed"),
-            (only_in(now, before) - added).alias("years_revised"),
-            (now != before).alias("changed"),
+        .select("response_id", "feed_id", "previous_response_id", *differences)
+    )
+
+
+def outdated_documents(responses: DataFrame, documents: DataFrame) -> DataFrame:
+    """The feeds whose stored ``content`` does not give the figures of their last good response."""
+    newest = newest_responses(response_figures(responses))
+    document = parse_document(utf8_text(F.col("content")), FIGURE_COLUMNS)
+    stored = _with_figures(documents.withColumn("document", once(document))).selectExpr(
+        "feed_id", "document.valid", "figures AS stored_figures"
+    )
+    valid = F.col("valid")
+    finding = F.when(valid.isNull(), "absent").when(~valid, INVALID_JSON).otherwise("outdated")
+    differences = _differences(F.col("figures"), F.col("stored_figures"))
+    return (
+        newest.join(stored, "feed_id", "left")
+        .select("feed_id", "response_id", finding.alias("finding"), *differences)
+        .filter("changed")
+        .drop("changed")
+    )
+
+
+def outages(responses: DataFrame) -> DataFrame:
+    """Each unbroken stretch of a feed's rejected responses, after its ``last_good_id`` if any."""
+    rejection = F.col("rejection")
+    verdicts = check_responses(responses).select("feed_id", *RESPONSE_ORDER, rejection)
+    good_id = F.when(rejection.isNull(), F.col("response_id"))
+    return (
+        with_preceding(verdicts, ["feed_id"], RESPONSE_ORDER, good_id, "last_good_id")
+        .filter(rejection.isNotNull())
+        .groupBy("feed_id", "last_good_id")
+        .agg(
+            F.min("fetched_at").alias("first_failed_at"),
+            F.max("fetched_at").alias("last_failed_at"),
+            F.count_if(rejection == HTTP_ERROR).alias("http_errors"),
+            F.count_if(rejection == INVALID_JSON).alias("invalid_json"),
         )
     )

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.cells import settled
-from seriesmill.operators.cleaning import OBSERVATION_KEY
-from seriesmill.operators.ranking import last_per_key
+from seriesmill.operators.cleaning import OBSERVATION_KEY, last_lines
 
 RELEASE_ORDER = ["released_at", "line_id"]
 
@@ -47,21 +46,19 @@ def released_values(lines: DataFrame, *columns: str) -> DataFrame:
 
     However often a line is repeated, an observation has at most one row per release afterwards.
     """
-    keys = [*OBSERVATION_KEY, "released_at"]
-    stated = lines.select(*keys, "value", "line_id", *columns)
-    return last_per_key(stated, keys, ["line_id"]).drop("line_id")
+    return last_lines(lines, ["value", *columns], by=["released_at"])
 
 
-def _value_changes(lines: DataFrame) -> DataFrame:
+def _with_previous_value(released: DataFrame) -> DataFrame:
     by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
-    return released_values(lines).withColumn("previous", F.lag("value").over(by_release))
+    return released.withColumn("previous", F.lag("value").over(by_release))
 
 
 def value_history(lines: DataFrame) -> DataFrame:
     """Every version of every observation, with the span of time in which it was current."""
     by_release = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
     return (
-        _value_changes(lines)
+        _with_previous_value(released_values(lines))
         .filter(~F.col("value").eqNullSafe(F.col("previous")))
         .select(
             *OBSERVATION_KEY,
@@ -74,17 +71,42 @@ def value_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def summarize_revisions(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per measure and duration, how many first figures no longer stand and how far they were off.
+
+    A ``mean_revision`` far from zero shows that first figures lean one way.
+    """
+    drift = settled(F.max_by("value", "released_at") - F.min_by("value", "released_at"))
+    revision = F.nullif("drift", F.lit(0.0))
+    return (
+        released_values(lines)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(drift.alias("drift"))
+        .join(catalog, "series_id", "left")
+        .groupBy("measure_code", "duration_code")
+        .agg(
+            F.count("*").alias("observations"),
+            F.count(revision).alias("revised"),
+            F.avg(revision).alias("mean_revision"),
+            F.avg(F.abs(revision)).alias("mean_absolute_revision"),
+        )
+    )
+
+
 def _totals_by_release(lines: DataFrame) -> DataFrame:
     """A series' total for a year after each release that touches that year."""
-    # In decimals, taking a revised value out of a running total leaves no trace of it.
-    value, previous = (F.col(name).cast("decimal(27, 12)") for name in ("value", "previous"))
+    value, previous = F.col("value"), F.coalesce("previous", F.lit(0.0))
+    # Whole parts are summed as integers, so a huge value that is revised away leaves no trace.
+    whole = F.floor(value) - F.floor(previous)
+    fraction = (value - F.floor(value)) - (previous - F.floor(previous))
     so_far = Window.partitionBy("series_id", "year").orderBy("released_at")
+    total = settled(F.sum("whole").over(so_far) + F.sum("fraction").over(so_far))
     return (
-        _value_changes(lines)
+        _with_previous_value(released_values(lines).repartition("series_id", "year"))
         .groupBy("series_id", "year", "released_at")
-        .agg(F.sum(value - F.coalesce(previous, F.lit(0))).alias("step"))
+        .agg(F.sum(whole).alias("whole"), F.sum(fraction).alias("fraction"))
         .repartition("series_id")
-        .withColumn("value", settled(F.sum("step").over(so_far)).cast("double"))
+        .select("series_id", "year", "released_at", total.alias("value"))
     )
 
 
@@ -103,15 +125,17 @@ def best_year_history(lines: DataFrame) -> DataFrame:
     totals = (
         _totals_by_release(lines)
         .withColumn("lowest", F.min("value").over(year))
-        .withColumns({"release": F.dense_rank().over(releases), "bar": F.max("lowest").over(releases)})
+        .withColumn("can_win", F.col("value") >= F.max("lowest").over(releases))
+        .withColumn("release", F.dense_rank().over(releases))
         .withColumn("last_release", last_release)
     )
-    until = F.when(F.col("value") >= F.col("bar"), F.col("last_release")).otherwise(F.col("release"))
+    until = F.when(F.col("can_win"), F.col("last_release")).otherwise(F.col("release"))
     standing = totals.withColumn("release", F.explode(F.sequence("release", until)))
     best = F.max_by(F.struct("year", "value"), F.struct("value", -F.col("year")))
+    year_changed = (F.col("year") != F.lag("year").over(releases)).eqNullSafe(True)
     return (
         standing.groupBy("series_id", "release")
         .agg(F.max("released_at").alias("released_at"), best.alias("best"))
         .select("series_id", "released_at", "best.*")
-        .withColumn("year_changed", (F.col("year") != F.lag("year").over(releases)).eqNullSafe(True))
+        .withColumn("year_changed", year_changed)
     )

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.cells import null_if_missing, trimmed
-from seriesmill.functions.delimited import split_cells
+from seriesmill.functions.cells import trimmed
+from seriesmill.functions.delimited import raw_cells, split_cells, unquoted
 from seriesmill.functions.evaluation import once
-from seriesmill.operators.cleaning import OBSERVATION_KEY, SERIES_COLUMNS, strict_series, usable_lines
-from seriesmill.sources.buckets import CURRENT_SERIES_KEY, OBJECT_KEY
-from seriesmill.sources.text_files import TextFiles
+from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY
+from seriesmill.operators.cleaning import (
+    OBSERVATION_KEY,
+    SERIES_COLUMNS,
+    strict_series,
+    usable_lines,
+)
+from seriesmill.operators.joins import salted_join
+from seriesmill.operators.text_files import TextFiles
 
 
 def _with_names(rows: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def unreadable_files(files: TextFiles) -> DataFrame:
 
 
 def file_lines(files: TextFiles) -> DataFrame:
-    """The data lines of all readable files as text cells, numbered per file as ``line_no``."""
+    """The data lines of all readable files as raw text cells, numbered per file as ``line_no``."""
     places = F.struct(
         *[(F.array_position("names", name) - 1).cast("int").alias(name) for name in SERIES_COLUMNS]
     )
@@ -59,9 +65,9 @@ def file_lines(files: TextFiles) -> DataFrame:
         .select(*files.keys, "places", "lines_before", F.posexplode("lines").alias("pos", "line"))
         .withColumn("line_no", F.col("lines_before") + F.col("pos"))
         .filter(F.col("line_no") > 0)
-        .withColumn("cells", once(split_cells(F.col("line"))))
+        .withColumn("cells", once(raw_cells(F.col("line"))))
         .select(*files.keys, "line_no", *cells)
-        .withColumns({name: null_if_missing(F.col(name)) for name in SERIES_COLUMNS})
+        .withColumns({name: unquoted(F.col(name)) for name in SERIES_COLUMNS})
     )
 
 
@@ -79,7 +85,7 @@ def file_shapes(files: TextFiles) -> DataFrame:
         .withColumn("width", width)
         .select(*files.keys, "width", "lines_before", F.posexplode("lines").alias("pos", "line"))
         .filter(F.col("lines_before") + F.col("pos") > 0)
-        .withColumn("line_width", F.array_size(split_cells(F.col("line"))))
+        .withColumn("line_width", F.array_size(raw_cells(F.col("line"))))
         .groupBy(*files.keys)
         .agg(
             F.count("*").alias("data_lines"),
@@ -114,7 +120,7 @@ def observation_changes(versions: TextFiles) -> DataFrame:
     )
     is_new, old, new = F.col("is_new"), F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("revised")
-    return (
+    differences = (
         usable_lines(file_lines(versions))
         .groupBy("feed_id", *OBSERVATION_KEY)
         .agg(
@@ -122,6 +128,6 @@ def observation_changes(versions: TextFiles) -> DataFrame:
             F.max_by("value", F.when(is_new, F.col("line_no"))).alias("new_value"),
         )
         .filter(~old.eqNullSafe(new))
-        .join(comparable, "feed_id")
         .select("feed_id", *OBSERVATION_KEY, change.alias("change"), old, new)
     )
+    return salted_join(differences, comparable.select("feed_id"), ["feed_id"])

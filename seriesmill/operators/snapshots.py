@@ -6,11 +6,14 @@ Contents are reduced to size and SHA-256 where they are read, so no shuffle carr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.cluster import materialize
 from seriesmill.functions.urls import directory
+from seriesmill.layout import OBJECT_KEY
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.responses import is_success
-from seriesmill.sources.buckets import OBJECT_KEY
 
 NEW, UPDATED, UNCHANGED, STALE = "new", "updated", "unchanged", "stale"
+UNAVAILABLE = "unavailable"
 
 
 def with_fingerprint(objects: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def directory_files(feeds: DataFrame, remote_files: DataFrame) -> DataFrame:
 
 
 def pair_snapshots(feeds: DataFrame, remote_files: DataFrame, objects: DataFrame) -> DataFrame:
-    """One row per key of a feed, describing its ``upstream`` and ``stored`` copy or their absence."""
+    """One row per key of a feed, describing its ``upstream`` and ``stored`` copy, if any."""
     details = ("size_bytes", "sha256", "modified_at")
     available = is_success(F.col("status")).alias("available")
     upstream = directory_files(feeds, with_fingerprint(remote_files)).select(
@@ -47,8 +50,10 @@ def pair_snapshots(feeds: DataFrame, remote_files: DataFrame, objects: DataFrame
     return upstream.join(stored, OBJECT_KEY, "full")
 
 
-def both_versions(feeds: DataFrame, remote_files: DataFrame, objects: DataFrame, key: str) -> DataFrame:
-    """The ``content`` of each feed's object ``key`` as stored and, flagged ``is_new``, as served."""
+def both_versions(
+    feeds: DataFrame, remote_files: DataFrame, objects: DataFrame, key: str
+) -> DataFrame:
+    """The ``content`` of each feed's ``key`` as stored and, flagged ``is_new``, as served."""
     urls = feeds.select("feed_id", F.concat("index_url", F.lit(key)).alias("url"))
     served = remote_files.filter(is_success(F.col("status")) & F.col("url").endswith(key))
     new = served.join(urls, "url").select("feed_id", F.lit(True).alias("is_new"), "content")
@@ -71,7 +76,7 @@ def _with_action(pairs: DataFrame) -> DataFrame:
     action = sync_action(
         upstream.isNotNull(), stored.isNotNull(), upstream["sha256"] == stored["sha256"]
     )
-    return pairs.withColumn("action", F.when(~upstream["available"], "unavailable").otherwise(action))
+    return pairs.withColumn("action", F.when(~upstream["available"], UNAVAILABLE).otherwise(action))
 
 
 def plan_sync(pairs: DataFrame) -> DataFrame:
@@ -86,17 +91,16 @@ def plan_sync(pairs: DataFrame) -> DataFrame:
 
 def find_renames(pairs: DataFrame) -> DataFrame:
     """New files whose bytes the same bucket already holds under stale keys."""
-    planned = _with_action(pairs)
+    planned = materialize(_with_action(pairs).filter(F.col("action").isin(NEW, STALE)))
     stale = (
         planned.filter(F.col("action") == STALE)
         .groupBy("feed_id", F.col("stored.sha256").alias("sha256"))
         .agg(F.min("object_key").alias("old_key"), F.count("*").alias("candidates"))
     )
-    return (
-        planned.filter((F.col("action") == NEW) & (F.col("upstream.size_bytes") > 0))
-        .select("feed_id", F.col("object_key").alias("new_key"), "upstream.*")
-        .join(stale, ["feed_id", "sha256"])
-        .select("feed_id", "new_key", "old_key", "candidates", "size_bytes")
+    new = planned.filter((F.col("action") == NEW) & (F.col("upstream.size_bytes") > 0))
+    new = new.selectExpr("feed_id", "object_key AS new_key", "upstream.*")
+    return salted_join(new, stale, ["feed_id", "sha256"]).select(
+        "feed_id", "new_key", "old_key", "candidates", "size_bytes"
     )
 
 

@@ -3,3 +3,25 @@
 Where plain SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's
 dialect, over views named like the dataset's tables. The tests hold each query to its SQL.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_HELPERS = ("inputs", "shared_sql")
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPERS]
+    return {
+        name: function
+        for module in [importlib.import_module(f"{__name__}.{topic}") for topic in topics]
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.operators.areas import correlate, fill_gaps, per_capita, project, yearly_population
-from seriesmill.plans.cleaning import load_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.shared_sql import STRICT_SERIES_SQL, YEARLY_SUMS_SQL, typed_population_sql
 from seriesmill.sources.datasets import load
 
@@ -34,8 +34,10 @@ filled AS (
                AS population,
            earlier.year < later.year AS interpolated
     FROM calendar
-    ASOF JOIN known AS earlier ON calendar.area_id = earlier.area_id AND calendar.year >= earlier.year
-    ASOF JOIN known AS later ON calendar.area_id = later.area_id AND calendar.year <= later.year)
+    ASOF JOIN known AS earlier
+      ON calendar.area_id = earlier.area_id AND calendar.year >= earlier.year
+    ASOF JOIN known AS later
+      ON calendar.area_id = later.area_id AND calendar.year <= later.year)
 SELECT *, population / nullif(lag(population) OVER (PARTITION BY area_id ORDER BY year), 0)
           AS growth_factor
 FROM filled

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.cluster import materialize, scratch_folder
 from seriesmill.operators.snapshots import (
     audit_shortcut,
     find_duplicates,
@@ -10,7 +9,7 @@ from seriesmill.operators.snapshots import (
     pair_snapshots,
     plan_sync,
 )
-from seriesmill.sources.buckets import BucketStore
+from seriesmill.plans.inputs import restore_buckets
 from seriesmill.sources.datasets import load
 
 _PAIRS_SQL = """(
@@ -23,13 +22,6 @@ _PAIRS_SQL = """(
     USING (feed_id, object_key))"""
 
 
-def restore_buckets(objects: DataFrame) -> BucketStore:
-    """Lay a snapshot table out as bucket folders in a new scratch folder."""
-    store = BucketStore(objects.sparkSession, scratch_folder(objects.sparkSession, "buckets"))
-    store.write(objects)
-    return store
-
-
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("feeds", "remote_files", "bucket_objects")
     return pair_snapshots(*[load(spark, data_dir, name) for name in tables])
@@ -64,7 +56,7 @@ FROM {_PAIRS_SQL}
 
 def renamed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """New upstream files that could be moved from a stale key instead of being uploaded."""
-    return find_renames(materialize(_pairs(spark, data_dir).filter("upstream IS NULL OR stored IS NULL")))
+    return find_renames(_pairs(spark, data_dir))
 
 
 RENAMED_OBJECTS_SQL = f"""
@@ -89,7 +81,8 @@ SELECT feed_id, count(object_key) AS compared, count(*) FILTER (skips) AS skippe
        count(*) FILTER (skips AND offered <> held) AS missed_changes,
        count(*) FILTER (NOT skips AND offered = held) AS needless_downloads
 FROM feeds LEFT JOIN (
-    SELECT *, (octet_length(offered) = octet_length(held) AND offered_at <= held_at) IS TRUE AS skips
+    SELECT *, (octet_length(offered) = octet_length(held) AND offered_at <= held_at) IS TRUE
+              AS skips
     FROM {_PAIRS_SQL} WHERE status < 400 AND held IS NOT NULL) USING (feed_id)
 GROUP BY ALL
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.operators.catalog import leaders, roll_up_sectors, value_quantiles, with_labels
-from seriesmill.plans.cleaning import load_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.reports import BEST_YEAR_SQL, best_year
 from seriesmill.plans.shared_sql import QUARTERLY_SERIES_SQL, YEARLY_SUMS_SQL
 from seriesmill.sources.datasets import load

@@ -12,7 +12,8 @@ from seriesmill.jobs.curation import (
     publish_series,
     publish_yearly_totals,
 )
-from seriesmill.operators.cleaning import lenient_population, lenient_series, strict_series
+from seriesmill.operators.cleaning import lenient_population, lenient_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.shared_sql import (
     LENIENT_LINES_SQL,
     STRICT_SERIES_SQL,
@@ -23,11 +24,6 @@ from seriesmill.plans.shared_sql import (
 from seriesmill.sources.datasets import load
 
 
-def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's strictly cleaned observations, from which most queries start."""
-    return strict_series(load(spark, data_dir, "observations"))
-
-
 def series_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one typed observation per series, year and period, and quarantine junk lines."""
     return publish_series(load(spark, data_dir, "observations"), scratch_folder(spark, "series"))
@@ -41,7 +37,9 @@ def series_clean_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenient_series(load(spark, data_dir, "observations")).drop("released_at")
 
 
-SERIES_CLEAN_LENIENT_SQL = f"SELECT line_id, series_id, year, period, value FROM {LENIENT_LINES_SQL}"
+SERIES_CLEAN_LENIENT_SQL = f"""
+SELECT line_id, series_id, year, period, value FROM {LENIENT_LINES_SQL}
+"""
 
 
 def population_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:

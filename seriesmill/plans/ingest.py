@@ -11,27 +11,17 @@ from seriesmill.jobs.crawl import crawl
 from seriesmill.jobs.daily_chain import run_daily_chain
 from seriesmill.jobs.ingest import ingest_feeds
 from seriesmill.jobs.mirror import download, mirror_feeds, publish_manifest
+from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.links import file_links, index_requests, lost_files, manifest, page_links
 from seriesmill.operators.reports import stack_reports
-from seriesmill.plans.buckets import restore_buckets
-from seriesmill.sources.buckets import OBJECT_KEY, BucketStore
+from seriesmill.plans.inputs import recorded_web, restore_buckets, user_agent
+from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.datasets import load
 from seriesmill.sources.web import LiveWeb, RecordedWeb, RequestPolicy
 
-USER_AGENT_SETTING = "spark.seriesmill.userAgent"
 BUCKET_ROOT_SETTING = "spark.seriesmill.bucketRoot"
 
 
-def _policy(spark: SparkSession) -> RequestPolicy:
-    return RequestPolicy(spark.conf.get(USER_AGENT_SETTING, "seriesmill"))
-
-
-def recorded_web(spark: SparkSession, data_dir: str, policy: RequestPolicy | None = None) -> RecordedWeb:
-    """The web as the dataset has recorded it."""
-    tables = ("index_pages", "remote_files", "api_responses")
-    return RecordedWeb(policy or _policy(spark), *[load(spark, data_dir, name) for name in tables])
-
-
 def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedWeb, BucketStore, str]:
     store = restore_buckets(load(spark, data_dir, "bucket_objects"))
     feeds, output = load(spark, data_dir, "feeds"), scratch_folder(spark, "run")
@@ -98,4 +88,5 @@ def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = spark.conf.get(BUCKET_ROOT_SETTING, None) or scratch_folder(spark, "buckets")
     feeds, output = load(spark, data_dir, "feeds"), scratch_folder(spark, "run")
-    return ingest_feeds(feeds, LiveWeb(_policy(spark)), BucketStore(spark, root), output)
+    web = LiveWeb(RequestPolicy(user_agent(spark)))
+    return ingest_feeds(feeds, web, BucketStore(spark, root), output)

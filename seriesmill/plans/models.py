@@ -10,7 +10,7 @@ from seriesmill.models.similarity import similar_series
 from seriesmill.models.trend import hodrick_prescott
 from seriesmill.operators.catalog import index_series
 from seriesmill.operators.cleaning import usable_lines
-from seriesmill.plans.cleaning import load_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.revisions import NEW_RELEASES_FROM
 from seriesmill.plans.shared_sql import QUARTERLY_SERIES_SQL
 from seriesmill.sources.datasets import load

@@ -10,7 +10,7 @@ from seriesmill.operators.quarters import (
     quarter_table,
     remove_seasonality,
 )
-from seriesmill.plans.cleaning import load_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.shared_sql import QUARTERLY_SERIES_SQL, STRICT_SERIES_SQL
 from seriesmill.sources.datasets import load
 

@@ -1,13 +1,19 @@
 """The three reports, one at a time and as whole runs over files."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import concurrently, materialize, scratch_folder
 from seriesmill.jobs.analytics import analyse_files, analyse_folder, write_log
-from seriesmill.operators.cleaning import lenient_population, lenient_series, strict_population
+from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
+from seriesmill.operators.cleaning import (
+    lenient_population,
+    lenient_series,
+    strict_population,
+    strict_series,
+)
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     ReportSettings,
@@ -19,14 +25,13 @@ from seriesmill.operators.reports import (
     stack_reports,
     with_population,
 )
-from seriesmill.plans.cleaning import load_series
+from seriesmill.plans.inputs import load_series
 from seriesmill.plans.shared_sql import (
     LENIENT_LINES_SQL,
     STRICT_SERIES_SQL,
     YEARLY_SUMS_SQL,
     typed_population_sql,
 )
-from seriesmill.sources.buckets import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.sources.datasets import load
 from seriesmill.sources.files import write_population_document, write_series_file
 
@@ -81,7 +86,10 @@ def series_with_population(
 ) -> DataFrame:
     """One series and period, year by year, with the national population where it is known."""
     population = strict_population(load(spark, data_dir, "national_population"))
-    return chosen_series_with_population(load_series(spark, data_dir), population, settings)
+    # Parquet cannot test a trimmed id, but it can skip row groups in which no id contains it.
+    may_match = F.col("series_id").contains(settings.series_id)
+    lines = load(spark, data_dir, "observations").filter(may_match)
+    return chosen_series_with_population(strict_series(lines), population, settings)
 
 
 SERIES_WITH_POPULATION_SQL = f"""
@@ -116,8 +124,8 @@ def report_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sections = {"best_year": best, "series_population": joined}
     write_log(scratch_folder(spark, "log"), **sections)
-    first, second = (lines.select(F.lit(name).alias("section"), "*") for name, lines in sections.items())
-    return first.union(second)
+    named = [lines.select(F.lit(name).alias("section"), "*") for name, lines in sections.items()]
+    return reduce(DataFrame.union, named)
 
 
 REPORT_LOG_LINES_SQL = f"""
@@ -135,7 +143,8 @@ FROM ({SERIES_WITH_POPULATION_SQL})
 def _publish_inputs(spark: SparkSession, data_dir: str) -> str:
     """Write the dataset's lines and national records as the two files of a new bucket folder."""
     folder = scratch_folder(spark, "inputs")
-    lines, records = (load(spark, data_dir, name) for name in ("observations", "national_population"))
+    lines = load(spark, data_dir, "observations")
+    records = load(spark, data_dir, "national_population")
     concurrently(
         spark,
         partial(write_series_file, lines, f"{folder}/{CURRENT_SERIES_KEY}"),

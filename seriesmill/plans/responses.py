@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize, scratch_folder
+from seriesmill.cluster import scratch_folder, widened
 from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
 from seriesmill.jobs.curation import publish_records
 from seriesmill.jobs.landing import land_validated, land_verbatim
 from seriesmill.jobs.merges import PopulationTable
-from seriesmill.operators.responses import member_sightings, record_leaves, schema_drift
+from seriesmill.layout import POPULATION_KEY
+from seriesmill.operators.responses import outages, outdated_documents, record_leaves, schema_drift
 from seriesmill.plans.shared_sql import (
     ACCEPTED_RECORDS_SQL,
+    STORED_DOCUMENTS_SQL,
     figures_sql,
     member_sql,
+    records_sql,
     trim_sql,
     valid_json_sql,
 )
-from seriesmill.sources.buckets import POPULATION_KEY, BucketStore
+from seriesmill.sources.buckets import BucketStore, object_of_each
 from seriesmill.sources.datasets import load
 
 _TYPE_SQL = """CASE json_type(value) WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number'
@@ -29,6 +32,10 @@ RESPONSE_FIGURES_SQL = f"""(
     WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL)"""
 
 
+def _responses_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return widened(load(spark, data_dir, "api_responses"), "response_id")
+
+
 def land_population_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed's newest answer unchanged, and describe the objects as read back."""
     store = BucketStore(spark, scratch_folder(spark, "buckets"))
@@ -47,10 +54,10 @@ QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY fetched_at DESC, respon
 def land_population_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed's last good document, and count its answers and the stored records."""
     store = BucketStore(spark, scratch_folder(spark, "buckets"))
-    responses = load(spark, data_dir, "api_responses")
+    responses = _responses_to_parse(spark, data_dir)
     landings = land_validated(responses, store, scratch_folder(spark, "landing"))
     records = parse_document(utf8_text(F.col("content")), columns=())["records"]
-    stored = store.read(landings.select("feed_id", F.lit(POPULATION_KEY).alias("object_key"))).select(
+    stored = store.read(object_of_each(landings, POPULATION_KEY)).select(
         "feed_id", F.coalesce(F.array_size(records), F.lit(0)).cast("bigint").alias("record_count")
     )
     return landings.drop("content_type").join(stored, "feed_id", "left")
@@ -72,7 +79,7 @@ USING (response_id)
 
 def scan_population_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed records of all good answers, and quarantine the answers without any."""
-    return publish_records(load(spark, data_dir, "api_responses"), scratch_folder(spark, "records"))
+    return publish_records(_responses_to_parse(spark, data_dir), scratch_folder(spark, "records"))
 
 
 SCAN_POPULATION_DOCUMENTS_SQL = f"""
@@ -87,7 +94,7 @@ FROM (SELECT *, {member_sql("nation_id")} AS id, {member_sql("nation")} AS name
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten records of unknown schema into dotted names and values, so that no field is lost."""
-    return record_leaves(load(spark, data_dir, "api_responses"))
+    return record_leaves(_responses_to_parse(spark, data_dir))
 
 
 FLATTEN_JSON_RECORDS_SQL = f"""
@@ -107,7 +114,7 @@ FROM members WHERE json_type(value) <> 'OBJECT'
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed's records gained, lost, respelled or retyped a field."""
-    return schema_drift(materialize(member_sightings(load(spark, data_dir, "api_responses"))))
+    return schema_drift(_responses_to_parse(spark, data_dir))
 
 
 API_SCHEMA_DRIFT_SQL = f"""
@@ -124,7 +131,7 @@ GROUP BY ALL
 
 def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the earlier and then the later half of the answer log into one population table."""
-    responses, response_id = load(spark, data_dir, "api_responses"), F.col("response_id")
+    responses, response_id = _responses_to_parse(spark, data_dir), F.col("response_id")
     middle = responses.agg(F.min(response_id) / 2 + F.max(response_id) / 2).scalar()
     table = PopulationTable(spark, scratch_folder(spark, "population"))
     table.merge(responses.filter(response_id <= middle))
@@ -140,3 +147,47 @@ FROM {RESPONSE_FIGURES_SQL}
 WINDOW feed_year AS (PARTITION BY feed_id, year)
 QUALIFY row_number() OVER (feed_year ORDER BY fetched_at DESC, response_id DESC) = 1
 """
+
+
+def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a feed's API gave only errors or invalid JSON."""
+    return outages(_responses_to_parse(spark, data_dir))
+
+
+API_OUTAGES_SQL = f"""
+SELECT feed_id, last_good_id, min(fetched_at) AS first_failed_at, max(fetched_at) AS last_failed_at,
+       count(*) FILTER (status >= 400) AS http_errors,
+       count(*) FILTER (status < 400) AS invalid_json
+FROM (SELECT *, last_value(CASE WHEN good THEN response_id END IGNORE NULLS)
+                OVER (PARTITION BY feed_id ORDER BY fetched_at, response_id) AS last_good_id
+      FROM (SELECT *, status < 400 AND {valid_json_sql("body")} AS good FROM api_responses))
+WHERE NOT good GROUP BY ALL
+"""
+
+
+def outdated_population_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets whose population document is behind the last good answer of their API."""
+    objects = load(spark, data_dir, "bucket_objects")
+    documents = objects.filter(F.col("object_key") == POPULATION_KEY)
+    return outdated_documents(_responses_to_parse(spark, data_dir), documents)
+
+
+OUTDATED_POPULATION_DOCUMENTS_SQL = f"""
+WITH newest AS (
+    SELECT feed_id, last(response_id ORDER BY fetched_at, response_id) AS response_id
+    FROM api_responses WHERE status < 400 AND {valid_json_sql("body")} GROUP BY feed_id),
+served AS (SELECT * FROM {RESPONSE_FIGURES_SQL} SEMI JOIN newest USING (response_id)),
+held AS (
+    SELECT feed_id, year, arg_max(population, pos) AS population
+    FROM {figures_sql(records_sql(STORED_DOCUMENTS_SQL))}
+    WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL)
+SELECT feed_id, newest.response_id,
+       CASE WHEN documents.feed_id IS NULL THEN 'absent'
+            WHEN {valid_json_sql("body")} THEN 'outdated' ELSE 'invalid json' END AS finding,
+       count(*) FILTER (held.year IS NULL) AS years_added,
+       count(*) FILTER (served.year IS NULL) AS years_removed,
+       count(*) FILTER (held.year = served.year) AS years_revised
+FROM served FULL JOIN held USING (feed_id, year) JOIN newest USING (feed_id)
+LEFT JOIN {STORED_DOCUMENTS_SQL} AS documents USING (feed_id)
+WHERE served.population IS DISTINCT FROM held.population GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import scratch_folder
 from seriesmill.jobs.merges import ReleaseTable
 from seriesmill.operators.cleaning import usable_lines
-from seriesmill.operators.revisions import best_year_history, value_history
+from seriesmill.operators.revisions import best_year_history, summarize_revisions, value_history
 from seriesmill.plans.shared_sql import USABLE_LINES_SQL
 from seriesmill.sources.datasets import load
 from seriesmill.sources.tables import Table
@@ -63,6 +63,24 @@ WINDOW in_order AS (PARTITION BY series_id, year, period ORDER BY released_at)
 """
 
 
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far first published figures are revised, per measure and duration."""
+    lines = usable_lines(load(spark, data_dir, "observations"))
+    return summarize_revisions(lines, load(spark, data_dir, "series_catalog"))
+
+
+REVISION_SUMMARY_SQL = f"""
+SELECT measure_code, duration_code, count(*) AS observations, count(revision) AS revised,
+       avg(revision) AS mean_revision, avg(abs(revision)) AS mean_absolute_revision
+FROM (SELECT series_id,
+             nullif(round(last(value ORDER BY released_at) - first(value ORDER BY released_at), 6),
+                    0) AS revision
+      FROM {_RELEASED_VALUES_SQL} GROUP BY series_id, year, period)
+LEFT JOIN series_catalog USING (series_id)
+GROUP BY ALL
+"""
+
+
 def best_year_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-year report as it stood after each release, showing when its answer changed."""
     return best_year_history(usable_lines(load(spark, data_dir, "observations")))

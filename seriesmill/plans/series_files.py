@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import scratch_folder
 from seriesmill.jobs.curation import publish_combined_files
 from seriesmill.jobs.feed_reports import FeedReports
+from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, SERIES_FILE_PREFIX
+from seriesmill.operators.cleaning import SERIES_COLUMNS
+from seriesmill.operators.columns import missing_to_null
 from seriesmill.operators.series_files import (
     file_lines,
     file_shapes,
@@ -13,8 +16,10 @@ from seriesmill.operators.series_files import (
     unreadable_files,
 )
 from seriesmill.operators.snapshots import both_versions
-from seriesmill.plans.buckets import restore_buckets
+from seriesmill.operators.text_files import from_contents
+from seriesmill.plans.inputs import restore_buckets
 from seriesmill.plans.shared_sql import (
+    STORED_DOCUMENTS_SQL,
     figures_sql,
     file_lines_sql,
     lenient_lines_sql,
@@ -24,23 +29,14 @@ from seriesmill.plans.shared_sql import (
     series_files_sql,
     usable_lines_sql,
 )
-from seriesmill.sources.buckets import (
-    CURRENT_SERIES_KEY,
-    OBJECT_KEY,
-    SERIES_FILE_PREFIX,
-    BucketSnapshot,
-)
+from seriesmill.sources.buckets import BucketSnapshot
 from seriesmill.sources.datasets import load
 from seriesmill.sources.tables import publish
-from seriesmill.sources.text_files import from_contents
 
 _SERIES_OBJECTS_SQL = """(
     SELECT feed_id, object_key, content FROM bucket_objects WHERE object_key LIKE 'pr.data.%')"""
 _CURRENT_FILES_SQL = """(
     SELECT feed_id, content FROM bucket_objects WHERE object_key = 'pr.data.0.Current')"""
-_DOCUMENTS_SQL = """(
-    SELECT feed_id, try(decode(content)) AS body FROM bucket_objects
-    WHERE object_key = 'population.json')"""
 
 
 def _series_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +49,7 @@ def scan_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = restore_buckets(_series_objects(spark, data_dir))
     files = store.open_text(store.list_objects())
     publish(scratch_folder(spark, "scan"), unreadable_files=unreadable_files(files))
-    return file_lines(files)
+    return missing_to_null(file_lines(files), SERIES_COLUMNS)
 
 
 SCAN_SERIES_FILES_SQL = f"SELECT * FROM {file_lines_sql(_SERIES_OBJECTS_SQL)}"
@@ -130,7 +126,7 @@ def bucket_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_FIGURES_SQL = f"""(
     WITH lines AS {lenient_lines_sql(file_lines_sql(_CURRENT_FILES_SQL))},
-    records AS {figures_sql(records_sql(_DOCUMENTS_SQL))},
+    records AS {figures_sql(records_sql(STORED_DOCUMENTS_SQL))},
     statistics AS (
         SELECT feed_id, avg(population) FILTER (year BETWEEN 2013 AND 2018) AS mean_population,
                stddev_samp(population) FILTER (year BETWEEN 2013 AND 2018) AS std_population

@@ -47,7 +47,8 @@ def usable_lines_sql(lines: str) -> str:
     return f"""(
     SELECT * REPLACE ({trim_sql("series_id")} AS series_id, {trim_sql("period")} AS period)
     FROM {lenient_lines_sql(lines)}
-    WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL)"""
+    WHERE series_id IS NOT NULL AND year IS NOT NULL
+      AND period IS NOT NULL AND value IS NOT NULL)"""
 
 
 def typed_population_sql(records: str) -> str:
@@ -98,24 +99,6 @@ def figures_sql(records: str) -> str:
         FROM {records})""")
 
 
-LENIENT_LINES_SQL = lenient_lines_sql("observations")
-USABLE_LINES_SQL = usable_lines_sql("observations")
-
-STRICT_SERIES_SQL = f"""(
-    SELECT series_id, year, period, arg_max(value, line_id) AS value
-    FROM {USABLE_LINES_SQL} GROUP BY ALL)"""
-
-QUARTERLY_SERIES_SQL = f"""(
-    SELECT *, year * 4 + try_cast(period[3] AS BIGINT) - 1 AS quarter
-    FROM {STRICT_SERIES_SQL} WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04'))"""
-
-YEARLY_SUMS_SQL = f"""(
-    SELECT series_id, year, round(sum(value), 6) + 0.0 AS total_value, count(*) AS periods
-    FROM {STRICT_SERIES_SQL} GROUP BY ALL)"""
-
-ACCEPTED_RECORDS_SQL = records_sql("(SELECT * FROM api_responses WHERE status < 400)")
-
-
 def series_files_sql(files: str) -> str:
     """Rows with ``content`` as their ``lines``, header ``names`` and whether they are readable."""
     return rf"""(
@@ -150,3 +133,25 @@ def file_lines_sql(files: str) -> str:
     return f"""(
     SELECT * EXCLUDE (names, readable, cells), {columns}
     FROM {line_cells_sql(files)} WHERE readable)"""
+
+
+LENIENT_LINES_SQL = lenient_lines_sql("observations")
+USABLE_LINES_SQL = usable_lines_sql("observations")
+
+STRICT_SERIES_SQL = f"""(
+    SELECT series_id, year, period, arg_max(value, line_id) AS value
+    FROM {USABLE_LINES_SQL} GROUP BY ALL)"""
+
+QUARTERLY_SERIES_SQL = f"""(
+    SELECT *, year * 4 + try_cast(period[3] AS BIGINT) - 1 AS quarter
+    FROM {STRICT_SERIES_SQL} WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04'))"""
+
+YEARLY_SUMS_SQL = f"""(
+    SELECT series_id, year, round(sum(value), 6) + 0.0 AS total_value, count(*) AS periods
+    FROM {STRICT_SERIES_SQL} GROUP BY ALL)"""
+
+ACCEPTED_RECORDS_SQL = records_sql("(SELECT * FROM api_responses WHERE status < 400)")
+
+STORED_DOCUMENTS_SQL = """(
+    SELECT feed_id, try(decode(content)) AS body FROM bucket_objects
+    WHERE object_key = 'population.json')"""

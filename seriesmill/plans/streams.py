@@ -11,13 +11,18 @@ from seriesmill.plans.series_files import FEED_FIGURES_SQL
 from seriesmill.plans.shared_sql import USABLE_LINES_SQL, valid_json_sql
 from seriesmill.sources.buckets import BucketSnapshot
 from seriesmill.sources.datasets import load, load_stream
-from seriesmill.streaming.activity import track_change_triggers, track_daily_activity, track_sessions
+from seriesmill.streaming.activity import (
+    track_change_triggers,
+    track_daily_activity,
+    track_sessions,
+)
 from seriesmill.streaming.arrivals import record_arrivals, refresh_on_arrival
 from seriesmill.streaming.observations import track_best_years, track_newest_values
 from seriesmill.streaming.population import track_figure_changes
 
 _EVENTS_SQL = """(
-    SELECT DISTINCT *, event_type = 'created' AND ends_with(object_key, 'population.json') AS arrives
+    SELECT DISTINCT *,
+           event_type = 'created' AND ends_with(object_key, 'population.json') AS arrives
     FROM object_events)"""
 
 
@@ -78,7 +83,8 @@ STREAM_SYNC_SESSIONS_SQL = f"""
 SELECT feed_id, min(event_time) AS started_at, max(event_time) AS ended_at,
        count(*) AS event_count, count(DISTINCT object_key) AS key_count,
        bool_or(arrives) AS triggered
-FROM (SELECT *, count(*) FILTER (pause > 300e6) OVER (PARTITION BY feed_id ORDER BY event_time) AS run
+FROM (SELECT *,
+             count(*) FILTER (pause > 300e6) OVER (PARTITION BY feed_id ORDER BY event_time) AS run
       FROM (SELECT *, epoch_us(event_time)
                       - lag(epoch_us(event_time)) OVER (PARTITION BY feed_id ORDER BY event_time)
                       AS pause
@@ -133,7 +139,8 @@ def stream_population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_POPULATION_CHANGES_SQL = f"""
 WITH answers AS (
-    SELECT response_id, feed_id, fetched_at, coalesce(years, []) AS years, coalesce(pairs, []) AS pairs
+    SELECT response_id, feed_id, fetched_at,
+           coalesce(years, []) AS years, coalesce(pairs, []) AS pairs
     FROM api_responses
     LEFT JOIN (SELECT response_id, list(year) AS years, list([year, population]) AS pairs
                FROM {RESPONSE_FIGURES_SQL} GROUP BY ALL) USING (response_id)
@@ -141,9 +148,11 @@ WITH answers AS (
 SELECT response_id, feed_id, previous_response_id,
        len(years) - len(list_intersect(years, old_years)) AS years_added,
        len(old_years) - len(list_intersect(years, old_years)) AS years_removed,
-       len(list_intersect(years, old_years)) - len(list_intersect(pairs, old_pairs)) AS years_revised,
+       len(list_intersect(years, old_years)) - len(list_intersect(pairs, old_pairs))
+           AS years_revised,
        years_added + years_removed + years_revised > 0 AS changed
 FROM (SELECT *, lag(response_id) OVER in_order AS previous_response_id,
-             lag(years, 1, []) OVER in_order AS old_years, lag(pairs, 1, []) OVER in_order AS old_pairs
+             lag(years, 1, []) OVER in_order AS old_years,
+             lag(pairs, 1, []) OVER in_order AS old_pairs
       FROM answers WINDOW in_order AS (PARTITION BY feed_id ORDER BY fetched_at, response_id))
 """

@@ -21,8 +21,13 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily chain generates more classes than the default cache holds, and would compile them
+    # anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,4 +36,9 @@ def build_session(
     builder = SparkSession.builder.appName("seriesmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    # Stateful streams cannot merge small partitions, and 200 of them are too many for one machine.
+    if context.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

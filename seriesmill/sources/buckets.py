@@ -12,16 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import across_cores, qualified
+from seriesmill.layout import OBJECT_KEY
+from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_contents, from_ranges
 from seriesmill.sources.folders import BucketFolders
 from seriesmill.sources.tasks import expand_rows, for_each_row
-from seriesmill.sources.text_files import BLOCK_BYTES, TextFiles, from_contents, from_ranges
-
-OBJECT_KEY = ["feed_id", "object_key"]
-
-# The objects of a bucket that the reports read.
-SERIES_FILE_PREFIX = "pr.data."
-CURRENT_SERIES_KEY = "pr.data.0.Current"
-POPULATION_KEY = "population.json"
 
 
 def object_of_each(feeds: DataFrame, key: str) -> DataFrame:
@@ -68,10 +62,11 @@ class BucketStore:
     def write(self, objects: DataFrame, content_type: str | None = None) -> None:
         """Create or replace one file per row from its ``content``, each atomically."""
         folders = BucketFolders(self.root)
-        for_each_row(
-            across_cores(objects.select(*OBJECT_KEY, "content"), *OBJECT_KEY),
-            lambda row: folders.put(row["feed_id"], row["object_key"], row["content"], content_type),
-        )
+
+        def put(row: dict) -> None:
+            folders.put(row["feed_id"], row["object_key"], row["content"], content_type)
+
+        for_each_row(across_cores(objects.select(*OBJECT_KEY, "content"), *OBJECT_KEY), put)
 
     def retire(self, objects: DataFrame, run_id: str) -> None:
         """Take objects out of their buckets. Their bytes are kept in ``<root>/_retired/<run_id>``.
@@ -108,7 +103,8 @@ class BucketStore:
                 yield (None,)
 
         marked = objects.withColumn("wanted", F.lit(True) if where is None else where)
-        return expand_rows(across_cores(marked, *OBJECT_KEY), "sha256 string", digest).drop("wanted")
+        digested = expand_rows(across_cores(marked, *OBJECT_KEY), "sha256 string", digest)
+        return digested.drop("wanted")
 
     def inventory(self, feeds: DataFrame | None = None) -> DataFrame:
         """List every object with ``size_bytes`` and ``sha256``."""

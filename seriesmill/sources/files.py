@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ _TAB_SEPARATED = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The span of the ids that Spark's monotonically_increasing_id gives to one task.
+_ROWS_PER_TASK = 1 << 33
+
 # The names under which publishers list these columns and members.
 PUBLISHED_HEADER = {"series_id": "series_id        ", "value": "       value"}
 PUBLISHED_MEMBERS = {
@@ -29,20 +33,37 @@ PUBLISHED_MEMBERS = {
 }
 
 
+def _with_line_id(rows: DataFrame) -> DataFrame:
+    """Give the rows of a file scan a ``line_id`` that rises, with gaps, in the order of the lines.
+
+    It is made of the ranks of the file, of the split within the file and of the row within its
+    task, so it costs no pass over the data. Shorter file names come first, as numbered parts need.
+    """
+    names = {path.rpartition("/")[2] for path in rows.inputFiles()}
+    names = sorted(names, key=lambda name: (len(name), name))
+    ranks = pa.table({"_file_name": names, "_file_rank": range(len(names))})
+    splits_per_file = (1 << 62) // _ROWS_PER_TASK // len(names)
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    # All splits of a file but the last have the same length.
+    is_last = start + length >= F.col("_metadata.file_size")
+    split = F.when(is_last, splits_per_file - 1).otherwise(F.floor(start / length))
+    in_file = split * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    file_offset = F.col("_file_rank") * splits_per_file * _ROWS_PER_TASK
+    return (
+        rows.withColumns({"_file_name": F.col("_metadata.file_name"), "line_id": in_file})
+        .join(rows.sparkSession.createDataFrame(ranks), "_file_name")
+        .withColumn("line_id", file_offset + F.col("line_id"))
+        .drop(*ranks.column_names)
+    )
+
+
 def read_tab_separated(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder of files with one header, as text cells under normalised names.
 
-    Large files are split across tasks. The added ``line_id`` still sorts in line order, with files
-    in the order of their numbered names.
+    Large files are split across tasks; the added ``line_id`` keeps the order of their lines.
     """
     cells = spark.read.csv(path, enforceSchema=False, **_TAB_SEPARATED)
-    line_id = F.struct(
-        F.octet_length("_metadata.file_name").alias("name_length"),
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return normalize_columns(cells.select("*", line_id.alias("line_id")))
+    return normalize_columns(_with_line_id(cells))
 
 
 def read_series_file(spark: SparkSession, path: str) -> DataFrame:

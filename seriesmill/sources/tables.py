@@ -69,10 +69,11 @@ class Table:
         """
         self.schema = rows.schema
         version = self.next_version() if version is None else version
-        write = next((write for write in self._writes() if write.version == version), None)
+        earlier = self._writes()
+        write = next((write for write in earlier if write.version == version), None)
         if write is None:
             changes = rows.withColumn(_REMOVED, F.lit(False))
-            if clearing is not None:
+            if earlier and clearing is not None:
                 removals = clearing.select(*self.keys, F.lit(True).alias(_REMOVED))
                 changes = changes.unionByName(removals, allowMissingColumns=True)
             write = self._write(changes, version, _CHANGES)
@@ -126,8 +127,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The subfolders needed neither for the current content nor to replay the last write."""
-        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
         last = self.next_version() - 1
+        needed = {*self._live(), *self._live(before=last)}
         return [w.folder for w in self._writes() if w not in needed and w.version != last]
 
     def _writes(self) -> list[_Write]:

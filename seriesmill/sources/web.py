@@ -4,17 +4,19 @@ A request never raises. Its row gets a ``status``, which is null if nothing answ
 ``error``, which is null unless the request failed; so one feed cannot stop the others.
 """
 
+import socket
 import time
 import urllib.error
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.urls import without_fragment
@@ -27,6 +29,8 @@ TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 # Characters that have a meaning in URLs, and the percent sign of those already encoded.
 _URL_SYNTAX = "%:/?[]@!$&'()*+,;="
 
+_REQUEST_FAILURES = (OSError, HTTPException, ValueError)
+
 
 @dataclass(frozen=True)
 class RequestPolicy:
@@ -53,11 +57,11 @@ class Web(ABC):
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """Add ``status``, ``error`` and, if the request succeeded, ``html`` for each ``url``."""
-        return _judged(self._answer_pages(self._prepared(requests, "text/html")), "html")
+        return _with_outcome(self._answer_pages(self._prepared(requests, "text/html")), "html")
 
     def files(self, requests: DataFrame) -> DataFrame:
         """Add ``status``, ``error`` and, if the request succeeded, ``content`` for each ``url``."""
-        return _judged(self._answer_files(self._prepared(requests, "*/*")), "content")
+        return _with_outcome(self._answer_files(self._prepared(requests, "*/*")), "content")
 
     @abstractmethod
     def population(self, feeds: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ class Web(ABC):
         return lanes.withColumn("headers", F.create_map(*map(F.lit, headers)))
 
 
-def _judged(answers: DataFrame, body: str) -> DataFrame:
+def _with_outcome(answers: DataFrame, body: str) -> DataFrame:
     succeeded = is_success(F.col("status"))
     bad_status = F.when(~succeeded, F.format_string("status %d", "status"))
     return answers.withColumns(
@@ -131,6 +135,10 @@ class Answer(NamedTuple):
     charset: str | None = None
 
 
+# Sends one request, given its URL, its headers and a timeout in seconds.
+Transport = Callable[[str, Mapping[str, str], float], Answer]
+
+
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """Send one GET request, following redirects."""
     request = urllib.request.Request(quote(url, safe=_URL_SYNTAX), headers=dict(headers))
@@ -145,11 +153,7 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
 class LiveWeb(Web):
     """Sends HTTP requests from the executors, pausing and trying again after transient failures."""
 
-    def __init__(
-        self,
-        policy: RequestPolicy,
-        transport: Callable[[str, Mapping[str, str], float], Answer] = http_get,
-    ):
+    def __init__(self, policy: RequestPolicy, transport: Transport = http_get):
         super().__init__(policy)
         self.transport = transport
 
@@ -157,7 +161,7 @@ class LiveWeb(Web):
         """Request each feed's ``api_url``. A live answer has no ``response_id``."""
         requests = feeds.select("feed_id", F.col("api_url").alias("url"))
         answers = self._send(self._prepared(requests, "application/json"), "body string", _text)
-        no_id: Column = F.lit(None).cast("bigint")
+        no_id = F.lit(None).cast("bigint")
         return answers.filter(F.col("status").isNotNull()).select(
             "feed_id", no_id.alias("response_id"), "status", "body"
         )
@@ -171,30 +175,36 @@ class LiveWeb(Web):
     def _send(self, requests: DataFrame, body: str, read: Callable[[Answer], object]) -> DataFrame:
         policy, transport = self.policy, self.transport
 
-        def attempt(url: str, headers: dict) -> tuple:
-            try:
-                answer = transport(url, headers, policy.timeout_seconds)
-            except (OSError, HTTPException, ValueError) as failure:
-                return None, None, f"{type(failure).__name__}: {failure}"
-            return answer.status, read(answer), None
-
         def request(row: dict) -> Iterator[tuple]:
-            url = row["url"].partition("#")[0]
-            # A page must not be able to make an executor read its own disk.
-            if not url.lower().startswith(("http://", "https://")):
-                yield None, None, "not an HTTP URL"
-                return
-            for earlier_attempts in range(policy.attempts):
-                if earlier_attempts:
-                    time.sleep(policy.first_pause_seconds * 2 ** (earlier_attempts - 1))
-                outcome = attempt(url, dict(row["headers"]))
-                if outcome[0] not in (None, *TRANSIENT_STATUSES):
-                    break
-            yield outcome
+            try:
+                answer = _get_patiently(row["url"] or "", dict(row["headers"]), policy, transport)
+            except _REQUEST_FAILURES as failure:
+                yield None, None, f"{type(failure).__name__}: {failure}"
+            else:
+                yield answer.status, read(answer), None
 
         return expand_rows(requests, f"status int, {body}, error string", request)
 
 
+def _get_patiently(
+    url: str, headers: Mapping[str, str], policy: RequestPolicy, transport: Transport
+) -> Answer:
+    # A page must not be able to make an executor read its own disk.
+    if not url.lower().startswith(("http://", "https://")):
+        raise ValueError("not an HTTP URL")
+    get = partial(transport, url.partition("#")[0], headers, policy.timeout_seconds)
+    for failures in range(policy.attempts - 1):
+        try:
+            if (answer := get()).status not in TRANSIENT_STATUSES:
+                return answer
+        except (OSError, HTTPException) as failure:
+            # For an unknown host, the resolver has already done the waiting and trying again.
+            if isinstance(getattr(failure, "reason", failure), socket.gaierror):
+                raise
+        time.sleep(policy.first_pause_seconds * 2**failures)
+    return get()
+
+
 def _text(answer: Answer) -> str:
     try:
         return answer.content.decode(answer.charset or "utf-8", errors="replace")

@@ -18,6 +18,7 @@ from seriesmill.operators.events import (
     is_series_change,
     sessions,
 )
+from seriesmill.operators.joins import salted_join
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 
@@ -45,7 +46,7 @@ def _spans_around(events: DataFrame, seconds: int) -> DataFrame:
 def _events_within(log: Table, spans: DataFrame) -> DataFrame:
     time = F.col("event_time")
     recent = log.read().filter(time >= spans.agg(F.min("since")).scalar())
-    return recent.join(spans, "feed_id").filter(time.between(F.col("since"), F.col("until")))
+    return salted_join(recent, spans, ["feed_id"]).filter("event_time BETWEEN since AND until")
 
 
 def track_daily_activity(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -89,11 +90,12 @@ def track_change_triggers(
     table = Table(spark, f"{output}/changes", ["event_id"], schema=_CHANGES)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        affected = _spans_around(log.upsert(batch.distinct(), batch_id), wait_seconds)
+        affected = materialize(_spans_around(log.upsert(batch.distinct(), batch_id), wait_seconds))
         matched = changes_with_trigger(_events_within(log, affected), wait_seconds)
         # Changes after the batch's last event are unaffected, and their wait ends beyond the span.
         is_decided = plus_seconds(F.col("event_time"), wait_seconds) <= F.col("until")
-        table.upsert(matched.join(affected, "feed_id").filter(is_decided).select(matched.columns), batch_id)
+        decided = salted_join(matched, affected, ["feed_id"]).filter(is_decided)
+        table.upsert(decided.select(matched.columns), batch_id)
 
     relevant = events.filter(is_arrival() | is_series_change()).drop("size_bytes", "queued_at")
     run_batches(relevant, update, output, every)

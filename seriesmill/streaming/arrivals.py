@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from seriesmill.jobs.feed_reports import FeedReports
+from seriesmill.layout import POPULATION_KEY
 from seriesmill.operators.events import count_triggers, is_arrival
-from seriesmill.sources.buckets import POPULATION_KEY, Buckets
+from seriesmill.sources.buckets import Buckets
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run, run_batches
 

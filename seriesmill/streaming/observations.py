@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from seriesmill.cluster import concurrently
-from seriesmill.operators.cleaning import OBSERVATION_KEY, junk_lines, usable_lines
-from seriesmill.operators.ranking import last_per_key
+from seriesmill.operators.cleaning import OBSERVATION_KEY, junk_lines, last_lines, usable_lines
 from seriesmill.operators.reports import best_of_totals, sum_by_year
 from seriesmill.operators.revisions import newest_values
 from seriesmill.sources.tables import Table
@@ -20,6 +19,7 @@ _NEWEST = (
     "series_id string, year bigint, period string, value double, released_at timestamp, "
     "line_id bigint, lines_seen bigint"
 )
+_BEST_YEARS = "series_id string, year bigint, value double"
 _YEAR_KEY = ["series_id", "year"]
 
 
@@ -48,15 +48,13 @@ def track_best_years(lines: DataFrame, output: str, every: str | None = None) ->
     spark = lines.sparkSession
     values = Table(spark, f"{output}/observations", OBSERVATION_KEY)
     totals = Table(spark, f"{output}/yearly_totals", _YEAR_KEY)
-    report = Table(
-        spark, f"{output}/best_year", ["series_id"], schema="series_id string, year bigint, value double"
-    )
-    last_lines = partial(last_per_key, keys=OBSERVATION_KEY, order=["line_id"])
+    report = Table(spark, f"{output}/best_year", ["series_id"], schema=_BEST_YEARS)
+    last_values = partial(last_lines, columns=["value", "line_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stated = usable_lines(batch).select(*OBSERVATION_KEY, "value", "line_id")
-        changed_values = values.merge(last_lines(stated), last_lines, batch_id)
-        changed_totals = totals.upsert(sum_by_year(values.matching(changed_values, _YEAR_KEY)), batch_id)
+        changed_values = values.merge(last_values(usable_lines(batch)), last_values, batch_id)
+        changed_years = values.matching(changed_values, _YEAR_KEY)
+        changed_totals = totals.upsert(sum_by_year(changed_years), batch_id)
         report.upsert(best_of_totals(totals.matching(changed_totals, ["series_id"])), batch_id)
 
     run_batches(lines, update, output, every)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.cluster import widened
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.responses import (
     RESPONSE_ORDER,
     figure_changes,
@@ -21,12 +23,11 @@ _CHANGES = (
 def _successions_since(known: DataFrame, new: DataFrame) -> DataFrame:
     """Link every response, from its feed's earliest ``new`` one on, to the one before it."""
     place = F.struct(*RESPONSE_ORDER)
-    placed = known.select("feed_id", *RESPONSE_ORDER).join(
-        new.groupBy("feed_id").agg(F.min(place).alias("since")), "feed_id"
-    )
+    starts = new.groupBy("feed_id").agg(F.min(place).alias("since"))
+    placed = salted_join(known.select("feed_id", *RESPONSE_ORDER), starts, ["feed_id"])
     is_affected = place >= F.col("since")
-    last_unaffected = placed.filter(~is_affected).groupBy("feed_id", "since").agg(F.max(place).alias("last"))
-    chain = placed.filter(is_affected).unionByName(last_unaffected.select("feed_id", "since", "last.*"))
+    before = placed.filter(~is_affected).groupBy("feed_id", "since").agg(F.max(place).alias("last"))
+    chain = placed.filter(is_affected).unionByName(before.select("feed_id", "since", "last.*"))
     return with_previous_response(chain).filter(is_affected)
 
 
@@ -40,7 +41,7 @@ def track_figure_changes(responses: DataFrame, output: str, every: str | None =
     changes = Table(spark, f"{output}/figure_changes", ["response_id"], schema=_CHANGES)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = figures.upsert(response_figures(batch), batch_id)
+        new = figures.upsert(response_figures(widened(batch, "response_id")), batch_id)
         known = figures.read()
         changes.upsert(figure_changes(_successions_since(known, new), known), batch_id)
 
