@@ -6,7 +6,8 @@ A merge writes only the keys that its batch touches, and becomes visible all at
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.operators.cleaning import OBSERVATION_KEY, usable_lines
+from seriesmill.cluster import materialize
+from seriesmill.operators.cleaning import usable_lines
 from seriesmill.operators.responses import RESPONSE_ORDER, response_figures
 from seriesmill.operators.revisions import merge_actions, newest_values
 from seriesmill.sources.tables import Table
@@ -26,13 +27,15 @@ class ReleaseTable:
     """The current value of every observation, kept up to date one batch of releases at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, OBSERVATION_KEY, schema=_RELEASES)
+        self.table = Table(spark, path, ["year", "series_id", "period"], schema=_RELEASES)
 
     def merge(self, lines: DataFrame) -> None:
         """Insert or update every observation of these raw lines with its newest value in them."""
         version = self.table.next_version()
         batch = newest_values(usable_lines(lines)).drop("line_id", "lines_seen")
-        changes = merge_actions(batch, self.table.read())
+        if version:
+            batch = materialize(batch)
+        changes = merge_actions(batch, self.table.matching(batch))
         self.table.upsert(changes.withColumn("merge", F.lit(version)), version)
 
     def read(self) -> DataFrame:

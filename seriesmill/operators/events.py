@@ -25,14 +25,6 @@ def is_series_change() -> Column:
     return (F.col("event_type") == CREATED) & (F.col("object_key") == CURRENT_SERIES_KEY)
 
 
-def count_triggers(arrivals: DataFrame) -> DataFrame:
-    """Per feed, the number of distinct arrivals and the id of the latest."""
-    return arrivals.groupBy("feed_id").agg(
-        F.count("*").alias("triggers"),
-        F.max(F.struct(*EVENT_ORDER))["event_id"].alias("last_event_id"),
-    )
-
-
 def daily_activity(events: DataFrame, delay_seconds: int = PATIENCE_SECONDS) -> DataFrame:
     """Count distinct events per feed and UTC day: writes, deletions, bytes and late notices."""
     created = F.col("event_type") == CREATED

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode erases a folder before it fills it, so a stop in between loses the table.
 Here every write goes to a new numbered subfolder, which counts once Spark has marked it complete.
-Nothing is erased; ``Table.superseded`` names the subfolders that are no longer read.
+Nothing is erased, so earlier versions stay readable.
 """
 
 import uuid
@@ -10,27 +10,30 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.cluster import concurrently, glob, materialize
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Marks the rows that only say that a key no longer has any.
 _REMOVED = "_removed"
 
 
 class _Write(NamedTuple):
-    version: int
-    kind: str
+    """A subfolder with the changes of a span of versions; from version 0 on, the whole table."""
+
+    first: int
+    last: int
     folder: str
 
 
 class Table:
     """A folder of versions with one writer at a time.
 
-    ``keys`` are the non-null columns by which ``upsert`` replaces rows. Formats that do not store
-    a schema need ``schema`` to be read in another process.
+    ``keys`` are the non-null columns by which ``upsert`` replaces rows. The first should be the one
+    in which batches are narrow, such as a time or a year, because lookups skip files by it. Formats
+    that store no schema need ``schema`` to be read in another process.
     """
 
     def __init__(
@@ -40,129 +43,150 @@ class Table:
         keys: Sequence[str] = (),
         file_format: str = "parquet",
         schema: StructType | str | None = None,
-        max_open_changes: int = 16,
+        fold_every: int = 8,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.file_format = file_format
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.max_open_changes = max_open_changes
+        self.fold_every = fold_every
 
     def next_version(self) -> int:
         """The number that the next write gets; 0 for a table that does not exist yet."""
-        return max((write.version for write in self._writes()), default=-1) + 1
+        return max((write.last for write in self._writes()), default=-1) + 1
+
+    def folders(self) -> list[str]:
+        """The subfolders of the current content; after ``replace``, one that any tool can read."""
+        return [write.folder for write in self._live()]
+
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table's content, or what it was ``before`` a version; ``where`` may test the keys."""
+        if live := self._live(before):
+            return _visible(self._combined(live, where))
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The stored rows that share their keys, or just the given ones, with any of ``rows``."""
+        keys = list(keys or self.keys)
+        span = [rows.agg(bound(keys[0])).scalar() for bound in (F.min, F.max)]
+        nearby = self.read(before, F.col(keys[0]).between(*span))
+        return nearby.join(rows, keys, "left_semi").select(nearby.columns)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         self.schema = rows.schema
-        return self._load(self._write(rows, self.next_version(), _SNAPSHOT, partition_by))
+        return self._load(self._write(rows, 0, self.next_version(), partition_by))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, clearing: DataFrame | None = None
     ) -> DataFrame:
         """Replace the rows of every key in ``rows`` or ``clearing``; return ``rows`` as stored.
 
-        Only the changes are written, and now and then folded into a snapshot. A stream passes its
-        batch id as ``version``: a version that exists is not written again, so a replayed batch
-        counts once.
+        Only the changes are written. A stream passes its batch id as ``version``: a version that
+        exists is not written again, so a replayed batch counts once.
         """
         self.schema = rows.schema
         version = self.next_version() if version is None else version
-        earlier = self._writes()
-        write = next((write for write in earlier if write.version == version), None)
+        write = next((w for w in self._writes() if w.first == w.last == version), None)
         if write is None:
             changes = rows.withColumn(_REMOVED, F.lit(False))
-            if earlier and clearing is not None:
+            if clearing is not None:
                 removals = clearing.select(*self.keys, F.lit(True).alias(_REMOVED))
                 changes = changes.unionByName(removals, allowMissingColumns=True)
-            write = self._write(changes, version, _CHANGES)
-            if len(self._live()) > self.max_open_changes:
-                self._write(self.read(), version, _SNAPSHOT)
-        return self._visible(write)
+            write = self._write(changes, version, version)
+            self._fold(version)
+        return _visible(self._load(write))
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> DataFrame:
-        """Upsert ``rows``, one per key, letting ``combine`` reduce each with its stored row."""
+        """Upsert ``rows``, one per key, after ``combine`` has reduced each with its stored row."""
         if self._live(before=version):
             rows = materialize(rows)
-            stored = self.read(before=version).join(rows, self.keys, "left_semi")
-            rows = combine(stored.unionByName(rows))
+            rows = combine(rows.unionByName(self.matching(rows, before=version)))
         return self.upsert(rows, version)
 
-    def matching(self, written: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that share their ``columns`` with a row that the last upsert has ``written``."""
-        if self.next_version() == 1:
-            return written
-        return self.read().join(written, list(columns), "left_semi")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table's content, or what it was before version ``before`` was written."""
-        live = self._live(before)
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        base = self._visible(live[0])
-        if len(live) == 1:
-            return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._load(write).withColumn("_version", F.lit(write.version)) for write in live[1:]),
-        )
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        if len(live) > 2:
-            changes = changes.join(newest, newest.columns, "left_semi")
-        changed = changes.filter(~F.col(_REMOVED)).select(base.columns)
-        return changed.unionByName(base.join(newest, self.keys, "left_anti"))
+    def insert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add the distinct ``rows`` whose key is not stored yet, and return just those."""
+        rows = rows.distinct()
+        if self._live(before=version):
+            rows = materialize(rows)
+            known = self.matching(rows, before=version)
+            rows = rows.join(known, self.keys, "left_anti").select(rows.columns)
+        return self.upsert(rows, version)
 
-    def folders(self) -> list[str]:
-        """The subfolders that hold the current content; just one after ``replace``."""
-        return [write.folder for write in self._live()]
+    def _fold(self, version: int) -> None:
+        """Join every few writes into one, and every few of those in turn.
 
-    def superseded(self) -> list[str]:
-        """The subfolders needed neither for the current content nor to replay the last write."""
-        last = self.next_version() - 1
-        needed = {*self._live(), *self._live(before=last)}
-        return [w.folder for w in self._writes() if w not in needed and w.version != last]
+        Reads then touch few folders, and a row is rewritten only a logarithmic number of times.
+        """
+        span = 1
+        while (version + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        recent = [write for write in self._live() if write.last > version - span]
+        if len(recent) > 1:
+            self._write(self._combined(recent).orderBy(*self.keys), recent[0].first, version)
+
+    def _combined(self, writes: list[_Write], where: Column | None = None) -> DataFrame:
+        """For every key, its rows from the last of ``writes`` that mentions it."""
+        parts = [self._load(write) for write in writes]
+        oldest, *later = parts if where is None else [part.filter(where) for part in parts]
+        if not later:
+            return oldest
+        numbered = [part.withColumn("_place", F.lit(place)) for place, part in enumerate(later)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = changes.groupBy(*self.keys).agg(F.max("_place").alias("_place"))
+        # The oldest write is the largest, so it is only probed and never aggregated.
+        unchanged = oldest.join(newest, self.keys, "left_anti")
+        if len(later) > 1:
+            changes = changes.join(newest, newest.columns, "left_semi")
+        return changes.unionByName(unchanged, allowMissingColumns=True).select(later[0].columns)
 
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in glob(self.spark, f"{self.path}/v*-*-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/v")[2].split("-")
-            writes.append(_Write(int(version), kind, folder))
-        return sorted(writes)
+            first, last, _ = folder.rpartition("/v")[2].split("-")
+            writes.append(_Write(int(first), int(last), folder))
+        return writes
 
     def _live(self, before: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if before is None or write.version < before]
-        snapshots = [place for place, write in enumerate(writes) if write.kind == _SNAPSHOT]
-        return writes[max(snapshots, default=0) :]
+        """The fewest writes that cover the versions ``before`` a given one, oldest first."""
+        live = []
+        for write in sorted(self._writes(), key=lambda write: (-write.last, write.first)):
+            if before is None or write.last < before:
+                live.insert(0, write)
+                before = write.first
+        return live
 
     def _write(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
     ) -> _Write:
         # The random part keeps a second attempt clear of what a stopped one left behind.
-        folder = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return _Write(version, kind, folder)
+        folder = f"{self.path}/v{first:06d}-{last:06d}-{uuid.uuid4().hex[:8]}"
+        writer = (rows if first else _visible(rows)).write.partitionBy(*partition_by)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.file_format)
+        return _Write(first, last, folder)
 
     def _load(self, write: _Write) -> DataFrame:
         schema = self.schema
-        if schema is not None and write.kind == _CHANGES:
+        if schema is not None and write.first:
             schema = StructType(list(schema)).add(_REMOVED, "boolean")
         rows = self.spark.read.load(write.folder, self.file_format, schema)
         return rows if schema is None else rows.select(schema.names)
 
-    def _visible(self, write: _Write) -> DataFrame:
-        rows = self._load(write)
-        return rows.filter(~F.col(_REMOVED)).drop(_REMOVED) if write.kind == _CHANGES else rows
+
+def _visible(rows: DataFrame) -> DataFrame:
+    if _REMOVED not in rows.columns:
+        return rows
+    return rows.filter(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED)
 
 
 def publish(output: str, **tables: DataFrame) -> dict[str, DataFrame]:

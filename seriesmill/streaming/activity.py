@@ -1,8 +1,8 @@
 """Tables derived from the whole notification stream.
 
 A late notification can merge two finished sessions or answer an old change, which Spark's session
-windows and stream joins allow only up to a watermark. The last two jobs therefore store the events
-and, for each batch, recompute just the stretch of time that the batch can affect.
+windows and stream joins allow only up to a watermark. So each job stores its distinct events in the
+table ``events`` and revises its result around the new ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import materialize
 from seriesmill.functions.calendar import plus_seconds
 from seriesmill.operators.events import (
+    EVENT_ORDER,
     PATIENCE_SECONDS,
     changes_with_trigger,
     daily_activity,
@@ -22,8 +23,7 @@ from seriesmill.operators.joins import salted_join
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 
-# Copies of an event agree in time; as part of the key, the time lets reads skip old events.
-_EVENT_KEY = ["event_time", "event_id"]
+_DAY_KEY = ["event_day", "feed_id"]
 _SESSIONS = (
     "feed_id bigint, started_at timestamp, ended_at timestamp, event_count bigint, "
     "key_count bigint, triggered boolean"
@@ -34,6 +34,11 @@ _CHANGES = (
 )
 
 
+def _event_log(events: DataFrame, output: str) -> Table:
+    # Copies of an event agree in time, so looking for them can skip all other times.
+    return Table(events.sparkSession, f"{output}/events", EVENT_ORDER)
+
+
 def _spans(rows: DataFrame, since: Column, until: Column) -> DataFrame:
     return rows.groupBy("feed_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
 
@@ -44,17 +49,24 @@ def _spans_around(events: DataFrame, seconds: int) -> DataFrame:
 
 
 def _events_within(log: Table, spans: DataFrame) -> DataFrame:
-    time = F.col("event_time")
-    recent = log.read().filter(time >= spans.agg(F.min("since")).scalar())
+    recent = log.read(where=F.col("event_time") >= spans.agg(F.min("since")).scalar())
     return salted_join(recent, spans, ["feed_id"]).filter("event_time BETWEEN since AND until")
 
 
+def _add_counts(days: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in days.columns if name not in _DAY_KEY]
+    return days.groupBy(_DAY_KEY).agg(*totals).select(days.columns)
+
+
 def track_daily_activity(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep and return the table ``daily_activity``, with one row per feed and UTC day."""
-    days = daily_activity(events.dropDuplicates(["event_id"]))
-    keys = ["feed_id", "event_day"]
-    table = Table(events.sparkSession, f"{output}/daily_activity", keys, schema=days.schema)
-    run_batches(days, lambda changed_days, _: table.upsert(changed_days), output, every)
+    log, schema = _event_log(events, output), daily_activity(events).schema
+    table = Table(events.sparkSession, f"{output}/daily_activity", _DAY_KEY, schema=schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.merge(daily_activity(log.insert(batch, batch_id)), _add_counts, batch_id)
+
+    run_batches(events.drop("object_key"), update, output, every)
     return table.read()
 
 
@@ -62,20 +74,18 @@ def track_sessions(
     events: DataFrame, output: str, gap_seconds: int = PATIENCE_SECONDS, every: str | None = None
 ) -> DataFrame:
     """Keep and return the table ``sessions``, with one row per ingest run of a feed."""
-    spark = events.sparkSession
-    log = Table(spark, f"{output}/events", _EVENT_KEY)
-    table = Table(spark, f"{output}/sessions", ["feed_id", "started_at"], schema=_SESSIONS)
+    log, keys = _event_log(events, output), ["started_at", "feed_id"]
+    table = Table(events.sparkSession, f"{output}/sessions", keys, schema=_SESSIONS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        near = _spans_around(log.upsert(batch.distinct(), batch_id), gap_seconds)
-        reopened = (
-            table.read(before=batch_id)
-            .join(near, "feed_id")
-            .filter("ended_at >= since AND started_at <= until")
-        )
-        both = near.union(reopened.select("feed_id", "started_at", "ended_at"))
-        affected = materialize(_spans(both, F.col("since"), F.col("until")))
-        table.upsert(sessions(_events_within(log, affected), gap_seconds), batch_id, reopened)
+        affected, reopened = log.insert(batch, batch_id), None
+        if batch_id:
+            near = _spans_around(affected, gap_seconds)
+            stored = table.read(before=batch_id).join(near, "feed_id")
+            reopened = materialize(stored.filter("ended_at >= since AND started_at <= until"))
+            both = near.union(reopened.select("feed_id", "started_at", "ended_at"))
+            affected = _events_within(log, _spans(both, F.col("since"), F.col("until")))
+        table.upsert(sessions(affected, gap_seconds), batch_id, clearing=reopened)
 
     run_batches(events.drop("size_bytes", "queued_at"), update, output, every)
     return table.read()
@@ -85,17 +95,20 @@ def track_change_triggers(
     events: DataFrame, output: str, wait_seconds: int = PATIENCE_SECONDS, every: str | None = None
 ) -> DataFrame:
     """Keep and return the table ``changes``: each series change with the arrival that followed."""
-    spark = events.sparkSession
-    log = Table(spark, f"{output}/events", _EVENT_KEY)
-    table = Table(spark, f"{output}/changes", ["event_id"], schema=_CHANGES)
+    log = _event_log(events, output)
+    table = Table(events.sparkSession, f"{output}/changes", EVENT_ORDER, schema=_CHANGES)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        affected = materialize(_spans_around(log.upsert(batch.distinct(), batch_id), wait_seconds))
-        matched = changes_with_trigger(_events_within(log, affected), wait_seconds)
-        # Changes after the batch's last event are unaffected, and their wait ends beyond the span.
+    def matches_near(new: DataFrame) -> DataFrame:
+        spans = materialize(_spans_around(new, wait_seconds))
+        matches = changes_with_trigger(_events_within(log, spans), wait_seconds)
+        # Changes after a feed's last new event are unaffected, and their wait ends beyond the span.
         is_decided = plus_seconds(F.col("event_time"), wait_seconds) <= F.col("until")
-        decided = salted_join(matched, affected, ["feed_id"]).filter(is_decided)
-        table.upsert(decided.select(matched.columns), batch_id)
+        return salted_join(matches, spans, ["feed_id"]).filter(is_decided).select(matches.columns)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = log.insert(batch, batch_id)
+        matches = matches_near(new) if batch_id else changes_with_trigger(new, wait_seconds)
+        table.upsert(matches, batch_id)
 
     relevant = events.filter(is_arrival() | is_series_change()).drop("size_bytes", "queued_at")
     run_batches(relevant, update, output, every)

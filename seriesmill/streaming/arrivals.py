@@ -1,32 +1,39 @@
-"""Arrivals of population documents, and the report runs that they trigger.
-
-A notification may come again at any time, so these streams set no watermark: they remember the id
-of every arrival, which is about one per feed and day.
-"""
+"""Arrivals of population documents, and the report runs that they trigger."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesmill.jobs.feed_reports import FeedReports
-from seriesmill.layout import POPULATION_KEY
-from seriesmill.operators.events import count_triggers, is_arrival
+from seriesmill.operators.events import EVENT_ORDER, is_arrival
 from seriesmill.sources.buckets import Buckets
 from seriesmill.sources.tables import Table
-from seriesmill.streaming.runner import run, run_batches
+from seriesmill.streaming.runner import run_batches
+
+
+def _arrivals(events: DataFrame, output: str) -> tuple[DataFrame, Table]:
+    columns = ["event_id", "feed_id", "object_key", "size_bytes", "event_time"]
+    stream = events.filter(is_arrival()).select(columns)
+    table = Table(events.sparkSession, f"{output}/arrivals", EVENT_ORDER, schema=stream.schema)
+    return stream, table
+
+
+def _add_triggers(counts: DataFrame) -> DataFrame:
+    totals = F.sum("triggers").alias("triggers"), F.max("latest").alias("latest")
+    return counts.groupBy("feed_id").agg(*totals)
 
 
-def distinct_arrivals(events: DataFrame, suffix: str = POPULATION_KEY) -> DataFrame:
-    """The events that create a key ending in ``suffix``, each once."""
-    arrivals = events.filter(is_arrival(suffix)).dropDuplicates(["event_id"])
-    return arrivals.select("event_id", "feed_id", "object_key", "size_bytes", "event_time")
+def _count_triggers(arrivals: DataFrame) -> DataFrame:
+    single = {"triggers": F.lit(1), "latest": F.struct(*EVENT_ORDER)}
+    return _add_triggers(arrivals.withColumns(single))
 
 
 def record_arrivals(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Append every arrival exactly once to the Parquet table ``arrivals`` and return that table."""
-    arrivals, path = distinct_arrivals(events), f"{output}/arrivals"
-    run(arrivals.writeStream.format("parquet").option("path", path), output, every)
-    return events.sparkSession.read.schema(arrivals.schema).parquet(path)
+    """Append every arrival exactly once to the table ``arrivals``, and return that table."""
+    stream, arrivals = _arrivals(events, output)
+    run_batches(stream, arrivals.insert, output, every)
+    return arrivals.read()
 
 
 def refresh_on_arrival(
@@ -39,15 +46,17 @@ def refresh_on_arrival(
     """Refresh a feed's reports whenever a population document arrives in its bucket.
 
     Arrivals in one batch share a run, which reads the inputs anew from ``current_buckets()``.
-    Returns the table ``triggers``, which counts each feed's arrivals.
+    Returns each feed's number of ``triggers`` so far and the id of the latest.
     """
-    counts = count_triggers(distinct_arrivals(events))
-    triggers = Table(events.sparkSession, f"{output}/triggers", ["feed_id"], schema=counts.schema)
+    stream, arrivals = _arrivals(events, output)
+    schema = _count_triggers(stream).schema
+    triggers = Table(events.sparkSession, f"{output}/triggers", ["feed_id"], schema=schema)
 
-    def refresh(changed_counts: DataFrame, batch_id: int) -> None:
-        triggered = triggers.upsert(changed_counts)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = _count_triggers(arrivals.insert(batch, batch_id))
+        triggered = triggers.merge(new, _add_triggers, batch_id)
         if not triggered.isEmpty():
             reports.refresh(triggered, current_buckets())
 
-    run_batches(counts, refresh, output, every)
-    return triggers.read()
+    run_batches(stream, refresh, output, every)
+    return triggers.read().selectExpr("feed_id", "triggers", "latest.event_id AS last_event_id")

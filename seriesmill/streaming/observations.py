@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from seriesmill.cluster import concurrently
-from seriesmill.operators.cleaning import OBSERVATION_KEY, junk_lines, last_lines, usable_lines
+from seriesmill.operators.cleaning import junk_lines, last_lines, usable_lines
 from seriesmill.operators.reports import best_of_totals, sum_by_year
 from seriesmill.operators.revisions import newest_values
 from seriesmill.sources.tables import Table
@@ -20,13 +20,15 @@ _NEWEST = (
     "line_id bigint, lines_seen bigint"
 )
 _BEST_YEARS = "series_id string, year bigint, value double"
-_YEAR_KEY = ["series_id", "year"]
+
+# Releases concern recent years, so with the year first a batch skips most stored files.
+_YEAR_FIRST = ["year", "series_id", "period"]
 
 
 def track_newest_values(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep and return the table ``newest_values``; junk goes to the table ``junk_lines``."""
     spark = lines.sparkSession
-    table = Table(spark, f"{output}/newest_values", OBSERVATION_KEY, schema=_NEWEST)
+    table = Table(spark, f"{output}/newest_values", _YEAR_FIRST, schema=_NEWEST)
     quarantine = Table(spark, f"{output}/junk_lines", ["line_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -46,16 +48,17 @@ def track_best_years(lines: DataFrame, output: str, every: str | None = None) ->
     A batch updates its observations, then the totals of their years, then the rank of their series.
     """
     spark = lines.sparkSession
-    values = Table(spark, f"{output}/observations", OBSERVATION_KEY)
-    totals = Table(spark, f"{output}/yearly_totals", _YEAR_KEY)
+    values = Table(spark, f"{output}/observations", _YEAR_FIRST)
+    totals = Table(spark, f"{output}/yearly_totals", ["series_id", "year"])
     report = Table(spark, f"{output}/best_year", ["series_id"], schema=_BEST_YEARS)
     last_values = partial(last_lines, columns=["value", "line_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed_values = values.merge(last_values(usable_lines(batch)), last_values, batch_id)
-        changed_years = values.matching(changed_values, _YEAR_KEY)
-        changed_totals = totals.upsert(sum_by_year(changed_years), batch_id)
-        report.upsert(best_of_totals(totals.matching(changed_totals, ["series_id"])), batch_id)
+        changed = values.merge(last_values(usable_lines(batch)), last_values, batch_id)
+        whole_years = values.matching(changed, ["year", "series_id"]) if batch_id else changed
+        changed = totals.upsert(sum_by_year(whole_years), batch_id)
+        whole_series = totals.matching(changed, ["series_id"]) if batch_id else changed
+        report.upsert(best_of_totals(whole_series), batch_id)
 
     run_batches(lines, update, output, every)
     return report.read()

@@ -43,7 +43,11 @@ def track_figure_changes(responses: DataFrame, output: str, every: str | None =
     def update(batch: DataFrame, batch_id: int) -> None:
         new = figures.upsert(response_figures(widened(batch, "response_id")), batch_id)
         known = figures.read()
-        changes.upsert(figure_changes(_successions_since(known, new), known), batch_id)
+        if batch_id:
+            successions = _successions_since(known, new)
+        else:
+            successions = with_previous_response(new.drop("figures"))
+        changes.upsert(figure_changes(successions, known), batch_id)
 
     run_batches(responses, update, output, every)
     return changes.read()

@@ -3,28 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 
-def run(writer: DataStreamWriter, output: str, every: str | None = None) -> None:
-    """Process the input that is there and return, or keep going at an interval like "1 minute".
+def run_batches(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    output: str,
+    every: str | None = None,
+) -> None:
+    """Pass each batch and its id to ``apply``, which must be safe to replay.
 
-    The checkpoint lies in ``output`` beside the job's tables, because the two only make sense
-    together. A later call with the same folder resumes where this one stopped.
+    Returns once the input that is there has been processed, unless ``every`` names an interval such
+    as "1 minute". The checkpoint lies in ``output`` beside the job's tables, because the two only
+    make sense together. A later call with the same folder resumes where this one stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def run_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], object],
-    output: str,
-    every: str | None = None,
-) -> None:
-    """Pass each batch of new or changed rows to ``apply``, which must be safe to replay."""
-    run(stream.writeStream.outputMode("update").foreachBatch(apply), output, every)

@@ -34,20 +34,18 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path, write):
     assert_same_rows(table.read(), [(1, 2)])
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["key"], max_open_changes=3)
+def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], fold_every=2)
     dice, expected = random.Random(1), []
-    for version in range(6):
+    for version in range(7):
         rows = [(dice.randrange(6), version) for _ in range(4)]
         cleared = dice.randrange(6)
         table.upsert(frame(spark, rows, SCHEMA), clearing=frame(spark, [(cleared,)], "key int"))
         replaced = {cleared, *[key for key, _ in rows]}
         expected = [row for row in expected if row[0] not in replaced] + rows
         assert_same_rows(table.read(), expected)
+        assert len(table.folders()) == (version + 1).bit_count()
     assert_same_rows(Table(spark, str(tmp_path), ["key"]).read(), expected)
-    assert len(table.folders()) == 3
-    assert len(table.superseded()) == 4
-    assert len(list(tmp_path.iterdir())) == 7
 
 
 def test_a_version_is_written_once(spark, tmp_path):
