@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All Unicode white space; U+3000 is the last such character.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode's separators, and the control characters that also count as white space.
+_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Cell texts that stand for "no value". They count only when written without padding.
 MISSING_TOKENS = (
@@ -12,8 +13,6 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
 # The most digits that a number, and a year, may have before the decimal point.
 NUMBER_DIGITS, YEAR_DIGITS = 15, 4
 
@@ -21,12 +20,13 @@ NUMBER_DIGITS, YEAR_DIGITS = 15, 4
 def trimmed(cell: Column) -> Column:
     """Remove Unicode white space from both ends.
 
-    Trimming by a character set is several times slower than trimming spaces, so it is kept for
-    cells that do not begin and end in visible ASCII once their spaces are gone.
+    The pattern is several times slower than trimming spaces, so it is kept for the cells that do
+    not begin and end in visible ASCII once their spaces are gone.
     """
     bare = F.trim(cell)
     is_done = bare.between("!", "~") & F.substring(bare, -1, 1).between("!", "~")
-    return F.when(is_done, bare).otherwise(F.btrim(cell, F.lit(WHITESPACE)))
+    padding = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+    return F.when(is_done, bare).otherwise(F.regexp_replace(cell, padding, ""))
 
 
 def is_missing(cell: Column) -> Column:
@@ -41,9 +41,9 @@ def null_if_missing(cell: Column) -> Column:
 
 def _any_number(cell: Column, digits: int) -> Column:
     """The pattern keeps out what a bare cast would accept, such as ``1d`` and ``0x1p3``."""
-    bare = F.btrim(cell, F.lit(WHITESPACE))
-    number = bare.try_cast("double")
-    return F.when(bare.rlike(NUMBER_PATTERN) & (F.abs(number) < 10**digits), number)
+    padded = rf"\A{_SPACE}*+({_NUMBER}){_SPACE}*+\z"
+    number = F.regexp_extract(cell, padded, 1).try_cast("double")
+    return F.when(cell.rlike(padded) & (F.abs(number) < 10**digits), number)
 
 
 def to_number(cell: Column) -> Column:

@@ -14,14 +14,12 @@ from seriesmill.operators.cleaning import (
     junk_lines,
     junk_records,
 )
+from seriesmill.operators.report_log import best_year_log, series_population_log, statistics_log
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     Reports,
     ReportSettings,
-    best_year_log,
     build_reports,
-    series_population_log,
-    statistics_log,
     summarize_reports,
 )
 from seriesmill.sources.files import read_population_document, read_series_file
@@ -61,7 +59,7 @@ def write_log(output: str, **sections: DataFrame) -> None:
     spark = next(iter(sections.values())).sparkSession
 
     def write(name: str) -> None:
-        lines = sections[name].orderBy("line_no").select("line").toDF("value")
+        lines = sections[name].orderBy("position").select("line").toDF("value")
         Table(spark, f"{output}/{name}", file_format="text").replace(lines)
 
     concurrently(spark, *[partial(write, name) for name in sections])

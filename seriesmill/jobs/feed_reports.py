@@ -11,6 +11,7 @@ from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
 from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     Reports,
@@ -106,7 +107,7 @@ class FeedReports:
         )
         usable = inputs.filter(F.col("reason").isNull())
         reports = build_reports(
-            series.join(usable, "feed_id", "left_semi"),
+            salted_join(series, usable.select("feed_id"), _BY_FEED),
             clean_population(usable.select("feed_id", F.inline("records")), self.profile),
             self.settings,
             _BY_FEED,

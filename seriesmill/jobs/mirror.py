@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.layout import OBJECT_KEY
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.links import file_links, index_requests, manifest, rejected_links
 from seriesmill.operators.snapshots import NEW, STALE, UPDATED, sync_action, with_fingerprint
 from seriesmill.sources.buckets import BucketStore
@@ -57,11 +58,8 @@ def _plan(
 ) -> DataFrame:
     upstream = downloads.selectExpr(*OBJECT_KEY, "size_bytes AS new_size", "sha256 AS new_sha256")
     is_healthy, is_stored = F.col("reason").isNull(), F.col("size_bytes").isNotNull()
-    keys = (
-        upstream.join(store.list_objects(feeds), OBJECT_KEY, "full")
-        .join(failed, "feed_id", "left")
-        .filter(is_healthy | is_stored)
-    )
+    keys = upstream.join(store.list_objects(feeds), OBJECT_KEY, "full")
+    keys = salted_join(keys, failed, ["feed_id"], "left").filter(is_healthy | is_stored)
     # A different size already proves a change, so only objects of equal size are read.
     compared = store.with_sha256(keys, is_healthy & (F.col("size_bytes") == F.col("new_size")))
     action = sync_action(

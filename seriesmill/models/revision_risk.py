@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import materialize
 from seriesmill.functions.calendar import quarter_number, utc_date
 from seriesmill.operators.cleaning import OBSERVATION_KEY
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.revisions import released_values
 
 PRELIMINARY = "P"
@@ -77,7 +78,7 @@ def predict_revisions(lines: DataFrame, catalog: DataFrame, cutoff: datetime) ->
     scored, probability = observations.filter(~is_past), F.lit(_RATE_WITHOUT_CASES)
     for depth in range(1, len(_TRAITS) + 1):
         group, rate = _TRAITS[:depth], f"rate_{depth}"
-        scored = scored.join(rates.select(*group, rate).distinct(), group, "left")
+        scored = salted_join(scored, rates.select(*group, rate).distinct(), group, "left")
         probability = F.coalesce(rate, probability)
     return scored.select(
         *OBSERVATION_KEY, "first_released_at", "revised", probability.alias("probability")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.cells import settled
 from seriesmill.operators.hierarchy import ancestors
+from seriesmill.operators.joins import salted_join
 from seriesmill.operators.quarters import quarterly
 from seriesmill.operators.ranking import top_per_group
 from seriesmill.operators.reports import sum_by_year
@@ -40,7 +41,7 @@ def with_labels(rows: DataFrame, catalog: DataFrame, code_lists: DataFrame) -> D
     for code_type in CODE_TYPES:
         labels = code_lists.filter(F.col("code_type") == code_type).select("code", "label")
         code = f"{code_type}_code"
-        labelled = labelled.join(labels.toDF(code, f"{code_type}_label"), code, "left")
+        labelled = salted_join(labelled, labels.toDF(code, f"{code_type}_label"), [code], "left")
     return labelled.select(*rows.columns, "title", *[f"{name}_label" for name in CODE_TYPES])
 
 

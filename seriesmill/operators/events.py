@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import plus_seconds, time_slot, utc_date
 from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, POPULATION_KEY
+from seriesmill.operators.joins import SALTS
 from seriesmill.operators.ordering import with_preceding
 from seriesmill.operators.ranking import last_per_key
 
@@ -40,20 +41,24 @@ def daily_activity(events: DataFrame, delay_seconds: int = PATIENCE_SECONDS) ->
 def sessions(events: DataFrame, gap_seconds: int = PATIENCE_SECONDS) -> DataFrame:
     """Group each feed's distinct events into runs with no pause longer than ``gap_seconds``.
 
-    Events within one slot of that length always share a run. Only the slots are put in order, so a
-    feed's window grows with the calendar and not with its number of events.
+    Events within one time slot of that length always share a run. Only the slots are put in order,
+    each cut into a few lanes in case it holds a burst, so a feed's window grows with the calendar
+    and not with its number of events.
     """
+    cell = ["feed_id", "slot", "lane"]
     slotted = events.withColumn("slot", time_slot(F.col("event_time"), gap_seconds))
-    in_order = Window.partitionBy("feed_id").orderBy("slot")
-    continues = F.col("opened") <= plus_seconds(F.lag("closed").over(in_order), gap_seconds)
-    slots = (
-        slotted.groupBy("feed_id", "slot")
+    slotted = slotted.withColumn("lane", F.pmod(F.hash("event_id"), F.lit(SALTS)))
+    in_order = Window.partitionBy("feed_id").orderBy("opened", "lane")
+    busy_until = F.max("closed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("opened") <= plus_seconds(busy_until, gap_seconds)
+    starts = (
+        slotted.groupBy(cell)
         .agg(F.min("event_time").alias("opened"), F.max("event_time").alias("closed"))
         .withColumn("start", F.when(~continues.eqNullSafe(True), F.col("opened")))
-        .select("feed_id", "slot", F.max("start").over(in_order).alias("started_at"))
+        .select(*cell, F.max("start").over(in_order).alias("started_at"))
     )
     return (
-        slotted.join(slots, ["feed_id", "slot"])
+        slotted.join(starts, cell)
         .groupBy("feed_id", "started_at")
         .agg(
             F.max("event_time").alias("ended_at"),

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from seriesmill.functions.evaluation import once
 
 BROADCAST_ROWS = 200_000
 
@@ -17,10 +20,12 @@ SALTS, HOT_KEY_SALTS = 16, 256
 HOT_SHARE = 0.02
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, salts: Column | int) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, lookup: DataFrame, salts: Column | int) -> tuple[DataFrame, ...]:
+    # A hash of the row's plain columns, unlike a random number, is the same when a task is retried.
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salts = F.lit(salts)
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        rows.withColumn("_salt", once(F.pmod(F.hash(*plain), salts))),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

@@ -26,11 +26,12 @@ def with_fingerprint(objects: DataFrame) -> DataFrame:
 def directory_files(feeds: DataFrame, remote_files: DataFrame) -> DataFrame:
     """The remote files directly below each feed's ``index_url``, keyed by the rest of their URL."""
     url, index_url = F.col("url"), F.col("index_url")
-    is_below = (directory(url) == directory(index_url)) & url.startswith(index_url)
+    listings = feeds.select("feed_id", index_url, directory(index_url).alias("directory"))
     return (
-        remote_files.join(feeds.select("feed_id", "index_url"), is_below & (url != index_url))
+        salted_join(remote_files.withColumn("directory", directory(url)), listings, ["directory"])
+        .filter(url.startswith(index_url) & (url != index_url))
         .withColumn("object_key", F.substr(url, F.length(index_url) + 1))
-        .drop("url", "index_url")
+        .drop("url", "index_url", "directory")
     )
 
 
@@ -38,16 +39,11 @@ def pair_snapshots(feeds: DataFrame, remote_files: DataFrame, objects: DataFrame
     """One row per key of a feed, describing its ``upstream`` and ``stored`` copy, if any."""
     details = ("size_bytes", "sha256", "modified_at")
     available = is_success(F.col("status")).alias("available")
-    upstream = directory_files(feeds, with_fingerprint(remote_files)).select(
-        *OBJECT_KEY, F.struct(available, *details).alias("upstream")
-    )
-    # An inner join stays above the hashing; Spark would move a semi join below it.
-    stored = (
-        with_fingerprint(objects)
-        .select(*OBJECT_KEY, F.struct(*details).alias("stored"))
-        .join(feeds.select("feed_id"), "feed_id")
-    )
-    return upstream.join(stored, OBJECT_KEY, "full")
+    upstream, stored = F.struct(available, *details), F.struct(*details)
+    served = with_fingerprint(remote_files).select("url", upstream.alias("upstream"))
+    held = with_fingerprint(objects).select(*OBJECT_KEY, stored.alias("stored"))
+    held = salted_join(held, feeds.select("feed_id"), ["feed_id"])
+    return directory_files(feeds, served).join(held, OBJECT_KEY, "full")
 
 
 def both_versions(

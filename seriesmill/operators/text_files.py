@@ -19,7 +19,7 @@ from seriesmill.functions.delimited import (
 from seriesmill.functions.evaluation import once
 
 BLOCK_LINES = 20_000
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

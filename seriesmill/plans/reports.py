@@ -1,6 +1,6 @@
 """The three reports, one at a time and as whole runs over files."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ from seriesmill.operators.cleaning import (
     strict_population,
     strict_series,
 )
+from seriesmill.operators.ordering import number_rows
+from seriesmill.operators.report_log import best_year_log, series_population_log
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     ReportSettings,
-    best_year_log,
     best_years,
     chosen_series_with_population,
     population_statistics,
-    series_population_log,
     stack_reports,
     with_population,
 )
@@ -117,15 +117,21 @@ LEFT JOIN {_NATION_SQL} AS record ON line.year IS NOT DISTINCT FROM record.year
 
 def report_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text log of the first five best years and of the joined report."""
-    best, joined = concurrently(
+    output = scratch_folder(spark, "log")
+
+    def section(name: str, lines: DataFrame) -> DataFrame:
+        lines = materialize(lines)
+        write_log(output, **{name: lines})
+        numbered = number_rows(lines, ["position"], "line_no")
+        return numbered.select(F.lit(name).alias("section"), "line_no", "line")
+
+    best, joined = best_year(spark, data_dir), series_with_population(spark, data_dir)
+    first, second = concurrently(
         spark,
-        lambda: materialize(best_year_log(best_year(spark, data_dir))),
-        lambda: series_population_log(series_with_population(spark, data_dir)),
+        partial(section, "best_year", best_year_log(best)),
+        partial(section, "series_population", series_population_log(joined)),
     )
-    sections = {"best_year": best, "series_population": joined}
-    write_log(scratch_folder(spark, "log"), **sections)
-    named = [lines.select(F.lit(name).alias("section"), "*") for name, lines in sections.items()]
-    return reduce(DataFrame.union, named)
+    return first.union(second)
 
 
 REPORT_LOG_LINES_SQL = f"""

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import quarter_number, quarter_period, quarter_year, utc_date
-from seriesmill.functions.cells import WHITESPACE, is_missing, to_number, to_year, trimmed
+from seriesmill.functions.cells import is_missing, to_number, to_year, trimmed
 from seriesmill.functions.delimited import first_line, split_cells, split_lines
 from seriesmill.functions.documents import compact_json, member, parse_document
 from seriesmill.functions.markup import anchor_hrefs, decode_entities
@@ -31,7 +31,8 @@ def random_texts(pieces, longest: int, size: int = 3000) -> list[str]:
 
 
 def test_trimming_is_pythons_strip(spark):
-    texts = random_texts([*WHITESPACE, " ", " ", " ", "a", "~", "é", "\u200b", "\x01"], 5)
+    white_space = filter(str.isspace, map(chr, range(0x10000)))
+    texts = random_texts([*white_space, " ", " ", " ", "a", "~", "é", "\u200b", "\x01"], 5)
     assert apply(spark, trimmed, texts) == {text: text.strip() for text in texts}
 
 
