@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -39,7 +43,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesmill-"))
         shared = context.getCheckpointDir()
@@ -64,12 +68,19 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy; a cluster may still grow to what its shuffles use."""
+    cores = spark.sparkContext.defaultParallelism
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if _is_local(spark) else max(cores, planned)
+
+
 def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to every core, for rows that are small but stand for much work.
 
     Spark sizes tasks by bytes, so it would hand a list of a million files to a single task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def widened(scan: DataFrame, column: str) -> DataFrame:
@@ -77,8 +88,8 @@ def widened(scan: DataFrame, column: str) -> DataFrame:
 
     Documents compress so well that minutes of parsing can lie in one small file.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return across_cores(scan, column) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+    is_narrow = scan.rdd.getNumPartitions() <= task_count(scan.sparkSession) // 2
+    return across_cores(scan, column) if is_narrow else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.jobs.feed_reports import FeedReports
-from seriesmill.jobs.ingest import arrivals_folder, ingest_feeds
+from seriesmill.jobs.ingest import NOTICES_TABLE, ingest_feeds
 from seriesmill.operators.cleaning import Profile
 from seriesmill.operators.reports import DEFAULT_SETTINGS, Reports, ReportSettings
 from seriesmill.sources.buckets import BucketStore
-from seriesmill.sources.datasets import SCHEMAS
+from seriesmill.sources.datasets import load_stream
 from seriesmill.sources.tables import publish
 from seriesmill.sources.web import Web
 from seriesmill.streaming.arrivals import refresh_on_arrival
@@ -22,9 +22,8 @@ def report_on_arrivals(
     every: str | None = None,
 ) -> FeedReports:
     """Refresh the reports of every feed whose arrival notice below ``output`` is still open."""
-    spark = store.spark
-    notices = spark.readStream.schema(SCHEMAS["object_events"]).parquet(arrivals_folder(output))
-    reports = FeedReports(spark, f"{output}/reports", profile, settings)
+    notices = load_stream(store.spark, output, NOTICES_TABLE)
+    reports = FeedReports(store.spark, f"{output}/reports", profile, settings)
     refresh_on_arrival(notices, lambda: store, reports, f"{output}/reports", every)
     return reports
 

@@ -11,7 +11,6 @@ from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
 from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
-from seriesmill.operators.joins import salted_join
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     Reports,
@@ -58,15 +57,16 @@ def _population_inputs(documents: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def _with_reason(feeds: DataFrame, inputs: dict[str, DataFrame]) -> DataFrame:
-    """Join each feed's inputs, with one ``reason`` that names all absent and unusable ones."""
-    problems = []
-    for place, (key, found) in enumerate(inputs.items()):
-        found = found.withColumn(f"input_{place}", F.struct("reason")).drop("reason")
-        feeds, verdict = feeds.join(found, "feed_id", "left"), F.col(f"input_{place}")
-        problem = F.when(verdict.isNull(), "absent").otherwise(verdict["reason"])
-        problems.append(F.concat(F.lit(f"{key}: "), problem))
-    return feeds.withColumn("reason", F.nullif(F.concat_ws("; ", *problems), F.lit("")))
+def _with_input(feeds: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """Join what was ``found`` under ``key``; a feed keeps the first ``reason`` for its failure."""
+    found = found.withColumn("verdict", F.struct("reason")).drop("reason")
+    problem = F.when(F.col("verdict").isNull(), "absent").otherwise(F.col("verdict.reason"))
+    reason = F.coalesce("reason", F.concat(F.lit(f"{key}: "), problem))
+    return feeds.join(found, "feed_id", "left").withColumn("reason", reason).drop("verdict")
+
+
+def _usable(inputs: DataFrame) -> DataFrame:
+    return inputs.filter(F.col("reason").isNull())
 
 
 class FeedReports:
@@ -93,25 +93,10 @@ class FeedReports:
 
         A feed with an absent or unusable input loses its reports, and its summary says why.
         """
-        feeds = feeds.select("feed_id")
-        files = buckets.open_text(object_of_each(feeds, CURRENT_SERIES_KEY))
-        documents = buckets.read(object_of_each(feeds, POPULATION_KEY))
-        found = {
-            CURRENT_SERIES_KEY: file_problems(files).select("feed_id", "reason"),
-            POPULATION_KEY: _population_inputs(documents, self.profile),
-        }
-        inputs, series = concurrently(
-            self.spark,
-            lambda: materialize(_with_reason(feeds, found).select("feed_id", "records", "reason")),
-            lambda: materialize(clean_series(file_lines(files), self.profile, "line_no", _BY_FEED)),
-        )
-        usable = inputs.filter(F.col("reason").isNull())
-        reports = build_reports(
-            salted_join(series, usable.select("feed_id"), _BY_FEED),
-            clean_population(usable.select("feed_id", F.inline("records")), self.profile),
-            self.settings,
-            _BY_FEED,
-        )
+        inputs, series = self._read_inputs(feeds, buckets)
+        records = _usable(inputs).select("feed_id", F.inline("records"))
+        population = clean_population(records, self.profile)
+        reports = build_reports(series, population, self.settings, _BY_FEED)
         writes = [
             partial(table.upsert, rows, clearing=inputs)
             for table, rows in zip(self._reports, reports, strict=True)
@@ -127,3 +112,20 @@ class FeedReports:
     def reports(self) -> Reports:
         """The current reports of all feeds."""
         return Reports(*[table.read() for table in self._reports])
+
+    def _read_inputs(self, feeds: DataFrame, buckets: Buckets) -> list[DataFrame]:
+        """Each feed's ``records`` or ``reason`` to fail, and the clean series of the usable feeds.
+
+        The small document comes first, so that no series file is parsed in vain.
+        """
+        feeds = feeds.select("feed_id", F.lit(None).cast("string").alias("reason"))
+        documents = buckets.read(object_of_each(feeds, POPULATION_KEY))
+        records = _population_inputs(documents, self.profile)
+        feeds = materialize(_with_input(feeds, POPULATION_KEY, records))
+        files = buckets.open_text(object_of_each(_usable(feeds), CURRENT_SERIES_KEY))
+        headers = file_problems(files).select("feed_id", "reason")
+        return concurrently(
+            self.spark,
+            lambda: materialize(_with_input(feeds, CURRENT_SERIES_KEY, headers)),
+            lambda: materialize(clean_series(file_lines(files), self.profile, "line_no", _BY_FEED)),
+        )

@@ -17,10 +17,8 @@ from seriesmill.sources.web import Web
 
 COMPLETE, MIRROR_FAILED, API_FAILED = "ingest complete", "mirror failed", "api failed"
 
-
-def arrivals_folder(output: str) -> str:
-    """Where the ingest appends its arrival notices, in the form of bucket notifications."""
-    return f"{output}/arrivals"
+# Arrival notices take the form of bucket notifications, and the name of that dataset table.
+NOTICES_TABLE = "object_events"
 
 
 def _notices(landed: DataFrame, run_id: str) -> DataFrame:
@@ -75,6 +73,7 @@ def ingest_feeds(feeds: DataFrame, web: Web, store: BucketStore, output: str) ->
     accepted = answers.filter(F.col("rejection").isNull())
     landed = population_objects(accepted, compact_json(F.col("body")))
     store.write(landed, JSON_CONTENT_TYPE)
-    _notices(landed, mirror.run_id).write.mode("append").parquet(arrivals_folder(output))
+    notices = _notices(landed, mirror.run_id)
+    notices.write.mode("append").parquet(f"{output}/{NOTICES_TABLE}.parquet")
     report = _report(feeds, mirror, answers, store.list_objects(feeds))
     return publish(output, ingest_report=report)["ingest_report"]

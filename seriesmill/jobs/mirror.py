@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize
+from seriesmill.cluster import concurrently, materialize
 from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.joins import salted_join
 from seriesmill.operators.links import file_links, index_requests, manifest, rejected_links
@@ -36,8 +36,15 @@ def publish_manifest(feeds: DataFrame, web: Web, output: str) -> DataFrame:
 
 
 def download(wanted: DataFrame, web: Web, output: str) -> DataFrame:
-    """Fetch every ``url`` once into the staging table ``downloads``, with size and checksum."""
-    return publish(output, downloads=with_fingerprint(web.files(wanted)))["downloads"]
+    """Fetch every ``url`` once into the staging table ``downloads``, with size and checksum.
+
+    If ``wanted`` has a ``stored_sha256``, the bytes of files that still match it are not staged.
+    """
+    fetched = with_fingerprint(web.files(wanted))
+    if "stored_sha256" in wanted.columns:
+        differs = ~F.col("sha256").eqNullSafe(F.col("stored_sha256"))
+        fetched = fetched.withColumn("content", F.when(differs, F.col("content")))
+    return publish(output, downloads=fetched)["downloads"]
 
 
 def _failed_feeds(pages: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -53,20 +60,15 @@ def _failed_feeds(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     return pages.join(files, "feed_id", "left").select("feed_id", reason.alias("reason")).dropna()
 
 
-def _plan(
-    feeds: DataFrame, downloads: DataFrame, failed: DataFrame, store: BucketStore
-) -> DataFrame:
-    upstream = downloads.selectExpr(*OBJECT_KEY, "size_bytes AS new_size", "sha256 AS new_sha256")
-    is_healthy, is_stored = F.col("reason").isNull(), F.col("size_bytes").isNotNull()
-    keys = upstream.join(store.list_objects(feeds), OBJECT_KEY, "full")
-    keys = salted_join(keys, failed, ["feed_id"], "left").filter(is_healthy | is_stored)
-    # A different size already proves a change, so only objects of equal size are read.
-    compared = store.with_sha256(keys, is_healthy & (F.col("size_bytes") == F.col("new_size")))
-    action = sync_action(
-        F.col("new_size").isNotNull(), is_stored, F.col("sha256") == F.col("new_sha256")
+def _plan(downloads: DataFrame, stored: DataFrame, failed: DataFrame) -> DataFrame:
+    keys = downloads.select(*OBJECT_KEY, "sha256").join(stored, OBJECT_KEY, "full")
+    has_failed, stored_sha256 = F.col("reason").isNotNull(), F.col("stored_sha256")
+    action = F.when(has_failed, UNTOUCHED).otherwise(sync_action(F.col("sha256"), stored_sha256))
+    return (
+        salted_join(keys, failed, ["feed_id"], "left")
+        .filter(~has_failed | stored_sha256.isNotNull())
+        .select(*OBJECT_KEY, action.alias("action"))
     )
-    action = F.when(is_healthy, action).otherwise(UNTOUCHED)
-    return compared.select(*OBJECT_KEY, action.alias("action"))
 
 
 def mirror_feeds(
@@ -81,13 +83,18 @@ def mirror_feeds(
     """
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     is_mirrored = ~F.col("object_key").isin(*protected)
-    pages = materialize(web.pages(index_requests(feeds)))
-    downloads = download(manifest(file_links(pages)).filter(is_mirrored), web, output)
+    inventory = store.inventory(feeds).selectExpr(*OBJECT_KEY, "sha256 AS stored_sha256")
+    pages, stored = concurrently(
+        store.spark,
+        lambda: materialize(web.pages(index_requests(feeds))),
+        lambda: materialize(inventory.filter(is_mirrored)),
+    )
+    wanted = manifest(file_links(pages)).filter(is_mirrored).join(stored, OBJECT_KEY, "left")
+    downloads = download(wanted, web, output)
     failed = publish(output, failed_feeds=_failed_feeds(pages, downloads))["failed_feeds"]
-    plan = _plan(feeds, downloads, failed, store).filter(is_mirrored)
-    actions = publish(output, actions=plan)["actions"]
+    actions = publish(output, actions=_plan(downloads, stored, failed))["actions"]
 
     outdated = actions.filter(F.col("action").isin(NEW, UPDATED))
-    store.write(downloads.join(outdated, OBJECT_KEY, "left_semi"))
+    store.write(downloads.dropna(subset=["content"]).join(outdated, OBJECT_KEY, "left_semi"))
     store.retire(actions.filter(F.col("action") == STALE), run_id)
     return MirrorRun(run_id, actions, failed)

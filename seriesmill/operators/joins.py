@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from seriesmill.functions.evaluation import once
 
@@ -21,11 +20,11 @@ HOT_SHARE = 0.02
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, salts: Column | int) -> tuple[DataFrame, ...]:
-    # A hash of the row's plain columns, unlike a random number, is the same when a task is retried.
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    # A retried task must pick the same salts, which rules out random numbers and computed floats.
+    exact = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "timestamp")]
     salts = F.lit(salts)
     return (
-        rows.withColumn("_salt", once(F.pmod(F.hash(*plain), salts))),
+        rows.withColumn("_salt", once(F.pmod(F.hash(*exact), salts))),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

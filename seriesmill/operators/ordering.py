@@ -4,7 +4,8 @@ A window sorts each group in one task. These operators cut the sorted rows into
 instead, work inside each slice, and pass one summary row per slice on to the slices after it.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,14 +44,32 @@ def with_preceding(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``."""
+def running_total(
+    rows: DataFrame,
+    order: Sequence[str | Column],
+    value: Column,
+    name: str,
+    total: Callable[[Column], Column] = F.sum,
+    add: Callable[[Column, Column], Column] = operator.add,
+) -> DataFrame:
+    """Add as ``name`` the ``total`` of ``value`` up to each row; ``add`` joins two such totals."""
     sliced = _sliced(rows, [], order)
-    rows_before = F.coalesce(F.sum("count").over(_earlier([], "_slice")), F.lit(0))
-    offsets = sliced.groupBy("_slice").count().select("_slice", rows_before.alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy("_order"))
+    slices, in_slice = Window.orderBy("_slice"), Window.partitionBy("_slice").orderBy("_order")
+    so_far = total(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inherited = (
+        sliced.groupBy("_slice")
+        .agg(total(value).alias("_total"))
+        .withColumn("_total", total(F.col("_total")).over(slices))
+        .select("_slice", F.lag("_total").over(slices).alias("_inherited"))
+    )
+    overall = F.coalesce(add(F.col("_inherited"), F.col("_near")), "_near")
     return (
-        sliced.withColumn("_place", place)
-        .join(offsets, "_slice")
-        .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
+        sliced.withColumn("_near", so_far)
+        .join(inherited, "_slice")
+        .select(*rows.columns, overall.alias(name))
     )
+
+
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``."""
+    return running_total(rows, order, F.lit(1), name)

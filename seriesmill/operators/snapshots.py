@@ -57,21 +57,19 @@ def both_versions(
     return new.union(old)
 
 
-def sync_action(is_upstream: Column, is_stored: Column, is_equal: Column) -> Column:
-    """What a mirror has to do about a key."""
+def sync_action(upstream_sha256: Column, stored_sha256: Column) -> Column:
+    """What a mirror has to do about a key; the checksum of an absent copy is null."""
     return (
-        F.when(~is_stored, NEW)
-        .when(~is_upstream, STALE)
-        .when(is_equal, UNCHANGED)
+        F.when(stored_sha256.isNull(), NEW)
+        .when(upstream_sha256.isNull(), STALE)
+        .when(upstream_sha256 == stored_sha256, UNCHANGED)
         .otherwise(UPDATED)
     )
 
 
 def _with_action(pairs: DataFrame) -> DataFrame:
-    upstream, stored = F.col("upstream"), F.col("stored")
-    action = sync_action(
-        upstream.isNotNull(), stored.isNotNull(), upstream["sha256"] == stored["sha256"]
-    )
+    upstream = F.col("upstream")
+    action = sync_action(upstream["sha256"], F.col("stored.sha256"))
     return pairs.withColumn("action", F.when(~upstream["available"], UNAVAILABLE).otherwise(action))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.cluster import scratch_folder
+from seriesmill.cluster import scratch_folder, task_count
 from seriesmill.operators.cleaning import strict_series
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.datasets import load
@@ -25,7 +25,7 @@ def recorded_web(
     spark: SparkSession, data_dir: str, policy: RequestPolicy | None = None
 ) -> RecordedWeb:
     """The web as the dataset has recorded it; without a policy, every core may ask at once."""
-    policy = policy or RequestPolicy(user_agent(spark), spark.sparkContext.defaultParallelism)
+    policy = policy or RequestPolicy(user_agent(spark), task_count(spark))
     names = ("index_pages", "remote_files", "api_responses")
     return RecordedWeb(policy, *[load(spark, data_dir, name) for name in names])
 

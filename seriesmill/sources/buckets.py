@@ -8,7 +8,7 @@ import hashlib
 from collections.abc import Iterator
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import across_cores, qualified
@@ -91,24 +91,17 @@ class BucketStore:
             lambda row: folders.objects(row["feed_id"]),
         )
 
-    def with_sha256(self, objects: DataFrame, where: Column | None = None) -> DataFrame:
-        """Add the ``sha256`` of each object, or of those ``where`` selects, streaming its bytes."""
+    def inventory(self, feeds: DataFrame | None = None) -> DataFrame:
+        """List every object with ``size_bytes`` and ``sha256``; any task may read any object."""
         folders = BucketFolders(self.root)
 
         def digest(row: dict) -> Iterator[tuple]:
-            if row["wanted"] and (file := folders.open(row["feed_id"], row["object_key"])):
+            if file := folders.open(row["feed_id"], row["object_key"]):
                 with file:
                     yield (hashlib.file_digest(file, "sha256").hexdigest(),)
-            else:
-                yield (None,)
 
-        marked = objects.withColumn("wanted", F.lit(True) if where is None else where)
-        digested = expand_rows(across_cores(marked, *OBJECT_KEY), "sha256 string", digest)
-        return digested.drop("wanted")
-
-    def inventory(self, feeds: DataFrame | None = None) -> DataFrame:
-        """List every object with ``size_bytes`` and ``sha256``."""
-        return self.with_sha256(self.list_objects(feeds))
+        listing = across_cores(self.list_objects(feeds), *OBJECT_KEY)
+        return expand_rows(listing, "sha256 string", digest)
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to the rows of ``wanted`` whose object exists."""

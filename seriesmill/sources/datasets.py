@@ -49,6 +49,6 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, **options: str)
 
     ``options`` go to the file source, for example ``maxBytesPerTrigger``.
     """
-    # The file source takes a folder or a pattern; as a pattern, the table may be a single file.
+    # Given as a pattern, the table may be a single file, or a folder that does not exist yet.
     pattern = f"{data_dir}/{{{table}.parquet}}"
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)

@@ -1,4 +1,4 @@
-"""Series files, population documents and report logs at paths that Spark reads and writes."""
+"""Series files and population documents at paths that Spark reads and writes."""
 
 from collections.abc import Mapping
 
@@ -95,14 +95,11 @@ def read_population_document(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     document = parse_document(F.col("value"), FIGURE_COLUMNS)
     pages = materialize(texts.select("_metadata.file_name", document.alias("document")))
-    broken = (
-        pages.filter(~F.array_size("document.records").eqNullSafe(0))
-        .select("file_name", document_problem(F.col("document")).alias("problem"))
-        .dropna()
-        .first()
-    )
-    if broken:
-        raise ValueError(f"{broken.file_name} is no population document: {broken.problem}")
+    is_blank_page = F.array_size("document.records").eqNullSafe(0)
+    problem = F.when(~is_blank_page, document_problem(F.col("document")))
+    page_count, problem = pages.agg(F.count("*"), F.min(problem)).first()
+    if problem or not page_count:
+        raise ValueError(f"{path} is no population document: {problem or 'empty file'}")
     records = pages.select("file_name", F.explode("document.records").alias("record"))
     return records.select("file_name", "record.pos", *figure_cells(F.col("record")))
 
@@ -115,8 +112,16 @@ def write_population_document(
 ) -> None:
     """Write records to a new folder as JSON documents, in pages of consecutive ``record_id``."""
     record = F.struct(*[F.col(column).alias(name) for column, name in members.items()])
-    pages = records.groupBy(F.floor(F.col("record_id") / records_per_page)).agg(
-        F.array_sort(F.collect_list(F.struct("record_id", record.alias("record")))).alias("page")
+    entries = records.select(
+        F.floor(F.col("record_id") / records_per_page).alias("page_no"),
+        F.struct("record_id", record.alias("record")).alias("entry"),
+    )
+    # Page 0 is always written, so that a table without records still gives a document.
+    first_page = records.sparkSession.range(1, numPartitions=1).toDF("page_no")
+    pages = (
+        entries.unionByName(first_page, allowMissingColumns=True)
+        .groupBy("page_no")
+        .agg(F.sort_array(F.collect_list("entry")).alias("page"))
     )
     document = F.struct(F.col("page.record").alias(RECORDS_MEMBER))
     texts = pages.select(F.to_json(document, {"ignoreNullFields": "false"}))

@@ -98,8 +98,10 @@ def _observations(content: bytes) -> dict | None:
 
 def _population(body: bytes) -> list[tuple[int, int]]:
     document = json.loads(body)
-    figures = []
-    for record in document.get("data", []) if isinstance(document, dict) else []:
+    data, figures = document.get("data") if isinstance(document, dict) else None, []
+    for record in data if isinstance(data, list) else []:
+        if not isinstance(record, dict):
+            continue
         cells = {name.strip().lower(): cell for name, cell in record.items()}
         year, people = number(cells.get("year"), 1e4), number(cells.get("population"))
         if None not in (year, people):

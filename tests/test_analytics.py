@@ -111,6 +111,7 @@ def test_cleaning_needs_all_five_columns(lines, clean):
         (read_series_file, "series_id\tyear\tperiod\tvalue\n", "footnote_codes"),
         (read_series_file, "year\t Year\n", "several columns"),
         (read_population_document, '{"data": []} x', "invalid json"),
+        (read_population_document, "", "empty file"),
         (read_population_document, '{"rows": []}', "no data array"),
         (read_population_document, '{"data": [{"Year": 1}]}', "no record has a population"),
     ],

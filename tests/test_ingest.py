@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.jobs.daily_chain import report_on_arrivals, run_daily_chain
-from seriesmill.jobs.ingest import arrivals_folder, ingest_feeds
+from seriesmill.jobs.ingest import NOTICES_TABLE, ingest_feeds
 from seriesmill.jobs.landing import land_validated
 from seriesmill.jobs.mirror import mirror_feeds
 from seriesmill.plans.ingest import live_ingest
 from seriesmill.sources.buckets import BucketStore
+from seriesmill.sources.datasets import load
 from seriesmill.sources.tables import Table
 from seriesmill.sources.web import Answer, LiveWeb, RequestPolicy, http_get
 from tests.awkward_rows import HEADER, SITE
@@ -85,11 +86,18 @@ def test_a_mirror_finishes_after_a_stop_and_rewrites_nothing(run, root, monkeypa
     assert rows_of(second.failed_feeds) == [(2, reason)]
 
 
+def test_only_new_and_changed_bytes_are_staged(spark, run, tmp_path):
+    run(mirror_feeds)
+    staged = Table(spark, f"{tmp_path}/output/downloads").read().dropna(subset=["content"])
+    assert_same_rows(staged.select("object_key"), zip(["pr.data.0.Current", "edited", "fine"]))
+
+
 def test_reports_follow_arrivals_and_nothing_else(spark, run, root, tmp_path):
-    output = str(tmp_path / "output")
+    store, output = BucketStore(spark, str(root)), str(tmp_path / "output")
+    assert report_on_arrivals(store, output).summary().isEmpty()
     run(ingest_feeds)
     # The chain is taken up again after its first half.
-    resumed = report_on_arrivals(BucketStore(spark, str(root)), output)
+    resumed = report_on_arrivals(store, output)
     assert rows_of(resumed.reports().best_year) == [(1, "A", 2014, 2.0)]
 
     revised = SITE_CONTENT | {"1/pr.data.0.Current": HEADER + b"B\t2015\tQ01\t3\t\n"}
@@ -100,7 +108,7 @@ def test_reports_follow_arrivals_and_nothing_else(spark, run, root, tmp_path):
     assert_same_rows(unreported.drop("reason"), [(1, "api failed"), (2, "mirror failed")])
 
     assert rows_of(run(run_daily_chain, revised).best_year) == [(1, "B", 2015, 3.0)]
-    assert spark.read.parquet(arrivals_folder(output)).select("event_id").distinct().count() == 2
+    assert load(spark, output, NOTICES_TABLE).select("event_id").distinct().count() == 2
 
 
 def test_rejected_answers_are_quarantined_and_change_nothing(spark, root, tmp_path):

@@ -98,6 +98,14 @@ def test_order_is_kept_across_the_slices_of_a_hot_group(spark):
         assert_same_rows(number_rows(rows, ["place"], "n"), [(*row, row[1] + 1) for row in cells])
 
 
+def test_running_counts_do_not_depend_on_the_slices(spark, mixed_dataset):
+    estimate = named_queries()["approx_series_counts"]
+    in_one_slice = rows_of(estimate(spark, mixed_dataset).select("released_at", "series_so_far"))
+    with settings(spark, MANY_SLICES):
+        sliced = estimate(spark, mixed_dataset).select("released_at", "series_so_far")
+        assert_same_rows(sliced, in_one_slice)
+
+
 def test_deep_and_circular_hierarchies_are_closed(spark):
     chain = [(node, node + 1) for node in range(20)]
     circle = [(100, 101), (101, 102), (102, 100), (103, 100)]
