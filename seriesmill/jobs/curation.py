@@ -10,8 +10,9 @@ from seriesmill.cluster import concurrently, materialize
 from seriesmill.jobs.quarantine import OnJunk, check_junk
 from seriesmill.operators.cleaning import junk_lines, junk_records, strict_population, strict_series
 from seriesmill.operators.columns import extract
+from seriesmill.operators.records import NO_RECORDS, RECORD_COLUMNS, typed_records
 from seriesmill.operators.reports import sum_by_year
-from seriesmill.operators.responses import NO_RECORDS, RECORD_COLUMNS, open_responses, typed_records
+from seriesmill.operators.responses import open_responses
 from seriesmill.operators.series_files import combine_files, file_lines, unreadable_files
 from seriesmill.operators.text_files import TextFiles
 from seriesmill.sources.tables import Table, publish

@@ -11,6 +11,7 @@ from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
 from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
+from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     Reports,
@@ -18,7 +19,6 @@ from seriesmill.operators.reports import (
     build_reports,
     summarize_reports,
 )
-from seriesmill.operators.responses import FIGURE_COLUMNS, document_problem, figure_cells
 from seriesmill.operators.series_files import file_lines, file_problems
 from seriesmill.sources.buckets import Buckets, object_of_each
 from seriesmill.sources.tables import Table
@@ -42,7 +42,7 @@ _REPORT_SCHEMAS = {
 def _population_inputs(documents: DataFrame, profile: Profile) -> DataFrame:
     """Each feed's ``records`` as text cells, or the ``reason`` why its document is of no use."""
     document = parse_document(utf8_text(F.col("content")), FIGURE_COLUMNS)
-    records = F.transform("document.records", lambda record: F.struct(*figure_cells(record)))
+    records = F.transform("document.records", lambda record: F.struct(*record_cells(record)))
     reason = document_problem(F.col("document"))
     if profile is Profile.STRICT:
         has_figure = F.exists(

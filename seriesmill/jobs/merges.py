@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.operators.cleaning import usable_lines
-from seriesmill.operators.responses import RESPONSE_ORDER, response_figures
+from seriesmill.operators.figures import response_figures
+from seriesmill.operators.responses import RESPONSE_ORDER
 from seriesmill.operators.revisions import merge_actions, newest_values
 from seriesmill.sources.tables import Table
 

@@ -1,4 +1,4 @@
-"""Answers of the population API: which to accept, and what their records say."""
+"""Answers of the population API, and which of them to accept."""
 
 from collections.abc import Collection
 
@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
-from seriesmill.functions.cells import to_integer, to_year, trimmed
-from seriesmill.functions.delimited import utf8_text
-from seriesmill.functions.documents import member, parse_document
+from seriesmill.functions.documents import parse_document
 from seriesmill.functions.evaluation import once
-from seriesmill.operators.joins import salted_join
 from seriesmill.operators.ordering import with_preceding
 from seriesmill.operators.ranking import last_per_key
 
 RESPONSE_ORDER = ["fetched_at", "response_id"]
-FIGURE_COLUMNS = ("year", "population")
-RECORD_COLUMNS = ("nation_id", "nation", *FIGURE_COLUMNS)
 
-HTTP_ERROR, INVALID_JSON, NO_RECORDS = "http error", "invalid json", "no data array"
+HTTP_ERROR, INVALID_JSON = "http error", "invalid json"
 
 
 def is_success(status: Column) -> Column:
@@ -31,6 +26,13 @@ def newest_responses(responses: DataFrame) -> DataFrame:
     return last_per_key(responses, ["feed_id"], RESPONSE_ORDER)
 
 
+def with_previous_response(responses: DataFrame) -> DataFrame:
+    """Add the id of the same feed's response just before each one."""
+    return with_preceding(
+        responses, ["feed_id"], RESPONSE_ORDER, F.col("response_id"), "previous_response_id"
+    )
+
+
 def open_responses(
     responses: DataFrame, columns: Collection[str] | None = None, flatten: bool = False
 ) -> DataFrame:
@@ -46,177 +48,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
     return open_responses(responses, columns=()).drop("document")
 
 
-def document_problem(document: Column) -> Column:
-    """Why the reports cannot use a parsed population document; null if they can."""
-
-    def lacks(column: str) -> Column:
-        return ~F.exists(document["records"], lambda record: member(record, column).isNotNull())
-
-    return (
-        F.when(~document["valid"], INVALID_JSON)
-        .when(document["records"].isNull(), NO_RECORDS)
-        .when(lacks("year"), "no record has a year")
-        .when(lacks("population"), "no record has a population")
-    )
-
-
-def figure_cells(record: Column) -> list[Column]:
-    """A parsed record's ``year`` and ``population`` as text cells."""
-    return [member(record, column)["text"].alias(column) for column in FIGURE_COLUMNS]
-
-
-def _records(opened: DataFrame, *columns: str) -> DataFrame:
-    return opened.select(*columns, F.explode("document.records").alias("record"))
-
-
-def typed_records(opened: DataFrame) -> DataFrame:
-    """One typed row per record of opened responses, however its names and numbers are spelled."""
-
-    def name(column: str) -> Column:
-        found = member(F.col("record"), column)
-        return F.when(found["type"] == "string", found["text"]).alias(column)
-
-    cells = _records(opened, "response_id", "feed_id").select(
-        "response_id",
-        "record.pos",
-        "feed_id",
-        name("nation_id"),
-        name("nation"),
-        *figure_cells(F.col("record")),
-    )
-    readers = {"nation_id": trimmed, "nation": trimmed, "year": to_year, "population": to_integer}
-    return cells.withColumns({column: read(F.col(column)) for column, read in readers.items()})
-
-
-def record_leaves(responses: DataFrame) -> DataFrame:
-    """One row per scalar or array at any depth of an accepted record, under its dotted name."""
-    records = _records(open_responses(responses, flatten=True), "response_id")
-    is_number = F.col("type") == "number"
-    return records.select("response_id", "record.pos", F.inline("record.members")).select(
-        "response_id",
-        "pos",
-        F.col("column").alias("column_name"),
-        F.col("type").alias("value_type"),
-        F.when(~is_number, F.col("text")).alias("text_value"),
-        F.when(is_number, F.col("text")).cast("double").alias("number_value"),
-    )
-
-
-def _member_sightings(responses: DataFrame) -> DataFrame:
-    """Per feed, how often and when each member name was seen with each JSON type.
-
-    Records without members are counted under a null name.
-    """
-    records = _records(open_responses(responses), "feed_id", *RESPONSE_ORDER)
-    return (
-        records.select("feed_id", *RESPONSE_ORDER, F.inline_outer("record.members"))
-        .groupBy("feed_id", "name", "type", *RESPONSE_ORDER)
-        .count()
-        .groupBy("feed_id", F.col("name").alias("member"), F.col("type").alias("value_type"))
-        .agg(
-            F.sum("count").alias("records"),
-            F.count("*").alias("responses"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.max(F.struct(*RESPONSE_ORDER)).alias("last_response"),
-        )
-    )
-
-
-def schema_drift(responses: DataFrame) -> DataFrame:
-    """Every member name and type of each feed, and whether its newest records still show it."""
-    sightings = materialize(_member_sightings(responses))
-    newest = sightings.groupBy("feed_id").agg(F.max("last_response").alias("newest_response"))
-    return (
-        salted_join(sightings.filter(F.col("member").isNotNull()), newest, ["feed_id"])
-        .withColumn("is_current", F.col("last_response") == F.col("newest_response"))
-        .drop("last_response", "newest_response")
-    )
-
-
-def _with_figures(opened: DataFrame) -> DataFrame:
-    """Add the ``figures`` of each ``document``: the last stated population of every year."""
-
-    def is_last_of_year(figure: Column, place: Column) -> Column:
-        return ~figure["year"].eqNullSafe(F.get("stated", place + 1)["year"])
-
-    def typed(cells: Column, pos: Column) -> Column:
-        year, population = to_year(cells["year"]), to_integer(cells["population"])
-        return F.struct(year.alias("year"), pos.alias("pos"), population.alias("population"))
-
-    records = F.transform("document.records", lambda record: F.struct(*figure_cells(record)))
-    stated = F.filter(
-        F.transform(records, typed),
-        lambda figure: figure["year"].isNotNull() & figure["population"].isNotNull(),
-    )
-    figures = F.transform(F.filter("stated", is_last_of_year), lambda last: last.dropFields("pos"))
-    in_order = opened.withColumn("stated", once(F.coalesce(F.sort_array(stated), F.array())))
-    return in_order.withColumn("figures", figures).drop("stated")
-
-
-def response_figures(responses: DataFrame) -> DataFrame:
-    """Each accepted response with its ``figures``: the last stated population of every year."""
-    accepted = open_responses(responses, FIGURE_COLUMNS).filter(F.col("rejection").isNull())
-    return _with_figures(accepted).select("feed_id", *RESPONSE_ORDER, "figures")
-
-
-def _differences(now: Column, before: Column) -> list[Column]:
-    def only_in(these: Column, those: Column) -> Column:
-        return F.array_size(F.array_except(these, those)).cast("bigint")
-
-    before = F.coalesce(before, F.array())
-    added, removed = only_in(now["year"], before["year"]), only_in(before["year"], now["year"])
-    return [
-        added.alias("years_added"),
-        removed.alias("years_removed"),
-        (only_in(now, before) - added).alias("years_revised"),
-        (now != before).alias("changed"),
-    ]
-
-
-def with_previous_response(responses: DataFrame) -> DataFrame:
-    """Add the id of the same feed's response just before each one."""
-    return with_preceding(
-        responses, ["feed_id"], RESPONSE_ORDER, F.col("response_id"), "previous_response_id"
-    )
-
-
-def figure_changes(successions: DataFrame, figures: DataFrame) -> DataFrame:
-    """Count the years that each response adds, removes and revises against its previous one."""
-    own = figures.select("response_id", "figures")
-    differences = _differences(F.col("figures"), F.col("previous_figures"))
-    return (
-        successions.join(own, "response_id")
-        .join(own.toDF("previous_response_id", "previous_figures"), "previous_response_id", "left")
-        .select("response_id", "feed_id", "previous_response_id", *differences)
-    )
-
-
-def outdated_documents(responses: DataFrame, documents: DataFrame) -> DataFrame:
-    """The feeds whose stored ``content`` does not give the figures of their last good response."""
-    newest = newest_responses(response_figures(responses))
-    document = parse_document(utf8_text(F.col("content")), FIGURE_COLUMNS)
-    stored = _with_figures(documents.withColumn("document", once(document))).selectExpr(
-        "feed_id", "document.valid", "figures AS stored_figures"
-    )
-    valid = F.col("valid")
-    finding = F.when(valid.isNull(), "absent").when(~valid, INVALID_JSON).otherwise("outdated")
-    differences = _differences(F.col("figures"), F.col("stored_figures"))
-    return (
-        newest.join(stored, "feed_id", "left")
-        .select("feed_id", "response_id", finding.alias("finding"), *differences)
-        .filter("changed")
-        .drop("changed")
-    )
-
-
 def outages(responses: DataFrame) -> DataFrame:
     """Each unbroken stretch of a feed's rejected responses, after its ``last_good_id`` if any."""
     rejection = F.col("rejection")
     verdicts = check_responses(responses).select("feed_id", *RESPONSE_ORDER, rejection)
     good_id = F.when(rejection.isNull(), F.col("response_id"))
     return (
-        with_preceding(verdicts, ["feed_id"], RESPONSE_ORDER, good_id, "last_good_id")
+        with_preceding(materialize(verdicts), ["feed_id"], RESPONSE_ORDER, good_id, "last_good_id")
         .filter(rejection.isNotNull())
         .groupBy("feed_id", "last_good_id")
         .agg(

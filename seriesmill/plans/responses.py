@@ -10,7 +10,9 @@ from seriesmill.jobs.curation import publish_records
 from seriesmill.jobs.landing import land_validated, land_verbatim
 from seriesmill.jobs.merges import PopulationTable
 from seriesmill.layout import POPULATION_KEY
-from seriesmill.operators.responses import outages, outdated_documents, record_leaves, schema_drift
+from seriesmill.operators.figures import outdated_documents
+from seriesmill.operators.records import record_leaves, schema_drift
+from seriesmill.operators.responses import outages
 from seriesmill.plans.shared_sql import (
     ACCEPTED_RECORDS_SQL,
     STORED_DOCUMENTS_SQL,

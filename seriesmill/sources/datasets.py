@@ -51,4 +51,6 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, **options: str)
     """
     # Given as a pattern, the table may be a single file, or a folder that does not exist yet.
     pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    # By default Spark would pass over a file that was modified a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(pattern)

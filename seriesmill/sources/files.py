@@ -1,6 +1,6 @@
 """Series files and population documents at paths that Spark reads and writes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from seriesmill.cluster import materialize
 from seriesmill.functions.documents import RECORDS_MEMBER, parse_document
 from seriesmill.operators.cleaning import SERIES_COLUMNS
 from seriesmill.operators.columns import normalize_columns, require_columns
-from seriesmill.operators.responses import FIGURE_COLUMNS, document_problem, figure_cells
+from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 
 _TAB_SEPARATED = {
     "sep": "\t",
@@ -87,21 +87,27 @@ def write_series_file(lines: DataFrame, path: str) -> None:
     ordered.write.csv(path, **_TAB_SEPARATED)
 
 
-def read_population_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``year`` and ``population`` as text cells from a document, or a folder of its pages.
+def read_json_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read the records of a document, or of a folder of its pages, as text cells.
 
-    Fails on invalid JSON, without a ``data`` array, and if all records lack one of the two members.
+    ``columns`` are normalised names, with dots for nested members. Fails on invalid JSON, without a
+    ``data`` array, and if all records lack one of the columns.
     """
     texts = spark.read.text(path, wholetext=True)
-    document = parse_document(F.col("value"), FIGURE_COLUMNS)
+    document = parse_document(F.col("value"), columns, flatten=True)
     pages = materialize(texts.select("_metadata.file_name", document.alias("document")))
     is_blank_page = F.array_size("document.records").eqNullSafe(0)
-    problem = F.when(~is_blank_page, document_problem(F.col("document")))
-    page_count, problem = pages.agg(F.count("*"), F.min(problem)).first()
+    problems = F.when(~is_blank_page, document_problem(F.col("document"), columns))
+    page_count, problem = pages.agg(F.count("*"), F.min(problems)).first()
     if problem or not page_count:
-        raise ValueError(f"{path} is no population document: {problem or 'empty file'}")
+        raise ValueError(f"cannot read records from {path}: {problem or 'empty file'}")
     records = pages.select("file_name", F.explode("document.records").alias("record"))
-    return records.select("file_name", "record.pos", *figure_cells(F.col("record")))
+    return records.select("file_name", "record.pos", *record_cells(F.col("record"), columns))
+
+
+def read_population_document(spark: SparkSession, path: str) -> DataFrame:
+    """Read the ``year`` and ``population`` of a document's records."""
+    return read_json_records(spark, path, FIGURE_COLUMNS)
 
 
 def write_population_document(

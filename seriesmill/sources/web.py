@@ -26,6 +26,10 @@ from seriesmill.sources.tasks import expand_rows
 # Statuses that ask the client to try again later.
 TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 
+# A larger answer would not safely fit into a cell. It fails its own feed instead of the whole run.
+MAX_ANSWER_BYTES = 1 << 30
+_PIECE_BYTES = 1 << 20
+
 # Characters that have a meaning in URLs, and the percent sign of those already encoded.
 _URL_SYNTAX = "%:/?[]@!$&'()*+,;="
 
@@ -139,15 +143,25 @@ class Answer(NamedTuple):
 Transport = Callable[[str, Mapping[str, str], float], Answer]
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
-    """Send one GET request, following redirects."""
+def http_get(
+    url: str, headers: Mapping[str, str], timeout: float, max_bytes: int = MAX_ANSWER_BYTES
+) -> Answer:
+    """Send one GET request, following redirects; a body that does not arrive whole is an error."""
     request = urllib.request.Request(quote(url, safe=_URL_SYNTAX), headers=dict(headers))
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
-        response = refusal
+        with refusal:
+            return Answer(refusal.code, b"")
     with response:
-        return Answer(response.status, response.read(), response.headers.get_content_charset())
+        content = bytearray()
+        while piece := response.read(_PIECE_BYTES):
+            content += piece
+            if len(content) > max_bytes:
+                raise ValueError(f"the answer is larger than {max_bytes} bytes")
+        if len(content) < int(response.headers.get("Content-Length", 0)):
+            raise ConnectionError(f"the answer broke off after {len(content)} bytes")
+        return Answer(response.status, bytes(content), response.headers.get_content_charset())
 
 
 class LiveWeb(Web):

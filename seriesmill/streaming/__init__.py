@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current and never drop late input.
 
 Input may come again, or late, at any time, so no watermark could ever empty a state store. The jobs
-keep what they know in their tables instead, where a batch reads only the stretch it can affect.
+keep what they know in their tables instead, where a batch revises only what it can affect.
 Each batch is aggregated before it is shuffled, so a flood of copies does not end up in one task.
 """

@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import widened
+from seriesmill.operators.figures import figure_changes, response_figures
 from seriesmill.operators.joins import salted_join
-from seriesmill.operators.responses import (
-    RESPONSE_ORDER,
-    figure_changes,
-    response_figures,
-    with_previous_response,
-)
+from seriesmill.operators.responses import RESPONSE_ORDER, with_previous_response
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 

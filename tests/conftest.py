@@ -13,7 +13,8 @@ from tests.support import read_dataset, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",

@@ -15,7 +15,12 @@ from seriesmill.jobs.merges import PopulationTable, ReleaseTable
 from seriesmill.jobs.quarantine import JunkError, OnJunk
 from seriesmill.operators.cleaning import SERIES_COLUMNS, Profile, lenient_series, strict_series
 from seriesmill.operators.reports import ReportSettings
-from seriesmill.sources.files import read_population_document, read_series_file, write_series_file
+from seriesmill.sources.files import (
+    read_json_records,
+    read_population_document,
+    read_series_file,
+    write_series_file,
+)
 from seriesmill.sources.tables import Table
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -122,6 +127,12 @@ def test_unusable_inputs_are_refused(spark, tmp_path, read, text, complaint):
         read(spark, f"{tmp_path}/input")
 
 
+def test_nested_members_are_read_under_dotted_names(spark, tmp_path):
+    (tmp_path / "input").write_text('{"data": [{"A b": {"C": 1.50}}, {"A b": {}, "d": true}]}')
+    records = read_json_records(spark, f"{tmp_path}/input", ["a_b.c", "d"])
+    assert_same_rows(records, [("input", 0, "1.50", None), ("input", 1, None, "true")])
+
+
 def test_line_order_survives_many_files_and_splits(spark, tmp_path):
     cells = "'A' AS series_id", "'2013' AS year", "'Q01' AS period", "'' AS footnote_codes"
     numbered = spark.range(3000).selectExpr("id AS line_id", "string(id) AS value", *cells)

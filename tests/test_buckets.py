@@ -1,5 +1,7 @@
 """Bucket folders, and text files read from them in blocks."""
 
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_a_reader_keeps_the_whole_old_object_during_a_write(folders):
         assert reader.read() == b"old"
 
 
+def test_an_object_store_gets_one_upload_with_its_content_type(monkeypatch):
+    store, connect = MagicMock(type_name="s3"), MagicMock()
+    connect.from_uri.return_value = store, "mirrors/all"
+    monkeypatch.setattr("pyarrow.fs.FileSystem", connect)
+    BucketFolders("s3a://mirrors/all/").put(7, "key", b"{}", "application/json")
+    connect.from_uri.assert_called_once_with("s3://mirrors/all")
+    store.open_output_stream.assert_called_once_with(
+        "mirrors/all/7/key", compression=None, metadata={"Content-Type": "application/json"}
+    )
+    store.move.assert_not_called()
+
+
 def test_retiring_keeps_the_bytes_and_can_be_repeated(folders, tmp_path):
     folders.put(1, "dir/key", b"precious")
     folders.retire(1, "dir/key", "run")

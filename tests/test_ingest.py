@@ -1,17 +1,21 @@
 """Mirroring, landing and the daily chain against a pretended web; all contacts are made up."""
 
+import io
 import json
 import socket
+from http.client import HTTPResponse
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import URLError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from seriesmill.jobs.daily_chain import report_on_arrivals, run_daily_chain
 from seriesmill.jobs.ingest import NOTICES_TABLE, ingest_feeds
 from seriesmill.jobs.landing import land_validated
-from seriesmill.jobs.mirror import mirror_feeds
+from seriesmill.jobs.mirror import download, mirror_feeds
 from seriesmill.plans.ingest import live_ingest
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.datasets import load
@@ -86,6 +90,20 @@ def test_a_mirror_finishes_after_a_stop_and_rewrites_nothing(run, root, monkeypa
     assert rows_of(second.failed_feeds) == [(2, reason)]
 
 
+def test_a_task_lost_between_two_requests_leaves_no_gap_and_no_copy(spark, tmp_path):
+    requested = []
+
+    def answer(url, headers, timeout):
+        requested.append(url)
+        if len(requested) == 3 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return Answer(200, url.encode())
+
+    urls = [f"{SITE}{name}" for name in range(20)]
+    staged = download(frame(spark, zip(urls), "url string"), LiveWeb(POLICY, answer), str(tmp_path))
+    assert_same_rows(staged.select("url", "content"), [(url, url.encode()) for url in urls])
+
+
 def test_only_new_and_changed_bytes_are_staged(spark, run, tmp_path):
     run(mirror_feeds)
     staged = Table(spark, f"{tmp_path}/output/downloads").read().dropna(subset=["content"])
@@ -167,6 +185,21 @@ def test_http_requests_carry_the_headers_and_an_ascii_url(monkeypatch):
     assert sent.value.reason == (f"{SITE}%C3%BC%20b%20?a=1&b", [("User-agent", "me")], 5)
 
 
+def test_cut_and_oversized_answers_are_never_taken_for_data(monkeypatch):
+    def get(stated_length: int, max_bytes: int) -> Answer:
+        wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\nbody" % stated_length)
+        response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        response.begin()
+        monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: response)
+        return http_get(SITE, {}, 5, max_bytes)
+
+    assert get(4, max_bytes=4) == Answer(200, b"body")
+    with pytest.raises(ConnectionError, match="broke off"):
+        get(5, max_bytes=9)
+    with pytest.raises(ValueError, match="larger than 3"):
+        get(4, max_bytes=3)
+
+
 def test_live_ingest_reports_a_feed_it_cannot_reach(spark, tmp_path):
     dataset = write_dataset(tmp_path, feeds=[(1, "b", "file:///", "file:///")])
     [report] = live_ingest(spark, dataset).collect()

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of delivery, restarts and replays."""
 
+import os
 import random
 from pathlib import Path
 
@@ -72,10 +73,11 @@ def test_a_late_event_joins_two_sessions_and_leaves_the_others(deliver, tmp_path
     assert_same_rows(joined, expected)
 
 
-def test_a_revision_can_move_the_best_year_back(deliver, tmp_path):
+def test_a_revision_in_a_very_old_file_can_move_the_best_year_back(deliver, tmp_path):
     first = [(1, at(), "A", "2013", "Q01", "5", None), (2, at(), "A", "2014", "Q01", "9", None)]
     track_best_years(deliver("observations", first), f"{tmp_path}/output")
     revision = deliver("observations", [(3, at(), "A", "2014", "Q01", "1", "R")])
+    os.utime(tmp_path / "observations.parquet/1.parquet", (1, 1))
     assert rows_of(track_best_years(revision, f"{tmp_path}/output")) == [("A", 2013, 5.0)]
 
 
