@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.cluster import materialize
 from seriesmill.jobs.analytics import analyse_files, log_reports
 from seriesmill.jobs.daily_chain import report_on_arrivals, run_daily_chain
 from seriesmill.jobs.ingest import ingest_feeds
+from seriesmill.jobs.landing import land_validated, land_verbatim
 from seriesmill.jobs.mirror import mirror_feeds
 from seriesmill.jobs.quarantine import OnJunk
 from seriesmill.operators.cleaning import Profile
@@ -39,6 +41,15 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return mirror_feeds(*_feed_run(spark, args), args.protect).actions.groupBy("action").count()
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the answer of each feed's population API in its bucket."""
+    feeds, web, store, output = _feed_run(spark, args)
+    answers = materialize(web.population(feeds))
+    if args.verbatim:
+        return land_verbatim(answers, store).groupBy("status").count()
+    return land_validated(answers, store, output)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Mirror each feed, then land and announce its population document."""
     return ingest_feeds(*_feed_run(spark, args)).groupBy("status").count()
@@ -106,10 +117,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    mirror, ingest, daily = add("mirror", _mirror), add("ingest", _ingest), add("daily", _daily)
-    for command in (mirror, ingest, daily):
+    mirror, land = add("mirror", _mirror), add("land", _land)
+    ingest, daily = add("ingest", _ingest), add("daily", _daily)
+    for command in (mirror, land, ingest, daily):
         _add_feed_options(command)
     mirror.add_argument("--protect", nargs="*", default=(), help="keys to leave alone")
+    land.add_argument("--verbatim", action="store_true", help="store even errors and invalid JSON")
 
     watch = add("watch", _watch)
     _add_bucket_options(watch)

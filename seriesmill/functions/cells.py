@@ -24,7 +24,8 @@ def trimmed(cell: Column) -> Column:
     not begin and end in visible ASCII once their spaces are gone.
     """
     bare = F.trim(cell)
-    is_done = bare.between("!", "~") & F.substring(bare, -1, 1).between("!", "~")
+    last_byte = F.substring(bare.cast("binary"), -1, 1)
+    is_done = bare.between("!", "~") & last_byte.between(b"!", b"~")
     padding = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
     return F.when(is_done, bare).otherwise(F.regexp_replace(cell, padding, ""))
 

@@ -22,11 +22,12 @@ def crawl(feeds: DataFrame, web: Web) -> DataFrame:
     is_inside = url.startswith(index_url) & ~url.contains("?")
     is_directory = url.endswith("/")
     is_start = is_directory & (url == index_url)
+    links = page_links("feed_id", "index_url")
 
     frontier, depth = feeds.select("feed_id", index_url, index_url.alias("url")), 0
     while True:
         found = (
-            page_links(web.pages(frontier), ["feed_id", "index_url"])
+            links(web.pages(frontier))
             .select("feed_id", index_url, without_fragment(F.col("target_url")).alias("url"))
             .filter(is_inside & ~is_start)
             .distinct()

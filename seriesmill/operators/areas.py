@@ -60,7 +60,8 @@ def _figures_by_series(catalog: DataFrame, population: DataFrame) -> DataFrame:
     figures = F.collect_list(F.struct("year", "population")).alias("figures")
     listed, areas = catalog.select("series_id", "area_id"), population.groupBy("area_id")
     salts = hot_key_salts(listed, "area_id")
-    return salted_join(listed, areas.agg(figures), ["area_id"], "left", salts)
+    # The arrays are far larger than Spark estimates, and searching them is worth many tasks.
+    return salted_join(listed, areas.agg(figures), ["area_id"], "left", salts).hint("merge")
 
 
 def per_capita(series: DataFrame, catalog: DataFrame, population: DataFrame) -> DataFrame:
@@ -84,17 +85,12 @@ def per_capita(series: DataFrame, catalog: DataFrame, population: DataFrame) ->
 
 
 def correlate(
-    series: DataFrame,
-    catalog: DataFrame,
-    population: DataFrame,
-    period: str = "Q01",
-    min_pairs: int = 3,
+    series: DataFrame, catalog: DataFrame, population: DataFrame, min_pairs: int = 3
 ) -> DataFrame:
-    """Pearson correlation and least-squares slope of one period's values on the population."""
+    """Pearson correlation and least-squares slope of values on the population of their year."""
     same_year = F.filter("figures", lambda figure: figure["year"] == F.col("year"))
     pairs = (
-        series.filter(F.col("period") == period)
-        .join(_figures_by_series(catalog, population), "series_id")
+        series.join(_figures_by_series(catalog, population), "series_id")
         .withColumn("population", F.explode(same_year["population"]))
     )
     # Extremes tell a constant exactly, where a computed variance may be a hair above zero.

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from seriesmill.functions.calendar import ANNUAL_AVERAGE, QUARTERS
 from seriesmill.functions.cells import is_missing, to_integer, to_number, to_year, trimmed
 from seriesmill.functions.evaluation import once
-from seriesmill.operators.columns import missing_to_null, require_columns, trim_strings
+from seriesmill.operators.columns import (
+    missing_to_null,
+    require_columns,
+    trim_strings,
+    without_nulls,
+)
 
 SERIES_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes"]
 OBSERVATION_KEY = ["series_id", "year", "period"]
@@ -28,18 +33,17 @@ class Profile(StrEnum):
 
 
 def _with_numbers(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
-    """Replace text columns by their ``numbers`` and keep the rows that have them all."""
     for name, number in numbers.items():
-        rows = rows.withColumn(name, once(number)).filter(F.col(name).isNotNull())
+        rows = rows.withColumn(name, once(number))
     return rows
 
 
 def _junk_rows(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
     reasons = [
-        F.when(~is_missing(F.col(name)) & number.isNull(), f"junk {name}")
+        F.when(number.isNull() & ~is_missing(F.col(name)), f"junk {name}")
         for name, number in numbers.items()
     ]
-    return rows.withColumn("reason", F.coalesce(*reasons)).filter(F.col("reason").isNotNull())
+    return without_nulls(rows.withColumn("reason", F.coalesce(*reasons)), ["reason"])
 
 
 def _series_numbers() -> dict[str, Column]:
@@ -59,7 +63,7 @@ def usable_lines(lines: DataFrame) -> DataFrame:
         .withColumn("series_id", once(trimmed(series_id)))
         .withColumn("period", once(trimmed(period)))
     )
-    return _with_numbers(named, _series_numbers())
+    return without_nulls(_with_numbers(named, _series_numbers()), [*OBSERVATION_KEY, "value"])
 
 
 def last_lines(
@@ -100,7 +104,7 @@ def strict_series(lines: DataFrame, order: str = "line_id", by: Sequence[str] =
 def lenient_series(lines: DataFrame) -> DataFrame:
     """Type every line without trimming it, and drop its footnote."""
     lines = require_columns(lines, SERIES_COLUMNS).drop("footnote_codes")
-    return missing_to_null(lines, ["series_id", "period"]).withColumns(_series_numbers())
+    return missing_to_null(_with_numbers(lines, _series_numbers()), ["series_id", "period"])
 
 
 def junk_lines(lines: DataFrame) -> DataFrame:
@@ -110,14 +114,13 @@ def junk_lines(lines: DataFrame) -> DataFrame:
 
 def strict_population(records: DataFrame) -> DataFrame:
     """The records with a year and a population, both as integers, and with their text trimmed."""
-    numbers = _population_numbers()
-    return trim_strings(_with_numbers(require_columns(records, numbers), numbers))
+    return trim_strings(without_nulls(lenient_population(records), ["year", "population"]))
 
 
 def lenient_population(records: DataFrame) -> DataFrame:
     """Every record, with year and population as integers or null."""
     numbers = _population_numbers()
-    return require_columns(records, numbers).withColumns(numbers)
+    return _with_numbers(require_columns(records, numbers), numbers)
 
 
 def junk_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Checking, naming and choosing columns."""
 
+import operator
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ def missing_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: null_if_missing(F.col(name)) for name in names})
 
 
+def without_nulls(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Like ``dropna``, but in a form that tells Spark that later tests for null are needless."""
+    return rows.filter(reduce(operator.and_, [F.col(name).isNotNull() for name in names]))
+
+
 def extract(
     rows: DataFrame,
     where: str | None = None,

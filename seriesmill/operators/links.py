@@ -1,6 +1,6 @@
 """From index pages to the files they list."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +20,25 @@ def index_requests(feeds: DataFrame) -> DataFrame:
     return feeds.select("feed_id", F.col("index_url").alias("url"))
 
 
-def page_links(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per link of pages with ``url`` and ``html``, beside their columns ``keep``."""
+def page_links(*keep: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives one row per link of pages with ``url`` and ``html``, beside ``keep``.
+
+    Its expressions are large, so a loop should make the step once and apply it many times.
+    """
     href = F.col("href")
-    return (
-        pages.select(*keep, "url", F.posexplode(anchor_hrefs(F.col("html"))).alias("pos", "raw"))
-        .withColumn("href", once(decode_entities(F.col("raw"))))
-        .withColumn("target_url", once(resolve(F.col("url"), href)))
-        .select(
-            *keep,
-            "pos",
-            "href",
-            (~href.endswith("/")).alias("is_file"),
-            file_name(href).alias("file_name"),
-            "target_url",
+    anchors = F.posexplode(anchor_hrefs(F.col("html"))).alias("pos", "raw")
+    decoded, target = once(decode_entities(F.col("raw"))), once(resolve(F.col("url"), href))
+    described = (~href.endswith("/")).alias("is_file"), file_name(href).alias("file_name")
+
+    def links(pages: DataFrame) -> DataFrame:
+        return (
+            pages.select(*keep, "url", anchors)
+            .withColumn("href", decoded)
+            .withColumn("target_url", target)
+            .select(*keep, "pos", href, *described, "target_url")
         )
-    )
+
+    return links
 
 
 def file_links(index_pages: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def file_links(index_pages: DataFrame) -> DataFrame:
         F.row_number().over(rivals) > 1, "a later link has the same name"
     )
     return (
-        page_links(index_pages, ["feed_id"])
+        index_pages.transform(page_links("feed_id"))
         .filter("is_file")
         .selectExpr("feed_id", "file_name AS object_key", "pos", "target_url AS url")
         .withColumns({"rejection": rejection, "kept_url": F.first("url").over(rivals)})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.cells import settled
+from seriesmill.operators.columns import without_nulls
 from seriesmill.operators.joins import join_on_few_keys, null_safe_join
 from seriesmill.operators.ranking import last_per_key
 
@@ -61,10 +62,9 @@ def sum_by_year(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum each series and year over all period codes; a year with only null values totals 0."""
     total = settled(F.coalesce(F.sum("value"), F.lit(0.0)))
     return (
-        series.groupBy(*by, "series_id", "year")
+        without_nulls(series, ["series_id", "year"])
+        .groupBy(*by, "series_id", "year")
         .agg(total.alias("total_value"), F.count("*").alias("periods"))
-        # Naming the count keeps this test on the groups, instead of parsing every raw year twice.
-        .dropna(subset=["series_id", "year", "periods"])
     )
 
 

@@ -1,5 +1,7 @@
 """Series files that each bring their own header, column order, quoting and line ends."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from seriesmill.operators.text_files import TextFiles
 def _with_names(rows: DataFrame) -> DataFrame:
     """Add the header's normalised ``names``; none for a file without a header."""
     header = F.col("header")
-    names = F.transform(split_cells(header), lambda cell: F.lower(trimmed(cell)))
+    # The wanted names are ASCII, and ``lower`` spends seconds per executor on its Unicode tables.
+    names = F.transform(split_cells(F.translate(header, ascii_uppercase, ascii_lowercase)), trimmed)
     return rows.withColumn("names", once(F.when(header != "", names).otherwise(F.array())))
 
 

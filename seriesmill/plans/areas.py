@@ -79,7 +79,8 @@ ASOF LEFT JOIN {_POPULATION_SQL} AS known
 def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each series' first quarters move with the population of its area."""
     catalog = load(spark, data_dir, "series_catalog")
-    return correlate(load_series(spark, data_dir), catalog, _population(spark, data_dir))
+    first_quarters = load_series(spark, data_dir, period="Q01")
+    return correlate(first_quarters, catalog, _population(spark, data_dir))
 
 
 SERIES_POPULATION_CORRELATION_SQL = f"""

@@ -34,7 +34,7 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "'index_pages' AS source", "url AS page", "url", "html"
     )
     others = load(spark, data_dir, "pages").selectExpr("'pages'", "string(page_id)", "url", "html")
-    return page_links(listings.union(others), ["source", "page"])
+    return listings.union(others).transform(page_links("source", "page"))
 
 
 def link_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

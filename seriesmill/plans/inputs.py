@@ -1,8 +1,10 @@
 """What several named queries start from: clean series, the recorded web and bucket folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesmill.cluster import scratch_folder, task_count
+from seriesmill.functions.cells import trimmed
 from seriesmill.operators.cleaning import strict_series
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.datasets import load
@@ -11,9 +13,13 @@ from seriesmill.sources.web import RecordedWeb, RequestPolicy
 USER_AGENT_SETTING = "spark.seriesmill.userAgent"
 
 
-def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's observations, strictly cleaned."""
-    return strict_series(load(spark, data_dir, "observations"))
+def load_series(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
+    """The dataset's observations, strictly cleaned; ``only`` picks a series id or a period."""
+    lines = load(spark, data_dir, "observations")
+    for name, text in only.items():
+        # Parquet cannot test a trimmed cell, but it can skip row groups that lack the text.
+        lines = lines.filter(F.col(name).contains(text) & (trimmed(F.col(name)) == text))
+    return strict_series(lines)
 
 
 def user_agent(spark: SparkSession) -> str:

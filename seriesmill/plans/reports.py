@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import concurrently, materialize, scratch_folder
 from seriesmill.jobs.analytics import analyse_files, analyse_folder, write_log
 from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
-from seriesmill.operators.cleaning import (
-    lenient_population,
-    lenient_series,
-    strict_population,
-    strict_series,
-)
+from seriesmill.operators.cleaning import lenient_population, lenient_series, strict_population
 from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.report_log import best_year_log, series_population_log
 from seriesmill.operators.reports import (
@@ -86,10 +81,8 @@ def series_with_population(
 ) -> DataFrame:
     """One series and period, year by year, with the national population where it is known."""
     population = strict_population(load(spark, data_dir, "national_population"))
-    # Parquet cannot test a trimmed id, but it can skip row groups in which no id contains it.
-    may_match = F.col("series_id").contains(settings.series_id)
-    lines = load(spark, data_dir, "observations").filter(may_match)
-    return chosen_series_with_population(strict_series(lines), population, settings)
+    series = load_series(spark, data_dir, series_id=settings.series_id, period=settings.period)
+    return chosen_series_with_population(series, population, settings)
 
 
 SERIES_WITH_POPULATION_SQL = f"""

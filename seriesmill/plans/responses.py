@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import scratch_folder, widened
 from seriesmill.functions.delimited import utf8_text
-from seriesmill.functions.documents import parse_document
+from seriesmill.functions.documents import compact_json, parse_document
 from seriesmill.jobs.curation import publish_records
 from seriesmill.jobs.landing import land_validated, land_verbatim
 from seriesmill.jobs.merges import PopulationTable
 from seriesmill.layout import POPULATION_KEY
 from seriesmill.operators.figures import outdated_documents
 from seriesmill.operators.records import record_leaves, schema_drift
-from seriesmill.operators.responses import outages
+from seriesmill.operators.responses import check_responses, outages
 from seriesmill.plans.shared_sql import (
     ACCEPTED_RECORDS_SQL,
     STORED_DOCUMENTS_SQL,
@@ -79,6 +79,24 @@ USING (response_id)
 """
 
 
+def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer as the compact JSON that a landing would store, or why it would be rejected."""
+    checked = check_responses(_responses_to_parse(spark, data_dir))
+    document = F.when(F.col("rejection").isNull(), compact_json(F.col("body")))
+    return checked.select("response_id", "feed_id", document.alias("document"), "rejection")
+
+
+NORMALIZE_JSON_SQL = rf"""
+SELECT response_id, feed_id,
+       CASE WHEN rejection IS NULL
+            THEN array_to_string(regexp_extract_all(body, '"(?:[^"\\]|\\.)*"|[^"\s]+'), '')
+       END AS document, rejection
+FROM (SELECT *, CASE WHEN status >= 400 THEN 'http error'
+                     WHEN NOT {valid_json_sql("body")} THEN 'invalid json' END AS rejection
+      FROM api_responses)
+"""
+
+
 def scan_population_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed records of all good answers, and quarantine the answers without any."""
     return publish_records(_responses_to_parse(spark, data_dir), scratch_folder(spark, "records"))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import scratch_folder
+from seriesmill.cluster import materialize, scratch_folder
 from seriesmill.jobs.curation import publish_combined_files
 from seriesmill.jobs.feed_reports import FeedReports
 from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, SERIES_FILE_PREFIX
 from seriesmill.operators.cleaning import SERIES_COLUMNS
 from seriesmill.operators.columns import missing_to_null
+from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.series_files import (
     file_lines,
     file_shapes,
@@ -25,12 +26,14 @@ from seriesmill.plans.shared_sql import (
     lenient_lines_sql,
     line_cells_sql,
     member_sql,
+    present_sql,
     records_sql,
     series_files_sql,
     usable_lines_sql,
 )
 from seriesmill.sources.buckets import BucketSnapshot
 from seriesmill.sources.datasets import load
+from seriesmill.sources.files import read_series_file, write_series_file
 from seriesmill.sources.tables import publish
 
 _SERIES_OBJECTS_SQL = """(
@@ -44,6 +47,21 @@ def _series_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.filter(F.col("object_key").startswith(SERIES_FILE_PREFIX))
 
 
+def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all raw series lines as tab-separated text, and read them back in line order."""
+    path = scratch_folder(spark, "published")
+    write_series_file(load(spark, data_dir, "observations"), path)
+    lines = materialize(missing_to_null(read_series_file(spark, path), SERIES_COLUMNS))
+    return number_rows(lines, ["line_id"], "line_no").select("line_no", *SERIES_COLUMNS)
+
+
+SCAN_TSV_SQL = f"""
+SELECT row_number() OVER (ORDER BY line_id) AS line_no,
+       {", ".join(f"{present_sql(name)} AS {name}" for name in SERIES_COLUMNS)}
+FROM observations
+"""
+
+
 def scan_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the series files in the bucket folders, each by its own header, into one table."""
     store = restore_buckets(_series_objects(spark, data_dir))

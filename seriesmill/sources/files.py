@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.functions.documents import RECORDS_MEMBER, parse_document
-from seriesmill.operators.cleaning import SERIES_COLUMNS
+from seriesmill.operators.cleaning import OBSERVATION_KEY, SERIES_COLUMNS
 from seriesmill.operators.columns import normalize_columns, require_columns
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 
@@ -83,7 +83,9 @@ def write_series_file(lines: DataFrame, path: str) -> None:
         cell = F.replace(cell, F.lit("\r"), F.lit("\N{PARAGRAPH SEPARATOR}"))
         return cell.alias(PUBLISHED_HEADER.get(name, name))
 
-    ordered = lines.orderBy("line_id").select(*map(on_one_line, SERIES_COLUMNS))
+    # An empty string is written in quotes, so a line without values is not taken for a blank one.
+    filled = lines.fillna("", [*OBSERVATION_KEY, "value"])
+    ordered = filled.orderBy("line_id").select(*map(on_one_line, SERIES_COLUMNS))
     ordered.write.csv(path, **_TAB_SEPARATED)
 
 

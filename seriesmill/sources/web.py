@@ -69,7 +69,7 @@ class Web(ABC):
 
     @abstractmethod
     def population(self, feeds: DataFrame) -> DataFrame:
-        """The answer of each feed's API, if any: ``response_id``, ``status`` and ``body``."""
+        """The answer of each feed's API, if there is one, as a row of ``api_responses``."""
 
     @abstractmethod
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class RecordedWeb(Web):
     def population(self, feeds: DataFrame) -> DataFrame:
         """The newest logged response of each feed."""
         newest = newest_responses(self.api_responses)
-        return newest.join(feeds, "feed_id", "left_semi").drop("fetched_at")
+        return newest.join(feeds, "feed_id", "left_semi")
 
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
         return self._look_up(requests, self.index_pages, "html")
@@ -151,8 +151,7 @@ def http_get(
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
-        with refusal:
-            return Answer(refusal.code, b"")
+        response = refusal
     with response:
         content = bytearray()
         while piece := response.read(_PIECE_BYTES):
@@ -172,13 +171,12 @@ class LiveWeb(Web):
         self.transport = transport
 
     def population(self, feeds: DataFrame) -> DataFrame:
-        """Request each feed's ``api_url``. A live answer has no ``response_id``."""
+        """Request each feed's ``api_url``; an answer's id is made of its feed and its time."""
         requests = feeds.select("feed_id", F.col("api_url").alias("url"))
         answers = self._send(self._prepared(requests, "application/json"), "body string", _text)
-        no_id = F.lit(None).cast("bigint")
-        return answers.filter(F.col("status").isNotNull()).select(
-            "feed_id", no_id.alias("response_id"), "status", "body"
-        )
+        now = F.current_timestamp()
+        stamps = {"response_id": F.xxhash64("feed_id", now), "fetched_at": now}
+        return answers.select("feed_id", "status", "body").dropna().withColumns(stamps)
 
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
         return self._send(requests, "html string", _text)

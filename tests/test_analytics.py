@@ -190,5 +190,9 @@ def test_command_line(spark, inputs, data_root, tmp_path, capsys):
     assert not Table(spark, f"{tmp_path}/stats").read().isEmpty()
 
     folders = ["--buckets", f"{tmp_path}/buckets", "--output", f"{tmp_path}/run"]
-    main(["mirror", *dataset, *folders, "--user-agent", "tests", "--recorded"])
+    replay = [*dataset, *folders, "--user-agent", "tests", "--recorded"]
+    main(["land", *replay])
+    landed = sorted(tmp_path.glob("buckets/*/population.json"))
+    main(["mirror", *replay, "--protect", "population.json"])
     assert list(tmp_path.glob("buckets/*/pr.data.0.Current"))
+    assert landed and landed == sorted(tmp_path.glob("buckets/*/population.json"))

@@ -50,6 +50,7 @@ def test_no_python_no_pairs_no_single_task_and_no_forced_broadcast(plan, name):
 
 def test_scans_read_only_what_is_needed(plan):
     assert not re.findall("footnote_codes|released_at", plan("best_year"))
+    assert "StringContains(series_id,PRS30006032)" in plan("series_with_population")
     assert "StringStartsWith(object_key,pr.data.)" in plan("series_file_validation")
 
 
