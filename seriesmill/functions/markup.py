@@ -28,7 +28,8 @@ _MARKUP = "(?is)" + "|".join(
 )
 _HREF = rf"""(?is)\Ahref(?:{_EQUALS}(["']?)(.*)\1)?\z"""
 
-_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
+# Python refuses to read very long decimal numbers, so those are left as they stand.
+_ENTITY = re.compile(r"&(#[0-9]{1,99}(?![0-9]);?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
 
 
 def anchor_hrefs(page: Column) -> Column:

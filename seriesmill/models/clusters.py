@@ -35,6 +35,7 @@ def cluster_shapes(
     mean = F.array(*[F.avg(F.col("shape")[quarter]) for quarter in quarters])
     means = members.groupBy("cluster_id").agg(mean.alias("mean"))
     squares = F.zip_with("shape", "mean", lambda own, common: (own - common) ** 2)
+    # There is at most one mean per cluster, whatever the number of series.
     return members.join(F.broadcast(means), "cluster_id").select(
         "series_id", "cluster_id", F.sqrt(total(squares)).alias("distance")
     )

@@ -1,6 +1,6 @@
 """Next year's quarters of every series, from its usual seasonal steps and its recent momentum."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import QUARTERS
@@ -29,7 +29,7 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
     ]
     surprise = F.col("step") - F.get("usual_steps", season)
 
-    def value_of(quarter: int):
+    def value_of(quarter: int) -> Column:
         return F.max(F.when(F.col("quarter") == quarter, F.col("value")))
 
     fitted = (

@@ -1,5 +1,7 @@
 """The population figures that a document states, and how two documents differ in them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +45,21 @@ def response_figures(responses: DataFrame) -> DataFrame:
 
 
 def _differences(now: Column, before: Column) -> list[Column]:
-    def only_in(these: Column, those: Column) -> Column:
-        return F.array_size(F.array_except(these, those)).cast("bigint")
-
+    """Count the years added, removed and revised, and tell whether anything ``changed``."""
     before = F.coalesce(before, F.array())
-    added, removed = only_in(now["year"], before["year"]), only_in(before["year"], now["year"])
+    by_year = F.map_zip_with(
+        F.map_from_entries(now),
+        F.map_from_entries(before),
+        lambda _, new, old: F.struct(new.alias("new"), old.alias("old")),
+    )
+
+    def years(test: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter(F.map_values(by_year), test)).cast("bigint")
+
     return [
-        added.alias("years_added"),
-        removed.alias("years_removed"),
-        (only_in(now, before) - added).alias("years_revised"),
+        years(lambda year: year["old"].isNull()).alias("years_added"),
+        years(lambda year: year["new"].isNull()).alias("years_removed"),
+        years(lambda year: year["new"] != year["old"]).alias("years_revised"),
         (now != before).alias("changed"),
     ]
 

@@ -45,6 +45,8 @@ class Table:
         schema: StructType | str | None = None,
         fold_every: int = 8,
     ):
+        if fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
         self.spark = spark
         self.path = path
         self.keys = list(keys)

@@ -116,6 +116,7 @@ def test_entities_are_decoded_once_and_query_names_are_kept(spark):
         "&uuml;&#47;&#x2F;&#128;": "ü//€",
         "?a=1&copy=2&notes&nope;&": "?a=1&copy=2&notes&nope;&",
         "&copy": "©",
+        "&#" + "9" * 5000: "&#" + "9" * 5000,
         "": "",
     }
     assert apply(spark, decode_entities, cases) == cases
