@@ -10,6 +10,7 @@ from seriesmill.cluster import materialize
 from seriesmill.functions.documents import RECORDS_MEMBER, parse_document
 from seriesmill.operators.cleaning import OBSERVATION_KEY, SERIES_COLUMNS
 from seriesmill.operators.columns import normalize_columns, require_columns
+from seriesmill.operators.joins import join_on_few_keys
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 
 _TAB_SEPARATED = {
@@ -49,9 +50,9 @@ def _with_line_id(rows: DataFrame) -> DataFrame:
     split = F.when(is_last, splits_per_file - 1).otherwise(F.floor(start / length))
     in_file = split * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
     file_offset = F.col("_file_rank") * splits_per_file * _ROWS_PER_TASK
+    placed = rows.withColumns({"_file_name": F.col("_metadata.file_name"), "line_id": in_file})
     return (
-        rows.withColumns({"_file_name": F.col("_metadata.file_name"), "line_id": in_file})
-        .join(rows.sparkSession.createDataFrame(ranks), "_file_name")
+        join_on_few_keys(placed, rows.sparkSession.createDataFrame(ranks), ["_file_name"])
         .withColumn("line_id", file_offset + F.col("line_id"))
         .drop(*ranks.column_names)
     )

@@ -133,6 +133,12 @@ def test_nested_members_are_read_under_dotted_names(spark, tmp_path):
     assert_same_rows(records, [("input", 0, "1.50", None), ("input", 1, None, "true")])
 
 
+def test_lines_are_numbered_whatever_the_file_is_called(spark, tmp_path):
+    (tmp_path / "a b%20+c").write_text(SERIES_FILE)
+    line_ids = read_series_file(spark, f"{tmp_path}/a b%20+c").select("line_id")
+    assert line_ids.dropna().distinct().count() == SERIES_FILE.count("\n") - 1
+
+
 def test_line_order_survives_many_files_and_splits(spark, tmp_path):
     cells = "'A' AS series_id", "'2013' AS year", "'Q01' AS period", "'' AS footnote_codes"
     numbered = spark.range(3000).selectExpr("id AS line_id", "string(id) AS value", *cells)
