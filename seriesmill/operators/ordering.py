@@ -5,7 +5,7 @@ instead, work inside each slice, and pass one summary row per slice on to the sl
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,32 +44,29 @@ def with_preceding(
     )
 
 
-def running_total(
+def running_totals(
     rows: DataFrame,
     order: Sequence[str | Column],
-    value: Column,
-    name: str,
+    values: Mapping[str, Column],
     total: Callable[[Column], Column] = F.sum,
     add: Callable[[Column, Column], Column] = operator.add,
 ) -> DataFrame:
-    """Add as ``name`` the ``total`` of ``value`` up to each row; ``add`` joins two such totals."""
+    """Add by name the ``total`` of each of the ``values`` up to each row; ``add`` joins two."""
     sliced = _sliced(rows, [], order)
     slices, in_slice = Window.orderBy("_slice"), Window.partitionBy("_slice").orderBy("_order")
-    so_far = total(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {name: f"_before_{name}" for name in values}
     inherited = (
         sliced.groupBy("_slice")
-        .agg(total(value).alias("_total"))
-        .withColumn("_total", total(F.col("_total")).over(slices))
-        .select("_slice", F.lag("_total").over(slices).alias("_inherited"))
-    )
-    overall = F.coalesce(add(F.col("_inherited"), F.col("_near")), "_near")
-    return (
-        sliced.withColumn("_near", so_far)
-        .join(inherited, "_slice")
-        .select(*rows.columns, overall.alias(name))
+        .agg(*[total(value).alias(before[name]) for name, value in values.items()])
+        .withColumns({name: total(F.col(name)).over(slices) for name in before.values()})
+        .withColumns({name: F.lag(name).over(slices) for name in before.values()})
     )
+    near = {name: total(value).over(up_to_here) for name, value in values.items()}
+    overall = [F.coalesce(add(F.col(before[name]), F.col(name)), name).alias(name) for name in near]
+    return sliced.withColumns(near).join(inherited, "_slice").select(*rows.columns, *overall)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``."""
-    return running_total(rows, order, F.lit(1), name)
+    return running_totals(rows, order, {name: F.lit(1)})
