@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from seriesmill.functions.calendar import QUARTERS
 from seriesmill.operators.quarters import quarterly, value_at
 
-# A series needs this many unbroken years before the forecast; steps are learned from the second
-# number of years at most, since older seasonal patterns say little about the coming one.
-REQUIRED_YEARS, LEARNED_YEARS = 3, 12
+# A series needs this many unbroken years before the forecast.
+REQUIRED_YEARS = 3
 
 # Momentum is read from this many last quarters, and fades by this factor per quarter ahead.
 MOMENTUM_QUARTERS, DAMPING = 3, 0.7
 
 
 def forecast_year(series: DataFrame, year: int) -> DataFrame:
-    """Forecast the quarters of ``year`` from earlier years only.
+    """Forecast the quarters of ``year`` from all earlier years, and from those only.
 
     Beside each ``forecast`` stand the ``actual`` value, if published, and as ``baseline`` the last
     value before the year. All estimates are medians, so a slipped decimal point does not bend them.
@@ -33,7 +32,7 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
         return F.max(F.when(F.col("quarter") == quarter, F.col("value")))
 
     fitted = (
-        quarterly(series.filter(F.col("year").between(year - LEARNED_YEARS, year)))
+        quarterly(series.filter(F.col("year") <= year))
         .withColumn("step", F.when(quarters_before > 0, F.col("value") - value_at(-1)))
         .withColumn("usual_steps", F.array(*usual_steps))
         .groupBy("series_id")

@@ -1,15 +1,20 @@
 """For each series, another one that moves almost alike, without comparing all with all.
 
 Correlation is the cosine between standardised paths, so random hyperplanes (Charikar, 2002) put
-correlated series into the same bucket. Buckets are cut into tiles of bounded size, and a task keeps
-only each series' best partner in its tile. A series then searches the other tiles of its buckets
-too, unless its partner is already so close that none could be noticeably better. That exception is
-what keeps a crowd of near copies cheap.
+correlated series into the same bucket. Economic series share common factors, and planes through the
+origin would leave most of them on one side. So the planes pass through the mean shape, and a bucket
+that is still crowded is split again around its own mean, unless it holds near copies.
+
+Buckets are cut into tiles of bounded size, and a task keeps only each series' best partner in its
+tile. A series then searches the other tiles of its buckets too, unless its partner is already so
+close that none could be noticeably better. That exception is what keeps near copies cheap.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from seriesmill.cluster import across_cores, materialize, materialize_and_count
 from seriesmill.functions.cells import settled
 from seriesmill.functions.evaluation import once
-from seriesmill.models.shapes import standardized
+from seriesmill.models.shapes import standardized, total
 from seriesmill.operators.joins import salted_join
 from seriesmill.operators.quarters import unbroken_histories
 from seriesmill.operators.ranking import last_per_key
@@ -29,10 +34,13 @@ from seriesmill.operators.ranking import last_per_key
 REPORTED, SOUGHT, UNBEATABLE = 0.9, 0.95, 0.98
 CHANCE_OF_FINDING = 0.98
 
-BUCKET_ROWS = 256
+BUCKET_ROWS, CROWDED_ROWS = 256, 1_024
 TILE_ROWS = 2_048
 _MIN_PLANES = 4
 
+# Shapes so alike that a sought partner may lie at a wider angle have many such partners each.
+_WIDEST_ANGLE = math.pi / 4
+
 _MATCHES = pa.schema({"series_id": pa.string(), "similar_id": pa.string(), "correlation": "double"})
 
 
@@ -40,21 +48,74 @@ def _matrix(shapes: pa.Array) -> np.ndarray:
     return shapes.flatten().to_numpy().reshape(len(shapes), -1)
 
 
-def _buckets(shape: Column, series_count: int, seed: int) -> Column:
-    """A shape's bucket in each of as many hash tables as ``CHANCE_OF_FINDING`` takes."""
-    planes = max(_MIN_PLANES, math.ceil(math.log2(max(series_count, 1) / BUCKET_ROWS)))
-    chance_per_table = (1 - math.acos(SOUGHT) / math.pi) ** planes
-    tables = math.ceil(math.log(1 - CHANCE_OF_FINDING) / math.log(1 - chance_per_table))
+def _planes_for(rows: int) -> int:
+    return max(1, math.ceil(math.log2(rows / BUCKET_ROWS)))
+
+
+def _cells(deviations: np.ndarray, planes: int, *seed: int) -> np.ndarray:
+    """Number the cells that random planes cut; being at right angles, these cut evenly."""
+    random, width = np.random.default_rng([abs(part) for part in seed]), deviations.shape[1]
+    bases = np.linalg.qr(random.standard_normal((math.ceil(planes / width), width, width))).Q
+    return (deviations @ np.hstack(bases)[:, :planes] > 0) @ (1 << np.arange(planes))
+
+
+def _table_count(centre: np.ndarray, planes: int) -> int:
+    """How many hash tables ``CHANCE_OF_FINDING`` takes for shapes around this mean."""
+    # Seen from the mean, a sought partner lies at a wider angle than seen from the origin.
+    spread = max(1 - np.mean(centre**2), 1 - SOUGHT)
+    angle = min(math.acos(1 - (1 - SOUGHT) / spread), _WIDEST_ANGLE)
+    chance_per_table = (1 - angle / math.pi) ** planes
+    return math.ceil(math.log(1 - CHANCE_OF_FINDING) / math.log(1 - chance_per_table))
+
+
+def _mean_shape(width: int) -> Column:
+    return F.array(*[settled(F.avg(F.col("shape")[place])) for place in range(width)])
+
+
+def _split_buckets(crowded: DataFrame, seed: int) -> DataFrame:
+    """Give rows with their bucket's ``size`` and ``centre`` the smaller bucket they fall into."""
+
+    @F.arrow_udf("bigint")
+    def cell(shapes: pa.Array, centres: pa.Array, sizes: pa.Array, buckets: pa.Array) -> pa.Array:
+        deviations, cells = _matrix(shapes) - _matrix(centres), np.zeros(len(shapes), np.int64)
+        for rows in pd.Series(cells).groupby(buckets.to_numpy()).indices.values():
+            size, bucket = sizes[rows[0]].as_py(), buckets[rows[0]].as_py()
+            cells[rows] = _cells(deviations[rows], _planes_for(size), seed, bucket)
+        return pa.array(cells)
+
+    smaller = F.xxhash64("bucket", cell("shape", "centre", "size", "bucket"))
+    return crowded.select("series_id", "shape", smaller.alias("bucket"))
+
+
+def into_buckets(shapes: DataFrame, seed: int = 1) -> DataFrame:
+    """Repeat each series for its ``bucket`` in every hash table."""
+    shapes, series_count = materialize_and_count(shapes)
+    if not series_count:
+        return shapes.withColumn("bucket", F.lit(0))
+    width, planes = len(shapes.first().shape), max(_MIN_PLANES, _planes_for(series_count))
+    centre = np.array(shapes.agg(_mean_shape(width)).first()[0])
+    tables = _table_count(centre, planes)
 
     @F.arrow_udf("array<bigint>")
     def hash_shapes(shapes: pa.Array) -> pa.Array:
-        points = _matrix(shapes)
-        normals = np.random.default_rng(seed).standard_normal((points.shape[1], tables * planes))
-        sides = (points @ normals > 0).reshape(len(points), tables, planes)
-        buckets = sides @ (1 << np.arange(planes)) + (np.arange(tables) << planes)
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * tables, buckets.ravel())
-
-    return hash_shapes(shape)
+        deviations = _matrix(shapes) - centre
+        cells = [_cells(deviations, planes, seed, at) + (at << planes) for at in range(tables)]
+        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * tables, np.ravel(cells, "F"))
+
+    hashed = materialize(shapes.withColumn("buckets", hash_shapes("shape")))
+    parts = [hashed.select("series_id", "shape", F.explode("buckets").alias("bucket"))]
+    mean_correlation = total(F.transform("centre", lambda value: value * value)) / width
+    while True:
+        crowded, crowded_count = materialize_and_count(
+            parts[-1]
+            .groupBy("bucket")
+            .agg(F.count("*").alias("size"), _mean_shape(width).alias("centre"))
+            .filter((F.col("size") > CROWDED_ROWS) & (mean_correlation < UNBEATABLE))
+        )
+        if not crowded_count:
+            return reduce(DataFrame.unionByName, parts)
+        split = materialize(_split_buckets(salted_join(parts[-1], crowded, ["bucket"]), seed))
+        parts[-1:] = salted_join(parts[-1], crowded, ["bucket"], "left_anti"), split
 
 
 def _best_in_tile(seekers: pa.Table, members: pa.Table) -> pa.Table:
@@ -115,9 +176,7 @@ def _search_whole_buckets(seekers: DataFrame, members: DataFrame, tile_rows: int
 
 def nearest_shapes(shapes: DataFrame, tile_rows: int = TILE_ROWS, seed: int = 1) -> DataFrame:
     """Each standardised ``shape``'s most correlated partner, as ``similar_id``."""
-    shapes, series_count = materialize_and_count(shapes)
-    hashed = materialize(shapes.withColumn("buckets", _buckets(F.col("shape"), series_count, seed)))
-    placed = hashed.select("series_id", "shape", F.explode("buckets").alias("bucket"))
+    placed = into_buckets(shapes, seed)
     members = _with_part_count(placed, placed, "tiles", tile_rows)
     members = members.withColumn("tile", _own_part("tiles"))
     in_own_tile = _search(_in_role(members, seeks=True, sought=True), "bucket", "tile")

@@ -11,7 +11,7 @@ from seriesmill.models.forecast import forecast_year
 from seriesmill.models.outliers import clipped_values
 from seriesmill.models.revision_risk import predict_revisions
 from seriesmill.models.shapes import standardized
-from seriesmill.models.similarity import nearest_shapes
+from seriesmill.models.similarity import into_buckets, nearest_shapes
 from seriesmill.models.trend import hodrick_prescott
 from seriesmill.operators.cleaning import usable_lines
 from seriesmill.plans import catalog, models, quality
@@ -125,6 +125,33 @@ def test_partners_are_found_across_the_tiles_of_crowded_buckets(spark):
     assert_near_best_partners(nearest_shapes(shapes, tile_rows=4), paths)
 
 
+def paths_with_factors(count: int, correlation: float, factors: int) -> dict[str, np.ndarray]:
+    dice = np.random.default_rng(3)
+    common = dice.normal(size=(factors, 23))
+    common = (common / common.std(axis=1, keepdims=True))[np.arange(count) % factors]
+    paths = correlation**0.5 * common + (1 - correlation) ** 0.5 * dice.normal(size=common.shape)
+    return {f"S{number}": path for number, path in enumerate(paths)}
+
+
+def shapes_of(spark, paths: dict[str, np.ndarray]):
+    return standardized(frame(spark, paths.items(), "series_id string, values array<double>"))
+
+
+@pytest.mark.parametrize(("correlation", "factors"), [(0.5, 1), (0.8, 5)])
+def test_common_factors_do_not_make_the_comparisons_quadratic(spark, correlation, factors):
+    def comparisons(count: int) -> int:
+        placed = into_buckets(shapes_of(spark, paths_with_factors(count, correlation, factors)))
+        return sum(size**2 for _, size in rows_of(placed.groupBy("bucket").count()))
+
+    assert comparisons(60_000) < 25 * comparisons(6_000)
+
+
+@pytest.mark.parametrize(("correlation", "factors"), [(0.8, 1), (0.85, 3), (0.97, 1)])
+def test_partners_are_found_among_series_with_common_factors(spark, correlation, factors):
+    paths = paths_with_factors(8_000, correlation, factors)
+    assert_near_best_partners(nearest_shapes(shapes_of(spark, paths)), paths)
+
+
 def test_clusters_are_tight_and_settled(spark, dataset):
     paths = unbroken_paths(dataset, INDEX_POINTS_SQL)
     names, clusters, distances = zip(*rows_of(models.series_clusters(spark, dataset)), strict=True)
@@ -172,6 +199,15 @@ def test_forecasts_continue_a_pattern_and_ignore_their_own_year(spark):
     assert_same_rows(forecasts, expected)
 
 
+def test_forecasts_learn_from_every_earlier_year(spark):
+    def first_forecast(first_year: int) -> float:
+        # The series rises by one in every quarter until 2010 and is flat from then on.
+        path = {quarter: min(quarter, 2010 * 4) for quarter in range(first_year * 4, 2024 * 4)}
+        return forecast_year(series_frame(spark, {"A": path}), 2024).first().forecast
+
+    assert first_forecast(1960) > first_forecast(2012) == 2010 * 4
+
+
 def test_revision_risk_ranks_revised_observations_higher(spark, dataset):
     scores = models.revision_risk(spark, dataset).toArrow()
     expected = f"""
