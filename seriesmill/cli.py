@@ -3,16 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.cluster import materialize
 from seriesmill.jobs.analytics import analyse_files, log_reports
 from seriesmill.jobs.daily_chain import report_on_arrivals, run_daily_chain
+from seriesmill.jobs.housekeeping import IDLE_FOR, publish_expirable
 from seriesmill.jobs.ingest import ingest_feeds
 from seriesmill.jobs.landing import land_validated, land_verbatim
 from seriesmill.jobs.mirror import mirror_feeds
 from seriesmill.jobs.quarantine import OnJunk
+from seriesmill.layout import InputKeys
 from seriesmill.operators.cleaning import Profile
 from seriesmill.operators.reports import DEFAULT_SETTINGS, ReportSettings, summarize_reports
 from seriesmill.plans import named_queries
@@ -31,7 +34,7 @@ def _settings(args: argparse.Namespace) -> ReportSettings:
 def _feed_run(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[DataFrame, Web, BucketStore, str]:
-    policy = RequestPolicy(args.user_agent, args.max_requests)
+    policy = RequestPolicy(args.user_agent, args.max_requests, args.max_requests_per_host)
     web = recorded_web(spark, args.dataset, policy) if args.recorded else LiveWeb(policy)
     return load(spark, args.dataset, "feeds"), web, BucketStore(spark, args.buckets), args.output
 
@@ -42,11 +45,11 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the answer of each feed's population API in its bucket."""
+    """Store the answer of each feed's population API in its bucket, and announce it."""
     feeds, web, store, output = _feed_run(spark, args)
     answers = materialize(web.population(feeds))
     if args.verbatim:
-        return land_verbatim(answers, store).groupBy("status").count()
+        return land_verbatim(answers, store, output).groupBy("status").count()
     return land_validated(answers, store, output)
 
 
@@ -61,10 +64,16 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh a feed's reports whenever an ingest announces its population document."""
-    store = BucketStore(spark, args.buckets)
-    reports = report_on_arrivals(store, args.output, args.profile, _settings(args), args.every)
-    return reports.summary().groupBy("status").count()
+    """Refresh a feed's reports and write their log whenever its population document arrives."""
+    store, keys = BucketStore(spark, args.buckets), InputKeys(args.series_key, args.population_key)
+    options = args.profile, _settings(args), args.every, args.notifications, keys
+    return report_on_arrivals(store, args.output, *options).summary().groupBy("status").count()
+
+
+def _expirable(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders that earlier runs left behind and that nothing needs any more."""
+    store, idle_for = BucketStore(spark, args.buckets), timedelta(days=args.idle_days)
+    return publish_expirable(store, args.output, idle_for)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,11 +99,12 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     _add_bucket_options(command)
     command.add_argument("--dataset", required=True, help="folder that holds feeds.parquet")
     command.add_argument("--user-agent", required=True, help="your name and contact address")
+    command.add_argument("--max-requests", type=int, help="most requests in flight at once")
     command.add_argument(
-        "--max-requests",
+        "--max-requests-per-host",
         type=int,
-        default=RequestPolicy.max_concurrent_requests,
-        help="most requests in flight at once",
+        default=RequestPolicy.max_requests_per_host,
+        help="most requests in flight to one host",
     )
     command.add_argument(
         "--recorded", action="store_true", help="answer requests from the dataset, not the network"
@@ -127,6 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch)
     _add_bucket_options(watch)
     watch.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    watch.add_argument("--notifications", help="Parquet table of the store's own notifications")
+    for name, key in InputKeys()._asdict().items():
+        watch.add_argument(f"--{name}-key", default=key, help=f"default {key}")
+
+    expirable = add("expirable", _expirable)
+    _add_bucket_options(expirable)
+    expirable.add_argument(
+        "--idle-days", type=float, default=IDLE_FOR.days, help="longer than any job runs"
+    )
 
     analyse = add("analyse", _analyse)
     analyse.add_argument("--series", required=True, help="tab-separated file, or a folder of them")

@@ -1,9 +1,12 @@
 """Shared scratch space, durable intermediate results and use of the cluster's cores."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from datetime import timedelta
 from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
@@ -11,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, which Spark hands on to the threads that a job starts.
+_TEMPORARY_FOLDER = "seriesmill.temporaryFolder"
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -29,10 +35,37 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths matching ``pattern`` on any file system that Spark can read."""
+def glob(spark: SparkSession, pattern: str, idle_for: timedelta | None = None) -> list[str]:
+    """List the paths matching ``pattern`` on any file system that Spark can read.
+
+    ``idle_for`` leaves out those that were modified more recently.
+    """
     file_system, path = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    found = file_system.globStatus(path) or []
+    if idle_for is not None:
+        latest = 1000 * (time.time() - idle_for.total_seconds())
+        found = [status for status in found if 0 < status.getModificationTime() <= latest]
+    return [status.getPath().toString() for status in found]
+
+
+def files_at(spark: SparkSession, pattern: str) -> list[str]:
+    """List the files that match ``pattern``, and the visible files in the folders that do."""
+    file_system, path = _hadoop_path(spark, pattern)
+    found = []
+    for status in file_system.globStatus(path) or []:
+        if status.isFile():
+            found.append(status.getPath().toString())
+            continue
+        inside = [one.getPath() for one in file_system.listStatus(status.getPath()) if one.isFile()]
+        found += [one.toString() for one in inside if not one.getName().startswith(("_", "."))]
+    return found
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -47,7 +80,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = (
+        context.getLocalProperty(_TEMPORARY_FOLDER)
+        or spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or context.getCheckpointDir()
+    )
     if not shared:
         if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
@@ -56,6 +93,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{qualified(spark, shared).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a block into one new folder, and remove that afterwards."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "temporary")
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    context.setLocalProperty(_TEMPORARY_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        file_system, path = _hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
@@ -89,13 +140,13 @@ def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
-def widened(scan: DataFrame, column: str) -> DataFrame:
-    """Deal a scan out by ``column`` if its files are too few to occupy half the cores.
+def widened(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scan out by ``columns`` if its files are too few to occupy half the cores.
 
     Documents compress so well that minutes of parsing can lie in one small file.
     """
     is_narrow = scan.rdd.getNumPartitions() <= task_count(scan.sparkSession) // 2
-    return across_cores(scan, column) if is_narrow else scan
+    return across_cores(scan, *columns) if is_narrow else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

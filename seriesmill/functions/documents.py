@@ -5,7 +5,8 @@ Documents are therefore opened by Python's ``json``, in Arrow batches; the rest
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator
 from types import NoneType
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from seriesmill.functions.cells import column_name
 
 RECORDS_MEMBER = "data"
 
+_BLANKS = re.compile(r"[ \t\r\n]*")
 _MEMBER_FIELDS = ("name", "column", "type", "text")
 _SPARK_MEMBER = ", ".join(f"{field}: string" for field in _MEMBER_FIELDS)
 _SPARK_RECORD = f"pos: int, members: array<struct<{_SPARK_MEMBER}>>"
@@ -43,6 +45,49 @@ def _decoder() -> json.JSONDecoder:
     )
 
 
+def _decode_without_recursion(text: str, decoder: json.JSONDecoder):
+    """Keep the open arrays and objects on a list, and leave only the scalars to ``decoder``."""
+    unfinished, at = [], 0
+
+    def takes(mark: str) -> bool:
+        nonlocal at
+        at = _BLANKS.match(text, at).end()
+        if is_there := text.startswith(mark, at):
+            at = _BLANKS.match(text, at + 1).end()
+        return is_there
+
+    while True:
+        if unfinished and unfinished[-1][0] == "}":
+            name, at = decoder.raw_decode(text, at)
+            if type(name) is not str or not takes(":"):
+                raise ValueError("expected a member name")
+            unfinished[-1][1].append(name)
+        if closer := "]" if takes("[") else "}" if takes("{") else None:
+            if not takes(closer):
+                unfinished.append((closer, []))
+                continue
+            value = [] if closer == "]" else ()
+        else:
+            value, at = decoder.raw_decode(text, at)
+        while unfinished and takes(unfinished[-1][0]):
+            closer, items = unfinished.pop()
+            items.append(value)
+            value = items if closer == "]" else tuple(zip(items[::2], items[1::2], strict=True))
+        if not unfinished and _BLANKS.fullmatch(text, at):
+            return value
+        if not unfinished or not takes(","):
+            raise ValueError("unexpected text after a value")
+        unfinished[-1][1].append(value)
+
+
+def _decode(text: str | None, decoder: json.JSONDecoder):
+    """The value of a JSON text, however deeply it is nested."""
+    try:
+        return decoder.decode(text or "")
+    except RecursionError:
+        return _decode_without_recursion(text, decoder)
+
+
 def _storable(text: str) -> str:
     """Replace unpaired surrogates, which JSON can spell and UTF-8 cannot."""
     return text if text.isascii() else text.encode(errors="replace").decode()
@@ -72,12 +117,42 @@ def _members(pairs: tuple) -> Iterable[tuple[str, object]]:
     return [pairs[place] for place in sorted(last_places.values())]
 
 
-def _leaves(pairs: tuple, prefix: str = "") -> Iterator[tuple[str, object]]:
-    for name, value in _members(pairs):
-        if isinstance(value, tuple):
-            yield from _leaves(value, f"{prefix}{name}.")
+def _leaves(pairs: tuple) -> Iterator[tuple[str, object]]:
+    path, unvisited = [], [iter(_members(pairs))]
+    while unvisited:
+        for name, value in unvisited[-1]:
+            if isinstance(value, tuple):
+                path.append(name)
+                unvisited.append(iter(_members(value)))
+                break
+            yield ".".join([*path, name]), value
         else:
-            yield prefix + name, value
+            unvisited.pop()
+            del path[-1:]
+
+
+def _for_each_text(bodies: pa.Array, read: Callable, result_type: pa.DataType) -> pa.Array:
+    # An API mostly repeats its last answer, so each distinct text is read once.
+    decoder, distinct = _decoder(), bodies.dictionary_encode(null_encoding="encode")
+    results = [read(text, decoder) for text in distinct.dictionary.to_pylist()]
+    return pa.array(results, result_type).take(distinct.indices)
+
+
+def is_valid_json(body: Column) -> Column:
+    """Tell whether the whole text is one JSON value, without looking at its records."""
+
+    def is_valid(text: str | None, decoder: json.JSONDecoder) -> bool:
+        try:
+            _decode(text, decoder)
+        except ValueError:
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def check(bodies: pa.Array) -> pa.Array:
+        return _for_each_text(bodies, is_valid, pa.bool_())
+
+    return check(body)
 
 
 def parse_document(
@@ -104,21 +179,18 @@ def parse_document(
 
     def opened(text: str | None, decoder: json.JSONDecoder) -> tuple[bool, list | None]:
         try:
-            document = decoder.decode(text or "")
-            data = dict(document).get(RECORDS_MEMBER) if isinstance(document, tuple) else None
-            if not isinstance(data, list):
-                return True, None
-            objects = ((pos, item) for pos, item in enumerate(data) if isinstance(item, tuple))
-            return True, [(pos, described(item)) for pos, item in objects]
-        except (ValueError, RecursionError):
+            document = _decode(text, decoder)
+        except ValueError:
             return False, None
+        data = dict(document).get(RECORDS_MEMBER) if isinstance(document, tuple) else None
+        if not isinstance(data, list):
+            return True, None
+        objects = ((pos, item) for pos, item in enumerate(data) if isinstance(item, tuple))
+        return True, [(pos, described(item)) for pos, item in objects]
 
     @F.arrow_udf(_SPARK_DOCUMENT)
     def parse(bodies: pa.Array) -> pa.Array:
-        # An API mostly repeats its last answer, so each distinct text is opened once.
-        decoder, distinct = _decoder(), bodies.dictionary_encode(null_encoding="encode")
-        documents = [opened(text, decoder) for text in distinct.dictionary.to_pylist()]
-        return pa.array(documents, _ARROW_DOCUMENT).take(distinct.indices)
+        return _for_each_text(bodies, opened, _ARROW_DOCUMENT)
 
     return parse(body)
 

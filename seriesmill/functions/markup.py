@@ -28,8 +28,7 @@ _MARKUP = "(?is)" + "|".join(
 )
 _HREF = rf"""(?is)\Ahref(?:{_EQUALS}(["']?)(.*)\1)?\z"""
 
-# Python refuses to read very long decimal numbers, so those are left as they stand.
-_ENTITY = re.compile(r"&(#[0-9]{1,99}(?![0-9]);?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
+_ENTITY = re.compile(r"&(#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
 
 
 def anchor_hrefs(page: Column) -> Column:
@@ -48,7 +47,10 @@ def anchor_hrefs(page: Column) -> Column:
 
 
 def _decode_entity(match: re.Match) -> str:
-    name = match.group(1)
+    name, digits = match.groups()
+    if digits:
+        # Python refuses to read very long numbers, and eight digits already exceed every character.
+        return html.unescape(f"&#{digits[:8]};")
     return html.unescape(match.group()) if name[0] == "#" or name in html5 else match.group()
 
 

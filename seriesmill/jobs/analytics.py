@@ -10,9 +10,9 @@ from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
 from seriesmill.operators.cleaning import (
     Profile,
     clean_population,
-    clean_series,
-    junk_lines,
     junk_records,
+    series_of_typed,
+    typed_lines,
 )
 from seriesmill.operators.report_log import best_year_log, series_population_log, statistics_log
 from seriesmill.operators.reports import (
@@ -34,22 +34,24 @@ def analyse_files(
     profile: Profile = Profile.STRICT,
     settings: ReportSettings = DEFAULT_SETTINGS,
     on_junk: OnJunk = OnJunk.QUARANTINE,
+    escaped: bool = False,
 ) -> Reports:
     """Clean both inputs and publish each report as a table below ``output``.
 
     The strict profile also publishes ``junk_lines`` and ``junk_records``, or fails on them.
+    ``escaped`` is for a series file from ``write_series_file``.
     """
-    # The text is split into cells once, so all reports also see the same version of the file.
+    # The cells are split and typed once, so all reports also see the same version of the file.
     lines, records = concurrently(
         spark,
-        lambda: materialize(read_series_file(spark, series_path)),
+        lambda: materialize(typed_lines(read_series_file(spark, series_path, escaped), profile)),
         lambda: read_population_document(spark, population_path),
     )
     junk = {}
     if Profile(profile) is Profile.STRICT:
-        junk["junk_lines"] = check_junk(junk_lines(lines), on_junk)
+        junk["junk_lines"] = check_junk(lines.filter("junk IS NOT NULL").select("junk.*"), on_junk)
         junk["junk_records"] = check_junk(junk_records(records), on_junk)
-    series, population = clean_series(lines, profile), clean_population(records, profile)
+    series, population = series_of_typed(lines, profile), clean_population(records, profile)
     stored = publish(output, **build_reports(series, population, settings)._asdict(), **junk)
     return Reports(*[stored[name] for name in Reports._fields])
 
@@ -83,9 +85,10 @@ def analyse_folder(
     population_key: str = POPULATION_KEY,
     profile: Profile = Profile.LENIENT,
     settings: ReportSettings = DEFAULT_SETTINGS,
+    escaped: bool = False,
 ) -> DataFrame:
     """The unattended run: publish one bucket's reports and their log, and return the summary."""
     inputs = f"{folder}/{series_key}", f"{folder}/{population_key}"
-    reports = analyse_files(spark, *inputs, output, profile, settings)
+    reports = analyse_files(spark, *inputs, output, profile, settings, escaped=escaped)
     log_reports(reports, output)
     return summarize_reports(reports)

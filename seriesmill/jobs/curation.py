@@ -1,20 +1,27 @@
 """Publishing clean tables and extracts of them."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import concurrently, materialize
 from seriesmill.jobs.quarantine import OnJunk, check_junk
+from seriesmill.layout import LOOKUP_FILES, OBJECT_KEY
 from seriesmill.operators.cleaning import junk_lines, junk_records, strict_population, strict_series
 from seriesmill.operators.columns import extract
 from seriesmill.operators.records import NO_RECORDS, RECORD_COLUMNS, typed_records
 from seriesmill.operators.reports import sum_by_year
 from seriesmill.operators.responses import open_responses
-from seriesmill.operators.series_files import combine_files, file_lines, unreadable_files
-from seriesmill.operators.text_files import TextFiles
+from seriesmill.operators.series_files import (
+    code_labels,
+    combine_files,
+    file_lines,
+    unreadable_files,
+)
+from seriesmill.operators.text_files import TextFiles, from_contents
 from seriesmill.sources.tables import Table, publish
 
 
@@ -52,6 +59,23 @@ def publish_combined_files(files: TextFiles, output: str) -> DataFrame:
     )["series"]
 
 
+def publish_lookups(
+    objects: DataFrame, output: str, files: Mapping[str, tuple[str, str]] = LOOKUP_FILES
+) -> DataFrame:
+    """Store ``lookups`` and ``unreadable_files``, and return the first.
+
+    ``files`` maps the key of an object to the names of its code and label columns.
+    """
+    lookups, unreadable = [], []
+    for columns in dict.fromkeys(files.values()):
+        has_them = F.col("object_key").isin([key for key in files if files[key] == columns])
+        opened = from_contents(objects.filter(has_them).select(*OBJECT_KEY, "content"))
+        lookups.append(code_labels(opened, list(columns)))
+        unreadable.append(unreadable_files(opened, list(columns)))
+    lookups, unreadable = (reduce(DataFrame.union, parts) for parts in (lookups, unreadable))
+    return publish(output, lookups=lookups, unreadable_files=unreadable)["lookups"]
+
+
 def publish_yearly_totals(series: DataFrame, path: str) -> DataFrame:
     """Store the yearly sums with a folder per year, so that one year can be read alone."""
     # Rebalancing gathers a small year in one file and still splits a large one over many tasks.
@@ -59,6 +83,13 @@ def publish_yearly_totals(series: DataFrame, path: str) -> DataFrame:
     return Table(series.sparkSession, path).replace(totals, partition_by=["year"])
 
 
+class Export(NamedTuple):
+    """A ``folder`` of plain files that any tool can read, and its ``rows`` as read back."""
+
+    folder: str
+    rows: DataFrame
+
+
 def export(
     rows: DataFrame,
     output: str,
@@ -66,12 +97,17 @@ def export(
     where: str | None = None,
     columns: Sequence[str] | None = None,
     renames: Mapping[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    """Replace ``<output>/<format>`` by an extract of ``rows``; return each as read back."""
+) -> dict[str, Export]:
+    """Write an extract of ``rows`` in each format to a new folder below ``<output>/<format>``.
+
+    The file ``_CURRENT`` there then names that folder instead of the earlier export, which stays
+    intact for those who are still reading it.
+    """
     chosen = extract(rows, where, columns, renames)
     if len(file_formats) > 1:
         chosen = materialize(chosen)
     spark = rows.sparkSession
     tables = [Table(spark, f"{output}/{name}", file_format=name) for name in file_formats]
     stored = concurrently(spark, *[partial(table.replace, chosen) for table in tables])
-    return dict(zip(file_formats, stored, strict=True))
+    folders = [folder for table in tables for folder in table.folders()]
+    return dict(zip(file_formats, map(Export, folders, stored), strict=True))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.jobs.feed_reports import FeedReports
-from seriesmill.jobs.ingest import NOTICES_TABLE, ingest_feeds
+from seriesmill.jobs.ingest import ingest_feeds
+from seriesmill.jobs.landing import NOTICES_TABLE
+from seriesmill.layout import InputKeys
 from seriesmill.operators.cleaning import Profile
 from seriesmill.operators.reports import DEFAULT_SETTINGS, Reports, ReportSettings
 from seriesmill.sources.buckets import BucketStore
-from seriesmill.sources.datasets import load_stream
+from seriesmill.sources.datasets import stream_files
 from seriesmill.sources.tables import publish
 from seriesmill.sources.web import Web
 from seriesmill.streaming.arrivals import refresh_on_arrival
@@ -20,10 +22,17 @@ def report_on_arrivals(
     profile: Profile = Profile.STRICT,
     settings: ReportSettings = DEFAULT_SETTINGS,
     every: str | None = None,
+    notifications: str | None = None,
+    keys: InputKeys = InputKeys(),
 ) -> FeedReports:
-    """Refresh the reports of every feed whose arrival notice below ``output`` is still open."""
-    notices = load_stream(store.spark, output, NOTICES_TABLE)
-    reports = FeedReports(store.spark, f"{output}/reports", profile, settings)
+    """Refresh and log the reports of every feed whose arrival has not been handled yet.
+
+    ``notifications`` is a Parquet table like ``object_events``, such as one that the object store
+    fills. By default it is the one to which landings below ``output`` append.
+    """
+    path = notifications or f"{output}/{NOTICES_TABLE}.parquet"
+    notices = stream_files(store.spark, path, NOTICES_TABLE)
+    reports = FeedReports(store.spark, f"{output}/reports", profile, settings, keys)
     refresh_on_arrival(notices, lambda: store, reports, f"{output}/reports", every)
     return reports
 

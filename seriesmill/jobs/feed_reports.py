@@ -9,9 +9,11 @@ from seriesmill.cluster import concurrently, materialize
 from seriesmill.functions.cells import to_integer, to_year
 from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
-from seriesmill.layout import CURRENT_SERIES_KEY, POPULATION_KEY
+from seriesmill.layout import InputKeys
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
+from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
+from seriesmill.operators.report_log import SUMMARY_FIGURES, as_text, feed_logs
 from seriesmill.operators.reports import (
     DEFAULT_SETTINGS,
     Reports,
@@ -78,8 +80,11 @@ class FeedReports:
         output: str,
         profile: Profile = Profile.LENIENT,
         settings: ReportSettings = DEFAULT_SETTINGS,
+        keys: InputKeys = InputKeys(),
     ):
         self.spark = spark
+        self.output = output
+        self.keys = keys
         self.profile = Profile(profile)
         self.settings = settings
         self._summary = Table(spark, f"{output}/summary", _BY_FEED, schema=_SUMMARY_SCHEMA)
@@ -88,10 +93,11 @@ class FeedReports:
             for name, columns in _REPORT_SCHEMAS.items()
         ]
 
-    def refresh(self, feeds: DataFrame, buckets: Buckets) -> None:
+    def refresh(self, feeds: DataFrame, buckets: Buckets, log_as: str | None = None) -> None:
         """Reread the inputs of ``feeds`` and replace their reports and summaries.
 
         A feed with an absent or unusable input loses its reports, and its summary says why.
+        ``log_as`` names the text log of this run below ``log``, which a retry does not repeat.
         """
         inputs, series = self._read_inputs(feeds, buckets)
         records = _usable(inputs).select("feed_id", F.inline("records"))
@@ -101,9 +107,20 @@ class FeedReports:
             partial(table.upsert, rows, clearing=inputs)
             for table, rows in zip(self._reports, reports, strict=True)
         ]
-        figures = summarize_reports(Reports(*concurrently(self.spark, *writes)), _BY_FEED)
+        stored = Reports(*concurrently(self.spark, *writes))
+        figures = summarize_reports(stored, _BY_FEED)
         summary = inputs.join(figures, "feed_id", "left").fillna(FAILED, ["status"])
-        self._summary.upsert(summary.select(*figures.columns, "reason"))
+        summary = self._summary.upsert(summary.select(*figures.columns, "reason"))
+        if log_as:
+            log = Table(self.spark, f"{self.output}/log/{log_as}", file_format="text")
+            if not log.folders():
+                log.replace(as_text(feed_logs(stored, summary)))
+
+    def log(self) -> DataFrame:
+        """The lines of each feed's last run, numbered per ``section``."""
+        lines = feed_logs(self.reports(), self.summary())
+        numbered = number_rows(lines, ["position"], "line_no", keys=["feed_id", "section"])
+        return numbered.select("feed_id", "section", "line_no", "line", *SUMMARY_FIGURES)
 
     def summary(self) -> DataFrame:
         """One row per refreshed feed, with its figures or the ``reason`` of its failure."""
@@ -119,13 +136,13 @@ class FeedReports:
         The small document comes first, so that no series file is parsed in vain.
         """
         feeds = feeds.select("feed_id", F.lit(None).cast("string").alias("reason"))
-        documents = buckets.read(object_of_each(feeds, POPULATION_KEY))
+        documents = buckets.read(object_of_each(feeds, self.keys.population))
         records = _population_inputs(documents, self.profile)
-        feeds = materialize(_with_input(feeds, POPULATION_KEY, records))
-        files = buckets.open_text(object_of_each(_usable(feeds), CURRENT_SERIES_KEY))
+        feeds = materialize(_with_input(feeds, self.keys.population, records))
+        files = buckets.open_text(object_of_each(_usable(feeds), self.keys.series))
         headers = file_problems(files).select("feed_id", "reason")
         return concurrently(
             self.spark,
-            lambda: materialize(_with_input(feeds, CURRENT_SERIES_KEY, headers)),
+            lambda: materialize(_with_input(feeds, self.keys.series, headers)),
             lambda: materialize(clean_series(file_lines(files), self.profile, "line_no", _BY_FEED)),
         )

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.functions.documents import compact_json
-from seriesmill.jobs.landing import JSON_CONTENT_TYPE, population_objects
+from seriesmill.jobs.landing import JSON_CONTENT_TYPE, land
 from seriesmill.jobs.mirror import MirrorRun, mirror_feeds
 from seriesmill.layout import POPULATION_KEY
-from seriesmill.operators.events import CREATED
 from seriesmill.operators.responses import check_responses
 from seriesmill.operators.snapshots import NEW, STALE, UNCHANGED, UPDATED
 from seriesmill.sources.buckets import BucketStore
@@ -17,21 +16,6 @@ from seriesmill.sources.web import Web
 
 COMPLETE, MIRROR_FAILED, API_FAILED = "ingest complete", "mirror failed", "api failed"
 
-# Arrival notices take the form of bucket notifications, and the name of that dataset table.
-NOTICES_TABLE = "object_events"
-
-
-def _notices(landed: DataFrame, run_id: str) -> DataFrame:
-    return landed.select(
-        F.xxhash64(F.lit(run_id), "feed_id").alias("event_id"),
-        "feed_id",
-        "object_key",
-        F.lit(CREATED).alias("event_type"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.current_timestamp().alias("event_time"),
-        F.current_timestamp().alias("queued_at"),
-    )
-
 
 def _report(
     feeds: DataFrame, mirror: MirrorRun, answers: DataFrame, stored: DataFrame
@@ -41,7 +25,7 @@ def _report(
         *[F.count_if(F.col("action") == action).alias(name) for name, action in counts.items()]
     )
     sizes = stored.groupBy("feed_id").agg(F.count("*").alias("objects_after"))
-    api_problem = F.when(F.col("status").isNull(), "no answer").otherwise(F.col("rejection"))
+    api_problem = F.when(F.col("response_id").isNull(), "no answer").otherwise(F.col("rejection"))
     status = (
         F.when(F.col("reason").isNotNull(), MIRROR_FAILED)
         .when(api_problem.isNotNull(), API_FAILED)
@@ -71,9 +55,6 @@ def ingest_feeds(feeds: DataFrame, web: Web, store: BucketStore, output: str) ->
     mirrored = feeds.join(mirror.failed_feeds, "feed_id", "left_anti")
     answers = materialize(check_responses(web.population(mirrored)))
     accepted = answers.filter(F.col("rejection").isNull())
-    landed = population_objects(accepted, compact_json(F.col("body")))
-    store.write(landed, JSON_CONTENT_TYPE)
-    notices = _notices(landed, mirror.run_id)
-    notices.write.mode("append").parquet(f"{output}/{NOTICES_TABLE}.parquet")
+    land(accepted, compact_json(F.col("body")), store, output, JSON_CONTENT_TYPE)
     report = _report(feeds, mirror, answers, store.list_objects(feeds))
     return publish(output, ingest_report=report)["ingest_report"]

@@ -1,11 +1,14 @@
-"""Storing the population API's answer in each feed's bucket."""
+"""Storing the population API's answer in each feed's bucket, and announcing it."""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
 from seriesmill.functions.documents import compact_json
-from seriesmill.layout import POPULATION_KEY
+from seriesmill.layout import OBJECT_KEY, POPULATION_KEY
+from seriesmill.operators.events import CREATED
 from seriesmill.operators.responses import (
     HTTP_ERROR,
     INVALID_JSON,
@@ -18,22 +21,46 @@ from seriesmill.sources.tables import publish
 
 JSON_CONTENT_TYPE = "application/json"
 
+# Arrival notices take the form of bucket notifications, and the name of that dataset table.
+NOTICES_TABLE = "object_events"
+
+
+def land(
+    responses: DataFrame,
+    text: Column,
+    store: BucketStore,
+    output: str,
+    content_type: str | None = None,
+) -> None:
+    """Store ``text`` as each feed's population document, and then announce its arrival.
 
-def population_objects(responses: DataFrame, text: Column) -> DataFrame:
-    """Add the ``object_key`` and, from ``text``, the ``content`` of the object to store."""
-    stored = {"object_key": F.lit(POPULATION_KEY), "content": text.cast("binary")}
-    return responses.withColumns(stored)
+    The notices are appended to the table ``object_events`` below ``output``, even for a document
+    that has not changed.
+    """
+    objects = responses.select(
+        "feed_id", F.lit(POPULATION_KEY).alias("object_key"), text.cast("binary").alias("content")
+    )
+    store.write(objects, content_type)
+    notices = objects.select(
+        F.xxhash64(F.lit(uuid.uuid4().hex), "feed_id").alias("event_id"),
+        *OBJECT_KEY,
+        F.lit(CREATED).alias("event_type"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.current_timestamp().alias("event_time"),
+        F.current_timestamp().alias("queued_at"),
+    )
+    notices.write.mode("append").parquet(f"{output}/{NOTICES_TABLE}.parquet")
 
 
-def land_verbatim(responses: DataFrame, store: BucketStore) -> DataFrame:
-    """Store each feed's newest answer byte for byte, whatever it is, and return those answers."""
-    newest = materialize(newest_responses(responses))
-    store.write(population_objects(newest, F.col("body")))
+def land_verbatim(responses: DataFrame, store: BucketStore, output: str) -> DataFrame:
+    """Land each feed's newest answer byte for byte, whatever it is, and return those answers."""
+    newest = materialize(newest_responses(responses.dropna(subset=["body"])))
+    land(newest, F.col("body"), store, output)
     return newest
 
 
 def land_validated(responses: DataFrame, store: BucketStore, output: str) -> DataFrame:
-    """Store each feed's last good answer as compact JSON; bad answers leave the bucket alone.
+    """Land each feed's last good answer as compact JSON; bad answers leave the bucket alone.
 
     Publishes ``rejected_responses`` and ``landings`` below ``output`` and returns the latter, which
     counts each feed's answers by verdict and names the one that was stored.
@@ -52,7 +79,7 @@ def land_validated(responses: DataFrame, store: BucketStore, output: str) -> Dat
         last_accepted.alias("response_id"),
         F.when(F.bool_or(is_accepted), JSON_CONTENT_TYPE).alias("content_type"),
     )
-    winners = responses.join(tallies, "response_id", "left_semi")
-    store.write(population_objects(winners, compact_json(F.col("body"))), JSON_CONTENT_TYPE)
+    winners = materialize(responses.join(tallies, "response_id", "left_semi"))
+    land(winners, compact_json(F.col("body")), store, output, JSON_CONTENT_TYPE)
     rejected = verdicts.filter(~is_accepted)
     return publish(output, landings=tallies, rejected_responses=rejected)["landings"]

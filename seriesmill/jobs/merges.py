@@ -1,16 +1,18 @@
 """Merging new releases and new API answers into stored tables.
 
-A merge writes only the keys that its batch touches, and becomes visible all at once.
+A merge reads only the partitions and writes only the keys that its batch touches, and becomes
+visible all at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
-from seriesmill.operators.cleaning import usable_lines
+from seriesmill.operators.cleaning import OBSERVATION_KEY, usable_lines
 from seriesmill.operators.figures import response_figures
 from seriesmill.operators.responses import RESPONSE_ORDER
 from seriesmill.operators.revisions import merge_actions, newest_values
+from seriesmill.sources.partitions import by_id, by_year_and_series
 from seriesmill.sources.tables import Table
 
 _RELEASES = (
@@ -28,7 +30,9 @@ class ReleaseTable:
     """The current value of every observation, kept up to date one batch of releases at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ["year", "series_id", "period"], schema=_RELEASES)
+        self.table = Table(
+            spark, path, OBSERVATION_KEY, schema=_RELEASES, partitioning=by_year_and_series()
+        )
 
     def merge(self, lines: DataFrame) -> None:
         """Insert or update every observation of these raw lines with its newest value in them."""
@@ -57,7 +61,7 @@ class PopulationTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _FIGURE_KEY, schema=_FIGURES)
+        self.table = Table(spark, path, _FIGURE_KEY, schema=_FIGURES, partitioning=by_id("feed_id"))
 
     def merge(self, responses: DataFrame) -> None:
         """Record the figures of the accepted ones among ``responses``."""

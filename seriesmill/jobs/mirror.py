@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import concurrently, materialize
+from seriesmill.cluster import concurrently, materialize, qualified
 from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.joins import salted_join
 from seriesmill.operators.links import file_links, index_requests, manifest, rejected_links
-from seriesmill.operators.snapshots import NEW, STALE, UPDATED, sync_action, with_fingerprint
+from seriesmill.operators.snapshots import NEW, STALE, UPDATED, sync_action
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.tables import publish
 from seriesmill.sources.web import Web
@@ -35,16 +35,14 @@ def publish_manifest(feeds: DataFrame, web: Web, output: str) -> DataFrame:
     return tables["manifest"]
 
 
-def download(wanted: DataFrame, web: Web, output: str) -> DataFrame:
-    """Fetch every ``url`` once into the staging table ``downloads``, with size and checksum.
+def download(wanted: DataFrame, web: Web, output: str, staging: str | None = None) -> DataFrame:
+    """Stream every ``url`` once into a file, and list these in the table ``downloads``.
 
-    If ``wanted`` has a ``stored_sha256``, the bytes of files that still match it are not staged.
+    The files go to the folder ``staging``, by default ``<output>/downloaded``. If ``wanted`` has a
+    ``stored_sha256``, those that still match it are not kept.
     """
-    fetched = with_fingerprint(web.files(wanted))
-    if "stored_sha256" in wanted.columns:
-        differs = ~F.col("sha256").eqNullSafe(F.col("stored_sha256"))
-        fetched = fetched.withColumn("content", F.when(differs, F.col("content")))
-    return publish(output, downloads=fetched)["downloads"]
+    staging = staging or qualified(wanted.sparkSession, f"{output}/downloaded")
+    return publish(output, downloads=web.files(wanted, staging))["downloads"]
 
 
 def _failed_feeds(pages: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -76,9 +74,10 @@ def mirror_feeds(
 ) -> MirrorRun:
     """Write new and changed files into the feeds' buckets, then take stale objects out.
 
-    All downloads and the plan are stored before the first write. A feed fails, and its bucket stays
-    as it is, if any of its requests fails or its page lists no file. ``protected`` keys belong to
-    other jobs: they are neither fetched nor retired. After a stop, running again finishes the work.
+    Files are streamed to a folder beside the buckets and renamed into place once the plan is
+    stored, so Spark moves only their names and checksums. A feed fails, and its bucket stays as it
+    is, if any of its requests fails or its page lists no file. ``protected`` keys belong to other
+    jobs: they are neither fetched nor retired. After a stop, running again finishes the work.
     The tables ``downloads``, ``failed_feeds`` and ``actions`` are published below ``output``.
     """
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -90,11 +89,11 @@ def mirror_feeds(
         lambda: materialize(inventory.filter(is_mirrored)),
     )
     wanted = manifest(file_links(pages)).filter(is_mirrored).join(stored, OBJECT_KEY, "left")
-    downloads = download(wanted, web, output)
-    failed = publish(output, failed_feeds=_failed_feeds(pages, downloads))["failed_feeds"]
-    actions = publish(output, actions=_plan(downloads, stored, failed))["actions"]
-
-    outdated = actions.filter(F.col("action").isin(NEW, UPDATED))
-    store.write(downloads.dropna(subset=["content"]).join(outdated, OBJECT_KEY, "left_semi"))
+    with store.staging() as staging:
+        downloads = download(wanted, web, output, staging)
+        failed = publish(output, failed_feeds=_failed_feeds(pages, downloads))["failed_feeds"]
+        actions = publish(output, actions=_plan(downloads, stored, failed))["actions"]
+        outdated = actions.filter(F.col("action").isin(NEW, UPDATED))
+        store.commit(downloads.join(outdated, OBJECT_KEY, "left_semi"))
     store.retire(actions.filter(F.col("action") == STALE), run_id)
     return MirrorRun(run_id, actions, failed)

@@ -1,5 +1,7 @@
 """How objects are named in the feeds' buckets."""
 
+from typing import NamedTuple
+
 # The columns that identify an object.
 OBJECT_KEY = ["feed_id", "object_key"]
 
@@ -7,3 +9,19 @@ OBJECT_KEY = ["feed_id", "object_key"]
 SERIES_FILE_PREFIX = "pr.data."
 CURRENT_SERIES_KEY = "pr.data.0.Current"
 POPULATION_KEY = "population.json"
+
+# The keys of the files that explain ids and codes, and their columns for the code and its label.
+LOOKUP_FILES = {
+    "pr.catalog": ("series_id", "title"),
+    "pr.sectors": ("code", "label"),
+    "pr.measures": ("code", "label"),
+    "pr.periods": ("code", "label"),
+    "pr.remarks": ("code", "label"),
+}
+
+
+class InputKeys(NamedTuple):
+    """The keys of the two objects that a feed's reports are computed from."""
+
+    series: str = CURRENT_SERIES_KEY
+    population: str = POPULATION_KEY

@@ -38,12 +38,17 @@ def _with_numbers(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
     return rows
 
 
-def _junk_rows(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
+def _junk_reason(numbers_and_cells: dict[str, tuple[Column, Column]]) -> Column:
     reasons = [
-        F.when(number.isNull() & ~is_missing(F.col(name)), f"junk {name}")
-        for name, number in numbers.items()
+        F.when(number.isNull() & ~is_missing(cell), f"junk {name}")
+        for name, (number, cell) in numbers_and_cells.items()
     ]
-    return without_nulls(rows.withColumn("reason", F.coalesce(*reasons)), ["reason"])
+    return F.coalesce(*reasons)
+
+
+def _junk_rows(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
+    reason = _junk_reason({name: (number, F.col(name)) for name, number in numbers.items()})
+    return without_nulls(rows.withColumn("reason", reason), ["reason"])
 
 
 def _series_numbers() -> dict[str, Column]:
@@ -112,6 +117,27 @@ def junk_lines(lines: DataFrame) -> DataFrame:
     return _junk_rows(require_columns(lines, SERIES_COLUMNS), _series_numbers())
 
 
+def typed_lines(lines: DataFrame, profile: Profile) -> DataFrame:
+    """Every line with its cells as the profile reads them, for a job that uses them repeatedly.
+
+    ``junk`` holds what ``junk_lines`` gives for a line, and is null for the others.
+    """
+    typed = lenient_series(lines.withColumn("junk", F.struct(*lines.columns)))
+    raw = F.col("junk")
+    reason = _junk_reason({name: (F.col(name), raw[name]) for name in _series_numbers()})
+    typed = typed.withColumn("junk", F.when(reason.isNotNull(), raw.withField("reason", reason)))
+    if Profile(profile) is Profile.LENIENT:
+        return typed
+    return typed.withColumns({name: trimmed(F.col(name)) for name in ("series_id", "period")})
+
+
+def series_of_typed(typed: DataFrame, profile: Profile) -> DataFrame:
+    """What ``clean_series`` gives, from ``typed_lines``."""
+    if Profile(profile) is Profile.LENIENT:
+        return typed.select(*OBSERVATION_KEY, "value")
+    return last_lines(without_nulls(typed, [*OBSERVATION_KEY, "value"]), ["value"])
+
+
 def strict_population(records: DataFrame) -> DataFrame:
     """The records with a year and a population, both as integers, and with their text trimmed."""
     return trim_strings(without_nulls(lenient_population(records), ["year", "population"]))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.cluster import materialize
 from seriesmill.functions.calendar import plus_seconds, time_slot, utc_date
 from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, POPULATION_KEY
-from seriesmill.operators.joins import SALTS
-from seriesmill.operators.ordering import with_preceding
+from seriesmill.operators.joins import SALTS, salted_join
+from seriesmill.operators.ordering import running_totals, with_preceding
 from seriesmill.operators.ranking import last_per_key
 
 CREATED, REMOVED = "created", "removed"
@@ -139,3 +140,30 @@ def unexplained_objects(events: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .filter(F.col("finding").isNotNull())
     )
+
+
+def retired_versions(events: DataFrame) -> DataFrame:
+    """Every object version that a later notification of its key has replaced or removed.
+
+    ``freed_bytes`` is what its feed gains by expiring all versions retired up to that moment.
+    """
+    changes = events.filter(F.col("event_type").isin(CREATED, REMOVED)).drop("queued_at").distinct()
+    backwards = [-F.unix_micros("event_time"), F.bitwise_not("event_id")]
+    successor = F.struct("event_type", "event_time")
+    reason = F.when(F.col("next.event_type") == CREATED, "replaced").otherwise(REMOVED)
+    versions = materialize(
+        with_preceding(changes, OBJECT_KEY, backwards, successor, "next")
+        .filter((F.col("event_type") == CREATED) & F.col("next").isNotNull())
+        .select(
+            "event_id",
+            *OBJECT_KEY,
+            "size_bytes",
+            F.col("event_time").alias("written_at"),
+            F.col("next.event_time").alias("retired_at"),
+            reason.alias("reason"),
+        )
+    )
+    moment = ["feed_id", "retired_at"]
+    gains = versions.groupBy(moment).agg(F.sum(F.coalesce("size_bytes", F.lit(0))).alias("gain"))
+    freed = running_totals(gains, ["retired_at"], {"freed_bytes": F.col("gain")}, keys=["feed_id"])
+    return salted_join(versions, freed, moment).select(*versions.columns, "freed_bytes")

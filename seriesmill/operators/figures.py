@@ -44,39 +44,46 @@ def response_figures(responses: DataFrame) -> DataFrame:
     return _with_figures(accepted).select("feed_id", *RESPONSE_ORDER, "figures")
 
 
-def _differences(now: Column, before: Column) -> list[Column]:
-    """Count the years added, removed and revised, and tell whether anything ``changed``."""
-    before = F.coalesce(before, F.array())
+def _differing_years(now: Column, before: Column) -> dict[str, Column]:
+    """The years that were added, removed and revised, each in rising order."""
     by_year = F.map_zip_with(
         F.map_from_entries(now),
-        F.map_from_entries(before),
+        F.map_from_entries(F.coalesce(before, F.array())),
         lambda _, new, old: F.struct(new.alias("new"), old.alias("old")),
     )
 
     def years(test: Callable[[Column], Column]) -> Column:
-        return F.array_size(F.filter(F.map_values(by_year), test)).cast("bigint")
+        return F.sort_array(F.map_keys(F.map_filter(by_year, lambda _, figure: test(figure))))
 
-    return [
-        years(lambda year: year["old"].isNull()).alias("years_added"),
-        years(lambda year: year["new"].isNull()).alias("years_removed"),
-        years(lambda year: year["new"] != year["old"]).alias("years_revised"),
-        (now != before).alias("changed"),
-    ]
+    return {
+        "years_added": years(lambda figure: figure["old"].isNull()),
+        "years_removed": years(lambda figure: figure["new"].isNull()),
+        "years_revised": years(lambda figure: figure["new"] != figure["old"]),
+    }
 
 
-def figure_changes(successions: DataFrame, figures: DataFrame) -> DataFrame:
-    """Count the years that each response adds, removes and revises against its previous one."""
-    own = figures.select("response_id", "figures")
-    differences = _differences(F.col("figures"), F.col("previous_figures"))
-    return (
-        successions.join(own, "response_id")
-        .join(own.toDF("previous_response_id", "previous_figures"), "previous_response_id", "left")
-        .select("response_id", "feed_id", "previous_response_id", *differences)
+def _differ(now: Column, before: Column) -> Column:
+    return now != F.coalesce(before, F.array())
+
+
+def figure_changes(linked: DataFrame) -> DataFrame:
+    """Count the years that each response adds, removes and revises against its ``previous`` one."""
+    compared = F.col("figures"), F.col("previous.figures")
+    years = _differing_years(*compared)
+    return linked.select(
+        "response_id",
+        "feed_id",
+        F.col("previous.response_id").alias("previous_response_id"),
+        *[F.array_size(years[name]).cast("bigint").alias(name) for name in years],
+        _differ(*compared).alias("changed"),
     )
 
 
 def outdated_documents(responses: DataFrame, documents: DataFrame) -> DataFrame:
-    """The feeds whose stored ``content`` does not give the figures of their last good response."""
+    """The feeds whose stored ``content`` does not give the figures of their last good response.
+
+    The years that the response adds, removes and revises are listed, separated by commas.
+    """
     newest = newest_responses(response_figures(responses))
     document = parse_document(utf8_text(F.col("content")), FIGURE_COLUMNS)
     stored = _with_figures(documents.withColumn("document", once(document))).selectExpr(
@@ -84,10 +91,11 @@ def outdated_documents(responses: DataFrame, documents: DataFrame) -> DataFrame:
     )
     valid = F.col("valid")
     finding = F.when(valid.isNull(), "absent").when(~valid, INVALID_JSON).otherwise("outdated")
-    differences = _differences(F.col("figures"), F.col("stored_figures"))
+    compared = F.col("figures"), F.col("stored_figures")
+    years = _differing_years(*compared)
+    lists = [F.array_join(years[name].cast("array<string>"), ",").alias(name) for name in years]
     return (
         newest.join(stored, "feed_id", "left")
-        .select("feed_id", "response_id", finding.alias("finding"), *differences)
-        .filter("changed")
-        .drop("changed")
+        .filter(_differ(*compared))
+        .select("feed_id", "response_id", finding.alias("finding"), *lists)
     )

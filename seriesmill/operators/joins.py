@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.evaluation import once
-
 BROADCAST_ROWS = 200_000
 
 # Copies of every row of a narrow lookup, and copies of the hot rows of any other.
@@ -21,10 +19,11 @@ HOT_SHARE = 0.02
 
 def _salted(rows: DataFrame, lookup: DataFrame, salts: Column | int) -> tuple[DataFrame, ...]:
     # A retried task must pick the same salts, which rules out random numbers and computed floats.
+    # The partition number spreads even rows that are equal in all else.
     exact = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "timestamp")]
     salts = F.lit(salts)
     return (
-        rows.withColumn("_salt", once(F.pmod(F.hash(*exact), salts))),
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *exact), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
@@ -57,6 +56,11 @@ def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     return rows.join(lookup.withColumnsRenamed(renames), matches, "left").drop(*renames.values())
 
 
+def salted_null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``null_safe_join`` that spreads each key's rows over copies of its lookup."""
+    return null_safe_join(*_salted(rows, lookup, SALTS), [*keys, "_salt"]).drop("_salt")
+
+
 def join_on_few_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -67,4 +71,4 @@ def join_on_few_keys(
     """
     if lookup.offset(broadcast_rows).isEmpty():
         return null_safe_join(rows, F.broadcast(lookup), keys)
-    return null_safe_join(*_salted(rows, lookup, SALTS), [*keys, "_salt"]).drop("_salt")
+    return salted_null_safe_join(rows, lookup, keys)

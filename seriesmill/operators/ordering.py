@@ -50,23 +50,30 @@ def running_totals(
     values: Mapping[str, Column],
     total: Callable[[Column], Column] = F.sum,
     add: Callable[[Column, Column], Column] = operator.add,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add by name the ``total`` of each of the ``values`` up to each row; ``add`` joins two."""
-    sliced = _sliced(rows, [], order)
-    slices, in_slice = Window.orderBy("_slice"), Window.partitionBy("_slice").orderBy("_order")
-    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Add by name the ``total`` of each of the ``values`` up to each row of the same ``keys``.
+
+    ``add`` joins two such totals.
+    """
+    sliced, in_slice = _sliced(rows, keys, order), [*keys, "_slice"]
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    in_order = Window.partitionBy(*in_slice).orderBy("_order")
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {name: f"_before_{name}" for name in values}
     inherited = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(*in_slice)
         .agg(*[total(value).alias(before[name]) for name, value in values.items()])
         .withColumns({name: total(F.col(name)).over(slices) for name in before.values()})
         .withColumns({name: F.lag(name).over(slices) for name in before.values()})
     )
     near = {name: total(value).over(up_to_here) for name, value in values.items()}
     overall = [F.coalesce(add(F.col(before[name]), F.col(name)), name).alias(name) for name in near]
-    return sliced.withColumns(near).join(inherited, "_slice").select(*rows.columns, *overall)
+    return sliced.withColumns(near).join(inherited, in_slice).select(*rows.columns, *overall)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``."""
-    return running_totals(rows, order, {name: F.lit(1)})
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of the same ``keys``, or all rows, from 1 in ``order``."""
+    return running_totals(rows, order, {name: F.lit(1)}, keys=keys)

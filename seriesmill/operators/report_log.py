@@ -1,33 +1,82 @@
 """The reports as text. Each section has a ``line`` per row and the ``position`` to sort it by."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.operators.ranking import top_per_group
+from seriesmill.operators.reports import Reports
+
+SERIES_SHOWN = 5
+SUMMARY_FIGURES = ["mean_population", "std_population", "best_years_count"]
+
 
 def _three_decimals(name: str) -> Column:
     return F.col(name).cast("decimal(38, 3)").cast("string")
 
 
-def _section(rows: DataFrame, position: Column, template: str, *fields: Column | str) -> DataFrame:
-    line = F.format_string(f"   • {template}", *fields)
-    return rows.select(position.alias("position"), line.alias("line"))
+def _line(template: str, *fields: Column | str) -> Column:
+    return F.format_string(f"   • {template}", *fields).alias("line")
+
+
+def _statistics_line() -> Column:
+    figures = map(_three_decimals, ("mean_population", "std_population"))
+    return _line("Population: mean=%s, standard deviation=%s", *figures)
+
+
+def _best_year_line() -> Column:
+    return _line("%s: %s → %s", "series_id", "year", _three_decimals("value"))
+
+
+def _joined_line() -> Column:
+    return _line("Year %s: value=%s, population=%s", "year", _three_decimals("value"), "population")
+
+
+def _joined_position() -> Column:
+    """By year, population and value, each with unknown ones last."""
+    names = ("year", "population", "value")
+    return F.struct(*[F.struct(F.isnull(name).alias("lacks"), name).alias(name) for name in names])
 
 
 def statistics_log(statistics: DataFrame) -> DataFrame:
     """The line of the population statistics."""
-    figures = map(_three_decimals, ("mean_population", "std_population"))
-    return _section(statistics, F.lit(0), "Population: mean=%s, standard deviation=%s", *figures)
+    return statistics.select(F.lit(0).alias("position"), _statistics_line())
 
 
-def best_year_log(best: DataFrame, series_shown: int = 5) -> DataFrame:
+def best_year_log(best: DataFrame, series_shown: int = SERIES_SHOWN) -> DataFrame:
     """The best years of the first few series."""
-    shown, fields = best.orderBy("series_id").limit(series_shown), ("series_id", "year")
-    return _section(shown, F.col("series_id"), "%s: %s → %s", *fields, _three_decimals("value"))
+    shown = best.orderBy("series_id").limit(series_shown)
+    return shown.select(F.col("series_id").alias("position"), _best_year_line())
 
 
 def series_population_log(joined: DataFrame) -> DataFrame:
-    """Every row of the joined report, by year and then population with unknown ones last."""
-    is_unknown = F.col("population").isNull().alias("is_unknown")
-    position = F.struct("year", is_unknown, "population", "value")
-    fields = "year", _three_decimals("value"), "population"
-    return _section(joined, position, "Year %s: value=%s, population=%s", *fields)
+    """Every row of the joined report."""
+    return joined.select(_joined_position().alias("position"), _joined_line())
+
+
+def feed_logs(reports: Reports, summary: DataFrame, series_shown: int = SERIES_SHOWN) -> DataFrame:
+    """Every feed's log, by ``section``. The one row of ``summary`` also has the run's figures."""
+    shown = top_per_group(reports.best_year, ["feed_id"], ["series_id"], series_shown)
+    sections = {
+        "summary": summary.withColumnRenamed("status", "line"),
+        "best_year": shown.select("*", _best_year_line()),
+        "series_population": reports.series_population.select("*", _joined_line()),
+    }
+    named = [
+        rows.withColumns({"section": F.lit(name), "section_no": F.lit(number)})
+        for number, (name, rows) in enumerate(sections.items())
+    ]
+    position = F.struct("section_no", "series_id", _joined_position().alias("row"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        "feed_id", "section", position.alias("position"), "line", *SUMMARY_FIGURES, "reason"
+    )
+
+
+def as_text(logs: DataFrame) -> DataFrame:
+    """``feed_logs`` as one sorted text ``value``, with a heading for each feed."""
+    heading = F.format_string("Feed %d: %s", "feed_id", F.concat_ws(", ", "line", "reason"))
+    count = _line("Series with a best year: %s", "best_years_count")
+    figures = F.when(F.col("reason").isNull(), F.array(_statistics_line(), count))
+    opening = F.when(F.col("section") == "summary", F.concat_ws("\n", heading, figures))
+    return logs.orderBy("feed_id", "position").select(F.coalesce(opening, "line").alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.cells import settled
 from seriesmill.operators.columns import without_nulls
-from seriesmill.operators.joins import join_on_few_keys, null_safe_join
+from seriesmill.operators.joins import join_on_few_keys, salted_null_safe_join
 from seriesmill.operators.ranking import last_per_key
 
 COMPLETE = "analytics complete"
@@ -82,7 +82,7 @@ def best_years(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_population(series: DataFrame, population: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every population record of its year; rows without one stay."""
-    join = null_safe_join if by else join_on_few_keys
+    join = salted_null_safe_join if by else join_on_few_keys
     return join(series, population, [*by, "year"])
 
 

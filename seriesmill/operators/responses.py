@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
-from seriesmill.functions.documents import parse_document
+from seriesmill.functions.documents import is_valid_json, parse_document
 from seriesmill.functions.evaluation import once
 from seriesmill.operators.ordering import with_preceding
 from seriesmill.operators.ranking import last_per_key
@@ -26,26 +26,32 @@ def newest_responses(responses: DataFrame) -> DataFrame:
     return last_per_key(responses, ["feed_id"], RESPONSE_ORDER)
 
 
-def with_previous_response(responses: DataFrame) -> DataFrame:
-    """Add the id of the same feed's response just before each one."""
-    return with_preceding(
-        responses, ["feed_id"], RESPONSE_ORDER, F.col("response_id"), "previous_response_id"
-    )
+def _with_rejection(responses: DataFrame, is_valid: Column) -> DataFrame:
+    rejection = F.when(~is_success(F.col("status")), HTTP_ERROR).when(~is_valid, INVALID_JSON)
+    if "error" in responses.columns:
+        rejection = F.coalesce("error", rejection)
+    return responses.withColumn("rejection", rejection)
+
+
+def _successful_body() -> Column:
+    return F.when(is_success(F.col("status")), F.col("body"))
 
 
 def open_responses(
     responses: DataFrame, columns: Collection[str] | None = None, flatten: bool = False
 ) -> DataFrame:
     """Add each body's parsed ``document``, and a ``rejection`` that is null if it is accepted."""
-    succeeded = is_success(F.col("status"))
-    document = parse_document(F.when(succeeded, F.col("body")), columns, flatten)
-    rejection = F.when(~succeeded, HTTP_ERROR).when(~F.col("document.valid"), INVALID_JSON)
-    return responses.withColumn("document", once(document)).withColumn("rejection", rejection)
+    document = once(parse_document(_successful_body(), columns, flatten))
+    return _with_rejection(responses.withColumn("document", document), F.col("document.valid"))
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add the ``rejection`` of each response, which is null if its status and JSON are good."""
-    return open_responses(responses, columns=()).drop("document")
+    """Add the ``rejection`` of each response, which is null if its status and JSON are good.
+
+    A live request that got no answer is rejected with its ``error``.
+    """
+    checked = responses.withColumn("is_valid", once(is_valid_json(_successful_body())))
+    return _with_rejection(checked, F.col("is_valid")).drop("is_valid")
 
 
 def outages(responses: DataFrame) -> DataFrame:

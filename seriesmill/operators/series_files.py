@@ -27,50 +27,50 @@ def _with_names(rows: DataFrame) -> DataFrame:
     return rows.withColumn("names", once(F.when(header != "", names).otherwise(F.array())))
 
 
-def _absent_columns() -> Column:
-    return F.array_join(F.array_except(F.lit(SERIES_COLUMNS), "names"), ",")
+def _absent_columns(columns: list[str]) -> Column:
+    return F.array_join(F.array_except(F.lit(columns), "names"), ",")
 
 
-def _known_names() -> Column:
-    return F.array_size(F.filter("names", lambda name: name.isin(SERIES_COLUMNS)))
+def _known_names(columns: list[str]) -> Column:
+    return F.array_size(F.filter("names", lambda name: name.isin(columns)))
 
 
-def _problem() -> Column:
-    absent = _absent_columns()
+def _problem(columns: list[str]) -> Column:
+    absent = _absent_columns(columns)
     return (
         F.when(F.col("header").isNull(), "not UTF-8")
         .when(F.col("header") == "", "no header")
         .when(absent != "", F.concat(F.lit("absent columns: "), absent))
-        .when(_known_names() > len(SERIES_COLUMNS), "repeated columns")
+        .when(_known_names(columns) > len(columns), "repeated columns")
     )
 
 
-def file_problems(files: TextFiles) -> DataFrame:
-    """One row per file, with the ``reason`` why it cannot be read, or null if it can."""
-    return _with_names(files.headers).select(*files.keys, _problem().alias("reason"))
+def file_problems(files: TextFiles, columns: list[str] = SERIES_COLUMNS) -> DataFrame:
+    """One row per file, with the ``reason`` why its ``columns`` cannot be read, else null."""
+    return _with_names(files.headers).select(*files.keys, _problem(columns).alias("reason"))
 
 
-def unreadable_files(files: TextFiles) -> DataFrame:
+def unreadable_files(files: TextFiles, columns: list[str] = SERIES_COLUMNS) -> DataFrame:
     """The files that cannot be read, with the ``reason``."""
-    return file_problems(files).filter(F.col("reason").isNotNull())
+    return file_problems(files, columns).filter(F.col("reason").isNotNull())
 
 
-def file_lines(files: TextFiles) -> DataFrame:
+def file_lines(files: TextFiles, columns: list[str] = SERIES_COLUMNS) -> DataFrame:
     """The data lines of all readable files as raw text cells, numbered per file as ``line_no``."""
     places = F.struct(
-        *[(F.array_position("names", name) - 1).cast("int").alias(name) for name in SERIES_COLUMNS]
+        *[(F.array_position("names", name) - 1).cast("int").alias(name) for name in columns]
     )
-    cells = [F.get("cells", F.col("places")[name]).alias(name) for name in SERIES_COLUMNS]
+    cells = [F.get("cells", F.col("places")[name]).alias(name) for name in columns]
     return (
         _with_names(files.blocks)
-        .filter(_problem().isNull())
+        .filter(_problem(columns).isNull())
         .withColumn("places", places)
         .select(*files.keys, "places", "lines_before", F.posexplode("lines").alias("pos", "line"))
         .withColumn("line_no", F.col("lines_before") + F.col("pos"))
         .filter(F.col("line_no") > 0)
         .withColumn("cells", once(raw_cells(F.col("line"))))
         .select(*files.keys, "line_no", *cells)
-        .withColumns({name: unquoted(F.col(name)) for name in SERIES_COLUMNS})
+        .withColumns({name: unquoted(F.col(name)) for name in columns})
     )
 
 
@@ -79,9 +79,9 @@ def file_shapes(files: TextFiles) -> DataFrame:
     width, line_width = F.array_size("names"), F.col("line_width")
     headers = _with_names(files.headers).select(
         *files.keys,
-        _problem().isNull().alias("readable"),
-        _absent_columns().alias("absent_columns"),
-        (width - _known_names()).cast("bigint").alias("extra_columns"),
+        _problem(SERIES_COLUMNS).isNull().alias("readable"),
+        _absent_columns(SERIES_COLUMNS).alias("absent_columns"),
+        (width - _known_names(SERIES_COLUMNS)).cast("bigint").alias("extra_columns"),
     )
     counts = (
         _with_names(files.blocks)
@@ -99,6 +99,17 @@ def file_shapes(files: TextFiles) -> DataFrame:
     return headers.join(counts, files.keys, "left").fillna(0, counts.columns[len(files.keys) :])
 
 
+def code_labels(files: TextFiles, code_and_label: list[str]) -> DataFrame:
+    """Each file's trimmed codes, with the ``label`` of their last line and their ``lines``."""
+    code, label = (F.nullif(trimmed(F.col(name)), F.lit("")) for name in code_and_label)
+    return (
+        file_lines(files, code_and_label)
+        .groupBy(*files.keys, code.alias("code"))
+        .agg(F.max_by(label, "line_no").alias("label"), F.count("*").alias("lines"))
+        .filter(F.col("code").isNotNull())
+    )
+
+
 def combine_files(lines: DataFrame, preferred_key: str = CURRENT_SERIES_KEY) -> DataFrame:
     """One clean table per feed from all its files; the preferred file wins, then the first key."""
     candidate = F.struct(F.col("object_key") != preferred_key, "object_key", "value")

@@ -4,12 +4,12 @@ Blocks are the unit of work, so a file that holds a third of all lines is parsed
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import across_cores, materialize
+from seriesmill.cluster import across_cores, materialize, widened
 from seriesmill.functions.delimited import (
     first_line,
     split_lines,
@@ -21,6 +21,9 @@ from seriesmill.functions.evaluation import once
 BLOCK_LINES = 20_000
 BLOCK_BYTES = 4 << 20
 
+# What tells one version of a stored file from another.
+_VERSION = ["size_bytes", "modified_ns"]
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -36,8 +39,7 @@ class TextFiles:
     blocks: DataFrame
 
 
-def from_contents(files: DataFrame, block_lines: int = BLOCK_LINES) -> TextFiles:
-    """Open files whose bytes are in the column ``content``; all other columns name them."""
+def _cut_in_place(files: DataFrame, block_lines: int) -> TextFiles:
     keys = [name for name in files.columns if name != "content"]
     text = utf8_text(without_byte_order_mark(F.col("content")))
     opened = files.select(*keys, once(text).alias("text")).select(
@@ -51,23 +53,37 @@ def from_contents(files: DataFrame, block_lines: int = BLOCK_LINES) -> TextFiles
             F.slice("lines", start + 1, block_lines).alias("lines"),
         ),
     )
-    blocks = across_cores(opened.select(*keys, "header", F.inline(runs)), *keys, "lines_before")
-    return TextFiles(keys, opened.drop("lines"), blocks)
+    return TextFiles(keys, opened.drop("lines"), opened.select(*keys, "header", F.inline(runs)))
+
+
+def from_contents(files: DataFrame, block_lines: int = BLOCK_LINES) -> TextFiles:
+    """Open files whose bytes are in the column ``content``; all other columns name them."""
+    cut = _cut_in_place(files, block_lines)
+    return replace(cut, blocks=across_cores(cut.blocks, *cut.keys, "lines_before"))
+
+
+def stored_blocks(files: DataFrame, wanted: DataFrame, block_lines: int = BLOCK_LINES) -> TextFiles:
+    """Like ``from_contents`` for the ``wanted`` files, but reading them only once, now."""
+    cut = _cut_in_place(files.join(wanted, wanted.columns, "left_semi"), block_lines)
+    blocks = materialize(cut.blocks)
+    headers = blocks.filter(F.col("lines_before") == 0).select(*cut.keys, "header")
+    return TextFiles(cut.keys, headers, widened(blocks, *cut.keys, "lines_before"))
 
 
 def from_ranges(
     files: DataFrame, read_ranges: Callable[[DataFrame], DataFrame], block_bytes: int = BLOCK_BYTES
 ) -> TextFiles:
-    """Open stored files of any size, listed with their ``size_bytes``, by byte ranges.
+    """Open stored files of any size, listed with ``size_bytes`` and ``modified_ns``, by ranges.
 
-    ``read_ranges`` adds as ``content`` the lines that begin from ``start`` up to ``end``. A first
-    pass checks the encoding and counts the lines of every range. That places each range in its
-    file, so the second pass needs no shuffle of the text.
+    ``read_ranges`` adds as ``content`` the lines that begin from ``start`` up to ``end``, and must
+    fail if the file is no longer the listed version. A first pass checks the encoding and counts
+    the lines of every range. That places each range in its file, so the second pass needs no
+    shuffle of the text.
     """
-    keys = [name for name in files.columns if name != "size_bytes"]
+    keys = [name for name in files.columns if name not in _VERSION]
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes))
-    ranges = files.select(*keys, F.explode(starts).alias("start"))
+    ranges = files.select(*keys, *_VERSION, F.explode(starts).alias("start"))
 
     def with_text(wanted: DataFrame) -> DataFrame:
         wanted = wanted.withColumn("end", F.col("start") + block_bytes)
@@ -78,6 +94,7 @@ def from_ranges(
 
     summaries = with_text(ranges).select(
         *keys,
+        *_VERSION,
         "start",
         first_line(F.col("text")).alias("first_line"),
         F.array_size(split_lines(F.col("text"))).alias("line_count"),
@@ -89,6 +106,7 @@ def from_ranges(
     placed = materialize(
         summaries.select(
             *keys,
+            *_VERSION,
             "start",
             F.when(is_utf8, F.coalesce(header, F.lit(""))).alias("header"),
             (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),

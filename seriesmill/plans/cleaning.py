@@ -80,7 +80,7 @@ def series_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=["series_id", "year", "period", "value"],
         renames={"value": "observed_value"},
     )
-    labelled = [rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items()]
+    labelled = [exports[name].rows.select(F.lit(name).alias("format"), "*") for name in exports]
     return reduce(DataFrame.union, labelled)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.cluster import scratch_folder
+from seriesmill.jobs.housekeeping import publish_reclaimable
 from seriesmill.operators.events import missed_runs, unexplained_objects
 from seriesmill.operators.snapshots import with_fingerprint
 from seriesmill.sources.datasets import load
@@ -47,3 +49,22 @@ FROM (SELECT * FROM object_events WHERE event_type IN ('created', 'removed')
 FULL JOIN bucket_objects USING (feed_id, object_key)
 WHERE finding IS NOT NULL
 """
+
+
+def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the overwritten and deleted object versions whose space can be freed."""
+    events = load(spark, data_dir, "object_events")
+    return publish_reclaimable(events, scratch_folder(spark, "storage"))
+
+
+RECLAIMABLE_STORAGE_SQL = """
+SELECT event_id, feed_id, object_key, size_bytes, event_time AS written_at, retired_at,
+       CASE next_type WHEN 'created' THEN 'replaced' ELSE 'removed' END AS reason,
+       (sum(coalesce(size_bytes, 0)) OVER (PARTITION BY feed_id ORDER BY retired_at))::BIGINT
+           AS freed_bytes
+FROM (SELECT *, lead(event_time) OVER history AS retired_at,
+             lead(event_type) OVER history AS next_type
+      FROM (SELECT DISTINCT * FROM object_events WHERE event_type IN ('created', 'removed'))
+      WINDOW history AS (PARTITION BY feed_id, object_key ORDER BY event_time, event_id))
+WHERE event_type = 'created' AND retired_at IS NOT NULL
+"""

@@ -14,10 +14,10 @@ from seriesmill.jobs.mirror import download, mirror_feeds, publish_manifest
 from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.links import file_links, index_requests, lost_files, manifest, page_links
 from seriesmill.operators.reports import stack_reports
-from seriesmill.plans.inputs import recorded_web, restore_buckets, user_agent
+from seriesmill.plans.inputs import live_policy, recorded_web, restore_buckets
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.datasets import load
-from seriesmill.sources.web import LiveWeb, RecordedWeb, RequestPolicy
+from seriesmill.sources.web import LiveWeb, RecordedWeb, Transport, http_get
 
 BUCKET_ROOT_SETTING = "spark.seriesmill.bucketRoot"
 
@@ -80,13 +80,14 @@ def ingest_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports(run_daily_chain(*_replay(spark, data_dir)), by=["feed_id"])
 
 
-def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_ingest(spark: SparkSession, data_dir: str, transport: Transport = http_get) -> DataFrame:
     """Run the daily ingest against the feeds' real servers.
 
-    ``spark.seriesmill.userAgent`` identifies the caller and ``spark.seriesmill.bucketRoot`` names
-    the object store. A feed whose servers cannot be reached is reported as failed, with the reason.
+    Below ``spark.seriesmill``, the setting ``userAgent`` identifies the caller, ``bucketRoot``
+    names the object store, and ``maxRequests`` and ``maxRequestsPerHost`` limit the requests in
+    flight. A feed whose servers cannot be reached is reported as failed, with the reason.
     """
     root = spark.conf.get(BUCKET_ROOT_SETTING, None) or scratch_folder(spark, "buckets")
     feeds, output = load(spark, data_dir, "feeds"), scratch_folder(spark, "run")
-    web = LiveWeb(RequestPolicy(user_agent(spark)))
+    web = LiveWeb(live_policy(spark), transport)
     return ingest_feeds(feeds, web, BucketStore(spark, root), output)

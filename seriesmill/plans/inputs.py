@@ -1,9 +1,11 @@
 """What several named queries start from: clean series, the recorded web and bucket folders."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import scratch_folder, task_count
+from seriesmill.cluster import scratch_folder
 from seriesmill.functions.cells import trimmed
 from seriesmill.operators.cleaning import strict_series
 from seriesmill.sources.buckets import BucketStore
@@ -11,6 +13,11 @@ from seriesmill.sources.datasets import load
 from seriesmill.sources.web import RecordedWeb, RequestPolicy
 
 USER_AGENT_SETTING = "spark.seriesmill.userAgent"
+LIMIT_SETTINGS = {
+    "max_concurrent_requests": "spark.seriesmill.maxRequests",
+    "max_requests_per_host": "spark.seriesmill.maxRequestsPerHost",
+}
+_NO_CONTACT = "seriesmill"
 
 
 def load_series(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
@@ -22,16 +29,20 @@ def load_series(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     return strict_series(lines)
 
 
-def user_agent(spark: SparkSession) -> str:
-    """How the session's settings identify the caller to web servers."""
-    return spark.conf.get(USER_AGENT_SETTING, "seriesmill")
+def live_policy(spark: SparkSession) -> RequestPolicy:
+    """How the session's settings identify the caller to web servers and limit its requests."""
+    if not (user_agent := spark.conf.get(USER_AGENT_SETTING, None)):
+        warnings.warn(f"publishers may block requests without a contact in {USER_AGENT_SETTING}")
+    given = {name: spark.conf.get(setting, None) for name, setting in LIMIT_SETTINGS.items()}
+    limits = {name: int(value) for name, value in given.items() if value}
+    return RequestPolicy(user_agent or _NO_CONTACT, **limits)
 
 
 def recorded_web(
     spark: SparkSession, data_dir: str, policy: RequestPolicy | None = None
 ) -> RecordedWeb:
-    """The web as the dataset has recorded it; without a policy, every core may ask at once."""
-    policy = policy or RequestPolicy(user_agent(spark), task_count(spark))
+    """The web as the dataset has recorded it."""
+    policy = policy or RequestPolicy(spark.conf.get(USER_AGENT_SETTING, _NO_CONTACT))
     names = ("index_pages", "remote_files", "api_responses")
     return RecordedWeb(policy, *[load(spark, data_dir, name) for name in names])
 

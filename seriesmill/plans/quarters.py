@@ -10,6 +10,7 @@ from seriesmill.operators.quarters import (
     quarter_table,
     remove_seasonality,
 )
+from seriesmill.operators.rebasing import rebase
 from seriesmill.plans.inputs import load_series
 from seriesmill.plans.shared_sql import QUARTERLY_SERIES_SQL, STRICT_SERIES_SQL
 from seriesmill.sources.datasets import load
@@ -100,3 +101,28 @@ effects AS (
 SELECT series_id, year, period, value, seasonal_effect, value - seasonal_effect AS adjusted
 FROM points JOIN effects USING (series_id, period)
 """
+
+
+def series_common_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put index series and quarterly per cent changes on one scale, on which 2017 is 100."""
+    return rebase(load_series(spark, data_dir), load(spark, data_dir, "series_catalog"))
+
+
+SERIES_COMMON_BASE_SQL = f"""
+WITH used AS (
+    SELECT *, quarter - row_number() OVER (PARTITION BY series_id ORDER BY quarter) AS run
+    FROM {QUARTERLY_SERIES_SQL} JOIN series_catalog USING (series_id)
+    WHERE duration_code = 'IX' OR duration_code = 'PQ' AND value > -100),
+levels AS (
+    SELECT *, if(duration_code = 'IX', value,
+                 product(1 + value / 100) OVER (PARTITION BY series_id, run ORDER BY quarter))
+              AS level
+    FROM used),
+bases AS (
+    SELECT series_id, avg(level) AS base, max(run) AS base_run
+    FROM levels WHERE year = 2017 GROUP BY ALL HAVING count(*) = 4)
+SELECT series_id, year, period, value,
+       CASE WHEN if(duration_code = 'IX', round(base, 6) > 0, run = base_run)
+            THEN 100 * level / base END AS index_level
+FROM levels JOIN bases USING (series_id)
+"""

@@ -156,7 +156,8 @@ def analytics_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three reports on a strictly cleaned series file and population document."""
     folder = _publish_inputs(spark, data_dir)
     inputs = f"{folder}/{CURRENT_SERIES_KEY}", f"{folder}/{POPULATION_KEY}"
-    return stack_reports(analyse_files(spark, *inputs, scratch_folder(spark, "reports")))
+    output = scratch_folder(spark, "reports")
+    return stack_reports(analyse_files(spark, *inputs, output, escaped=True))
 
 
 ANALYTICS_STRICT_SQL = f"""
@@ -169,7 +170,8 @@ SELECT report, series_id, year, period, value, population, mean_population, std_
 
 def analytics_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and log all three reports on leniently typed files, and return the run's summary."""
-    return analyse_folder(spark, _publish_inputs(spark, data_dir), scratch_folder(spark, "reports"))
+    folder, output = _publish_inputs(spark, data_dir), scratch_folder(spark, "reports")
+    return analyse_folder(spark, folder, output, escaped=True)
 
 
 ANALYTICS_LENIENT_SQL = f"""

@@ -41,7 +41,8 @@ def _responses_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_population_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed's newest answer unchanged, and describe the objects as read back."""
     store = BucketStore(spark, scratch_folder(spark, "buckets"))
-    landed = land_verbatim(load(spark, data_dir, "api_responses"), store)
+    responses = load(spark, data_dir, "api_responses")
+    landed = land_verbatim(responses, store, scratch_folder(spark, "landing"))
     stored = store.inventory(landed).drop("object_key")
     return landed.select("feed_id", "response_id", "status").join(stored, "feed_id", "left")
 
@@ -204,9 +205,11 @@ held AS (
 SELECT feed_id, newest.response_id,
        CASE WHEN documents.feed_id IS NULL THEN 'absent'
             WHEN {valid_json_sql("body")} THEN 'outdated' ELSE 'invalid json' END AS finding,
-       count(*) FILTER (held.year IS NULL) AS years_added,
-       count(*) FILTER (served.year IS NULL) AS years_removed,
-       count(*) FILTER (held.year = served.year) AS years_revised
+       coalesce(string_agg(year, ',' ORDER BY year) FILTER (held.year IS NULL), '') AS years_added,
+       coalesce(string_agg(year, ',' ORDER BY year) FILTER (served.year IS NULL), '')
+           AS years_removed,
+       coalesce(string_agg(year, ',' ORDER BY year) FILTER (held.year = served.year), '')
+           AS years_revised
 FROM served FULL JOIN held USING (feed_id, year) JOIN newest USING (feed_id)
 LEFT JOIN {STORED_DOCUMENTS_SQL} AS documents USING (feed_id)
 WHERE served.population IS DISTINCT FROM held.population GROUP BY ALL

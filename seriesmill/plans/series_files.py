@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize, scratch_folder
-from seriesmill.jobs.curation import publish_combined_files
+from seriesmill.jobs.curation import publish_combined_files, publish_lookups
 from seriesmill.jobs.feed_reports import FeedReports
 from seriesmill.layout import CURRENT_SERIES_KEY, OBJECT_KEY, SERIES_FILE_PREFIX
 from seriesmill.operators.cleaning import SERIES_COLUMNS
@@ -20,15 +20,13 @@ from seriesmill.operators.snapshots import both_versions
 from seriesmill.operators.text_files import from_contents
 from seriesmill.plans.inputs import restore_buckets
 from seriesmill.plans.shared_sql import (
-    STORED_DOCUMENTS_SQL,
-    figures_sql,
+    CURRENT_FILES_SQL,
+    FEED_FIGURES_SQL,
     file_lines_sql,
-    lenient_lines_sql,
     line_cells_sql,
-    member_sql,
     present_sql,
-    records_sql,
     series_files_sql,
+    trim_sql,
     usable_lines_sql,
 )
 from seriesmill.sources.buckets import BucketSnapshot
@@ -38,8 +36,6 @@ from seriesmill.sources.tables import publish
 
 _SERIES_OBJECTS_SQL = """(
     SELECT feed_id, object_key, content FROM bucket_objects WHERE object_key LIKE 'pr.data.%')"""
-_CURRENT_FILES_SQL = """(
-    SELECT feed_id, content FROM bucket_objects WHERE object_key = 'pr.data.0.Current')"""
 
 
 def _series_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +47,8 @@ def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all raw series lines as tab-separated text, and read them back in line order."""
     path = scratch_folder(spark, "published")
     write_series_file(load(spark, data_dir, "observations"), path)
-    lines = materialize(missing_to_null(read_series_file(spark, path), SERIES_COLUMNS))
+    lines = read_series_file(spark, path, escaped=True)
+    lines = materialize(missing_to_null(lines, SERIES_COLUMNS))
     return number_rows(lines, ["line_id"], "line_no").select("line_no", *SERIES_COLUMNS)
 
 
@@ -109,6 +106,29 @@ QUALIFY row_number() OVER (
 """
 
 
+def mirrored_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the labels of the ids and codes that each bucket's catalog and code files list."""
+    objects = load(spark, data_dir, "bucket_objects")
+    return publish_lookups(objects, scratch_folder(spark, "lookups"))
+
+
+_LOOKUP_OBJECTS_SQL = """(
+    SELECT feed_id, object_key, content,
+           if(object_key = 'pr.catalog', ['series_id', 'title'], ['code', 'label']) AS wanted
+    FROM bucket_objects
+    WHERE object_key IN ('pr.catalog', 'pr.sectors', 'pr.measures', 'pr.periods', 'pr.remarks'))"""
+
+MIRRORED_LOOKUP_TABLES_SQL = f"""
+SELECT feed_id, object_key, code, last(nullif(title, '') ORDER BY line_no) AS label,
+       count(*) AS lines
+FROM (SELECT *, {trim_sql("cells[list_position(names, wanted[1])]")} AS code,
+             {trim_sql("cells[list_position(names, wanted[2])]")} AS title
+      FROM {line_cells_sql(_LOOKUP_OBJECTS_SQL)}
+      WHERE list_sort(list_filter(names, lambda name: name IN wanted)) = wanted)
+WHERE code <> '' GROUP BY ALL
+"""
+
+
 def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that each feed's incoming series file adds, revises or withdraws."""
     tables = [load(spark, data_dir, name) for name in ("feeds", "remote_files", "bucket_objects")]
@@ -117,7 +137,7 @@ def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANGED_FILE_ROW_DIFF_SQL = f"""
 WITH versions AS (
-    SELECT feed_id, false AS is_new, content FROM {_CURRENT_FILES_SQL}
+    SELECT feed_id, false AS is_new, content FROM {CURRENT_FILES_SQL}
     UNION ALL
     SELECT feed_id, true, content
     FROM feeds JOIN remote_files ON url = index_url || 'pr.data.0.Current' WHERE status < 400)
@@ -142,28 +162,6 @@ def bucket_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary().drop("reason")
 
 
-FEED_FIGURES_SQL = f"""(
-    WITH lines AS {lenient_lines_sql(file_lines_sql(_CURRENT_FILES_SQL))},
-    records AS {figures_sql(records_sql(STORED_DOCUMENTS_SQL))},
-    statistics AS (
-        SELECT feed_id, avg(population) FILTER (year BETWEEN 2013 AND 2018) AS mean_population,
-               stddev_samp(population) FILTER (year BETWEEN 2013 AND 2018) AS std_population
-        FROM records GROUP BY ALL
-        HAVING count({member_sql("year")}) > 0 AND count({member_sql("population")}) > 0),
-    best_years AS (
-        SELECT feed_id, count(DISTINCT series_id) AS size
-        FROM lines WHERE year IS NOT NULL GROUP BY ALL),
-    joined AS (
-        SELECT lines.feed_id, count(*) AS size
-        FROM lines LEFT JOIN records
-          ON lines.feed_id = records.feed_id AND lines.year IS NOT DISTINCT FROM records.year
-        WHERE series_id = 'PRS30006032' AND period = 'Q01' GROUP BY ALL)
-    SELECT feed_id, 'analytics complete' AS status, mean_population, std_population,
-           coalesce(best_years.size, 0) AS best_years_count, coalesce(joined.size, 0) AS report_rows
-    FROM {series_files_sql(_CURRENT_FILES_SQL)} JOIN statistics USING (feed_id)
-    LEFT JOIN best_years USING (feed_id) LEFT JOIN joined USING (feed_id)
-    WHERE readable)"""
-
 BUCKET_ANALYTICS_SQL = f"""
 SELECT * REPLACE (coalesce(status, 'failed') AS status)
 FROM (SELECT feed_id FROM feeds) LEFT JOIN {FEED_FIGURES_SQL} USING (feed_id)

@@ -155,3 +155,35 @@ ACCEPTED_RECORDS_SQL = records_sql("(SELECT * FROM api_responses WHERE status <
 STORED_DOCUMENTS_SQL = """(
     SELECT feed_id, try(decode(content)) AS body FROM bucket_objects
     WHERE object_key = 'population.json')"""
+
+CURRENT_FILES_SQL = """(
+    SELECT feed_id, content FROM bucket_objects WHERE object_key = 'pr.data.0.Current')"""
+CURRENT_LINES_SQL = lenient_lines_sql(file_lines_sql(CURRENT_FILES_SQL))
+
+
+def feed_figures_sql(documents: str) -> str:
+    """The summary of each feed whose series file and ``body`` in ``documents`` are usable."""
+    return f"""(
+    WITH lines AS {CURRENT_LINES_SQL},
+    records AS {figures_sql(records_sql(documents))},
+    statistics AS (
+        SELECT feed_id, avg(population) FILTER (year BETWEEN 2013 AND 2018) AS mean_population,
+               stddev_samp(population) FILTER (year BETWEEN 2013 AND 2018) AS std_population
+        FROM records GROUP BY ALL
+        HAVING count({member_sql("year")}) > 0 AND count({member_sql("population")}) > 0),
+    best_years AS (
+        SELECT feed_id, count(DISTINCT series_id) AS size
+        FROM lines WHERE year IS NOT NULL GROUP BY ALL),
+    joined AS (
+        SELECT lines.feed_id, count(*) AS size
+        FROM lines LEFT JOIN records
+          ON lines.feed_id = records.feed_id AND lines.year IS NOT DISTINCT FROM records.year
+        WHERE series_id = 'PRS30006032' AND period = 'Q01' GROUP BY ALL)
+    SELECT feed_id, 'analytics complete' AS status, mean_population, std_population,
+           coalesce(best_years.size, 0) AS best_years_count, coalesce(joined.size, 0) AS report_rows
+    FROM {series_files_sql(CURRENT_FILES_SQL)} JOIN statistics USING (feed_id)
+    LEFT JOIN best_years USING (feed_id) LEFT JOIN joined USING (feed_id)
+    WHERE readable)"""
+
+
+FEED_FIGURES_SQL = feed_figures_sql(STORED_DOCUMENTS_SQL)

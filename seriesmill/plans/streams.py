@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.cluster import scratch_folder
+from seriesmill.cluster import scratch_folder, widened
+from seriesmill.jobs.daily_chain import report_on_arrivals
 from seriesmill.jobs.feed_reports import FeedReports
+from seriesmill.jobs.landing import land_validated
+from seriesmill.operators.cleaning import Profile
 from seriesmill.plans.events import EVENT_DAY_SQL
+from seriesmill.plans.inputs import restore_buckets
 from seriesmill.plans.reports import BEST_YEAR_SQL
 from seriesmill.plans.responses import RESPONSE_FIGURES_SQL
-from seriesmill.plans.series_files import FEED_FIGURES_SQL
-from seriesmill.plans.shared_sql import USABLE_LINES_SQL, valid_json_sql
+from seriesmill.plans.shared_sql import (
+    CURRENT_LINES_SQL,
+    FEED_FIGURES_SQL,
+    USABLE_LINES_SQL,
+    feed_figures_sql,
+    figures_sql,
+    records_sql,
+    valid_json_sql,
+)
 from seriesmill.sources.buckets import BucketSnapshot
 from seriesmill.sources.datasets import load, load_stream
 from seriesmill.streaming.activity import (
@@ -59,6 +70,47 @@ LEFT JOIN {FEED_FIGURES_SQL} USING (feed_id)
 """
 
 
+def landing_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the population documents, and show the log of the run that each arrival triggers."""
+    store = restore_buckets(load(spark, data_dir, "bucket_objects"))
+    output = scratch_folder(spark, "run")
+    land_validated(widened(load(spark, data_dir, "api_responses"), "response_id"), store, output)
+    return report_on_arrivals(store, output, Profile.LENIENT).log()
+
+
+LANDING_TO_LOG_SQL = f"""
+WITH landed AS (
+    SELECT feed_id, last(body ORDER BY fetched_at, response_id) AS body
+    FROM api_responses WHERE status < 400 AND {valid_json_sql("body")} GROUP BY ALL),
+runs AS {feed_figures_sql("landed")},
+cells AS (SELECT * FROM {CURRENT_LINES_SQL} SEMI JOIN runs USING (feed_id)),
+best AS (
+    SELECT * FROM (SELECT feed_id, series_id, year, round(coalesce(fsum(value), 0), 6) AS value
+                   FROM cells WHERE series_id IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY feed_id, series_id ORDER BY value DESC, year) = 1),
+beside AS (
+    SELECT cells.*, population FROM cells
+    LEFT JOIN {figures_sql(records_sql("landed"))} AS figures
+      ON cells.feed_id = figures.feed_id AND cells.year IS NOT DISTINCT FROM figures.year
+    WHERE series_id = 'PRS30006032' AND period = 'Q01')
+SELECT feed_id, 'summary' AS section, 1::BIGINT AS line_no, coalesce(status, 'failed') AS line,
+       mean_population, std_population, best_years_count
+FROM landed LEFT JOIN runs USING (feed_id)
+UNION ALL BY NAME
+SELECT feed_id, 'best_year' AS section,
+       row_number() OVER (PARTITION BY feed_id ORDER BY series_id) AS line_no,
+       '   • ' || series_id || ': ' || year || ' → ' || value::VARCHAR::DECIMAL(38, 3) AS line
+FROM best QUALIFY line_no <= 5
+UNION ALL BY NAME
+SELECT feed_id, 'series_population' AS section,
+       row_number() OVER (PARTITION BY feed_id ORDER BY year, population, value) AS line_no,
+       '   • Year ' || coalesce(year::VARCHAR, 'null')
+       || ': value=' || coalesce(value::VARCHAR::DECIMAL(38, 3)::VARCHAR, 'null')
+       || ', population=' || coalesce(population::VARCHAR, 'null') AS line
+FROM beside
+"""
+
+
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count writes, deletions, bytes and delayed notifications per feed and day."""
     return track_daily_activity(*_stream(spark, data_dir, "object_events"))

@@ -6,6 +6,7 @@ writers cannot name their files, so executors list, read and write the objects t
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import across_cores, qualified
 from seriesmill.layout import OBJECT_KEY
-from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_contents, from_ranges
+from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_ranges, stored_blocks
 from seriesmill.sources.folders import BucketFolders
 from seriesmill.sources.tasks import expand_rows, for_each_row
 
@@ -44,8 +45,8 @@ class BucketSnapshot:
         return self.objects.join(wanted, OBJECT_KEY, "left_semi")
 
     def open_text(self, wanted: DataFrame) -> TextFiles:
-        """Return the wanted objects as text files."""
-        return from_contents(self.read(wanted))
+        """Return the wanted objects as text files, reading the table once."""
+        return stored_blocks(self.objects, wanted)
 
 
 class BucketStore:
@@ -68,6 +69,18 @@ class BucketStore:
 
         for_each_row(across_cores(objects.select(*OBJECT_KEY, "content"), *OBJECT_KEY), put)
 
+    def staging(self) -> AbstractContextManager[str]:
+        """A temporary folder on the buckets' file system, for files that ``commit`` may take."""
+        return BucketFolders(self.root).staging()
+
+    def commit(self, objects: DataFrame) -> None:
+        """Create or replace each object by renaming the file at its ``staged_path``."""
+        folders = BucketFolders(self.root)
+        for_each_row(
+            across_cores(objects.select(*OBJECT_KEY, "staged_path"), *OBJECT_KEY),
+            lambda row: folders.commit(row["feed_id"], row["object_key"], row["staged_path"]),
+        )
+
     def retire(self, objects: DataFrame, run_id: str) -> None:
         """Take objects out of their buckets. Their bytes are kept in ``<root>/_retired/<run_id>``.
 
@@ -117,28 +130,20 @@ class BucketStore:
     def open_text(self, wanted: DataFrame) -> TextFiles:
         """Return the wanted objects as text files, read in ranges so that none need fit in memory.
 
-        Sizes are looked up unless ``wanted`` is a listing that has them.
+        If an object is replaced before all its ranges have been read, the reading fails.
         """
         folders = BucketFolders(self.root)
 
-        def size(row: dict) -> Iterator[tuple]:
-            if (size_bytes := folders.size(row["feed_id"], row["object_key"])) is not None:
-                yield (size_bytes,)
+        def version(row: dict) -> Iterator[tuple]:
+            if found := folders.version(row["feed_id"], row["object_key"]):
+                yield found
 
-        def lines_in_range(row: dict) -> Iterator[tuple]:
-            if file := folders.open(row["feed_id"], row["object_key"]):
-                with file:
-                    if row["start"]:
-                        file.seek(row["start"] - 1)
-                        file.readline()
-                    block = file.read(max(row["end"] - file.tell(), 0))
-                    is_cut = block and not block.endswith(b"\n")
-                    yield (block + file.readline() if is_cut else block,)
-
-        if "size_bytes" not in wanted.columns:
-            wanted = expand_rows(across_cores(wanted, *OBJECT_KEY), "size_bytes bigint", size)
+        def lines(row: dict) -> Iterator[tuple]:
+            yield (folders.lines_in_range(row["feed_id"], row["object_key"], row),)
+
+        objects = across_cores(wanted.select(OBJECT_KEY), *OBJECT_KEY)
         return from_ranges(
-            wanted.select(*OBJECT_KEY, "size_bytes"),
-            lambda ranges: expand_rows(ranges, "content binary", lines_in_range),
+            expand_rows(objects, "size_bytes bigint, modified_ns bigint", version),
+            lambda ranges: expand_rows(ranges, "content binary", lines),
             self.block_bytes,
         )

@@ -45,12 +45,18 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
-    """Read one table of a dataset as a stream of its present and future files.
+    """Read one table of a dataset with ``stream_files``."""
+    return stream_files(spark, f"{data_dir}/{table}.parquet", table, **options)
+
+
+def stream_files(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
+    """Stream the present and future Parquet files at ``path``, which hold rows like ``table``.
 
     ``options`` go to the file source, for example ``maxBytesPerTrigger``.
     """
     # Given as a pattern, the table may be a single file, or a folder that does not exist yet.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    pattern = f"{folder}{slash}{{{name}}}"
     # By default Spark would pass over a file that was modified a week before the newest one.
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     return reader.options(**options).parquet(pattern)

@@ -1,17 +1,20 @@
-"""Series files and population documents at paths that Spark reads and writes."""
+"""Series files and population documents at given paths."""
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize
+from seriesmill.cluster import files_at, materialize
 from seriesmill.functions.documents import RECORDS_MEMBER, parse_document
 from seriesmill.operators.cleaning import OBSERVATION_KEY, SERIES_COLUMNS
-from seriesmill.operators.columns import normalize_columns, require_columns
-from seriesmill.operators.joins import join_on_few_keys
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
+from seriesmill.operators.series_files import file_lines, unreadable_files
+from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_ranges
+from seriesmill.sources.filesystems import connect, lines_in_range
+from seriesmill.sources.tasks import expand_rows
 
 _TAB_SEPARATED = {
     "sep": "\t",
@@ -21,8 +24,8 @@ _TAB_SEPARATED = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The span of the ids that Spark's monotonically_increasing_id gives to one task.
-_ROWS_PER_TASK = 1 << 33
+# How written files spell the line ends that a cell cannot hold, and the escape character itself.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 # The names under which publishers list these columns and members.
 PUBLISHED_HEADER = {"series_id": "series_id        ", "value": "       value"}
@@ -34,60 +37,71 @@ PUBLISHED_MEMBERS = {
 }
 
 
-def _with_line_id(rows: DataFrame) -> DataFrame:
-    """Give the rows of a file scan a ``line_id`` that rises, with gaps, in the order of the lines.
+def open_text_files(spark: SparkSession, pattern: str, block_bytes: int = BLOCK_BYTES) -> TextFiles:
+    """Open a file, a folder of files or the matches of a glob pattern, as buckets are opened.
 
-    It is made of the ranks of the file, of the split within the file and of the row within its
-    task, so it costs no pass over the data. Shorter file names come first, as numbered parts need.
+    A file is named by its ``path`` and by the ``bytes_before`` it in all the others. Shorter paths
+    come first, as numbered parts need.
     """
-    names = {path.rpartition("/")[2] for path in rows.inputFiles()}
-    names = sorted(names, key=lambda name: (len(name), name))
-    ranks = pa.table({"_file_name": names, "_file_rank": range(len(names))})
-    splits_per_file = (1 << 62) // _ROWS_PER_TASK // len(names)
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    # All splits of a file but the last have the same length.
-    is_last = start + length >= F.col("_metadata.file_size")
-    split = F.when(is_last, splits_per_file - 1).otherwise(F.floor(start / length))
-    in_file = split * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
-    file_offset = F.col("_file_rank") * splits_per_file * _ROWS_PER_TASK
-    placed = rows.withColumns({"_file_name": F.col("_metadata.file_name"), "line_id": in_file})
-    return (
-        join_on_few_keys(placed, rows.sparkSession.createDataFrame(ranks), ["_file_name"])
-        .withColumn("line_id", file_offset + F.col("line_id"))
-        .drop(*ranks.column_names)
+    paths = sorted(files_at(spark, pattern), key=lambda path: (len(path), path))
+    if not paths:
+        raise FileNotFoundError(f"no file at {pattern}")
+    file_system, first = connect(paths[0])
+    address = len(paths[0]) - len(first)
+    infos = file_system.get_file_info([path[address:] for path in paths])
+    sizes = [info.size for info in infos]
+    listing = {
+        "path": paths,
+        "bytes_before": list(itertools.accumulate(sizes[:-1], initial=0)),
+        "size_bytes": sizes,
+        "modified_ns": [info.mtime_ns for info in infos],
+    }
+
+    def lines(row: dict) -> Iterator[tuple]:
+        yield (lines_in_range(file_system, row["path"][address:], row),)
+
+    return from_ranges(
+        spark.createDataFrame(pa.table(listing)),
+        lambda ranges: expand_rows(ranges, "content binary", lines),
+        block_bytes,
     )
 
 
-def read_tab_separated(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or a folder of files with one header, as text cells under normalised names.
+def _replaced(cell: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        cell = F.replace(cell, F.lit(old), F.lit(new))
+    return cell
 
-    Large files are split across tasks; the added ``line_id`` keeps the order of their lines.
-    """
-    cells = spark.read.csv(path, enforceSchema=False, **_TAB_SEPARATED)
-    return normalize_columns(_with_line_id(cells))
 
+def read_series_file(
+    spark: SparkSession, path: str, escaped: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Read series lines as text cells, with a ``line_id`` that rises in file and line order.
 
-def read_series_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read series lines, failing if one of their five columns is absent."""
-    lines = require_columns(read_tab_separated(spark, path), SERIES_COLUMNS)
-    return lines.select("line_id", *SERIES_COLUMNS)
+    Each file is read by its own header, and a large one by many tasks. Fails if any file is not
+    readable. ``escaped`` is for files from ``write_series_file``.
+    """
+    files = open_text_files(spark, path, block_bytes)
+    if problem := unreadable_files(files).first():
+        raise ValueError(f"cannot read {problem.path}: {problem.reason}")
+    undone = [(code, char) for char, code in reversed(_ESCAPES.items()) if escaped]
+    cells = [_replaced(F.col(name), undone).alias(name) for name in SERIES_COLUMNS]
+    line_id = (F.col("bytes_before") + F.col("line_no")).alias("line_id")
+    return file_lines(files).select(line_id, *cells)
 
 
 def write_series_file(lines: DataFrame, path: str) -> None:
     """Write raw series lines to a new folder of files, in ``line_id`` order, as publishers do.
 
-    A cell cannot hold a line end, so those become Unicode's line and paragraph separators.
+    A cell cannot hold a line end, so line ends and percent signs are percent-encoded.
     """
-
-    def on_one_line(name: str) -> Column:
-        cell = F.replace(name, F.lit("\n"), F.lit("\N{LINE SEPARATOR}"))
-        cell = F.replace(cell, F.lit("\r"), F.lit("\N{PARAGRAPH SEPARATOR}"))
-        return cell.alias(PUBLISHED_HEADER.get(name, name))
-
+    cells = [
+        _replaced(F.col(name), list(_ESCAPES.items())).alias(PUBLISHED_HEADER.get(name, name))
+        for name in SERIES_COLUMNS
+    ]
     # An empty string is written in quotes, so a line without values is not taken for a blank one.
     filled = lines.fillna("", [*OBSERVATION_KEY, "value"])
-    ordered = filled.orderBy("line_id").select(*map(on_one_line, SERIES_COLUMNS))
-    ordered.write.csv(path, **_TAB_SEPARATED)
+    filled.orderBy("line_id").select(*cells).write.csv(path, **_TAB_SEPARATED)
 
 
 def read_json_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

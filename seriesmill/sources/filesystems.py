@@ -1,5 +1,7 @@
 """Direct access from Python to the files behind the locations that Spark uses."""
 
+import io
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +11,9 @@ from pyarrow import fs
 
 _BUFFER_BYTES = 1 << 20
 
+# The largest object that S3 copies by itself.
+_SERVER_COPY_BYTES = 5 * 10**9
+
 
 def connect(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or an absolute path, and the path within it."""
@@ -25,14 +30,51 @@ def is_object_store(file_system: fs.FileSystem) -> bool:
     return file_system.type_name in ("s3", "gcs")
 
 
+def move(file_system: fs.FileSystem, source: str, target: str) -> None:
+    """Rename a file, making the target's folder if need be."""
+    if not is_object_store(file_system):
+        file_system.create_dir(target.rpartition("/")[0])
+    file_system.move(source, target)
+
+
+def put_in_place(file_system: fs.FileSystem, staged: str, target: str) -> None:
+    """Make a staged file appear whole at ``target``, by a copy where it is too large to rename."""
+    if is_object_store(file_system) and file_system.get_file_info(staged).size > _SERVER_COPY_BYTES:
+        with file_system.open_input_stream(staged, None) as source:
+            with file_system.open_output_stream(target, None) as copy:
+                shutil.copyfileobj(source, copy, _BUFFER_BYTES)
+    else:
+        move(file_system, staged, target)
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """Open a new file for writing; it gets its name only once it is complete."""
+    """Open a new file for writing; it appears under its name only once it is closed."""
     file_system, path = connect(location)
-    folder = path.rpartition("/")[0]
+    folder, unfinished = path.rpartition("/")[0], path
     if not is_object_store(file_system):
         file_system.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
     with file_system.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
         yield file
-    file_system.move(unfinished, path)
+    if unfinished != path:
+        file_system.move(unfinished, path)
+
+
+def lines_in_range(file_system: fs.FileSystem, path: str, wanted: dict) -> bytes:
+    """The whole lines that begin from the ``start`` up to the ``end`` of the ``wanted`` range.
+
+    Fails unless the file still has that range's ``size_bytes`` and ``modified_ns``, so that ranges
+    of two versions are never put together.
+    """
+    with io.BufferedReader(file_system.open_input_file(path)) as file:
+        if wanted["start"]:
+            file.seek(wanted["start"] - 1)
+            file.readline()
+        block = file.read(max(wanted["end"] - file.tell(), 0))
+        if block and not block.endswith(b"\n"):
+            block += file.readline()
+    info = file_system.get_file_info(path)
+    if (info.size, info.mtime_ns) != (wanted["size_bytes"], wanted["modified_ns"]):
+        raise OSError(f"{path} was replaced while it was being read")
+    return block

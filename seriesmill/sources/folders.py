@@ -3,23 +3,29 @@
 import io
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
 
+from seriesmill.sources.filesystems import (
+    connect,
+    is_object_store,
+    lines_in_range,
+    move,
+    put_in_place,
+)
+
 # Folders beside the buckets: unfinished writes, and objects that a mirror run took out.
-_INCOMING = "_incoming"
-_RETIRED = "_retired"
+INCOMING = "_incoming"
+RETIRED = "_retired"
 
 # Inside a bucket, this folder holds the objects whose keys cannot serve as paths.
 _ESCAPED = "~escaped"
 _NAME_BYTES = 255
 _ESCAPED_NAME_CHARS = 200
 
-# Stores that have no real folders and show an object only once all its bytes are there.
-_OBJECT_STORES = ("s3", "gcs")
-
 
 def _is_safe_path(key: str) -> bool:
     names = key.split("/")
@@ -52,10 +58,7 @@ class BucketFolders:
 
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
-        scheme, _, location = self.root.rstrip("/").partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), "/" + location.lstrip("/")
-        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
+        return connect(self.root)
 
     @property
     def _files(self) -> fs.FileSystem:
@@ -76,10 +79,8 @@ class BucketFolders:
         )
         return own.type == fs.FileType.Directory or any(parent.is_file for parent in parents)
 
-    def _move(self, source: str, target: str) -> None:
-        if self._files.type_name not in _OBJECT_STORES:
-            self._files.create_dir(target.rpartition("/")[0])
-        self._files.move(source, target)
+    def _usual_path(self, feed_id: int, key: str) -> str:
+        return self._below_root(feed_id, key if _is_safe_path(key) else _escaped_path(key))
 
     def _store(self, path: str, content: bytes, content_type: str | None) -> None:
         metadata = {"Content-Type": content_type} if content_type else None
@@ -101,10 +102,16 @@ class BucketFolders:
             if info.is_file:
                 yield _key_at(info.path[len(folder) + 1 :]), info.size
 
-    def size(self, feed_id: int, key: str) -> int | None:
-        """An object's size, or None if there is no such object."""
+    def version(self, feed_id: int, key: str) -> tuple[int, int] | None:
+        """An object's size and modification time, or None if there is no such object."""
+        info = self._locate(feed_id, key)
+        return (info.size, info.mtime_ns) if info else None
+
+    def lines_in_range(self, feed_id: int, key: str, wanted: dict) -> bytes:
+        """The ``filesystems.lines_in_range`` of an object."""
         info = self._locate(feed_id, key)
-        return info.size if info else None
+        path = info.path if info else self._usual_path(feed_id, key)
+        return lines_in_range(self._files, path, wanted)
 
     def open(self, feed_id: int, key: str) -> io.BufferedReader | None:
         """Open an object for reading, or return None if there is no such object."""
@@ -113,21 +120,38 @@ class BucketFolders:
 
     def put(self, feed_id: int, key: str, content: bytes, content_type: str | None = None) -> None:
         """Create or replace an object; readers see the old bytes or the new, never a part."""
-        plain, escaped = (self._below_root(feed_id, path) for path in (key, _escaped_path(key)))
-        target = plain if _is_safe_path(key) else escaped
-        if self._files.type_name in _OBJECT_STORES:
-            self._store(target, content, content_type)
+        if is_object_store(self._files):
+            self._store(self._usual_path(feed_id, key), content, content_type)
             return
-        self._files.create_dir(self._below_root(_INCOMING))
-        unfinished = self._below_root(_INCOMING, uuid.uuid4().hex)
+        self._files.create_dir(self._below_root(INCOMING))
+        unfinished = self._below_root(INCOMING, uuid.uuid4().hex)
         self._store(unfinished, content, content_type)
-        existing = self._locate(feed_id, key)
+        self._move_in(unfinished, feed_id, key)
+
+    def _move_in(self, path: str, feed_id: int, key: str) -> None:
+        existing, target = self._locate(feed_id, key), self._usual_path(feed_id, key)
         try:
-            self._move(unfinished, existing.path if existing else target)
+            put_in_place(self._files, path, existing.path if existing else target)
         except OSError:
-            if target == escaped or not self._clashes(feed_id, key):
+            if not _is_safe_path(key) or not self._clashes(feed_id, key):
                 raise
-            self._move(unfinished, escaped)
+            put_in_place(self._files, path, self._below_root(feed_id, _escaped_path(key)))
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """Make a new folder beside the buckets, and afterwards remove it and what is left."""
+        name = f"{INCOMING}/{uuid.uuid4().hex}"
+        self._files.create_dir(self._below_root(name))
+        try:
+            yield f"{self.root.rstrip('/')}/{name}"
+        finally:
+            self._files.delete_dir(self._below_root(name))
+
+    def commit(self, feed_id: int, key: str, staged: str) -> None:
+        """Make a file of a ``staging`` folder an object; one that has moved counts as done."""
+        path = self._connection[1] + staged.removeprefix(self.root.rstrip("/"))
+        if self._files.get_file_info(path).is_file or not self._locate(feed_id, key):
+            self._move_in(path, feed_id, key)
 
     def retire(self, feed_id: int, key: str, run_id: str) -> None:
         """Take an object out of its bucket and keep it under ``_retired/<run_id>``.
@@ -136,4 +160,4 @@ class BucketFolders:
         """
         if info := self._locate(feed_id, key):
             place_in_root = info.path[len(self._below_root()) + 1 :]
-            self._move(info.path, self._below_root(_RETIRED, run_id, place_in_root))
+            move(self._files, info.path, self._below_root(RETIRED, run_id, place_in_root))

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode erases a folder before it fills it, so a stop in between loses the table.
 Here every write goes to a new numbered subfolder, which counts once Spark has marked it complete.
-Nothing is erased, so earlier versions stay readable.
+Nothing is erased, so earlier versions stay readable until someone expires them.
 """
 
 import uuid
@@ -14,10 +14,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.cluster import concurrently, glob, materialize
+from seriesmill.cluster import concurrently, glob, materialize, write_note
 
 # Marks the rows that only say that a key no longer has any.
 _REMOVED = "_removed"
+_ERA, _BUCKET = "_era", "_bucket"
+
+# The file in which ``replace`` tells other tools which subfolder to read.
+CURRENT_NOTE = "_CURRENT"
+
+# A glob pattern for the subfolders: first version, last version and a random part.
+VERSION_FOLDER = f"v{'[0-9]' * 6}*-{'[0-9]' * 6}*-{'[0-9a-f]' * 8}"
+
+
+class Partitioning(NamedTuple):
+    """Folders by an ``era``, such as the year or day, and by a hash bucket of the ``id_column``.
+
+    Both must follow from the table's keys and stay the same for as long as the table lives.
+    """
+
+    era: Column
+    id_column: str
+    buckets: int
+
+    def columns(self) -> dict[str, Column]:
+        bucket = F.pmod(F.xxhash64(self.id_column), F.lit(self.buckets))
+        return {_ERA: self.era.cast("int"), _BUCKET: bucket.cast("int")}
 
 
 class _Write(NamedTuple):
@@ -31,9 +53,9 @@ class _Write(NamedTuple):
 class Table:
     """A folder of versions with one writer at a time.
 
-    ``keys`` are the non-null columns by which ``upsert`` replaces rows. The first should be the one
-    in which batches are narrow, such as a time or a year, because lookups skip files by it. Formats
-    that store no schema need ``schema`` to be read in another process.
+    ``keys`` are the non-null columns by which ``upsert`` replaces rows. With a ``partitioning``,
+    looking up a batch opens only the files of the partitions that it touches. Formats that store no
+    schema need ``schema`` to be read in another process.
     """
 
     def __init__(
@@ -44,6 +66,7 @@ class Table:
         file_format: str = "parquet",
         schema: StructType | str | None = None,
         fold_every: int = 8,
+        partitioning: Partitioning | None = None,
     ):
         if fold_every < 2:
             raise ValueError("fold_every must be at least 2")
@@ -53,6 +76,7 @@ class Table:
         self.file_format = file_format
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold_every = fold_every
+        self.partitioning = partitioning
 
     def next_version(self) -> int:
         """The number that the next write gets; 0 for a table that does not exist yet."""
@@ -62,6 +86,18 @@ class Table:
         """The subfolders of the current content; after ``replace``, one that any tool can read."""
         return [write.folder for write in self._live()]
 
+    def superseded_folders(self) -> list[str]:
+        """The subfolders that neither a reader nor a replay of the last write needs any more.
+
+        Those of failed writes count once a later version is complete.
+        """
+        last = self.next_version() - 1
+        needed = self._live()
+        if any(write.first for write in self._writes()):
+            needed += self._live(before=last)
+        started = map(_write_at, glob(self.spark, f"{self.path}/{VERSION_FOLDER}"))
+        return [write.folder for write in started if write.last < last and write not in needed]
+
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table's content, or what it was ``before`` a version; ``where`` may test the keys."""
         if live := self._live(before):
@@ -71,19 +107,32 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def beside(
+        self, rows: DataFrame, before: int | None = None, onwards: bool = False
+    ) -> DataFrame:
+        """All stored rows in the partitions of ``rows`` and, if ``onwards``, in later eras too."""
+        if not self.partitioning or not self._live(before):
+            return self.read(before)
+        places, era = rows.withColumns(self.partitioning.columns()), F.col(_ERA)
+        touched = [
+            F.when(F.col(_BUCKET) == bucket, era >= min(eras) if onwards else era.isin(eras))
+            for bucket, eras in places.groupBy(_BUCKET).agg(F.collect_set(_ERA)).collect()
+        ]
+        return self.read(before, F.coalesce(*touched, F.lit(False)))
+
     def matching(
         self, rows: DataFrame, keys: Sequence[str] | None = None, before: int | None = None
     ) -> DataFrame:
         """The stored rows that share their keys, or just the given ones, with any of ``rows``."""
-        keys = list(keys or self.keys)
-        span = [rows.agg(bound(keys[0])).scalar() for bound in (F.min, F.max)]
-        nearby = self.read(before, F.col(keys[0]).between(*span))
-        return nearby.join(rows, keys, "left_semi").select(nearby.columns)
+        nearby = self.beside(rows, before)
+        return nearby.join(rows, list(keys or self.keys), "left_semi").select(nearby.columns)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         self.schema = rows.schema
-        return self._load(self._write(rows, 0, self.next_version(), partition_by))
+        write = self._write(rows, 0, self.next_version(), partition_by)
+        write_note(self.spark, f"{self.path}/{CURRENT_NOTE}", write.folder.rpartition("/")[2])
+        return self._load(write)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, clearing: DataFrame | None = None
@@ -109,6 +158,7 @@ class Table:
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> DataFrame:
         """Upsert ``rows``, one per key, after ``combine`` has reduced each with its stored row."""
+        self.schema = rows.schema
         if self._live(before=version):
             rows = materialize(rows)
             rows = combine(rows.unionByName(self.matching(rows, before=version)))
@@ -116,7 +166,7 @@ class Table:
 
     def insert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add the distinct ``rows`` whose key is not stored yet, and return just those."""
-        rows = rows.distinct()
+        rows, self.schema = rows.distinct(), rows.schema
         if self._live(before=version):
             rows = materialize(rows)
             known = self.matching(rows, before=version)
@@ -133,12 +183,11 @@ class Table:
             span *= self.fold_every
         recent = [write for write in self._live() if write.last > version - span]
         if len(recent) > 1:
-            self._write(self._combined(recent).orderBy(*self.keys), recent[0].first, version)
+            self._write(self._combined(recent), recent[0].first, version)
 
     def _combined(self, writes: list[_Write], where: Column | None = None) -> DataFrame:
         """For every key, its rows from the last of ``writes`` that mentions it."""
-        parts = [self._load(write) for write in writes]
-        oldest, *later = parts if where is None else [part.filter(where) for part in parts]
+        oldest, *later = [self._load(write, where) for write in writes]
         if not later:
             return oldest
         numbered = [part.withColumn("_place", F.lit(place)) for place, part in enumerate(later)]
@@ -151,12 +200,8 @@ class Table:
         return changes.unionByName(unchanged, allowMissingColumns=True).select(later[0].columns)
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in glob(self.spark, f"{self.path}/v*-*-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            first, last, _ = folder.rpartition("/v")[2].split("-")
-            writes.append(_Write(int(first), int(last), folder))
-        return writes
+        markers = glob(self.spark, f"{self.path}/{VERSION_FOLDER}/_SUCCESS")
+        return [_write_at(marker.rpartition("/")[0]) for marker in markers]
 
     def _live(self, before: int | None = None) -> list[_Write]:
         """The fewest writes that cover the versions ``before`` a given one, oldest first."""
@@ -172,17 +217,31 @@ class Table:
     ) -> _Write:
         # The random part keeps a second attempt clear of what a stopped one left behind.
         folder = f"{self.path}/v{first:06d}-{last:06d}-{uuid.uuid4().hex[:8]}"
-        writer = (rows if first else _visible(rows)).write.partitionBy(*partition_by)
+        rows = rows if first else _visible(rows)
+        if self.partitioning:
+            partition_by = _ERA, _BUCKET
+            # Rebalancing gives a small partition one file and still splits a large one.
+            rows = rows.withColumns(self.partitioning.columns()).hint("rebalance", *partition_by)
+        writer = rows.write.partitionBy(*partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format)
         return _Write(first, last, folder)
 
-    def _load(self, write: _Write) -> DataFrame:
+    def _load(self, write: _Write, where: Column | None = None) -> DataFrame:
         schema = self.schema
         if schema is not None and write.first:
             schema = StructType(list(schema)).add(_REMOVED, "boolean")
-        rows = self.spark.read.load(write.folder, self.file_format, schema)
-        return rows if schema is None else rows.select(schema.names)
+        stored = schema
+        if schema is not None and self.partitioning:
+            stored = StructType(list(schema)).add(_ERA, "integer").add(_BUCKET, "integer")
+        rows = self.spark.read.load(write.folder, self.file_format, stored)
+        rows = rows if where is None else rows.filter(where)
+        return rows.drop(_ERA, _BUCKET) if schema is None else rows.select(schema.names)
+
+
+def _write_at(folder: str) -> _Write:
+    first, last, _ = folder.rpartition("/v")[2].split("-")
+    return _Write(int(first), int(last), folder)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -4,31 +4,38 @@ A request never raises. Its row gets a ``status``, which is null if nothing answ
 ``error``, which is null unless the request failed; so one feed cannot stop the others.
 """
 
+import hashlib
+import itertools
 import socket
 import time
 import urllib.error
 import urllib.request
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 from http.client import HTTPException
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.cluster import task_count
 from seriesmill.functions.urls import without_fragment
 from seriesmill.operators.responses import is_success, newest_responses
+from seriesmill.operators.snapshots import with_fingerprint
+from seriesmill.sources.filesystems import connect
 from seriesmill.sources.tasks import expand_rows
 
 # Statuses that ask the client to try again later.
 TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 
-# A larger answer would not safely fit into a cell. It fails its own feed instead of the whole run.
-MAX_ANSWER_BYTES = 1 << 30
 _PIECE_BYTES = 1 << 20
+_HOST = r"//(?:[^/?#]*@)?([^/?#]*)"
 
 # Characters that have a meaning in URLs, and the percent sign of those already encoded.
 _URL_SYNTAX = "%:/?[]@!$&'()*+,;="
@@ -38,10 +45,14 @@ _REQUEST_FAILURES = (OSError, HTTPException, ValueError)
 
 @dataclass(frozen=True)
 class RequestPolicy:
-    """How to treat the servers. Publishers block clients whose ``user_agent`` names no contact."""
+    """How to treat the servers. Publishers block clients whose ``user_agent`` names no contact.
+
+    Without ``max_concurrent_requests``, every core may have a request in flight.
+    """
 
     user_agent: str
-    max_concurrent_requests: int = 8
+    max_concurrent_requests: int | None = None
+    max_requests_per_host: int = 8
     timeout_seconds: float = 60.0
     attempts: int = 3
     first_pause_seconds: float = 1.0
@@ -49,8 +60,38 @@ class RequestPolicy:
     def __post_init__(self):
         if not self.user_agent.strip():
             raise ValueError("user_agent must identify the caller")
-        if min(self.max_concurrent_requests, self.attempts) < 1:
-            raise ValueError("max_concurrent_requests and attempts must be at least 1")
+        limits = self.max_concurrent_requests, self.max_requests_per_host, self.attempts
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("the limits on requests and attempts must be at least 1")
+
+
+class _Staging:
+    """A folder into which a task streams bodies, each to a new file."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    @cached_property
+    def _connection(self) -> tuple[fs.FileSystem, str]:
+        file_system, path = connect(self.folder)
+        file_system.create_dir(path)
+        return file_system, path
+
+    def add(self, pieces: Iterable[bytes], known_sha256: str | None) -> tuple[int, str, str | None]:
+        """The size, checksum and location of a body; one that is cut or known is not kept."""
+        (file_system, path), name = self._connection, uuid.uuid4().hex
+        digest, size, is_kept = hashlib.sha256(), 0, False
+        file = file_system.open_output_stream(f"{path}/{name}")
+        try:
+            with file:
+                for piece in pieces:
+                    digest.update(piece)
+                    size += file.write(piece)
+            is_kept = digest.hexdigest() != known_sha256
+        finally:
+            if not is_kept:
+                file_system.delete_file(f"{path}/{name}")
+        return size, digest.hexdigest(), f"{self.folder}/{name}" if is_kept else None
 
 
 class Web(ABC):
@@ -61,37 +102,49 @@ class Web(ABC):
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """Add ``status``, ``error`` and, if the request succeeded, ``html`` for each ``url``."""
-        return _with_outcome(self._answer_pages(self._prepared(requests, "text/html")), "html")
+        return _with_error(self._answer_pages(self._prepared(requests, "text/html")))
+
+    def files(self, requests: DataFrame, staging: str) -> DataFrame:
+        """Download each ``url`` into the folder ``staging``; add ``status`` and ``error``.
 
-    def files(self, requests: DataFrame) -> DataFrame:
-        """Add ``status``, ``error`` and, if the request succeeded, ``content`` for each ``url``."""
-        return _with_outcome(self._answer_files(self._prepared(requests, "*/*")), "content")
+        A request that succeeds also gets ``size_bytes``, ``sha256`` and, unless that equals its
+        ``stored_sha256``, the ``staged_path`` of its body.
+        """
+        if "stored_sha256" not in requests.columns:
+            requests = requests.withColumn("stored_sha256", F.lit(None).cast("string"))
+        return _with_error(self._answer_files(self._prepared(requests, "*/*"), _Staging(staging)))
 
     @abstractmethod
     def population(self, feeds: DataFrame) -> DataFrame:
-        """The answer of each feed's API, if there is one, as a row of ``api_responses``."""
+        """The answer of each feed's API as a row of ``api_responses``.
+
+        A feed without an answer has no row, or one with an ``error`` instead of status and body.
+        """
 
     @abstractmethod
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
         """Add ``status``, ``html`` and any ``error`` other than a bad status."""
 
     @abstractmethod
-    def _answer_files(self, requests: DataFrame) -> DataFrame:
-        """Add ``status``, ``content`` and any ``error`` other than a bad status."""
+    def _answer_files(self, requests: DataFrame, staging: _Staging) -> DataFrame:
+        """Add the columns of ``files``, with any ``error`` other than a bad status."""
 
     def _prepared(self, requests: DataFrame, accept: str) -> DataFrame:
-        """Attach the headers and cap concurrency: a task sends one request at a time."""
-        headers = ("User-Agent", self.policy.user_agent, "Accept", accept)
-        lanes = requests.repartition(self.policy.max_concurrent_requests)
-        return lanes.withColumn("headers", F.create_map(*map(F.lit, headers)))
+        """Attach the headers and cap concurrency.
+
+        A task sends one request at a time, and each host's requests form only so many lanes.
+        """
+        policy = self.policy
+        tasks = policy.max_concurrent_requests or task_count(requests.sparkSession)
+        host = F.translate(F.regexp_extract("url", _HOST, 1), ascii_uppercase, ascii_lowercase)
+        lane = F.pmod(F.xxhash64("url"), F.lit(policy.max_requests_per_host))
+        headers = F.create_map(*map(F.lit, ("User-Agent", policy.user_agent, "Accept", accept)))
+        return requests.repartition(tasks, host, lane).withColumn("headers", headers)
 
 
-def _with_outcome(answers: DataFrame, body: str) -> DataFrame:
-    succeeded = is_success(F.col("status"))
-    bad_status = F.when(~succeeded, F.format_string("status %d", "status"))
-    return answers.withColumns(
-        {body: F.when(succeeded, F.col(body)), "error": F.coalesce("error", bad_status)}
-    )
+def _with_error(answers: DataFrame) -> DataFrame:
+    bad_status = F.when(~is_success(F.col("status")), F.format_string("status %d", "status"))
+    return answers.withColumn("error", F.coalesce("error", bad_status))
 
 
 class RecordedWeb(Web):
@@ -117,12 +170,19 @@ class RecordedWeb(Web):
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
         return self._look_up(requests, self.index_pages, "html")
 
-    def _answer_files(self, requests: DataFrame) -> DataFrame:
-        return self._look_up(requests, self.remote_files, "content")
+    def _answer_files(self, requests: DataFrame, staging: _Staging) -> DataFrame:
+        def stage(row: dict) -> Iterator[tuple]:
+            yield (None,) if row["content"] is None else staging.add([row["content"]], None)[2:]
+
+        answers = with_fingerprint(self._look_up(requests, self.remote_files, "content"))
+        changed = F.when(~F.equal_null("sha256", "stored_sha256"), F.col("content"))
+        answers = answers.withColumn("content", changed)
+        return expand_rows(answers, "staged_path string", stage).drop("content")
 
     @staticmethod
     def _look_up(requests: DataFrame, recorded: DataFrame, body: str) -> DataFrame:
-        answers = recorded.select(F.col("url").alias("address"), "status", body)
+        good_body = F.when(is_success(F.col("status")), F.col(body)).alias(body)
+        answers = recorded.select(F.col("url").alias("address"), "status", good_body)
         return (
             requests.withColumn("address", without_fragment(F.col("url")))
             .join(answers, "address", "left")
@@ -132,35 +192,38 @@ class RecordedWeb(Web):
 
 
 class Answer(NamedTuple):
-    """What a server sent back."""
+    """What a server sends back; its body arrives in ``pieces`` as these are read."""
 
     status: int
-    content: bytes
+    pieces: Iterable[bytes]
     charset: str | None = None
 
 
 # Sends one request, given its URL, its headers and a timeout in seconds.
 Transport = Callable[[str, Mapping[str, str], float], Answer]
 
+# Consumes the answer to a request and gives the cells that describe it.
+_Reader = Callable[[Answer, dict], tuple]
+
 
-def http_get(
-    url: str, headers: Mapping[str, str], timeout: float, max_bytes: int = MAX_ANSWER_BYTES
-) -> Answer:
+def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """Send one GET request, following redirects; a body that does not arrive whole is an error."""
     request = urllib.request.Request(quote(url, safe=_URL_SYNTAX), headers=dict(headers))
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         response = refusal
-    with response:
-        content = bytearray()
-        while piece := response.read(_PIECE_BYTES):
-            content += piece
-            if len(content) > max_bytes:
-                raise ValueError(f"the answer is larger than {max_bytes} bytes")
-        if len(content) < int(response.headers.get("Content-Length", 0)):
-            raise ConnectionError(f"the answer broke off after {len(content)} bytes")
-        return Answer(response.status, bytes(content), response.headers.get_content_charset())
+
+    def pieces() -> Iterator[bytes]:
+        with response:
+            size = 0
+            while piece := response.read(_PIECE_BYTES):
+                size += len(piece)
+                yield piece
+        if size < int(response.headers.get("Content-Length", 0)):
+            raise ConnectionError(f"the answer broke off after {size} bytes")
+
+    return Answer(response.status, pieces(), response.headers.get_content_charset())
 
 
 class LiveWeb(Web):
@@ -173,52 +236,60 @@ class LiveWeb(Web):
     def population(self, feeds: DataFrame) -> DataFrame:
         """Request each feed's ``api_url``; an answer's id is made of its feed and its time."""
         requests = feeds.select("feed_id", F.col("api_url").alias("url"))
-        answers = self._send(self._prepared(requests, "application/json"), "body string", _text)
+        answers = self._send(self._prepared(requests, "application/json"), ["body string"], _text)
         now = F.current_timestamp()
         stamps = {"response_id": F.xxhash64("feed_id", now), "fetched_at": now}
-        return answers.select("feed_id", "status", "body").dropna().withColumns(stamps)
+        return answers.select("feed_id", "status", "body", "error").withColumns(stamps)
 
     def _answer_pages(self, requests: DataFrame) -> DataFrame:
-        return self._send(requests, "html string", _text)
+        good_page = F.when(is_success(F.col("status")), F.col("html"))
+        return self._send(requests, ["html string"], _text).withColumn("html", good_page)
+
+    def _answer_files(self, requests: DataFrame, staging: _Staging) -> DataFrame:
+        def stage(answer: Answer, request: dict) -> tuple:
+            if not is_success(answer.status):
+                return None, None, None
+            return staging.add(answer.pieces, request["stored_sha256"])
 
-    def _answer_files(self, requests: DataFrame) -> DataFrame:
-        return self._send(requests, "content binary", lambda answer: answer.content)
+        columns = ["size_bytes bigint", "sha256 string", "staged_path string"]
+        return self._send(requests, columns, stage)
 
-    def _send(self, requests: DataFrame, body: str, read: Callable[[Answer], object]) -> DataFrame:
+    def _send(self, requests: DataFrame, columns: list[str], read: _Reader) -> DataFrame:
         policy, transport = self.policy, self.transport
 
-        def request(row: dict) -> Iterator[tuple]:
+        def send(request: dict) -> Iterator[tuple]:
             try:
-                answer = _get_patiently(row["url"] or "", dict(row["headers"]), policy, transport)
+                yield None, *_get_patiently(request, policy, transport, read)
             except _REQUEST_FAILURES as failure:
-                yield None, None, f"{type(failure).__name__}: {failure}"
-            else:
-                yield answer.status, read(answer), None
+                yield f"{type(failure).__name__}: {failure}", None, *[None] * len(columns)
 
-        return expand_rows(requests, f"status int, {body}, error string", request)
+        return expand_rows(requests, ", ".join(["error string", "status int", *columns]), send)
 
 
 def _get_patiently(
-    url: str, headers: Mapping[str, str], policy: RequestPolicy, transport: Transport
-) -> Answer:
+    request: dict, policy: RequestPolicy, transport: Transport, read: _Reader
+) -> tuple:
+    """The status of the answer, and what ``read`` makes of it."""
+    url = (request["url"] or "").partition("#")[0]
     # A page must not be able to make an executor read its own disk.
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("not an HTTP URL")
-    get = partial(transport, url.partition("#")[0], headers, policy.timeout_seconds)
-    for failures in range(policy.attempts - 1):
+    for attempt in itertools.count(1):
+        is_last = attempt == policy.attempts
         try:
-            if (answer := get()).status not in TRANSIENT_STATUSES:
-                return answer
+            answer = transport(url, dict(request["headers"]), policy.timeout_seconds)
+            if is_last or answer.status not in TRANSIENT_STATUSES:
+                return answer.status, *read(answer, request)
         except (OSError, HTTPException) as failure:
             # For an unknown host, the resolver has already done the waiting and trying again.
-            if isinstance(getattr(failure, "reason", failure), socket.gaierror):
+            if is_last or isinstance(getattr(failure, "reason", failure), socket.gaierror):
                 raise
-        time.sleep(policy.first_pause_seconds * 2**failures)
-    return get()
+        time.sleep(policy.first_pause_seconds * 2 ** (attempt - 1))
 
 
-def _text(answer: Answer) -> str:
+def _text(answer: Answer, request: dict) -> tuple[str]:
+    content = b"".join(answer.pieces)
     try:
-        return answer.content.decode(answer.charset or "utf-8", errors="replace")
+        return (content.decode(answer.charset or "utf-8", errors="replace"),)
     except LookupError:
-        return answer.content.decode(errors="replace")
+        return (content.decode(errors="replace"),)

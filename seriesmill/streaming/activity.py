@@ -20,7 +20,8 @@ from seriesmill.operators.events import (
     sessions,
 )
 from seriesmill.operators.joins import salted_join
-from seriesmill.sources.tables import Table
+from seriesmill.sources.partitions import by_day_and_feed
+from seriesmill.sources.tables import Partitioning, Table
 from seriesmill.streaming.runner import run_batches
 
 _DAY_KEY = ["event_day", "feed_id"]
@@ -35,8 +36,9 @@ _CHANGES = (
 
 
 def _event_log(events: DataFrame, output: str) -> Table:
-    # Copies of an event agree in time, so looking for them can skip all other times.
-    return Table(events.sparkSession, f"{output}/events", EVENT_ORDER)
+    # Copies of an event agree in time and feed, so they lie in the same partition.
+    partitioning = by_day_and_feed("event_time")
+    return Table(events.sparkSession, f"{output}/events", EVENT_ORDER, partitioning=partitioning)
 
 
 def _spans(rows: DataFrame, since: Column, until: Column) -> DataFrame:
@@ -49,7 +51,7 @@ def _spans_around(events: DataFrame, seconds: int) -> DataFrame:
 
 
 def _events_within(log: Table, spans: DataFrame) -> DataFrame:
-    recent = log.read(where=F.col("event_time") >= spans.agg(F.min("since")).scalar())
+    recent = log.beside(spans.withColumnRenamed("since", "event_time"), onwards=True)
     return salted_join(recent, spans, ["feed_id"]).filter("event_time BETWEEN since AND until")
 
 
@@ -61,7 +63,9 @@ def _add_counts(days: DataFrame) -> DataFrame:
 def track_daily_activity(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep and return the table ``daily_activity``, with one row per feed and UTC day."""
     log, schema = _event_log(events, output), daily_activity(events).schema
-    table = Table(events.sparkSession, f"{output}/daily_activity", _DAY_KEY, schema=schema)
+    by_day = Partitioning(F.unix_date("event_day"), "feed_id", buckets=1)
+    path = f"{output}/daily_activity"
+    table = Table(events.sparkSession, path, _DAY_KEY, schema=schema, partitioning=by_day)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table.merge(daily_activity(log.insert(batch, batch_id)), _add_counts, batch_id)
@@ -74,14 +78,17 @@ def track_sessions(
     events: DataFrame, output: str, gap_seconds: int = PATIENCE_SECONDS, every: str | None = None
 ) -> DataFrame:
     """Keep and return the table ``sessions``, with one row per ingest run of a feed."""
-    log, keys = _event_log(events, output), ["started_at", "feed_id"]
-    table = Table(events.sparkSession, f"{output}/sessions", keys, schema=_SESSIONS)
+    log, keys = _event_log(events, output), ["ended_at", "feed_id"]
+    # A run may have started at any time, but one that ended long before a batch cannot reopen.
+    path, by_end = f"{output}/sessions", by_day_and_feed("ended_at")
+    table = Table(events.sparkSession, path, keys, schema=_SESSIONS, partitioning=by_end)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         affected, reopened = log.insert(batch, batch_id), None
         if batch_id:
             near = _spans_around(affected, gap_seconds)
-            stored = table.read(before=batch_id).join(near, "feed_id")
+            ends = near.withColumnRenamed("since", "ended_at")
+            stored = table.beside(ends, before=batch_id, onwards=True).join(near, "feed_id")
             reopened = materialize(stored.filter("ended_at >= since AND started_at <= until"))
             both = near.union(reopened.select("feed_id", "started_at", "ended_at"))
             affected = _events_within(log, _spans(both, F.col("since"), F.col("until")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.jobs.feed_reports import FeedReports
 from seriesmill.operators.events import EVENT_ORDER, is_arrival
 from seriesmill.sources.buckets import Buckets
+from seriesmill.sources.partitions import by_day_and_feed
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 
@@ -15,7 +16,8 @@ from seriesmill.streaming.runner import run_batches
 def _arrivals(events: DataFrame, output: str) -> tuple[DataFrame, Table]:
     columns = ["event_id", "feed_id", "object_key", "size_bytes", "event_time"]
     stream = events.filter(is_arrival()).select(columns)
-    table = Table(events.sparkSession, f"{output}/arrivals", EVENT_ORDER, schema=stream.schema)
+    path, by_day = f"{output}/arrivals", by_day_and_feed("event_time", buckets=1)
+    table = Table(events.sparkSession, path, EVENT_ORDER, schema=stream.schema, partitioning=by_day)
     return stream, table
 
 
@@ -45,8 +47,8 @@ def refresh_on_arrival(
 ) -> DataFrame:
     """Refresh a feed's reports whenever a population document arrives in its bucket.
 
-    Arrivals in one batch share a run, which reads the inputs anew from ``current_buckets()``.
-    Returns each feed's number of ``triggers`` so far and the id of the latest.
+    Arrivals in one batch share a run, which reads the inputs anew from ``current_buckets()`` and
+    writes one log. Returns each feed's number of ``triggers`` so far and the id of the latest.
     """
     stream, arrivals = _arrivals(events, output)
     schema = _count_triggers(stream).schema
@@ -56,7 +58,7 @@ def refresh_on_arrival(
         new = _count_triggers(arrivals.insert(batch, batch_id))
         triggered = triggers.merge(new, _add_triggers, batch_id)
         if not triggered.isEmpty():
-            reports.refresh(triggered, current_buckets())
+            reports.refresh(triggered, current_buckets(), log_as=f"{batch_id:06d}")
 
     run_batches(stream, refresh, output, every)
     return triggers.read().selectExpr("feed_id", "triggers", "latest.event_id AS last_event_id")

@@ -6,12 +6,13 @@ stream costs no more than any other. Every table is written once per batch id.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.cluster import concurrently
-from seriesmill.operators.cleaning import junk_lines, last_lines, usable_lines
+from seriesmill.operators.cleaning import OBSERVATION_KEY, junk_lines, last_lines, usable_lines
 from seriesmill.operators.reports import best_of_totals, sum_by_year
 from seriesmill.operators.revisions import newest_values
+from seriesmill.sources.partitions import by_id, by_year_and_series
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 
@@ -21,14 +22,15 @@ _NEWEST = (
 )
 _BEST_YEARS = "series_id string, year bigint, value double"
 
-# Releases concern recent years, so with the year first a batch skips most stored files.
-_YEAR_FIRST = ["year", "series_id", "period"]
+
+def _observations(spark: SparkSession, path: str, schema: str | None = None) -> Table:
+    return Table(spark, path, OBSERVATION_KEY, schema=schema, partitioning=by_year_and_series())
 
 
 def track_newest_values(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep and return the table ``newest_values``; junk goes to the table ``junk_lines``."""
     spark = lines.sparkSession
-    table = Table(spark, f"{output}/newest_values", _YEAR_FIRST, schema=_NEWEST)
+    table = _observations(spark, f"{output}/newest_values", _NEWEST)
     quarantine = Table(spark, f"{output}/junk_lines", ["line_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -48,8 +50,8 @@ def track_best_years(lines: DataFrame, output: str, every: str | None = None) ->
     A batch updates its observations, then the totals of their years, then the rank of their series.
     """
     spark = lines.sparkSession
-    values = Table(spark, f"{output}/observations", _YEAR_FIRST)
-    totals = Table(spark, f"{output}/yearly_totals", ["series_id", "year"])
+    values, by_series = _observations(spark, f"{output}/observations"), by_id("series_id")
+    totals = Table(spark, f"{output}/yearly_totals", ["series_id", "year"], partitioning=by_series)
     report = Table(spark, f"{output}/best_year", ["series_id"], schema=_BEST_YEARS)
     last_values = partial(last_lines, columns=["value", "line_id"])
 

@@ -1,49 +1,65 @@
-"""Real changes of the population figures in a stream of API answers."""
+"""Real changes of the population figures in a stream of API answers.
+
+Every stored answer carries a copy of the one before it, and a small table holds each feed's latest.
+So a batch never reads the days before its own earliest answer.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import widened
+from seriesmill.cluster import materialize, widened
 from seriesmill.operators.figures import figure_changes, response_figures
 from seriesmill.operators.joins import salted_join
-from seriesmill.operators.responses import RESPONSE_ORDER, with_previous_response
+from seriesmill.operators.ordering import with_preceding
+from seriesmill.operators.responses import RESPONSE_ORDER, newest_responses
+from seriesmill.sources.partitions import by_day_and_feed, by_id
 from seriesmill.sources.tables import Table
 from seriesmill.streaming.runner import run_batches
 
-_CHANGES = (
-    "response_id bigint, feed_id bigint, previous_response_id bigint, years_added bigint, "
-    "years_removed bigint, years_revised bigint, changed boolean"
+_ANSWER = [*RESPONSE_ORDER, "figures"]
+_ANSWER_SCHEMA = (
+    "fetched_at timestamp, response_id bigint, "
+    "figures array<struct<year bigint, population bigint>>"
 )
+_LATEST_SCHEMA = f"feed_id bigint, {_ANSWER_SCHEMA}"
+_HISTORY_SCHEMA = f"{_LATEST_SCHEMA}, previous struct<{_ANSWER_SCHEMA}>"
+
+
+def _linked(answers: DataFrame) -> DataFrame:
+    return with_preceding(answers, ["feed_id"], RESPONSE_ORDER, F.struct(*_ANSWER), "previous")
 
 
-def _successions_since(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Link every response, from its feed's earliest ``new`` one on, to the one before it."""
+def _relinked(new: DataFrame, history: Table, latest: Table, version: int) -> DataFrame:
+    """Link every answer, from its feed's earliest ``new`` one on, to the one before it."""
     place = F.struct(*RESPONSE_ORDER)
     starts = new.groupBy("feed_id").agg(F.min(place).alias("since"))
-    placed = salted_join(known.select("feed_id", *RESPONSE_ORDER), starts, ["feed_id"])
-    is_affected = place >= F.col("since")
-    before = placed.filter(~is_affected).groupBy("feed_id", "since").agg(F.max(place).alias("last"))
-    chain = placed.filter(is_affected).unionByName(before.select("feed_id", "since", "last.*"))
-    return with_previous_response(chain).filter(is_affected)
+
+    def since_start(answers: DataFrame) -> DataFrame:
+        return salted_join(answers, starts, ["feed_id"]).filter(place >= F.col("since"))
+
+    overtaken = since_start(history.beside(new, version, onwards=True))
+    both = F.array_compact(F.array(F.struct(*_ANSWER), "previous"))
+    known = overtaken.select("feed_id", F.inline(both)).union(latest.matching(new, before=version))
+    return since_start(_linked(new.unionByName(known).distinct())).drop("since")
 
 
 def track_figure_changes(responses: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep and return the table ``figure_changes``, with one row per accepted response.
+    """Keep the table ``answers``, and return what each accepted answer changed.
 
-    A response that comes late is put in its place, and the one after it is compared again.
+    An answer that comes late is put in its place, and the one after it is compared again.
     """
-    spark = responses.sparkSession
-    figures = Table(spark, f"{output}/figures", ["response_id"])
-    changes = Table(spark, f"{output}/figure_changes", ["response_id"], schema=_CHANGES)
+    spark, by_day = responses.sparkSession, by_day_and_feed("fetched_at")
+    history = Table(
+        spark, f"{output}/answers", ["response_id"], schema=_HISTORY_SCHEMA, partitioning=by_day
+    )
+    latest = Table(
+        spark, f"{output}/latest", ["feed_id"], schema=_LATEST_SCHEMA, partitioning=by_id("feed_id")
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = figures.upsert(response_figures(widened(batch, "response_id")), batch_id)
-        known = figures.read()
-        if batch_id:
-            successions = _successions_since(known, new)
-        else:
-            successions = with_previous_response(new.drop("figures"))
-        changes.upsert(figure_changes(successions, known), batch_id)
+        new = materialize(response_figures(widened(batch, "response_id")))
+        linked = _relinked(new, history, latest, batch_id) if batch_id else _linked(new)
+        latest.upsert(newest_responses(history.upsert(linked, batch_id).drop("previous")), batch_id)
 
     run_batches(responses, update, output, every)
-    return changes.read()
+    return figure_changes(history.read())

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from seriesmill.cluster import temporary_scratch
+
 
 def run_batches(
     stream: DataFrame,
@@ -16,9 +18,15 @@ def run_batches(
     Returns once the input that is there has been processed, unless ``every`` names an interval such
     as "1 minute". The checkpoint lies in ``output`` beside the job's tables, because the two only
     make sense together. A later call with the same folder resumes where this one stopped.
+    A batch's intermediate results are removed as soon as it is over.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -94,14 +94,23 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def forget_commit(output: Path, batch_id: int) -> None:
+    """Put a checkpoint into the state of a stop just before the batch was marked as done."""
+    for marker in (str(batch_id), f".{batch_id}.crc"):
+        (output / "checkpoint" / "commits" / marker).unlink()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

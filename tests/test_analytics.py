@@ -4,6 +4,7 @@ import json
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from seriesmill.jobs.merges import PopulationTable, ReleaseTable
 from seriesmill.jobs.quarantine import JunkError, OnJunk
 from seriesmill.operators.cleaning import SERIES_COLUMNS, Profile, lenient_series, strict_series
 from seriesmill.operators.reports import ReportSettings
+from seriesmill.operators.series_files import file_lines
+from seriesmill.operators.text_files import from_contents
+from seriesmill.plans.reports import analytics_strict
+from seriesmill.plans.series_files import scan_tsv
 from seriesmill.sources.files import (
     read_json_records,
     read_population_document,
@@ -22,8 +27,8 @@ from seriesmill.sources.files import (
     write_series_file,
 )
 from seriesmill.sources.tables import Table
-from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.awkward_rows import AWKWARD_ROWS, HEADER
+from tests.support import assert_same_rows, at, frame, rows_of, settings, write_dataset
 
 SERIES_FILE = """\
  Series_ID   |year|period|   value|footnote_codes
@@ -114,7 +119,7 @@ def test_cleaning_needs_all_five_columns(lines, clean):
     ("read", "text", "complaint"),
     [
         (read_series_file, "series_id\tyear\tperiod\tvalue\n", "footnote_codes"),
-        (read_series_file, "year\t Year\n", "several columns"),
+        (read_series_file, "Year\t" + SERIES_FILE, "repeated columns"),
         (read_population_document, '{"data": []} x', "invalid json"),
         (read_population_document, "", "empty file"),
         (read_population_document, '{"rows": []}', "no data array"),
@@ -139,18 +144,47 @@ def test_lines_are_numbered_whatever_the_file_is_called(spark, tmp_path):
     assert line_ids.dropna().distinct().count() == SERIES_FILE.count("\n") - 1
 
 
+def test_paths_are_read_as_buckets_are(spark, tmp_path):
+    # Made-up damage: a stray opening quote, a lone CR, and a line of blanks and tabs.
+    content = HEADER + b'"A\t2013\tQ01\t1\t\nB\rC\t2013\tQ01\t2\t\n \t \t\nD\t2013\tQ01\t3\n'
+    (tmp_path / "file").write_bytes(content)
+    from_path = read_series_file(spark, f"{tmp_path}/file")
+    in_bucket = file_lines(from_contents(frame(spark, [(content,)], "content binary")))
+    assert_same_rows(from_path, in_bucket)
+    assert_same_rows(from_path.select("series_id"), zip(['"A', "B\rC", " ", "D"]))
+
+    (tmp_path / "file").write_bytes(content + b"caf\xe9")
+    with pytest.raises(ValueError, match="not UTF-8"):
+        read_series_file(spark, f"{tmp_path}/file")
+
+
+def test_files_of_one_name_follow_the_order_of_their_folders(spark, tmp_path):
+    for number in (9, 10, 8):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/file").write_bytes(HEADER + b"A\t2013\tQ01\t%d\t" % number)
+    lines = read_series_file(spark, f"{tmp_path}/*/file")
+    assert lines.select("line_id").distinct().count() == 3
+    assert rows_of(strict_series(lines)) == [("A", 2013, "Q01", 10.0)]
+
+
+def test_staging_changes_no_id_and_loses_no_line(spark, tmp_path):
+    ids = ["a\nb", "a\u2028b", "a\rb", "a\u2029b", "a%0Ab", "a%250Ab", 'a"\tb', "a\\", "#", "\0"]
+    cells = [(name, "2013", "Q01", "1", None) for name in ids] + [(" ",) * 5, (None,) * 5]
+    lines = [(number, at(), *row) for number, row in enumerate(cells, 1)]
+    dataset = write_dataset(tmp_path, observations=lines)
+    assert_same_rows(scan_tsv(spark, dataset), [(row[0], *row[2:]) for row in lines])
+    best = analytics_strict(spark, dataset).filter("report = 'best_year'")
+    assert_same_rows(best.select("series_id"), zip(ids))
+
+
 def test_line_order_survives_many_files_and_splits(spark, tmp_path):
     cells = "'A' AS series_id", "'2013' AS year", "'Q01' AS period", "'' AS footnote_codes"
     numbered = spark.range(3000).selectExpr("id AS line_id", "string(id) AS value", *cells)
-    small_pieces = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "2500",
-        "spark.sql.files.openCostInBytes": "0",
-    }
+    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, small_pieces):
         write_series_file(numbered.repartition(5), f"{tmp_path}/file")
-        read = read_series_file(spark, f"{tmp_path}/file")
-        assert read.rdd.getNumPartitions() > len(read.inputFiles()) > 1
+        read = read_series_file(spark, f"{tmp_path}/file", block_bytes=2500)
+        assert sum(part.stat().st_size > 2500 for part in tmp_path.glob("file/part-*")) > 1
         assert [int(row.value) for row in read.orderBy("line_id").collect()] == list(range(3000))
 
 
@@ -165,6 +199,14 @@ def test_exports_replace_earlier_ones_and_refuse_unknown_columns(spark, lines, t
             export(series, str(tmp_path), **unknown)
 
 
+def test_other_tools_find_and_read_only_the_last_export(spark, tmp_path):
+    export(spark.range(3), str(tmp_path))
+    folder = export(spark.range(3, 6), str(tmp_path))["parquet"].folder
+    assert_same_rows(spark.read.parquet(folder), zip([3, 4, 5]))
+    noted = tmp_path / "parquet" / (tmp_path / "parquet/_CURRENT").read_text()
+    assert_same_rows(pq.read_table(noted), zip([3, 4, 5]))
+
+
 def test_one_year_of_totals_can_be_read_alone(spark, lines, tmp_path):
     publish_yearly_totals(strict_series(lines), str(tmp_path))
     [folder] = tmp_path.glob("*/year=2010")

@@ -3,6 +3,7 @@
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from seriesmill.operators.series_files import file_lines, file_problems
@@ -76,6 +77,18 @@ def test_files_read_the_same_in_ranges_in_runs_of_lines_and_whole(spark, tmp_pat
         assert_same_rows(file_problems(files), file_problems(whole))
 
 
+def test_a_file_replaced_between_the_two_passes_fails_the_read(spark, tmp_path):
+    def version(header: bytes):
+        return frame(spark, [(1, "file", header + b"A\t2013\tQ01\t7\t\n")], OBJECTS)
+
+    store = BucketStore(spark, str(tmp_path))
+    store.write(version(HEADER))
+    opened = store.open_text(store.list_objects())
+    store.write(version(b"series_id\tvalue\tperiod\tyear\tfootnote_codes\n"))
+    with pytest.raises(PythonException, match="was replaced while it was being read"):
+        file_lines(opened).collect()
+
+
 def test_a_large_file_is_parsed_by_several_tasks(spark, tmp_path):
     objects = frame(spark, [(1, "big", HEADER + b"A\t2013\tQ01\t1\t\n" * 5000)], OBJECTS)
     store = BucketStore(spark, str(tmp_path), block_bytes=2000)

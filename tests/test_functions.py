@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from seriesmill.functions.calendar import quarter_number, quarter_period, quarter_year, utc_date
 from seriesmill.functions.cells import is_missing, to_number, to_year, trimmed
 from seriesmill.functions.delimited import first_line, split_cells, split_lines
-from seriesmill.functions.documents import compact_json, member, parse_document
+from seriesmill.functions.documents import compact_json, is_valid_json, member, parse_document
 from seriesmill.functions.markup import anchor_hrefs, decode_entities
 from seriesmill.functions.urls import resolve
+from seriesmill.operators.records import record_leaves
 from tests import by_hand
 from tests.support import at, frame, rows_of
 
@@ -116,7 +117,8 @@ def test_entities_are_decoded_once_and_query_names_are_kept(spark):
         "&uuml;&#47;&#x2F;&#128;": "ü//€",
         "?a=1&copy=2&notes&nope;&": "?a=1&copy=2&notes&nope;&",
         "&copy": "©",
-        "&#" + "9" * 5000: "&#" + "9" * 5000,
+        "&#" + "9" * 5000: "\ufffd",
+        "&#" + "0" * 5000 + "65;": "A",
         "": "",
     }
     assert apply(spark, decode_entities, cases) == cases
@@ -145,6 +147,26 @@ def test_valid_json_is_exactly_one_value(spark):
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
+def test_depth_never_changes_the_verdict_on_json(spark):
+    inner = random_texts([*"[]{},: 1", '"a"', '"a":', "null", "[1]", '{"b":2}'], 5, size=400)
+    shallow = apply(spark, is_valid_json, [f"[[[[[[{text}]]]]]]" for text in inner])
+    deepened = apply(
+        spark,
+        lambda text: is_valid_json(F.concat(F.lit("[" * 15_000), text, F.lit("]" * 15_000))),
+        shallow,
+    )
+    assert deepened == shallow and 10 < sum(shallow.values()) < len(shallow)
+
+
+def test_records_are_flattened_at_any_depth(spark):
+    for depth in (5_000, 50_000):
+        nested = '{"a": ' * depth + "1.50" + "}" * depth
+        body = f'{{"data": [{{"x": {{}}, "y": [], "y": "last"}}, 7, {nested}]}}'
+        leaves = record_leaves(frame(spark, [(1, 1, at(), 200, body)], "api_responses"))
+        deepest = (1, 2, ".".join("a" * depth), "number", None, 1.5)
+        assert rows_of(leaves) == [(1, 0, "y", "string", "last", None), deepest]
+
+
 def test_the_last_member_of_a_name_counts(spark):
     cases = {
         '{"data": [{"Year": 1, "year": 2, "Year": 3}]}': "3",

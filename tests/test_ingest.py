@@ -1,8 +1,10 @@
 """Mirroring, landing and the daily chain against a pretended web; all contacts are made up."""
 
 import io
+import itertools
 import json
 import socket
+from datetime import timedelta
 from http.client import HTTPResponse
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +14,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from seriesmill.cli import main
 from seriesmill.jobs.daily_chain import report_on_arrivals, run_daily_chain
-from seriesmill.jobs.ingest import NOTICES_TABLE, ingest_feeds
-from seriesmill.jobs.landing import land_validated
+from seriesmill.jobs.housekeeping import publish_expirable
+from seriesmill.jobs.ingest import ingest_feeds
+from seriesmill.jobs.landing import NOTICES_TABLE, land_validated
 from seriesmill.jobs.mirror import download, mirror_feeds
 from seriesmill.plans.ingest import live_ingest
 from seriesmill.sources.buckets import BucketStore
@@ -22,7 +26,16 @@ from seriesmill.sources.datasets import load
 from seriesmill.sources.tables import Table
 from seriesmill.sources.web import Answer, LiveWeb, RequestPolicy, http_get
 from tests.awkward_rows import HEADER, SITE
-from tests.support import assert_same_rows, at, frame, rows_of, write_dataset
+from tests.support import (
+    assert_same_rows,
+    at,
+    forget_commit,
+    frame,
+    rows_of,
+    settings,
+    write_dataset,
+    write_table,
+)
 
 POLICY = RequestPolicy("Data team (team@corp.example)", 2, first_pause_seconds=0)
 SITE_CONTENT = {
@@ -44,12 +57,16 @@ def pretended_web(content: dict[str, bytes]) -> LiveWeb:
     def answer(url, headers, timeout):
         body = content.get(url.removeprefix(site))
         if headers["User-Agent"] != user_agent:
-            return Answer(403, b"who are you?")
-        return Answer(404, b"not here") if body is None else Answer(200, body)
+            return Answer(403, [b"who are you?"])
+        return Answer(404, [b"not here"]) if body is None else Answer(200, [body[:2], body[2:]])
 
     return LiveWeb(POLICY, answer)
 
 
+def local(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def files_in(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.glob("[0-9]*/*")}
 
@@ -97,17 +114,42 @@ def test_a_task_lost_between_two_requests_leaves_no_gap_and_no_copy(spark, tmp_p
         requested.append(url)
         if len(requested) == 3 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
-        return Answer(200, url.encode())
+        return Answer(200, [url.encode()])
 
     urls = [f"{SITE}{name}" for name in range(20)]
     staged = download(frame(spark, zip(urls), "url string"), LiveWeb(POLICY, answer), str(tmp_path))
-    assert_same_rows(staged.select("url", "content"), [(url, url.encode()) for url in urls])
+    bodies = [(row.url, local(row.staged_path).read_bytes()) for row in staged.collect()]
+    assert_same_rows(bodies, [(url, url.encode()) for url in urls])
 
 
 def test_only_new_and_changed_bytes_are_staged(spark, run, tmp_path):
     run(mirror_feeds)
-    staged = Table(spark, f"{tmp_path}/output/downloads").read().dropna(subset=["content"])
+    staged = Table(spark, f"{tmp_path}/output/downloads").read().dropna(subset=["staged_path"])
     assert_same_rows(staged.select("object_key"), zip(["pr.data.0.Current", "edited", "fine"]))
+    assert "binary" not in dict(staged.dtypes).values()
+    assert not any((tmp_path / "buckets/_incoming").iterdir())
+
+
+def test_a_file_larger_than_a_gibibyte_is_streamed(spark, tmp_path):
+    web = LiveWeb(POLICY, lambda *_: Answer(200, itertools.repeat(bytes(1 << 20), 1025)))
+    with BucketStore(spark, str(tmp_path)).staging() as staging:
+        [file] = web.files(frame(spark, [(SITE,)], "url string"), staging).collect()
+        assert file.size_bytes == local(file.staged_path).stat().st_size == 1025 << 20
+
+
+def test_a_body_that_breaks_off_is_fetched_again_and_leaves_no_part(spark, tmp_path):
+    calls = []
+
+    def pieces():
+        calls.append("call")
+        yield b"first, "
+        if len(calls) == 1:
+            raise ConnectionResetError
+        yield b"second"
+
+    web = LiveWeb(POLICY, lambda *_: Answer(200, pieces()))
+    assert web.files(frame(spark, [(SITE,)], "url string"), str(tmp_path)).first().error is None
+    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"first, second"]
 
 
 def test_reports_follow_arrivals_and_nothing_else(spark, run, root, tmp_path):
@@ -129,6 +171,54 @@ def test_reports_follow_arrivals_and_nothing_else(spark, run, root, tmp_path):
     assert load(spark, output, NOTICES_TABLE).select("event_id").distinct().count() == 2
 
 
+def test_a_landing_alone_triggers_reports_and_one_log(spark, root, tmp_path):
+    (root / "1/pr.data.0.Current").write_bytes(HEADER + b"PRS30006032\t2013\tQ01\t1.5\t\n")
+    answers = [(feed, feed, at(), 200, SITE_CONTENT["api/1"].decode()) for feed in (1, 2)]
+    feeds = [(feed, "b", SITE, SITE) for feed in (1, 2)]
+    dataset = write_dataset(tmp_path / "input", feeds=feeds, api_responses=answers)
+    folders = ["--buckets", str(root), "--output", f"{tmp_path}/output"]
+    main(["land", *folders, "--dataset", dataset, "--user-agent", "tests", "--recorded"])
+    main(["watch", *folders])
+    forget_commit(tmp_path / "output/reports", 0)
+    main(["watch", *folders])
+    parts = sorted(tmp_path.glob("output/reports/log/*/*/part-*"))
+    assert "".join(part.read_text(encoding="utf-8") for part in parts).splitlines() == [
+        "Feed 1: analytics complete",
+        "   • Population: mean=5.000, standard deviation=null",
+        "   • Series with a best year: 1",
+        "   • PRS30006032: 2013 → 1.500",
+        "   • Year 2013: value=1.500, population=5",
+        "Feed 2: failed, pr.data.0.Current: absent",
+    ]
+
+
+def test_a_watcher_takes_the_stores_notifications_and_other_keys(spark, root, tmp_path):
+    (root / "1/series").write_bytes(SITE_CONTENT["1/pr.data.0.Current"])
+    (root / "1/us-population.json").write_bytes(SITE_CONTENT["api/1"])
+    notice = (7, 1, "us-population.json", "created", 1, at(), at())
+    write_table(tmp_path / "queue/first.parquet", "object_events", [notice])
+    keys = ["--series-key", "series", "--population-key", "us-population.json"]
+    folders = ["--buckets", str(root), "--output", f"{tmp_path}/output"]
+    main(["watch", *folders, "--notifications", f"{tmp_path}/queue", *keys])
+    best_years = Table(spark, f"{tmp_path}/output/reports/best_year").read()
+    assert rows_of(best_years) == [(1, "A", 2014, 2.0)]
+
+
+def test_nothing_current_is_listed_as_expirable(spark, run, root, tmp_path):
+    store, output = BucketStore(spark, str(root)), tmp_path / "output"
+    for _ in range(2):
+        reports = run(run_daily_chain)
+    recent = publish_expirable(store, str(output)).collect()
+    assert {row.kind for row in recent} == {"retired objects", "superseded version"}
+
+    listed = publish_expirable(store, str(output), idle_for=timedelta()).collect()
+    assert "scratch" in {row.kind for row in listed}
+    tables = [Table(spark, str(note.parent)).read() for note in output.glob("*/_CURRENT")]
+    current = [local(file) for table in (*reports, *tables) for file in table.inputFiles()]
+    current += [root / key for key in files_in(root)]
+    assert not [row for row in listed for file in current if file.is_relative_to(local(row.folder))]
+
+
 def test_rejected_answers_are_quarantined_and_change_nothing(spark, root, tmp_path):
     (root / "2/population.json").write_bytes(b"earlier")
     answers = [(1, 1, at(1), 200, '{ "a": 1 }'), (2, 1, at(2), 500, "{}"), (3, 2, at(1), 200, "{")]
@@ -140,7 +230,7 @@ def test_rejected_answers_are_quarantined_and_change_nothing(spark, root, tmp_pa
     assert_same_rows(rejected, [("{}", "http error"), ("{", "invalid json")])
 
 
-def test_requests_are_retried_only_where_that_can_help(spark):
+def test_requests_are_retried_only_where_that_can_help(spark, tmp_path):
     calls = {}
 
     def answer(url, headers, timeout):
@@ -149,28 +239,32 @@ def test_requests_are_retried_only_where_that_can_help(spark):
             raise ConnectionResetError(f"try {calls[url]}")
         if url.endswith("unknown"):
             raise URLError(socket.gaierror(f"try {calls[url]}"))
-        return Answer(int(url[-3:]) if calls[url] < 3 else 200, b"body")
+        return Answer(int(url[-3:]) if calls[url] < 3 else 200, [b"body"])
 
     urls = [f"{SITE}{name}" for name in ("503#part", "404", "reset", "unknown")] + ["file:///x"]
-    answers = LiveWeb(POLICY, answer).files(frame(spark, zip(urls), "url string"))
+    answers = LiveWeb(POLICY, answer).files(frame(spark, zip(urls), "url string"), str(tmp_path))
     expected = [
-        (200, b"body", None),
+        (200, 4, None),
         (404, None, "status 404"),
         (None, None, "ConnectionResetError: try 3"),
         (None, None, "URLError: <urlopen error try 1>"),
         (None, None, "ValueError: not an HTTP URL"),
     ]
-    assert_same_rows(answers.select("status", "content", "error"), expected)
+    assert_same_rows(answers.select("status", "size_bytes", "error"), expected)
 
 
-def test_no_more_tasks_send_requests_than_the_policy_allows(spark):
-    requests = spark.range(40, numPartitions=8).select(F.lit(f"{SITE}1/kept").alias("url"))
-    answers = pretended_web(SITE_CONTENT).files(requests)
-    assert answers.select(F.spark_partition_id()).distinct().count() == 2
+def test_no_more_tasks_send_requests_than_the_policy_allows(spark, tmp_path):
+    url = F.format_string("https://host%d.example/%d", F.col("id") % 20, "id")
+    web = LiveWeb(RequestPolicy("tests", 12, max_requests_per_host=2), lambda *_: Answer(404, []))
+    answers = web.files(spark.range(400, numPartitions=8).select(url.alias("url")), str(tmp_path))
+    sent = answers.selectExpr("parse_url(url, 'HOST') AS host", "spark_partition_id() AS task")
+    sent = sent.toPandas()
+    assert sent.groupby("host").task.nunique().max() == 2
+    assert 8 < sent.task.nunique() <= 12
 
 
 def test_pages_are_decoded_by_their_declared_charset(spark):
-    web = LiveWeb(POLICY, lambda url, *_: Answer(200, b"caf\xe9", url.rpartition("/")[2]))
+    web = LiveWeb(POLICY, lambda url, *_: Answer(200, [b"caf\xe9"], url.rpartition("/")[2]))
     requests = frame(spark, [(f"{SITE}latin-1",), (f"{SITE}nonsense",)], "url string")
     assert_same_rows(web.pages(requests).select("html"), [("café",), ("caf\ufffd",)])
 
@@ -185,19 +279,36 @@ def test_http_requests_carry_the_headers_and_an_ascii_url(monkeypatch):
     assert sent.value.reason == (f"{SITE}%C3%BC%20b%20?a=1&b", [("User-agent", "me")], 5)
 
 
-def test_cut_and_oversized_answers_are_never_taken_for_data(monkeypatch):
-    def get(stated_length: int, max_bytes: int) -> Answer:
+def test_cut_answers_are_never_taken_for_data(monkeypatch):
+    def get(stated_length: int) -> bytes:
         wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\nbody" % stated_length)
         response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
         response.begin()
         monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: response)
-        return http_get(SITE, {}, 5, max_bytes)
+        return b"".join(http_get(SITE, {}, 5).pieces)
 
-    assert get(4, max_bytes=4) == Answer(200, b"body")
+    assert get(4) == b"body"
     with pytest.raises(ConnectionError, match="broke off"):
-        get(5, max_bytes=9)
-    with pytest.raises(ValueError, match="larger than 3"):
-        get(4, max_bytes=3)
+        get(5)
+
+
+def test_live_ingest_fills_the_buckets_and_says_why_an_api_failed(spark, root, tmp_path):
+    serve = pretended_web(SITE_CONTENT | {"2/dead": b""}).transport
+
+    def transport(url, headers, timeout):
+        if url.endswith("api/2"):
+            raise URLError(socket.gaierror("unknown host"))
+        return serve(url, headers, timeout)
+
+    feeds = [(feed, "b", f"{SITE}{feed}/", f"{SITE}api/{feed}") for feed in (1, 2)]
+    chosen = {"userAgent": POLICY.user_agent, "bucketRoot": str(root), "maxRequestsPerHost": "1"}
+    with settings(spark, {f"spark.seriesmill.{name}": value for name, value in chosen.items()}):
+        report = live_ingest(spark, write_dataset(tmp_path / "input", feeds=feeds), transport)
+    assert_same_rows(
+        report.select("feed_id", "status", "reason"),
+        [(1, "ingest complete", None), (2, "api failed", "URLError: <urlopen error unknown host>")],
+    )
+    assert files_in(root).items() >= {"1/edited": b"new", "2/fine": b"fine", "2/dead": b""}.items()
 
 
 def test_live_ingest_reports_a_feed_it_cannot_reach(spark, tmp_path):

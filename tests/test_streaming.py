@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seriesmill.jobs.feed_reports import FeedReports
+from seriesmill.jobs.merges import ReleaseTable
 from seriesmill.plans import streams
 from seriesmill.sources.buckets import BucketSnapshot
 from seriesmill.sources.datasets import load_stream
@@ -20,7 +21,16 @@ from seriesmill.streaming.arrivals import record_arrivals, refresh_on_arrival
 from seriesmill.streaming.observations import track_best_years, track_newest_values
 from seriesmill.streaming.population import track_figure_changes
 from tests.awkward_rows import HEADER
-from tests.support import assert_same_rows, at, frame, read_dataset, rows_of, run_sql, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    forget_commit,
+    frame,
+    read_dataset,
+    rows_of,
+    run_sql,
+    write_table,
+)
 
 JOBS = [
     (record_arrivals, "object_events", streams.STREAM_ARRIVALS_SQL),
@@ -45,12 +55,6 @@ def deliver(spark, tmp_path):
     return add
 
 
-def forget_commit(output: Path, batch_id: int) -> None:
-    """Put a checkpoint into the state of a stop just before the batch was marked as done."""
-    for marker in (str(batch_id), f".{batch_id}.crc"):
-        (output / "checkpoint" / "commits" / marker).unlink()
-
-
 def event(event_id: int, seconds: float, key: str = "population.json") -> tuple:
     return event_id, 1, key, "created", 1, at(seconds), at(seconds)
 
@@ -65,6 +69,53 @@ def test_shuffled_batches_with_a_replay(mixed_dataset, deliver, tmp_path, job, t
     assert_same_rows(job(deliver(table, rows[2::3]), str(output)), run_sql(tmp_path, sql))
 
 
+def share_of_files_opened(folder: Path, action) -> float:
+    files = list(folder.rglob("*.parquet"))
+    for file in files:
+        os.utime(file, (0, file.stat().st_mtime))
+    action()
+    share = sum(file.stat().st_atime > 0 for file in files) / len(files)
+    if files[0].read_bytes() and not files[0].stat().st_atime:
+        pytest.skip("this file system does not record when a file is read")
+    return share
+
+
+def small_batch(table: str, rows: list[tuple]) -> list[tuple]:
+    """Two revisions that lie decades apart, or one more entry at the end of a log."""
+    if table == "observations":
+        years = enumerate(["1995", "2023"], 10**10)
+        return [(line_id, at(), "PRS30006032", year, "Q01", "1", None) for line_id, year in years]
+    if table == "api_responses":
+        return [(10**10, *max(rows, key=lambda row: row[2])[1:3], 200, "{}")]
+    return [(10**10, *max(rows, key=lambda row: row[5])[1:])]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (track_newest_values, "observations"),
+        (track_best_years, "observations"),
+        (track_sessions, "object_events"),
+        (track_figure_changes, "api_responses"),
+    ],
+)
+def test_a_small_batch_opens_few_stored_files(spark, mixed_dataset, deliver, tmp_path, job, table):
+    rows, output = read_dataset(mixed_dataset)[table], tmp_path / "output"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
+    job(deliver(table, rows), str(output))
+    batch = deliver(table, small_batch(table, rows))
+    assert 0 < share_of_files_opened(output, lambda: job(batch, str(output))) < 0.05
+    assert set(shared.iterdir()) == scratch_before
+
+
+def test_a_small_merge_opens_few_stored_files(spark, mixed_dataset, tmp_path):
+    rows, table = read_dataset(mixed_dataset)["observations"], ReleaseTable(spark, str(tmp_path))
+    table.merge(frame(spark, rows, "observations"))
+    batch = frame(spark, small_batch("observations", rows), "observations")
+    assert 0 < share_of_files_opened(tmp_path, lambda: table.merge(batch)) < 0.05
+
+
 def test_a_late_event_joins_two_sessions_and_leaves_the_others(deliver, tmp_path):
     early = [event(1, -5000), event(2, -300), event(3, 0), event(4, 600), event(5, 900, "other")]
     assert track_sessions(deliver("object_events", early), f"{tmp_path}/output").count() == 3
