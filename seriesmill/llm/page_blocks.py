@@ -8,8 +8,8 @@ from dataclasses import dataclass
 # Elements that start a new block. Any other tag is inline and leaves its text in the running block.
 BLOCK_TAGS = (
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav noscript ol option "
-    "p pre section select summary table td th tr ul"
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre "
+    "section select summary table td th tr ul"
 ).split()
 
 # What authors commonly write in class, id and role attributes, by the part that it hints at.
@@ -39,13 +39,14 @@ _CLOSED_BY = {tag: {"p", "option", *_CLOSES.get(tag, "").split()} for tag in BLO
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|(script|style|title|textarea|template|iframe|svg)(?=[\s/>]){_ATTRIBUTES}"
+    rf"|(script|noscript|style|title|textarea|template|iframe|svg)(?=[\s/>]){_ATTRIBUTES}"
     r"(?:(?<=/)>|>.*?(?:</\1(?=[\s/>])[^>]*>|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HIDING = re.compile(r"\shidden(?![\w-])|display:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -79,6 +80,7 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     path = parent.path | BIT[tag]
     if attributes:
         words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
+        words += ["notice"] * bool(_HIDING.search(attributes))
         if hints := sum({_HINT_OF.get(word.lower(), 0) for word in words}):
             path = path & ~_NEAREST_HINTS | hints | hints << len(HINTS)
     return Element(tag, parent, path, parent.depth + 1)

@@ -27,6 +27,11 @@ _PHRASES = {
     "comments": ["Comments", "Leave a reply", "Reply", "says:", "wrote:", "2 days ago"],
     "extras": ["Share this", "Posted by", "Tags:", "Published on", "Follow us"],
 }
+_MISLEADING_WRAPPERS = [
+    '<div class="with-sidebar">{}</div>',
+    '<div class="fixed-header">{}</div>',
+    "<form>{}</form>",
+]
 
 # Marks the article's text in a composed page until its blocks have been labelled.
 _MARK = "\ue000"
@@ -80,8 +85,12 @@ class Layout:
     def _box(self, part: str, inner: str, tag: str | None = None) -> str:
         if not (self._maybe(self._use_of_tags) and (tag := tag or _TAG_OF.get(part))):
             tag = self._random.choice(["div"] * 7 + ["section"])
-        name = self._random.choice(HINTS[part].split()) if self._maybe(self._use_of_names) else ""
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        if inner.startswith("<span>") and inner.count("<") == 2 and self._maybe(0.4):
+            tag = "p"
+        names = HINTS[part].split() if self._maybe(self._use_of_names) else [""]
+        # Such as "post author-42" or "comment-body": a second name that hints at something else.
+        other = self._maybe(0.06) * ("author" if part == "content" else "content")
+        return f'<{tag} class="{self._random.choice(names)} {other}">{inner}</{tag}>'
 
     def _links(self, most_words: int) -> str:
         item, around = self._random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}")])
@@ -109,7 +118,7 @@ class Layout:
             return self._comments()
         heading = self._tagged("h2 h3 h4 div", 1, 4, part) * self._maybe(0.5)
         prose = self._several(1, 2, lambda: self._tagged("p p span div", 4, 70, part))
-        button = self._tagged("button a label", 1, 3, part)
+        button = self._tagged("button button a a label option", 1, 3, part)
         choices = {
             "menu": lambda: [self._links(3)],
             "header": lambda: [self._tagged("h1 div p a", 1, 9) + x for x in ("", self._links(2))],
@@ -129,10 +138,12 @@ class Layout:
         return "".join(present)
 
     def _interruption(self) -> str:
-        """Something foreign amid the article, which its name or its links give away."""
+        """Something foreign amid the article, which its tag, its name or its links give away."""
         part = self._random.choice(["advert", "advert", "sidebar", "form", "extras", "notice"])
-        if self._maybe(0.3):
+        if self._maybe(0.25):
             return self._box(part, self._links(8))
+        if part in _TAG_OF and self._maybe(0.5):
+            return f"<{_TAG_OF[part]}>{self._tagged('p span', 4, 70, part)}</{_TAG_OF[part]}>"
         usual, self._use_of_names = self._use_of_names, 1
         interruption, self._use_of_names = self._part(part), usual
         return interruption
@@ -163,6 +174,8 @@ class Layout:
 
     def _article(self) -> str:
         def run() -> str:
+            if self._maybe(0.06):
+                return self._several(1, 12, lambda: self._text(12, 120, "content") + "<br><br>")
             opening = self._tagged(self._paragraph, 1 if self._maybe(0.2) else 12, 120, "content")
             return opening + self._several(1, 14, self._passage) * self._maybe(0.9)
 
@@ -187,8 +200,8 @@ class Layout:
         top = self._parts(notice=0.25, header=0.6, menu=0.7, advert=0.3, form=0.1)
         bottom = self._parts(form=0.15, footer=0.9, notice=0.2)
         page = top + self._nested("".join(columns), 0.3) + bottom
-        if self._maybe(0.1):
-            page = self._box(self._random.choice(["sidebar", "form", "header"]), page, "div")
+        if self._maybe(0.12):
+            page = self._random.choice(_MISLEADING_WRAPPERS).format(page)
         return self._nested(page, 0.2)
 
     def labelled_blocks(self) -> tuple[list[Block], list[float]]:

@@ -33,6 +33,10 @@ LAYOUTS = [
     "<div class='has-sidebar'><nav><a>{x}</a></nav><article><header><h1>{T}</h1></header><p>{A}</p>"
     "<h2>{T}</h2><p>{A}</p><blockquote>{A}</blockquote></article><aside>{X}</aside></div>",
     "<p>{A}</p>",
+    "<nav><a>{x}</a></nav><div role=main><h1>{T}</h1>{A}<br><br>{A}<br><br>{A}</div>"
+    "<noscript>{X}</noscript><div class=footer>{X}</div>",
+    "<div><ul><li><a>{x}</a><li><a>{x}</a></ul></div><div><p>{X}</p></div><div><h1>{T}</h1><p>{A}"
+    "<p>{A}<p>{A}<p>{A}</div><div><h3>{x}</h3><p>{X}</p><p>{X}</p></div><div><p>{X}</p></div>",
 ]
 
 
