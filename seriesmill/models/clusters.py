@@ -2,14 +2,22 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize_and_count
+from seriesmill.cluster import materialize, materialize_and_count
 from seriesmill.functions.calendar import QUARTERS
 from seriesmill.models.shapes import standardized, total
 from seriesmill.operators.quarters import unbroken_histories
 
+# Iterations go on until at most this share of the series is nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.05
+
+
+def _distance_from(mean: list[float] | None) -> Column:
+    point = F.lit(mean).cast("array<double>")
+    return F.sqrt(total(F.zip_with("shape", point, lambda own, common: (own - common) ** 2)))
+
 
 def cluster_shapes(
     series: DataFrame,
@@ -32,10 +40,13 @@ def cluster_shapes(
 
     # The fitted centres are one step older than the final assignment, so take the means anew.
     quarters = range(len(QUARTERS) * (last_year - first_year + 1))
-    mean = F.array(*[F.avg(F.col("shape")[quarter]) for quarter in quarters])
-    means = members.groupBy("cluster_id").agg(mean.alias("mean"))
-    squares = F.zip_with("shape", "mean", lambda own, common: (own - common) ** 2)
-    # There is at most one mean per cluster, whatever the number of series.
-    return members.join(F.broadcast(means), "cluster_id").select(
-        "series_id", "cluster_id", F.sqrt(total(squares)).alias("distance")
-    )
+    mean_shape = F.array(*[F.avg(F.col("shape")[quarter]) for quarter in quarters])
+    distance, nearest = F.get("distances", "cluster_id"), F.array_min("distances")
+    while True:
+        means = dict(members.groupBy("cluster_id").agg(mean_shape).collect())
+        distances = F.array(*[_distance_from(means.get(number)) for number in range(clusters)])
+        members = members.withColumn("distances", distances)
+        if members.filter(distance > nearest + 1e-9).count() <= UNSETTLED_SHARE * size:
+            return members.select("series_id", "cluster_id", distance.alias("distance"))
+        moved = (F.array_position("distances", nearest) - 1).cast("int").alias("cluster_id")
+        members = materialize(members.select("series_id", "shape", moved))
