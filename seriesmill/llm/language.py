@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from seriesmill.cluster import across_cores, materialize
 from seriesmill.llm.batches import byte_slices
 from seriesmill.llm.frames import uniform_draw, whole_row
 
@@ -49,6 +51,9 @@ _COST, _EPOCHS = 4.0, 8
 _CONFIDENCE_SLOPE = 4.0
 
 Features = tuple[np.ndarray, np.ndarray]
+_EXAMPLES = pa.schema(
+    {"lang": "string", "digest": "int64", "part": "int32", "indices": "binary", "values": "binary"}
+)
 
 
 def _features(text: str) -> Features:
@@ -68,29 +73,49 @@ def _features(text: str) -> Features:
     return present, np.sqrt(found / found.sum())
 
 
-def _fit_machine(positive: list[Features], negative: list[Features]) -> np.ndarray:
+def _fit_machine(examples: pa.Table) -> pa.Table:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = [(*found, 1.0) for found in positive] + [(*found, -1.0) for found in negative]
-    weights, duals = np.zeros(_FEATURES, np.float32), [0.0] * len(examples)
-    slack, random = 1 / (2 * _COST), np.random.default_rng(0)
+    vectors = [
+        (np.frombuffer(indices.as_buffer(), np.int16), np.frombuffer(values.as_buffer(), "float32"))
+        for indices, values in zip(examples["indices"], examples["values"])
+    ]
+    signs, duals = examples["sign"].to_pylist(), [0.0] * len(examples)
+    numbers = np.lexsort([examples[name].to_numpy() for name in ("part", "digest")])
+    weights, slack, random = np.zeros(_FEATURES, np.float32), 0.5 / _COST, np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for number in random.permutation(len(examples)).tolist():
-            indices, values, sign = examples[number]
+        for number in random.permutation(numbers).tolist():
+            (indices, values), sign = vectors[number], signs[number]
             slope = sign * float(weights.take(indices) @ values) - 1 + slack * duals[number]
             if step := max(-slope / (1 + slack), -duals[number]):
                 duals[number] += step
                 weights[indices] += step * sign * values
-    return weights
+    return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
 
 # Class names, and one column of weights for each pair of them in the order of ``combinations``.
 Tournament = tuple[list[str], np.ndarray]
 
 
-def _fit_tournament(examples: Mapping[str, list[Features]]) -> Tournament:
-    names = sorted(examples)
-    machines = [_fit_machine(examples[a], examples[b]) for a, b in itertools.combinations(names, 2)]
-    return names, np.array(machines, np.float32).reshape(-1, _FEATURES).T.copy()
+def _fit_tournaments(vectors: DataFrame, fields: list[dict[str, list[str]]]) -> list[Tournament]:
+    """One tournament for each field of classes, which lists every class's languages.
+
+    Each machine is fitted by a task of its own.
+    """
+    pairings = [list(itertools.combinations(field.values(), 2)) for field in fields]
+    if sum(map(len, pairings)) > MOST_MACHINES:
+        raise ValueError("too many pairs of languages; divide them into smaller families")
+    sides = [
+        (machine, language, sign)
+        for machine, pair in enumerate(itertools.chain(*pairings))
+        for sign, languages in zip((1, -1), pair)
+        for language in languages
+    ]
+    sides = vectors.sparkSession.createDataFrame(sides, "machine int, lang string, sign int")
+    by_machine = vectors.join(F.broadcast(sides), "lang").groupBy("machine")
+    fitted = by_machine.applyInArrow(_fit_machine, "machine int, weights binary").collect()
+    machines = (np.frombuffer(weights, np.float32) for _, weights in sorted(fitted))
+    rows = [np.fromiter(machines, (np.float32, _FEATURES), len(pairs)) for pairs in pairings]
+    return [(list(field), weights.T.copy()) for field, weights in zip(fields, rows)]
 
 
 def _winner(tournament: Tournament, features: Features) -> tuple[str, float]:
@@ -152,9 +177,7 @@ def _balanced_sample(labelled: DataFrame, most_texts: int) -> DataFrame:
     sizes = F.create_map(*map(F.lit, itertools.chain(*counts.items())))
     expected_rank = uniform_draw("text") * sizes[F.col("lang")]
     drawn = labelled.filter(expected_rank < most_texts / len(counts)).distinct()
-    ranks = drawn.select(F.xxhash64("lang", "text").alias("digest"), expected_rank.alias("rank"))
-    first = ranks.orderBy("rank", "digest").limit(most_texts)
-    return drawn.join(F.broadcast(first), F.xxhash64("lang", "text") == first.digest, "left_semi")
+    return across_cores(drawn.orderBy(expected_rank, "lang").limit(most_texts))
 
 
 def _training_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,14 +187,13 @@ def _training_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for part, text in enumerate([row["text"], " ".join(words[start : start + length])]):
             if _has_letter(text):
                 indices, values = _features(text)
-                yield row | {"part": part, "indices": indices.astype(np.int16), "values": values}
+                vector = {"indices": indices.astype(np.int16).tobytes(), "values": values.tobytes()}
+                yield row | {"part": part} | vector
 
-    labels = [("lang", pa.string()), ("digest", pa.int64()), ("part", pa.int32())]
-    vector = [("indices", pa.list_(pa.int16())), ("values", pa.list_(pa.float32()))]
     for batch in batches:
         for rows in byte_slices(batch["text"], _CHUNK_CHARS):
             found = [example for row in batch[rows].to_pylist() for example in examples(row)]
-            yield pa.RecordBatch.from_pylist(found, pa.schema(labels + vector))
+            yield pa.RecordBatch.from_pylist(found, _EXAMPLES)
 
 
 def fit_language_model(
@@ -180,34 +202,24 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``most_texts`` documents.
 
     The sample is balanced between the languages and drawn by a hash of the text, so it does not
-    depend on partitioning, and copies count once. Executors turn the whole texts into vectors of
-    bounded size, and only those are collected. Rows without a language or a letter teach nothing.
+    depend on partitioning, and copies count once. Its whole texts become vectors of bounded size,
+    and only the fitted weights are collected. Rows without a language or a letter teach nothing.
     """
     labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull())
-    vectors = (
+    vectors = materialize(
         _balanced_sample(labelled, most_texts)
         .filter(F.col("text").isNotNull())
         .withColumn("digest", F.xxhash64("lang", "text"))
-        .mapInArrow(
-            _training_examples,
-            "lang string, digest long, part int, indices array<short>, values array<float>",
-        )
-        .toArrow()
-        .sort_by([("digest", "ascending"), ("part", "ascending")])
+        .mapInArrow(_training_examples, from_arrow_schema(_EXAMPLES))
     )
     family_of = {language: name for name, members in families.items() for language in members}
-    examples: dict[str, dict[str, list[Features]]] = {}
-    languages = vectors["lang"].to_pylist()
-    for language, *vector in zip(languages, vectors["indices"], vectors["values"]):
-        family = examples.setdefault(family_of.get(language, "other"), {})
-        family.setdefault(language, []).append(tuple(part.values.to_numpy() for part in vector))
-
-    sizes = [len(examples), *map(len, examples.values())]
-    if sum(size * (size - 1) // 2 for size in sizes) > MOST_MACHINES:
-        raise ValueError("too many pairs of languages; divide them into smaller families")
-    pooled = {name: list(itertools.chain(*family.values())) for name, family in examples.items()}
-    within_family = {name: _fit_tournament(family) for name, family in examples.items()}
-    return LanguageModel(_fit_tournament(pooled), within_family)
+    present: dict[str, list[str]] = {}
+    for [language] in sorted(vectors.select("lang").distinct().collect()):
+        present.setdefault(family_of.get(language, "other"), []).append(language)
+    present = dict(sorted(present.items()))
+    relatives = [{language: [language] for language in members} for members in present.values()]
+    between_families, *within = _fit_tournaments(vectors, [present, *relatives])
+    return LanguageModel(between_families, dict(zip(present, within)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
