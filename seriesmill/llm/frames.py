@@ -24,7 +24,9 @@ def document_key(*columns: str) -> Column:
 
     The hash tells apart documents whose id is null or repeated.
     """
-    return F.struct("doc_id", F.xxhash64(*columns).alias("content")).alias("key")
+    # With the very type that it has once stored, a join needs no cast and so no second shuffle.
+    stored_type = "struct<doc_id: long, content: long>"
+    return F.struct("doc_id", F.xxhash64(*columns)).cast(stored_type).alias("key")
 
 
 def store_with_ids(rows: DataFrame, **derived: Column) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from seriesmill.llm import anchors
 from seriesmill.llm.components import EDGES, connected_components
 from seriesmill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import ODD_ROWS, as_on_a_cluster, bag, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, as_on_a_cluster, bag, documents, plan_of, prose, words
 
 
 def fingerprint_by_hand(text):
@@ -116,5 +116,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept, *docs.columns[:4]) == Counter(group[0][0] for group in groups_by_hand(rows))
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with as_on_a_cluster(spark):
+        plan = plan_of(drop_near_duplicates(documents(spark, ODD_ROWS[:3])))
+    assert plan[: plan.index("partial_first(row")].count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
