@@ -10,23 +10,27 @@ longest slab first, and a query travels to another slab only if that could still
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seriesmill.cluster import materialize, materialize_and_count
 from seriesmill.llm.frames import divide
 from seriesmill.operators.ordering import number_rows
 
-_BUCKET_ROWS = 512
+_BUCKET_ROWS, _QUERIES_AT_ONCE = 512, 1_024
 _FOCUS_COORDINATES = 3
 
 # Bounds are computed in floating point and loosened by this much, so that rounding prunes nothing.
 _SLACK = 1e-7
 _NO_SCORE = np.iinfo(np.int64).min
+_SCORES = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -35,13 +39,6 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def _within_angle(queries: np.ndarray, bucket: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     """Which unit vectors of the bucket the focus coordinates of each unit query leave possible.
 
@@ -76,51 +73,83 @@ class _Leaders:
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
 
-def _search_slab(block: pa.Table, slab: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    """For each query of the block, its best ``k`` in the slab that reach its ``bound``."""
-    slab = slab.sort_by([("norm", "descending"), ("vec_id", "ascending")])
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, slab))
-    queries, vectors = _matrix(block["vector"], width), _matrix(slab["vector"], width)
-    query_ids, ids = block["vec_id"].to_numpy(), slab["vec_id"].to_numpy()
-    # Counting a zero vector as one of length 1 only loosens its bounds.
-    query_norms, norms = (np.maximum(side["norm"].to_numpy(), 1) for side in (block, slab))
-    # Doubles multiply much faster, and exactly as long as no sum needs more than 53 bits.
-    if query_norms.max(initial=0) * norms.max(initial=0) < 2**52:
-        queries, vectors = queries.astype(float), vectors.astype(float)
-    leaders, bounds = _Leaders(len(block), k), block["bound"].to_numpy()
-
-    for start in range(0, len(slab), _BUCKET_ROWS):
-        bucket, lengths = vectors[start : start + _BUCKET_ROWS], norms[start : start + _BUCKET_ROWS]
+class _Vectors(NamedTuple):
+    """Ids, rows of a matrix and their lengths, of which ``take`` picks some."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, width: int, dtype: type) -> "_Vectors":
+        matrix = np.zeros((len(rows), width), dtype)
+        is_given = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
+        matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
+        # Counting a zero vector as one of length 1 only loosens its bounds.
+        return cls(rows["vec_id"].to_numpy(), matrix, np.maximum(rows["norm"].to_numpy(), 1))
+
+    def take(self, rows: np.ndarray | slice) -> "_Vectors":
+        return _Vectors(*(part[rows] for part in self))
+
+    @property
+    def directions(self) -> np.ndarray:
+        return self.matrix / self.norms[:, None]
+
+
+def _candidates(
+    queries: _Vectors, bucket: _Vectors, cosines: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each way of pruning, the queries that it suits and the vectors that it leaves them."""
+    directions = queries.directions
+    # Coordinates pay off once the largest of them alone rules out half of all directions.
+    is_narrow = (cosines > 0) & (cosines**2 + (directions**2).max(axis=1) > 1)
+    if len(chosen := np.flatnonzero(is_narrow & (cosines <= 1))):
+        possible = _within_angle(directions[chosen], bucket.directions, cosines[chosen])
+        for query in np.flatnonzero(possible.any(axis=1)):
+            yield chosen[query : query + 1], possible[query]
+    if len(chosen := np.flatnonzero(~is_narrow)):
+        yield chosen, bucket.norms >= cosines[chosen].min() * bucket.norms[0]
+
+
+def _search_buckets(
+    queries: _Vectors, bounds: np.ndarray, slab: _Vectors, k: int, exclude_own: bool
+) -> pa.Table:
+    """For each query, its best ``k`` in the slab that reach its bound."""
+    leaders = _Leaders(len(bounds), k)
+    for start in range(0, len(slab.ids), _BUCKET_ROWS):
+        bucket = slab.take(slice(start, start + _BUCKET_ROWS))
         needed = np.maximum(bounds, leaders.scores[:, -1])
-        least_length = needed / query_norms * (1 - _SLACK)
-        cosines = least_length / lengths[0]
+        cosines = needed / (queries.norms * bucket.norms[0]) * (1 - _SLACK)
         if (cosines > 1).all():
             break
-        # Coordinates pay off once the largest of them rules out half of all directions.
-        largest = np.abs(queries).max(axis=1) / query_norms
-        is_narrow = (cosines > 0) & (cosines**2 + largest**2 > 1)
-
-        chosen = np.flatnonzero(is_narrow & (cosines <= 1))
-        directions = queries[chosen] / query_norms[chosen, None], bucket / lengths[:, None]
-        rows, near = np.nonzero(_within_angle(*directions, cosines[chosen]))
-        survivors, columns = np.unique(near, return_inverse=True)
-        products = queries[chosen] @ bucket[survivors].T
-        by_coordinates = chosen[rows], near, products[rows, columns]
-
-        chosen = np.flatnonzero(~is_narrow)
-        long_enough = np.count_nonzero(lengths >= least_length[chosen].min(initial=math.inf))
-        products = queries[chosen] @ bucket[:long_enough].T
-        rows, columns = np.nonzero(products >= needed[chosen, None])
-        by_length = chosen[rows], columns, products[rows, columns]
-
-        asking, places, scores = map(np.concatenate, zip(by_coordinates, by_length))
-        found, scores = ids[start + places], scores.astype(np.int64)
-        counts = (scores >= needed[asking]) & ((found != query_ids[asking]) | (not exclude_own))
-        leaders.offer(asking[counts], found[counts], scores[counts])
-
+        offers = []
+        for asking, is_left in _candidates(queries, bucket, cosines):
+            products, ids = queries.matrix[asking] @ bucket.matrix[is_left].T, bucket.ids[is_left]
+            counts = products >= needed[asking, None]
+            if exclude_own:
+                counts &= queries.ids[asking, None] != ids
+            rows, columns = np.nonzero(counts)
+            offers.append((asking[rows], ids[columns], products[counts].astype(np.int64)))
+        if offers:
+            leaders.offer(*map(np.concatenate, zip(*offers)))
     filled = np.nonzero(leaders.scores != _NO_SCORE)
-    columns = [query_ids[filled[0]], leaders.ids[filled], leaders.scores[filled]]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+    columns = [queries.ids[filled[0]], leaders.ids[filled], leaders.scores[filled]]
+    return pa.table(columns, schema=_SCORES)
+
+
+def _search_slab(
+    block: pa.Table, slab: pa.Table, width: int, k: int, exclude_own: bool
+) -> pa.Table:
+    # Doubles multiply much faster, and exactly as long as no sum needs more than 53 bits.
+    largest_score = math.prod(pc.max(side["norm"]).as_py() or 0 for side in (block, slab))
+    dtype = np.float64 if largest_score < 2**52 else np.int64
+    longest_first = _Vectors.of(slab.sort_by("place"), width, dtype)
+    results = [_SCORES.empty_table()]
+    for start in range(0, len(block), _QUERIES_AT_ONCE):
+        some = block.slice(start, _QUERIES_AT_ONCE)
+        queries, bounds = _Vectors.of(some, width, dtype), some["bound"].to_numpy()
+        results.append(_search_buckets(queries, bounds, longest_first, k, exclude_own))
+    return pa.concat_tables(results)
 
 
 def _with_norms(vectors: DataFrame) -> DataFrame:
@@ -135,6 +164,10 @@ def _with_norms(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _each_of(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last)))
+
+
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -146,45 +179,58 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     exclude_own: bool = True,
-    slab_rows: int = 8_192,
-    block_rows: int = 1_024,
+    part_numbers: int = 2_000_000,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``; other columns are ignored. With
-    ``exclude_own``, a query does not find its own id. A task holds one slab and about one block.
+    ``exclude_own``, a query does not find its own id. A task holds one slab and one block, each
+    of at most about ``part_numbers`` components.
 
     Ties go to the smaller id. A null id, vector or component takes its row out, and of rows with
     one id only the greatest vector counts. Short or empty vectors are padded with zeros. Fewer
     candidates give fewer results, down to none. A vector whose scores could overflow is an error.
     """
-    queries, query_count = materialize_and_count(_with_norms(queries))
-    blocks = max(1, math.ceil(query_count / block_rows))
+    queries, candidates = (materialize(_with_norms(side)) for side in (queries, candidates))
+    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))) for side in (queries, candidates)]
+    (query_count, candidate_count), widths = zip(*[size.first() for size in sizes])
+    width = max(given or 1 for given in widths)
+
+    def rows_per_part(count: int) -> int:
+        """Large parts are copied least often; they need only occupy the cores and fit a task."""
+        even_share = math.ceil(count / queries.sparkSession.sparkContext.defaultParallelism)
+        return max(1, min(max(even_share, _QUERIES_AT_ONCE), part_numbers // width))
+
+    blocks = max(1, math.ceil(query_count / rows_per_part(query_count)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    by_length = number_rows(_with_norms(candidates), [-F.col("norm"), "vec_id"], "place")
-    slabs = materialize(by_length.withColumn("slab", divide(F.col("place") - 1, slab_rows)))
+    slab = divide(F.col("place") - 1, rows_per_part(candidate_count))
+    by_length = number_rows(candidates, [-F.col("norm"), "vec_id"], "place")
+    slabs = materialize(by_length.withColumn("slab", slab))
 
-    def search(visits: DataFrame) -> DataFrame:
-        copies = slabs.join(visits.select("slab", "block").distinct(), "slab")
-        cell = ["slab", "block"]
-        sides = [side.toDF(*side.columns).groupBy(*cell) for side in (visits, copies)]
+    def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
+        copies = visited.withColumn("block", _each_of(0, blocks - 1))
+        sides = [side.toDF(*side.columns).groupBy("slab", "block") for side in (visits, copies)]
         return sides[0].cogroup(sides[1]).applyInArrow(
-            lambda block, slab: _search_slab(block, slab, k, exclude_own),
-            "query_id long, vec_id long, score long",
+            lambda block, slab: _search_slab(block, slab, width, k, exclude_own),
+            from_arrow_schema(_SCORES),
         )
 
     unbounded = {"slab": F.lit(0).cast("long"), "bound": F.lit(_NO_SCORE)}
-    first = materialize(search(queries.withColumns(unbounded)))
+    first = materialize(search(queries.withColumns(unbounded), slabs.filter("slab = 0")))
     bounds = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") == k, F.min("score")).alias("bound")
     )
-    longest = slabs.groupBy("slab").agg(F.max("norm").alias("longest"))
-    last_slab = max(longest.count() - 1, 1)
-    later_visits = (
+    later_slabs = slabs.filter("slab > 0")
+    longest, later_count = materialize_and_count(
+        later_slabs.groupBy("slab").agg(F.max("norm").alias("longest"))
+    )
+    if not later_count or not query_count:
+        return _ranked(first, k)
+    bounded = materialize(
         queries.join(bounds, "vec_id", "left")
         .withColumn("bound", F.coalesce("bound", F.lit(_NO_SCORE)))
-        .withColumn("slab", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(last_slab))))
-        .join(longest, "slab")
-        .filter(F.col("norm") * F.col("longest") * (1 + _SLACK) >= F.col("bound"))
+        .withColumn("least_norm", F.col("bound") / F.greatest("norm", F.lit(1)) * (1 - _SLACK))
     )
-    return _ranked(first.unionByName(search(later_visits)), k)
+    visits = bounded.withColumn("slab", _each_of(1, later_count)).join(longest, "slab")
+    long_enough = later_slabs.filter(F.col("norm") >= bounded.agg(F.min("least_norm")).first()[0])
+    return _ranked(first.union(search(visits.filter("longest >= least_norm"), long_enough)), k)

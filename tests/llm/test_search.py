@@ -44,7 +44,7 @@ def test_results_equal_all_products(spark, width, length_spread, scale):
     vectors = dict(enumerate(matrix.astype(int).tolist(), -1_000))
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
     with as_on_a_cluster(spark):
-        found = searched(spark, queries.items(), vectors.items(), 5, slab_rows=1_100, block_rows=30)
+        found = searched(spark, queries.items(), vectors.items(), 5, part_numbers=700 * width)
     assert found == best_by_hand(queries, vectors, 5)
 
 
@@ -59,7 +59,7 @@ def test_coordinates_prune_most_directions_but_none_within_the_angle():
 def test_odd_vectors_and_too_few_candidates(spark, exclude_own):
     usable = {1: [1, 2], 2: [0, 0], 3: [], 4: [-3, 1, 7], 5: [2, 0], 6: [-1]}
     rows = [*usable.items(), (1, [1, 2]), (5, [1, 9]), (None, [9, 9]), (7, None), (8, [9, None])]
-    found = searched(spark, rows, rows, 20, slab_rows=2, exclude_own=exclude_own)
+    found = searched(spark, rows, rows, 20, part_numbers=6, exclude_own=exclude_own)
     assert found == best_by_hand(usable, usable, 20, exclude_own)
 
 
