@@ -46,6 +46,10 @@ class Boundaries:
             first, last = bisect.bisect_right(found, low) - 1, bisect.bisect_left(found, high)
             self._pages[page] = found[first : last + 1]
 
+    def groups_above(self, size: int) -> list[tuple[int, int]]:
+        """The start and end of each group larger than ``size``; fewer than total / size are."""
+        return self._groups.filter(F.col("end") - F.col("start") > size).collect()
+
     def around(self, position: int, stride: int) -> tuple[int, int]:
         """The nearest boundaries at or before and at or after ``position``.
 
@@ -77,18 +81,28 @@ def smallest_capacity(boundaries: Boundaries, shards: int) -> int:
     return candidates[bisect.bisect_left(candidates, True, key=suffices)]
 
 
+def _even_share(rest: range, shards: int, giants: Sequence[tuple[int, int]]) -> int:
+    """The best size for the first of ``shards``, if each giant group has one to itself."""
+    ahead = sorted((start, end) for start, end in giants if start in rest)
+    ordinary = len(rest) - sum(end - start for start, end in ahead)
+    stretch = ahead[0][0] - rest.start if ahead else len(rest)
+    shards_of_stretch = round((shards - len(ahead)) * stretch / max(ordinary, 1))
+    return max(stretch // max(shards_of_stretch, 1), 1)
+
+
 def cut_points(boundaries: Boundaries, shards: int, capacity: int) -> list[int]:
     """Where each shard but the first starts, so that none exceeds a ``capacity`` that suffices.
 
     A cut can lie anywhere between where greedy filling from the back and from the front would put
-    it. Taking the most even place there keeps the last shards from starving.
+    it. Taking the most even place there keeps the last shards from starving, also when some groups
+    need a shard to themselves.
     """
     earliest = [boundaries.total]
     for _ in range(shards - 1):
         earliest.append(boundaries.around(earliest[-1] - capacity, -capacity)[1])
-    cuts = [0]
+    cuts, giants = [0], boundaries.groups_above(-(-boundaries.total // shards))
     for left in range(shards, 1, -1):
-        share = -(-(boundaries.total - cuts[-1]) // left)
+        share = _even_share(range(cuts[-1], boundaries.total), left, giants)
         even = cuts[-1] + share
         before, after = boundaries.around(even, share)
         nearest = before if cuts[-1] < before and even - before <= after - even else after

@@ -46,6 +46,13 @@ def test_the_largest_shard_is_as_small_as_possible(spark, count, copies, shards)
     assert found.groupby("shard").bytes.sum().max() == minimax_by_hand(group_sizes, shards)
 
 
+@pytest.mark.parametrize("place", [-1, 400, 900])
+def test_the_shards_beside_a_huge_group_share_the_rest_evenly(spark, place):
+    rows = [(at, 1, at) for at in range(700)] + [(None, 350, place)]
+    sizes = sorted(sharded(spark, rows, 8).toPandas().groupby("shard").bytes.sum())
+    assert sizes == pytest.approx([100] * 7 + [350], abs=1)
+
+
 def test_the_search_fetches_few_of_many_boundaries(spark):
     boundaries = Boundaries(spark.range(200_000).selectExpr("7 * id AS start", "7 * id + 7 AS end"))
     assert smallest_capacity(boundaries, 6) == 7 * 33_334
