@@ -31,7 +31,7 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     files = rows.inputFiles()
     is_one_task = len(files) == 1 and file_size(spark, files[0]) <= _ROW_GROUP_BYTES
-    return across_cores(rows, rows.columns[0]) if is_one_task else rows
+    return across_cores(rows) if is_one_task else rows
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
