@@ -22,7 +22,7 @@ def utf8_text(content: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text, which end in LF or CRLF."""
-    return F.array_remove(F.split(text, _LINE_END), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def first_line(text: Column) -> Column:

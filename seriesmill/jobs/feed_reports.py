@@ -110,11 +110,14 @@ class FeedReports:
         stored = Reports(*concurrently(self.spark, *writes))
         figures = summarize_reports(stored, _BY_FEED)
         summary = inputs.join(figures, "feed_id", "left").fillna(FAILED, ["status"])
-        summary = self._summary.upsert(summary.select(*figures.columns, "reason"))
-        if log_as:
-            log = Table(self.spark, f"{self.output}/log/{log_as}", file_format="text")
-            if not log.folders():
-                log.replace(as_text(feed_logs(stored, summary)))
+        summary = summary.select(*figures.columns, "reason")
+        logs = [partial(self._write_log, log_as, stored, summary)] if log_as else []
+        concurrently(self.spark, partial(self._summary.upsert, summary), *logs)
+
+    def _write_log(self, name: str, reports: Reports, summary: DataFrame) -> None:
+        log = Table(self.spark, f"{self.output}/log/{name}", file_format="text")
+        if not log.folders():
+            log.replace(as_text(feed_logs(reports, summary)))
 
     def log(self) -> DataFrame:
         """The lines of each feed's last run, numbered per ``section``."""

@@ -19,7 +19,7 @@ from seriesmill.functions.delimited import (
 from seriesmill.functions.evaluation import once
 
 BLOCK_LINES = 20_000
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # What tells one version of a stored file from another.
 _VERSION = ["size_bytes", "modified_ns"]
@@ -89,7 +89,7 @@ def from_ranges(
         wanted = wanted.withColumn("end", F.col("start") + block_bytes)
         content = F.col("content")
         content = F.when(F.col("start") == 0, without_byte_order_mark(content)).otherwise(content)
-        read = read_ranges(across_cores(wanted, *keys, "start"))
+        read = read_ranges(across_cores(wanted))
         return read.withColumn("text", utf8_text(content))
 
     summaries = with_text(ranges).select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.cluster import concurrently, glob, materialize, write_note
+from seriesmill.cluster import concurrently, glob, materialize, task_count, write_note
 
 # Marks the rows that only say that a key no longer has any.
 _REMOVED = "_removed"
@@ -220,8 +220,9 @@ class Table:
         rows = rows if first else _visible(rows)
         if self.partitioning:
             partition_by = _ERA, _BUCKET
-            # Rebalancing gives a small partition one file and still splits a large one.
-            rows = rows.withColumns(self.partitioning.columns()).hint("rebalance", *partition_by)
+            # Ranges give a small partition one file and still split a large one over many tasks.
+            rows = rows.withColumns(self.partitioning.columns())
+            rows = rows.repartitionByRange(task_count(self.spark), *partition_by, *self.keys)
         writer = rows.write.partitionBy(*partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format)
