@@ -7,7 +7,7 @@ bytes. So an encoder's memory depends neither on the longest text nor on how man
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -26,9 +26,14 @@ from seriesmill.llm.text import byte_count
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
-# A lone space between two letters or digits: where a new word starts for any word-based tokenizer.
-_WORD_BOUNDARY = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
-_BOUNDARY_PROBE = "One  two 3 45 it's\n\n élan 東京 x\ty , z q"
+# The characters before which a text may be cut, and the ways in which vocabularies spell them.
+_SEPARATORS = {" ": " ▁Ġ", "\n": "\nĊ", "\t": "\tĉ"}
+_SPELLED_WHITE_SPACE = r"\s▁ĠĊĉčł"
+_BOUNDARY_PROBE = "One  two 3\n45 it's\n\n élan 東京。\nx\ty ,\t z q "
+
+# A part that continues a text is encoded after this word, whose own tokens are then dropped. That
+# keeps the tokenizer from treating it as the start of a text.
+_LEAD = "a"
 
 # How byte-level BPE tokenizers divide a text before merging.
 _BYTE_LEVEL_PATTERN = (
@@ -89,36 +94,40 @@ def _rank_encoder(ranks: dict[bytes, int], added: dict[str, int]) -> Callable[[s
     return lambda text: encoding.encode(text, allowed_special="all")
 
 
-def _split(text: str, part_chars: int, dropped: int | None) -> Iterator[str]:
-    start = 0
-    while dropped is not None and (boundary := _WORD_BOUNDARY.search(text, start + part_chars)):
-        yield text[start : boundary.start()]
-        start = boundary.start() + dropped
-    yield text[start:]
+def _parts(text: str, part_chars: int, separators: str) -> Iterator[tuple[str, str]]:
+    """Each part of a text with its lead. Cuts follow a word, but never a bracketed special one."""
+    lead, start = "", 0
+    if separators and len(text) > part_chars:
+        end_of_word = re.compile(rf"(?<=[^\s▁>\]])[{separators}]")
+        while cut := end_of_word.search(text, start + part_chars):
+            yield lead, text[start : cut.start()]
+            lead, start = _LEAD, cut.start()
+    yield lead, text[start:]
 
 
-def _spaces_to_drop(encode: Encoder, tokens: Iterable[str]) -> int | None:
-    """1 if the tokenizer puts a space before each text, else 0; None if no cut is safe."""
-    spans_words = re.compile("[^ ▁ĠĊĉčÂł][ ▁Ġ]")
-    if any(map(spans_words.search, tokens)):
-        return None
-    for dropped in (0, 1):
-        parts = encode(list(_split(_BOUNDARY_PROBE, 1, dropped)))
-        if [sum(parts, [])] == encode([_BOUNDARY_PROBE]):
-            return dropped
-    return None
+def _safe_separators(encode: Encoder, tokens: Collection[str]) -> str:
+    """The separators that no token joins to the word before, and that also pass a trial."""
+    whole, lead_ids = encode([_BOUNDARY_PROBE, _LEAD])
+
+    def is_safe(separator: str) -> bool:
+        joined = re.compile(f"[^{_SPELLED_WHITE_SPACE}][{_SEPARATORS[separator]}]")
+        first, *rest = encode([*map("".join, _parts(_BOUNDARY_PROBE, 1, separator))])
+        pieced = first + [id_ for ids in rest for id_ in ids[len(lead_ids) :]]
+        return pieced == whole and not any(map(joined.search, tokens))
+
+    return "".join(filter(is_safe, _SEPARATORS))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer that travels to the executors, which therefore need no copy of its file.
 
-    Texts are cut at the first safe boundary after ``part_chars``; one without any stays whole.
+    Texts are cut at the first of the ``separators`` after ``part_chars``, or else stay whole.
     """
 
     shared: Broadcast
     is_json: bool
-    spaces_to_drop: int | None
+    separators: str
     part_chars: int = 8_192
     batch_bytes: int = 1 << 18
 
@@ -127,14 +136,17 @@ class Vocabulary:
         """Read a ``.json`` or SentencePiece file from ``folder``, by default ``$TOKENIZER_DIR``."""
         model = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
         if is_json := name.endswith(".json"):
-            encode, ranks = _json_encoder(model), _merge_ranks(json.loads(model))
-            tokens = tokenizers.Tokenizer.from_buffer(model).get_vocab()
+            definition = json.loads(model)
+            encode, ranks = _json_encoder(model), _merge_ranks(definition)
+            # A unigram model lists its tokens together with their scores.
+            tokens = list(dict(definition["model"]["vocab"]))
+            tokens += [added["content"] for added in definition["added_tokens"]]
         else:
             encode, ranks = _piece_encoder(model), None
             pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
             tokens = pieces.id_to_piece(list(range(pieces.get_piece_size())))
         shared = spark.sparkContext.broadcast((model, ranks))
-        return cls(shared, is_json, _spaces_to_drop(encode, tokens))
+        return cls(shared, is_json, _safe_separators(encode, tokens))
 
     def _encoder(self) -> Encoder:
         model, ranks = self.shared.value
@@ -153,16 +165,17 @@ class Vocabulary:
         Every row has at least one part. No begin, end or padding token is added.
         """
         encode = self._encoder()
+        lead_tokens = {"": 0, _LEAD: len(*encode([_LEAD]))}
 
         def encoded_parts(texts: pa.Array) -> Iterator[tuple[int, list[int]]]:
             parts = (
-                (row, part)
+                (row, lead_tokens[lead], lead + part)
                 for row, text in enumerate(texts)
-                for part in _split(text.as_py() or "", self.part_chars, self.spaces_to_drop)
+                for lead, part in _parts(text.as_py() or "", self.part_chars, self.separators)
             )
-            for batch in filled_batches(parts, lambda one: len(one[1].encode()), self.batch_bytes):
-                rows, strings = zip(*batch)
-                yield from zip(rows, encode(list(strings)))
+            for batch in filled_batches(parts, lambda one: len(one[2].encode()), self.batch_bytes):
+                for (row, skipped, _), ids in zip(batch, encode([part for *_, part in batch])):
+                    yield row, ids[skipped:]
 
         return encoded_parts
 

@@ -41,7 +41,7 @@ def test_cutting_at_safe_boundaries_changes_no_token(spark, name):
     chooser = random.Random(0)
     texts = ["".join(chooser.choices(bits, k=chooser.randint(0, 80))) for _ in range(3_000)]
     vocabulary = Vocabulary.load(spark, name)
-    assert vocabulary.spaces_to_drop is not None
+    assert vocabulary.separators == " \n\t"
     expected = [*map(whole_text_encoder(name), texts)]
     for part_chars in (1, 40):
         in_small_parts = replace(vocabulary, part_chars=part_chars, batch_bytes=500)
