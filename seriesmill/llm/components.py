@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.cluster import materialize_and_count
+from seriesmill.cluster import materialize
 from seriesmill.llm.batches import whole_groups
+from seriesmill.llm.frames import join_lookup
 
 EDGES = "node long, root long"
 
@@ -53,16 +54,26 @@ def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFr
     """Map every ``node`` but the smallest of each component to that smallest, its ``root``.
 
     ``edges`` has the same two columns, with ``node`` above ``root``. A task contracts
-    ``batch_edges`` at a time and passes on one edge per node, so hubs make no hot key.
+    ``batch_edges`` at a time and passes on one edge per node, and the join on roots is salted, so
+    a hub is no hot key at either end of its edges.
     """
+    upper_end = F.struct(F.col("node").alias("root"), F.col("root").alias("above"))
+    lower_end = F.struct("root", F.lit(None).cast("long").alias("above"))
     while True:
         gathered = edges.repartition("node").sortWithinPartitions("node")
-        edges, edge_count = materialize_and_count(_contracted(gathered, batch_edges))
-        parents, node_count = materialize_and_count(
-            edges.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        edges = materialize(_contracted(gathered, batch_edges))
+        junctions = materialize(
+            edges.select(F.inline(F.array(upper_end, lower_end)))
+            .groupBy("root")
+            .agg(
+                F.min("above").alias("above"),
+                F.count("above").alias("parents"),
+                F.count_if(F.col("above").isNull()).alias("matches"),
+            )
+            .filter((F.col("matches") > 0) | (F.col("parents") > 1))
         )
-        climbed = edges.join(parents, "root", "left")
-        if edge_count == node_count and not climbed.filter(F.col("above").isNotNull()).count():
+        if not junctions.filter(F.col("parents") > 0).count():
             return edges
+        climbed = join_lookup(edges, junctions, "root")
         rehung = climbed.select("node", F.coalesce("above", "root").alias("root"))
         edges = _contracted(rehung, batch_edges)
