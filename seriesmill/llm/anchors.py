@@ -8,6 +8,10 @@ One code over all 64 bits would need thousands of copies of each fingerprint. So
 into sections that share out the threshold, each with a code of its own: two fingerprints within 4
 bits differ in at most 1 of the first 24 bits, at most 1 of the next 24, or none of the last 16.
 That takes 39 copies and misses no link.
+
+The anchors are fixed, so they fill up as the corpus grows. At a busy one, the bits are dealt in
+turn to five *combs*. Four differing bits leave one comb untouched, so only fingerprints that agree
+on a comb are compared, which is about one pair in a hundred and needs no further shuffle.
 """
 
 import itertools
@@ -32,6 +36,9 @@ _WIDEST = 56
 # An anchor is reached from a few hundred values, so they cannot crowd it.
 _RARE = 16
 
+# Up to this many residents, comparing with all of them is cheaper than sorting by the combs.
+_FEW_RESIDENTS = 64
+
 
 @dataclass(frozen=True)
 class Section:
@@ -133,25 +140,51 @@ def _tiled(fingerprints: DataFrame, sections: list[Section], tile_rows: int) ->
     )
 
 
+def _runs(rows: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Orders of the rows, and where runs start in them; neighbours in a tile share some run.
+
+    The sorts are stable, so residents stay ahead of visitors.
+    """
+    starts = group_starts(rows, ["anchor", "tile"])
+    tiles = np.arange(len(starts)).repeat(np.diff(starts, append=len(rows)))
+    is_busy = np.bincount(tiles, rows["is_resident"].to_numpy())[tiles] > _FEW_RESIDENTS
+    bits, step = rows["fingerprint"].to_numpy().view(np.uint64), max_distance + 1
+    combs = [sum(1 << place for place in range(first, 64, step)) for first in range(step)]
+    for is_chosen, comb in [(~is_busy, 0), *((is_busy, comb) for comb in combs)]:
+        if len(order := np.flatnonzero(is_chosen)):
+            teeth = bits & np.uint64(comb)
+            order = order[np.lexsort((teeth[order], tiles[order]))]
+            keys = pa.table({"tile": tiles[order], "teeth": teeth[order]})
+            yield order, group_starts(keys, keys.column_names)
+
+
+def _candidates(rows: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each row with the residents ahead of it in its runs, with one of them at a time."""
+    for order, starts in _runs(rows, max_distance):
+        is_resident, members = rows["is_resident"].to_numpy()[order], np.arange(len(order))
+        partners = np.repeat(starts, np.diff(starts, append=len(order)))
+        while (unfinished := (partners < members) & is_resident[partners]).any():
+            members, partners = members[unfinished], partners[unfinished]
+            yield order[members], order[partners]
+            partners += 1
+
+
 def _link_tiles(rows: pa.Table, max_distance: int) -> pa.RecordBatch:
-    """Compare each tile's members with its residents, which come first, in all tiles at once."""
-    fingerprints, starts = rows["fingerprint"].to_numpy(), group_starts(rows, ["anchor", "tile"])
-    is_resident = rows["is_resident"].to_numpy()
+    """Link each tile's members to its residents, which come first, in all tiles at once."""
+    fingerprints = rows["fingerprint"].to_numpy()
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
-    roots, members, bits = np.arange(len(nodes)), np.arange(len(rows)), fingerprints.view(np.uint64)
-    partners = np.repeat(starts, np.diff(starts, append=len(rows)))
+    roots, bits = np.arange(len(nodes)), fingerprints.view(np.uint64)
     found, waiting = [], 0
-    while len(members):
-        unfinished = (partners < members) & is_resident[partners]
-        members, partners = members[unfinished], partners[unfinished]
+    for members, partners in _candidates(rows, max_distance):
         is_near = np.bitwise_count(bits[members] ^ bits[partners]) <= max_distance
         links = node_of[np.stack([members[is_near], partners[is_near]])]
         found.append(links[:, roots[links[0]] != roots[links[1]]])
         waiting += found[-1].shape[1]
-        if waiting >= len(nodes) or not len(members):
+        if waiting >= len(nodes):
             unite(roots, *np.concatenate(found, axis=1))
             found, waiting = [], 0
-        partners += 1
+    if found:
+        unite(roots, *np.concatenate(found, axis=1))
     return star_edges(nodes, roots)
 
 

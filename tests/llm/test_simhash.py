@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -71,6 +72,33 @@ def test_a_crowded_anchor_is_cut_into_tiles(spark):
     assert max(tiles.values()) < 500
 
 
+@pytest.mark.parametrize("distance", [3, 4, 9])
+def test_a_busy_anchor_loses_no_link(spark, distance):
+    # All share their last section, and the twins differ in every other by too much to meet there.
+    *others, last = anchors.sections_for(distance)
+    chooser = random.Random(distance)
+
+    def twin(value: int) -> int:
+        places = [chooser.sample(range(one.shift, one.shift + one.bits), 2) for one in others]
+        places.append(chooser.sample(range(last.shift, 63), last.threshold))
+        return value ^ sum(1 << place for place in itertools.chain(*places))
+
+    firsts = {chooser.getrandbits(last.shift) for _ in range(500)}
+    values = sorted(firsts | set(map(twin, firsts)))
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    edges = anchors.hamming_links(table, distance).collect()
+    expected = smallest_reachable(values, near_pairs(values, distance))
+    assert smallest_reachable(values, edges) == expected
+
+
+def test_a_busy_anchor_compares_few_of_its_pairs():
+    values = np.random.default_rng(0).integers(1 << 48, size=4_000)
+    same = np.zeros_like(values)
+    rows = pa.table({"anchor": same, "tile": same, "is_resident": same == 0, "fingerprint": values})
+    compared = sum(len(members) for members, _ in anchors._candidates(rows, 4))
+    assert compared < len(values) ** 2 / 2 / 100
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(-300, 300), 600)
     edges = [(max(pair), min(pair)) for pair in itertools.pairwise(chain)]
