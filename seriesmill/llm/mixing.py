@@ -4,10 +4,10 @@ A source that is to be taken 1.4 times gives each document one sure copy and a c
 another. Tossing coins would miss the target by many long documents. The cube method instead moves
 the chances at random, but only in directions that change neither the expected tokens nor the
 expected documents, until all but two are 0 or 1. This *flight* runs in blocks of bounded size,
-whose leftovers fly again together, and the last two documents of a source *land* by rounding.
+whose leftovers fly again together. A source's last flight stops a little earlier, and the dozen
+documents still undecided *land* on the best of their roundings.
 """
 
-import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,6 +25,13 @@ from seriesmill.operators.ordering import number_rows
 
 _SETTLED = 1e-9
 
+# The landing tries every rounding of this many units. With only the two that a flight must leave,
+# one long document could keep a small source far from its target.
+_LANDING_UNITS = 12
+
+# A flight whose landing misses more than this share of its tokens gets so many tries in all.
+_NEAR_ENOUGH, _APPROACHES = 0.001, 16
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -98,15 +105,19 @@ def _balanced_direction(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarr
 
 
 def fly(
-    chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, random: np.random.Generator
+    chances: np.ndarray,
+    sizes: np.ndarray,
+    counts: np.ndarray,
+    random: np.random.Generator,
+    leave: int = 2,
 ) -> np.ndarray:
-    """Settle all but two ``chances`` at 0 or 1, keeping both totals and each chance's mean.
+    """Settle all but ``leave`` chances at 0 or 1, keeping both totals and each chance's mean.
 
     A unit stands for ``counts`` documents of ``sizes`` tokens each. Units come and are settled in
     descending size, so that short documents are left for the landing.
     """
     chances, sizes = chances.astype(float), sizes.astype(float)
-    while len(unsettled := np.flatnonzero((chances > _SETTLED) & (chances < 1 - _SETTLED))) > 2:
+    while len(unsettled := np.flatnonzero(np.minimum(chances, 1 - chances) > _SETTLED)) > leave:
         if sizes[unsettled[1]] == sizes[unsettled[-1]]:
             # Units of one size can make up for each other, but not for one of another size.
             unsettled = unsettled[1:]
@@ -122,26 +133,43 @@ def fly(
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Round the few unsettled chances so as to stay nearest to the tokens, then the documents."""
+    """Round the few unsettled chances nearest to the tokens, missing fewer than two documents."""
     unsettled = np.flatnonzero(chances % 1)
-
-    def miss(outcome: tuple[int, ...]) -> tuple[float, float]:
-        documents = (np.array(outcome) - chances[unsettled]) * counts[unsettled]
-        return abs(documents @ sizes[unsettled]), abs(documents.sum())
-
+    roundings = np.arange(1 << len(unsettled))[:, None] >> np.arange(len(unsettled)) & 1
+    surplus = (roundings - chances[unsettled]) * counts[unsettled]
+    tokens, documents = np.abs(surplus @ sizes[unsettled]), np.abs(surplus.sum(axis=1))
     landed = chances.copy()
-    landed[unsettled] = min(itertools.product((0, 1), repeat=len(unsettled)), key=miss)
+    landed[unsettled] = roundings[np.lexsort((documents, tokens, documents >= 2))[0]]
     return landed
 
 
+def fly_and_land(
+    chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Settle all ``chances``: the first landing that is near the tokens, or else the nearest.
+
+    A flight can use up the short documents before a very long one is settled. Rejecting it costs
+    that document its exact chance, but keeps its source on target.
+    """
+    tokens = sizes * counts
+
+    def miss(landed: np.ndarray) -> float:
+        return abs((landed - chances) @ tokens)
+
+    landings = []
+    for _ in range(_APPROACHES):
+        landings.append(land(fly(chances, sizes, counts, random, _LANDING_UNITS), sizes, counts))
+        if miss(landings[-1]) <= max(_NEAR_ENOUGH * chances @ tokens, 1):
+            break
+    return min(landings, key=miss)
+
+
 def _balance_block(units: pa.Table) -> pa.Table:
     units = units.sort_by([("size", "descending"), ("draw", "ascending")])
     chances, sizes, counts = (units[name].to_numpy() for name in ("chance", "size", "matches"))
     blocks = units["blocks"][0].as_py()
     random = np.random.default_rng([abs(units["draw"][0].as_py()), blocks])
-    chances = fly(chances, sizes, counts, random)
-    if blocks == 1:
-        chances = land(chances, sizes, counts)
+    chances = (fly_and_land if blocks == 1 else fly)(chances, sizes, counts, random)
     return units.set_column(units.schema.get_field_index("chance"), "chance", pa.array(chances))
 
 
