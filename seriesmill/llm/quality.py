@@ -241,6 +241,7 @@ def filter_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), sketches: DataFrame | None = None
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, repeats included, with all their columns unchanged."""
-    kept = _verdicts(docs, rules, sketches).filter("kept").select("key")
+    kept = _verdicts(docs, rules, sketches).filter("kept")
+    kept_keys = kept.groupBy("key").agg(F.count("*").alias("matches"))
     keyed = docs.select(document_key("text", "lang", "source"), whole_row())
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    return join_lookup(keyed, kept_keys, "key").select("row.*")

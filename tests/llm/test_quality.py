@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from seriesmill.cluster import materialize
 from seriesmill.llm import quality
 from seriesmill.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_ROWS, as_on_a_cluster, bag, documents, plan_of, prose, words
@@ -70,6 +72,15 @@ def test_filter_keeps_whole_rows_and_their_repeats(spark):
     assert bag(kept, *docs.columns[:4]) == expected
 
 
+def test_a_much_repeated_row_is_filtered_in_many_tasks(spark):
+    row = {"doc_id": 1, "text": prose(1, 60), "lang": "en", "source": "a"}
+    docs = spark.range(0, 8_000, 1, 16).withColumns({name: F.lit(row[name]) for name in row})
+    with as_on_a_cluster(spark):
+        tasks = bag(quality.filter_quality(materialize(docs)).select(F.spark_partition_id()))
+    assert tasks.total() == 8_000
+    assert max(tasks.values()) < 8_000
+
+
 def test_no_rows_give_no_rows(spark):
     assert quality.judge_quality(documents(spark, [])).isEmpty()
 
