@@ -19,6 +19,7 @@ from seriesmill.llm.batches import byte_slices
 from seriesmill.llm.frames import uniform_draw
 from seriesmill.llm.page_blocks import PATH_NAMES, Block, split_blocks
 from seriesmill.llm.page_layouts import Layout, declared_labels
+from seriesmill.llm.text import decodable
 
 _WORD_BUCKETS, _PATH_BYTES, _SHAPES = 256, (len(PATH_NAMES) + 7) // 8, 12
 _SLICE_BYTES, _BLOCKS_AT_ONCE = 2 << 20, 4_096
@@ -118,10 +119,11 @@ def main_texts(weights: recurrent.Weights, pages: Sequence[str | None]) -> list[
 def extract_main_text(pages: DataFrame, weights: recurrent.Weights) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in each row's ``html``; no shuffle.
 
-    The article includes its headline. Character references are decoded, and white space becomes
-    single spaces. Pages of any length or depth are read whole; one that is null, empty or without
-    an accepted block gives an empty text, and a block at even odds is left out. Repeated rows and
-    null ids or urls each get their result, other columns are ignored, and no rows give no rows.
+    The article includes its headline. Character references are decoded, white space becomes single
+    spaces, and bytes that are not UTF-8 become U+FFFD. Pages of any length or depth are read whole;
+    one that is null, empty or without an accepted block gives an empty text, and a block at even
+    odds is left out. Repeated rows and null ids or urls each get their result, other columns are
+    ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -130,4 +132,4 @@ def extract_main_text(pages: DataFrame, weights: recurrent.Weights) -> DataFrame
         texts = [pa.array(main_texts(weights, some), pa.string()) for some in slices]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
-    return pages.select("page_id", "url", main_text("html").alias("text"))
+    return pages.select("page_id", "url", main_text(decodable("html")).alias("text"))

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from seriesmill.cluster import across_cores, materialize
 from seriesmill.llm.batches import byte_slices
 from seriesmill.llm.frames import uniform_draw, whole_row
+from seriesmill.llm.text import decodable
 
 UNDETERMINED = "und"
 
@@ -160,7 +161,7 @@ class LanguageModel:
             return pa.array([classify(text.as_py()) for text in texts], result_type)
 
         # Marked so only to keep Spark from evaluating it once more for a filter.
-        return predictions.asNondeterministic()(text)
+        return predictions.asNondeterministic()(decodable(text))
 
 
 def _has_letter(text: str | None) -> bool:
@@ -209,6 +210,7 @@ def fit_language_model(
     vectors = materialize(
         _balanced_sample(labelled, most_texts)
         .filter(F.col("text").isNotNull())
+        .withColumn("text", decodable("text"))
         .withColumn("digest", F.xxhash64("lang", "text"))
         .mapInArrow(_training_examples, from_arrow_schema(_EXAMPLES))
     )
@@ -226,8 +228,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for each row, from its whole text.
 
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if the
-    model has learned nothing. A tie goes to the first name in the alphabet. Rows with null or
-    repeated ids each get their result, other columns are ignored, and no rows give no rows.
+    model has learned nothing. Bytes that are not UTF-8 are read as U+FFFD. A tie goes to the first
+    name in the alphabet. Rows with null or repeated ids each get their result, other columns are
+    ignored, and no rows give no rows.
     """
     prediction = model.predict(docs.sparkSession, F.col("text"))
     return docs.select("doc_id", prediction.alias("found")).select("doc_id", "found.*")

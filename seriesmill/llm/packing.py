@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from seriesmill.llm.batches import filled_batches
 from seriesmill.llm.frames import attach_by_id, divide, store_with_ids
+from seriesmill.llm.text import decodable
 from seriesmill.llm.tokens import Vocabulary
 from seriesmill.operators.ordering import number_rows
 
@@ -32,8 +33,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids``, as
     little-endian unsigned 32-bit numbers. Only a document's first piece can be short. A null or
-    empty text is just the end id. Rows with null or repeated ids each give their own pieces, other
-    columns are ignored, and no rows give no rows.
+    empty text is just the end id, and bytes that are not UTF-8 are read as U+FFFD. Rows with null
+    or repeated ids each give their own pieces, other columns are ignored, and no rows give no rows.
     """
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(_PIECES)))
 
@@ -52,7 +53,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
         for rows in filled_batches(pieces(batches), lambda row: len(row[-1]) + 64, _BATCH_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    return docs.select("doc_id", decodable("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
 class Slots(NamedTuple):

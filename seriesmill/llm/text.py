@@ -11,6 +11,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """A text that Python can read: bytes that are not UTF-8, as crawls have them, become U+FFFD."""
+    return F.make_valid_utf8(text)
+
+
 def words(text: Column | str) -> Column:
     """The words of a text in order; a null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

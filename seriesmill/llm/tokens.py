@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.llm.batches import filled_batches
-from seriesmill.llm.text import byte_count
+from seriesmill.llm.text import byte_count, decodable
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -192,14 +192,15 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
                 counts[row] += len(ids)
             yield pa.array(counts)
 
-    return lengths(text)
+    return lengths(decodable(text))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for each row, without a shuffle.
 
-    A null text counts as empty, and a text of any length counts whole. Rows with null or repeated
-    ids each get their result, other columns are ignored, and no rows give no rows.
+    A null text counts as empty, a text of any length counts whole, and bytes that are not UTF-8
+    give the tokens of U+FFFD. Rows with null or repeated ids each get their result, other columns
+    are ignored, and no rows give no rows.
     """
     n_tokens = token_count("text", vocabulary).alias("n_tokens")
     return docs.select("doc_id", byte_count("text").alias("n_bytes"), n_tokens)

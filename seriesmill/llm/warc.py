@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import across_cores, materialize, qualified
 from seriesmill.llm.batches import byte_slices
 from seriesmill.llm.frames import join_lookup, whole_row
-from seriesmill.llm.text import utf8
+from seriesmill.llm.text import decodable, utf8
 from seriesmill.llm.warc_format import (
     DamagedArchive,
     compressed_record,
@@ -66,10 +66,10 @@ def _page_record(page: dict, date: str) -> bytes:
 
 
 def _with_revisits(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
-    payload = utf8("html")
+    payload, url = utf8("html"), decodable("url").alias("url")
     # SHA-1 is what archives record, but it has known collisions and so cannot decide equality.
     keyed = pages.select(
-        F.unhex(F.sha2(payload, 256)).alias("content"), "page_id", "url", payload.alias("payload")
+        F.unhex(F.sha2(payload, 256)).alias("content"), "page_id", url, payload.alias("payload")
     )
     is_large = F.length("payload") >= least_revisit_bytes
     response_id = F.max(F.when(is_large, F.col("page_id"))).alias("response_id")
