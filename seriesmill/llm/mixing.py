@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize
-from seriesmill.llm.frames import document_key, join_lookup, whole_row
+from seriesmill.llm.frames import divide, document_key, join_lookup, whole_row
 from seriesmill.llm.text import word_count
 from seriesmill.operators.ordering import number_rows
 
@@ -89,32 +89,27 @@ def with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         per_weight = level
 
 
-def _balanced_direction(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _balanced_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Raising the first chance, projected onto the null space of both totals.
 
     Chances that are nearly settled take only a small part of the compensation.
     """
-    freedom = chances * (1 - chances) * counts
+    freedom = chances * (1 - chances)
     freedom /= freedom.sum()
     deviations = sizes - sizes[0]
     deviations -= freedom @ deviations
     variance = freedom @ deviations**2
     moved = -freedom * (1 + deviations * (deviations[0] / variance if variance else 0))
     moved[0] += 1
-    return moved / counts
+    return moved
 
 
 def fly(
-    chances: np.ndarray,
-    sizes: np.ndarray,
-    counts: np.ndarray,
-    random: np.random.Generator,
-    leave: int = 2,
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = 2
 ) -> np.ndarray:
     """Settle all but ``leave`` chances at 0 or 1, keeping both totals and each chance's mean.
 
-    A unit stands for ``counts`` documents of ``sizes`` tokens each. Units come and are settled in
-    descending size, so that short documents are left for the landing.
+    Documents come and are settled in descending size, so that short ones are left for the landing.
     """
     chances, sizes = chances.astype(float), sizes.astype(float)
     while len(unsettled := np.flatnonzero(np.minimum(chances, 1 - chances) > _SETTLED)) > leave:
@@ -122,7 +117,7 @@ def fly(
             # Units of one size can make up for each other, but not for one of another size.
             unsettled = unsettled[1:]
         now = chances[unsettled]
-        direction = _balanced_direction(now, sizes[unsettled], counts[unsettled])
+        direction = _balanced_direction(now, sizes[unsettled])
         room, speed = np.where(direction > 0, 1 - now, now), np.abs(direction)
         ahead, back = 1 / (speed / room).max(), 1 / (speed / (1 - room)).max()
         step = ahead if random.random() * (ahead + back) < back else -back
@@ -132,49 +127,50 @@ def fly(
     return settled
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round the few unsettled chances nearest to the tokens, missing fewer than two documents."""
     unsettled = np.flatnonzero(chances % 1)
     roundings = np.arange(1 << len(unsettled))[:, None] >> np.arange(len(unsettled)) & 1
-    surplus = (roundings - chances[unsettled]) * counts[unsettled]
+    surplus = roundings - chances[unsettled]
     tokens, documents = np.abs(surplus @ sizes[unsettled]), np.abs(surplus.sum(axis=1))
     landed = chances.copy()
     landed[unsettled] = roundings[np.lexsort((documents, tokens, documents >= 2))[0]]
     return landed
 
 
-def fly_and_land(
-    chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
+def fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle all ``chances``: the first landing that is near the tokens, or else the nearest.
 
     A flight can use up the short documents before a very long one is settled. Rejecting it costs
     that document its exact chance, but keeps its source on target.
     """
-    tokens = sizes * counts
 
     def miss(landed: np.ndarray) -> float:
-        return abs((landed - chances) @ tokens)
+        return abs((landed - chances) @ sizes)
 
     landings = []
     for _ in range(_APPROACHES):
-        landings.append(land(fly(chances, sizes, counts, random, _LANDING_UNITS), sizes, counts))
-        if miss(landings[-1]) <= max(_NEAR_ENOUGH * chances @ tokens, 1):
+        landings.append(land(fly(chances, sizes, random, _LANDING_UNITS), sizes))
+        if miss(landings[-1]) <= max(_NEAR_ENOUGH * chances @ sizes, 1):
             break
     return min(landings, key=miss)
 
 
 def _balance_block(units: pa.Table) -> pa.Table:
     units = units.sort_by([("size", "descending"), ("draw", "ascending")])
-    chances, sizes, counts = (units[name].to_numpy() for name in ("chance", "size", "matches"))
+    chances, sizes = units["chance"].to_numpy(), units["size"].to_numpy()
     blocks = units["blocks"][0].as_py()
     random = np.random.default_rng([abs(units["draw"][0].as_py()), blocks])
-    chances = (fly_and_land if blocks == 1 else fly)(chances, sizes, counts, random)
+    chances = (fly_and_land if blocks == 1 else fly)(chances, sizes, random)
     return units.set_column(units.schema.get_field_index("chance"), "chance", pa.array(chances))
 
 
 def _copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per ``key``: its ``matches`` among the rows, their ``copies``, and their source's figures."""
+    """Per ``key``: its ``matches`` among the rows, all their ``copies``, and its source's figures.
+
+    Equal rows pool their chances. The whole part of the sum is sure, and one of them flies for the
+    rest, so they weigh no more on the landing than a single document.
+    """
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("matches")
     )
@@ -185,9 +181,9 @@ def _copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
     units = sized.groupBy("key", F.struct("source").alias("group")).agg(
         F.avg("size").alias("size"), F.count("*").alias("matches")
     )
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("matches")
     flying = join_lookup(units, targets.drop("source"), "group").withColumns(
-        {"chance": rate - F.floor(rate), "draw": F.xxhash64("key", F.lit(recipe.seed))}
+        {"chance": due - F.floor(due), "draw": F.xxhash64("key", F.lit(recipe.seed))}
     )
     settled, is_settled = [], F.col("chance") % 1 == 0
     while True:
@@ -202,11 +198,26 @@ def _copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
         most_blocks = math.ceil(2 * most_blocks / recipe.block_documents)
         fewer_blocks = F.ceil(2 * F.col("blocks") / recipe.block_documents)
         flying = flown.filter(~is_settled).withColumn("blocks", fewer_blocks)
-    copies = (F.floor(rate) + F.col("chance")).cast("int").alias("copies")
+    copies = (F.floor(due) + F.col("chance").cast("long")).alias("copies")
     decided = reduce(DataFrame.unionByName, settled)
     return decided.select("key", "matches", "source_size", "target", copies)
 
 
+def _with_copies(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """Add what was ``decided`` for each row's ``key``, whose rows share its ``copies`` evenly."""
+    copies, matches, spare = F.col("copies"), F.col("matches"), F.col("spare")
+    shares = {"copies": divide(copies, matches).cast("int"), "spare": copies % matches}
+    decided = decided.withColumns(shares)
+    alike = join_lookup(rows, decided.filter(spare == 0).drop("spare"), "key")
+    if decided.filter(spare > 0).isEmpty():
+        return alike
+    repeated = join_lookup(rows, decided.filter(spare > 0), "key")
+    told_apart = materialize(repeated.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = number_rows(told_apart, ["row_id"], "number", keys=["key"])
+    one_more = (F.col("number") <= spare).cast("int")
+    return alike.union(numbered.withColumn("copies", copies + one_more).select(alike.columns))
+
+
 def _sized(docs: DataFrame, size: Column | None) -> DataFrame:
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     return materialize(docs.select(document_key("text", "source"), "source", size.alias("size")))
@@ -220,13 +231,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     The result depends on the rows and the seed, not on their order or partitioning.
 
     A null or empty text has size 0, and a source of size 0 is left out of the mix. The null source
-    is a source. Rows that are equal in id, text and source count as one larger document and are
-    taken equally often; a hash orders documents of equal size. Ids may be null, other columns are
-    ignored, and no rows give no rows.
+    is a source. Rows that are equal in id, text and source are interchangeable: some of them may be
+    taken once more than the others. A hash orders documents of equal size. Ids may be null, other
+    columns are ignored, and no rows give no rows.
     """
     sized = _sized(docs, size)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return join_lookup(sized, _copies(sized, recipe), "key").select(
+    return _with_copies(sized, _copies(sized, recipe)).select(
         "key.doc_id", "size", "source_size", "target", taken, "copies", "source"
     )
 
@@ -236,7 +247,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     taken = _copies(_sized(docs, size), recipe).filter(F.col("copies") > 0)
     keyed = docs.select(document_key("text", "source"), whole_row())
     return (
-        join_lookup(keyed, taken.select("key", "matches", "copies"), "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        _with_copies(keyed, taken.select("key", "matches", "copies"))
+        .select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
         .select("row.*")
     )
