@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-# Elements that start a new block. Any other tag is inline and leaves its text in the running block.
+# Elements that always start a new block. Most others leave their text in the running block.
 BLOCK_TAGS = (
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre "
@@ -32,6 +32,11 @@ BIT = {name: 1 << place for place, name in enumerate(PATH_NAMES)}
 _HINT_OF = {word: BIT[f"{part} hint"] for part, words in HINTS.items() for word in words.split()}
 _NEAREST_HINTS = sum(BIT[f"nearest {part} hint"] for part in HINTS)
 
+# Inline elements that also serve as boxes, and those whose text is only a stand-in for media.
+_INLINE_BOXES = {"ins", "small", "span"}
+_FALLBACKS = {"audio", "canvas", "noembed", "object", "video"}
+_INTRUSIVE = BIT["advert hint"] | BIT["notice hint"]
+
 # The open elements that a start tag closes although their end tag is missing.
 _CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 _CLOSED_BY = {tag: {"p", "option", *_CLOSES.get(tag, "").split()} for tag in BLOCK_TAGS}
@@ -45,8 +50,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDING = re.compile(r"\shidden(?![\w-])|display:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -76,23 +81,51 @@ class Block:
     shared_depth: int
 
 
+def _by_name(attributes: str) -> dict[str, str]:
+    return {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _hints(tag: str, attributes: str) -> int:
+    """The bits of the parts that an element's names hint at; an unseen one counts as a notice."""
+    if not attributes and tag in BIT:
+        return 0
+    given = _by_name(attributes)
+    names = [given.get(name, "") for name in ("class", "id", "role")]
+    if "-" in tag:
+        names.append(tag)
+    if tag in _FALLBACKS or "hidden" in given or _HIDING.search(given.get("style", "")):
+        names.append("notice")
+    return sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(" ".join(names))})
+
+
+def _stands_apart(tag: str, attributes: str) -> bool:
+    """Whether a custom or inline element needs a block of its own, to be judged by itself."""
+    if tag in _INLINE_BOXES:
+        return bool(attributes and _hints(tag, attributes) & _INTRUSIVE)
+    is_box = tag in _FALLBACKS or "-" in tag
+    return is_box and not attributes.endswith("/") and bool(_hints(tag, attributes))
+
+
+def _is_link(attributes: str) -> bool:
+    """An ``a`` element leads somewhere, unless it only names a place in the page."""
+    return "href" in attributes.lower() or not _by_name(attributes).keys() & {"id", "name"}
+
+
 def _child(parent: Element, tag: str, attributes: str) -> Element:
-    path = parent.path | BIT[tag]
-    if attributes:
-        words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
-        words += ["notice"] * bool(_HIDING.search(attributes))
-        if hints := sum({_HINT_OF.get(word.lower(), 0) for word in words}):
-            path = path & ~_NEAREST_HINTS | hints | hints << len(HINTS)
+    path = parent.path | BIT.get(tag, BIT["div"])
+    if hints := _hints(tag, attributes):
+        path = path & ~_NEAREST_HINTS | hints | hints << len(HINTS)
     return Element(tag, parent, path, parent.depth + 1)
 
 
 def split_blocks(page: str | None) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Any text is a page: stray end tags are ignored and open elements end where it does.
+    Any text is a page: stray end tags are ignored, a link that is left open ends with the element
+    around it, and open elements end where the page does.
     """
     blocks, runs, open_tags = [], [], Counter()
-    current, link_chars, in_link, shared_depth = Element("", None), 0, False, 0
+    current, link_chars, around_link, shared_depth = Element("", None), 0, None, 0
 
     def end_block() -> None:
         nonlocal link_chars, shared_depth
@@ -107,8 +140,10 @@ def split_blocks(page: str | None) -> list[Block]:
         link_chars = 0
 
     def close() -> str:
-        nonlocal current, shared_depth
+        nonlocal current, shared_depth, around_link
         closed, current = current, current.parent
+        if closed is around_link:
+            around_link = None
         current.chars += closed.chars
         open_tags[closed.tag] -= 1
         shared_depth = min(shared_depth, current.depth)
@@ -118,20 +153,20 @@ def split_blocks(page: str | None) -> list[Block]:
     for text, _, is_end, tag, attributes in zip(*[parts] * (_MARKUP.groups + 1)):
         if text:
             runs.append(_decoded(text) if "&" in text else text)
-            link_chars += len(runs[-1]) if in_link else 0
+            link_chars += len(runs[-1]) if around_link else 0
         tag = tag and tag.lower()
         if tag == "a":
-            in_link = not is_end
+            around_link = current if not is_end and _is_link(attributes) else None
         elif tag == "br":
             runs.append(" ")
-        elif tag in _CLOSED_BY:
+        elif tag and (tag in _CLOSED_BY or open_tags[tag] or _stands_apart(tag, attributes)):
             if runs:
                 end_block()
             if is_end:
                 while open_tags[tag] and close() != tag:
                     pass
                 continue
-            while current.tag in _CLOSED_BY[tag]:
+            while current.tag in _CLOSED_BY.get(tag, ()):
                 close()
             if tag != "hr":
                 current = _child(current, tag, attributes)

@@ -148,6 +148,12 @@ class Layout:
         interruption, self._use_of_names = self._part(part), usual
         return interruption
 
+    def _intrusion(self) -> str:
+        """An advert or a notice in the middle of a paragraph."""
+        part = self._random.choice(["advert", "notice"])
+        name = self._random.choice(HINTS[part].split())
+        return f'<span class="{name}">{self._text(1, 40, part)}</span>'
+
     def _passage(self) -> str:
         def cells(tag: str, most_words: int) -> str:
             return self._several(2, 5, lambda: self._tagged(tag, 1, most_words, "content"))
@@ -155,6 +161,8 @@ class Layout:
         if self._maybe(0.8):
             linked = f" {self._tagged('a', 1, 6)} {self._text(3, 40)}" * self._maybe(0.2)
             text = self._text(1 if self._maybe(0.2) else 12, 160, "content") + linked
+            if self._maybe(0.04):
+                text += self._intrusion() + self._text(1, 60, "content") * self._maybe(0.7)
             return f"<{self._paragraph}>{text}</{self._paragraph}>"
         makers = [
             lambda: self._tagged("h2 h2 h3 h4", 1, 12, "content") + self._passage(),

@@ -37,6 +37,11 @@ LAYOUTS = [
     "<noscript>{X}</noscript><div class=footer>{X}</div>",
     "<div><ul><li><a>{x}</a><li><a>{x}</a></ul></div><div><p>{X}</p></div><div><h1>{T}</h1><p>{A}"
     "<p>{A}<p>{A}<p>{A}</div><div><h3>{x}</h3><p>{X}</p><p>{X}</p></div><div><p>{X}</p></div>",
+    "<a name=top><div><a href=/>{x}</a> <a href=/b>{x}</div><div><h1>{T}</h1><p>{A}<p>{A}<p>{A}"
+    "</div><div>© {x}</div>",
+    "<cookie-banner>{X}</cookie-banner><article><h1>{T}</h1><p title='the hidden truth'>{A}</p>"
+    "<p>{A} <span class=sponsored><span>{x}</span> {x}</span> {A}</p><video>{x}</video><p>{A}</p>"
+    "</article><site-footer>{X}</site-footer>",
 ]
 
 
@@ -65,13 +70,24 @@ def weights(spark, data_root):
         ("<div title='a>b'>a</span></p><svg/>b<svg>c</svg></div></div>d", ["a", "b", "d"]),
         ("a<p class='never closed", ["a"]),
         ("&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";", ["A\ufffd"]),
+        ("a<span hidden>b<span>c</span>d</span>e<span>f</span><x-y>g</x-y>", [*"abcd", "efg"]),
     ],
-    ids=["hidden", "inline", "references", "stray", "cut", "long references"],
+    ids=["hidden", "inline", "references", "stray", "cut", "long references", "inline boxes"],
 )
 def test_blocks_hold_the_visible_text(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
 
 
+def test_only_the_text_of_real_links_counts_as_linked():
+    page = "<a name=top>one<nav><a href=/>two</nav>three<a id=x HREF=y><h2>four</h2>five</a>"
+    assert [block.link_chars for block in split_blocks(page)] == [0, 3, 0, 4, 4]
+
+
+def test_words_in_other_attributes_are_no_hints():
+    plain, titled = split_blocks("<p>a<p title='a hidden class=ad, display:none'>b")
+    assert titled.element.path == plain.element.path
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in recurrent.initial_weights(5, random).items()}
