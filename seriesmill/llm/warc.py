@@ -5,6 +5,7 @@ records that refer to it. Files are streamed, so their size does not matter to m
 """
 
 import hashlib
+import io
 import itertools
 import re
 import uuid
@@ -21,11 +22,14 @@ from seriesmill.llm.batches import byte_slices
 from seriesmill.llm.frames import join_lookup, whole_row
 from seriesmill.llm.text import decodable, utf8
 from seriesmill.llm.warc_format import (
+    Damage,
     DamagedArchive,
+    Record,
     compressed_record,
     labelled_digest,
     parse_digest,
     read_records,
+    salvage_records,
 )
 from seriesmill.sources.filesystems import connect, create_file
 from seriesmill.sources.tasks import expand_rows
@@ -35,11 +39,12 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
 _NOT_IN_A_FIELD = re.compile(r"[\x00-\x20\x7f]")
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES, _BUFFER_BYTES = 4 << 20, 1 << 20
 
 _RECORDS = (
     "offset long, record_id string, record_type string, page_id long, url string, date string, "
-    "refers_to_record string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to_record string, payload_digest string, payload_bytes long, payload binary, "
+    "damage string"
 )
 
 
@@ -120,38 +125,49 @@ def write_archives(
     return materialize(_with_revisits(pages, least_revisit_bytes).mapInArrow(write, "path string"))
 
 
-def _rows_of_archive(file: dict) -> Iterator[tuple]:
-    file_system, location = connect(file["path"])
-    with file_system.open_input_stream(location, compression=None, buffer_size=1 << 20) as stream:
-        try:
-            for offset, fields, payload in read_records(stream):
-                if fields.get("warc-type") == "revisit":
-                    algorithm, stated = parse_digest(fields.get("warc-payload-digest", "sha1:"))
-                    content = (stated.hex() if stated and algorithm == "sha1" else None), None, None
-                else:
-                    content = hashlib.sha1(payload).hexdigest(), len(payload), payload
-                page_id = fields.get("warc-page-id", "")
-                yield (
-                    offset,
-                    *map(fields.get, ["warc-record-id", "warc-type"]),
-                    int(page_id) if page_id.removeprefix("-").isdecimal() else None,
-                    *map(fields.get, ["warc-target-uri", "warc-date", "warc-refers-to"]),
-                    *content,
-                )
-        except DamagedArchive as error:
-            raise DamagedArchive(f"{file['path']}, {error}") from error
-
-
-def read_archives(files: DataFrame) -> DataFrame:
+def _record_row(record: Record | Damage) -> tuple:
+    fields, content, damage = {}, (None, None, None), None
+    if isinstance(record, Damage):
+        damage = f"{record.end - record.offset} bytes lost: {record.fault}"
+    elif (fields := record.fields).get("warc-type") == "revisit":
+        algorithm, stated = parse_digest(fields.get("warc-payload-digest", "sha1:"))
+        content = (stated.hex() if stated and algorithm == "sha1" else None), None, None
+    else:
+        content = hashlib.sha1(record.payload).hexdigest(), len(record.payload), record.payload
+    page_id = fields.get("warc-page-id", "")
+    return (
+        record.offset,
+        *map(fields.get, ["warc-record-id", "warc-type"]),
+        int(page_id) if page_id.removeprefix("-").isdecimal() else None,
+        *map(fields.get, ["warc-target-uri", "warc-date", "warc-refers-to"]),
+        *content,
+        damage,
+    )
+
+
+def read_archives(files: DataFrame, salvage: bool = False) -> DataFrame:
     """One row per record of the archives at ``path``, with its fields and its ``payload``.
 
-    Framing and digests are verified, and damage fails the job with the file and the offset.
+    Framing and digests are verified, and damage fails the job with the file and the offset. With
+    ``salvage``, each damaged stretch instead becomes a row with only its ``offset`` and ``damage``,
+    and reading goes on at the next sound record.
+
     ``payload_digest`` is a SHA-1 in hex. A revisit has the digest but neither size nor payload;
     see ``resolve_revisits``. Absent fields are null. Null paths and empty files give no rows, a
     repeated path is read once, and other columns are ignored.
     """
+    records = salvage_records if salvage else read_records
+
+    def rows_of_archive(file: dict) -> Iterator[tuple]:
+        file_system, location = connect(file["path"])
+        with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as stream:
+            try:
+                yield from map(_record_row, records(stream))
+            except DamagedArchive as error:
+                raise DamagedArchive(f"{file['path']}, {error}") from error
+
     paths = across_cores(files.select("path").dropna().distinct())
-    return expand_rows(paths, _RECORDS, _rows_of_archive)
+    return expand_rows(paths, _RECORDS, rows_of_archive)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP = zlib.MAX_WBITS | 16
+_MEMBER_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CONTINUED_LINE = re.compile(r"\r\n[ \t]+")
+# Archives keep an HTTP head as it came, and some servers end its lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
 _READ_BYTES, _INFLATE_BYTES = 16 << 10, 1 << 20
 
 
@@ -25,6 +28,14 @@ class Record(NamedTuple):
     payload: bytes
 
 
+class Damage(NamedTuple):
+    """The bytes from ``offset`` up to ``end`` hold no sound record; the first has this fault."""
+
+    offset: int
+    end: int
+    fault: str
+
+
 def labelled_digest(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
@@ -52,6 +63,7 @@ class _Members:
 
     def __init__(self, stream: BinaryIO):
         self._stream, self._unused, self._read = stream, b"", 0
+        self._inflater = zlib.decompressobj(_GZIP)
 
     @property
     def offset(self) -> int:
@@ -64,7 +76,7 @@ class _Members:
         return bool(self._unused)
 
     def next_member(self) -> Iterator[bytes]:
-        inflater = zlib.decompressobj(_GZIP)
+        self._inflater = inflater = zlib.decompressobj(_GZIP)
         while not inflater.eof:
             if not self.has_input():
                 raise ValueError("the file ends inside the record")
@@ -72,6 +84,20 @@ class _Members:
             self._unused = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
             yield chunk
 
+    def skip_member(self, start: int) -> None:
+        """Leave the member that began at ``start`` for the next place where one could begin."""
+        if self._inflater.eof:
+            return
+        self._stream.seek(start + 1)
+        self._unused, self._read = b"", start + 1
+        while more := self._stream.read(_READ_BYTES):
+            self._unused = self._unused[1 - len(_MEMBER_START) :] + more
+            self._read += len(more)
+            if (found := self._unused.find(_MEMBER_START)) >= 0:
+                self._unused = self._unused[found:]
+                return
+        self._unused = b""
+
 
 def _framed(chunks: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
     """The fields and the block of a member, inflating no further than its length allows."""
@@ -105,19 +131,45 @@ def _verify(fields: Mapping[str, str], name: str, content: bytes) -> None:
             raise ValueError(f"it does not match its {name}")
 
 
+def _next_record(members: _Members) -> Record:
+    offset = members.offset
+    fields, block = _framed(members.next_member())
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block[_HTTP_HEAD_END.search(block).end() :] if is_http else block
+    _verify(fields, "warc-block-digest", block)
+    if fields.get("warc-type") == "revisit":
+        # It states the digest of a payload that another record holds, so only the form is checked.
+        parse_digest(fields.get("warc-payload-digest", "sha1:"))
+    else:
+        _verify(fields, "warc-payload-digest", payload)
+    return Record(offset, fields, payload)
+
+
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of a stream in order, holding one at a time; damage is a ``DamagedArchive``."""
     members = _Members(stream)
     while members.has_input():
         offset = members.offset
         try:
-            fields, block = _framed(members.next_member())
-            is_http = fields.get("content-type", "").startswith("application/http")
-            payload = block.partition(_BLANK_LINE)[2] if is_http else block
-            _verify(fields, "warc-block-digest", block)
-            # A revisit states the digest of a payload that another record holds.
-            if fields.get("warc-type") != "revisit":
-                _verify(fields, "warc-payload-digest", payload)
+            yield _next_record(members)
         except (ValueError, zlib.error) as error:
             raise DamagedArchive(f"record at byte {offset}: {error}") from error
-        yield Record(offset, fields, payload)
+
+
+def salvage_records(stream: BinaryIO) -> Iterator[Record | Damage]:
+    """The sound records of a seekable stream and the damaged stretches between them, in order."""
+    members, damage = _Members(stream), None
+    while members.has_input():
+        offset = members.offset
+        try:
+            record = _next_record(members)
+        except (ValueError, zlib.error) as error:
+            members.skip_member(offset)
+            damage = (damage or Damage(offset, offset, str(error)))._replace(end=members.offset)
+            continue
+        if damage:
+            yield damage
+        damage = None
+        yield record
+    if damage:
+        yield damage

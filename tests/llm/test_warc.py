@@ -7,9 +7,18 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from seriesmill.llm.warc import read_archives, resolve_revisits, write_archives
-from seriesmill.llm.warc_format import DamagedArchive, compressed_record, read_records
+from seriesmill.llm.warc_format import (
+    Damage,
+    DamagedArchive,
+    Record,
+    compressed_record,
+    labelled_digest,
+    read_records,
+    salvage_records,
+)
 from tests.llm.corpus import as_on_a_cluster, bag, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -71,6 +80,16 @@ def test_records_of_other_writers_are_read_from_their_offsets():
     assert (offset, fields["x-note"], payload) == (len(first), "two lines", block)
 
 
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_an_http_head_ends_at_its_first_blank_line(line_end):
+    payload = b"one\r\n\r\ntwo\n\nthree"
+    digest = labelled_digest(hashlib.sha1(payload).digest())
+    fields = {"Content-Type": "application/http", "WARC-Payload-Digest": digest}
+    block = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", payload])
+    [record] = read_records(io.BytesIO(compressed_record(fields, block)))
+    assert record.payload == payload
+
+
 # A record that the cases below corrupt on purpose.
 SOUND = gzip.decompress(compressed_record({"WARC-Type": "resource"}, b"payload"))
 
@@ -92,3 +111,36 @@ SOUND = gzip.decompress(compressed_record({"WARC-Type": "resource"}, b"payload")
 def test_damage_is_reported(archive, complaint):
     with pytest.raises(DamagedArchive, match=complaint):
         list(read_records(io.BytesIO(archive)))
+
+
+def test_damage_to_any_byte_of_a_record_costs_no_other_record():
+    payloads = [b"first", b"second " * 9, random.Random(0).randbytes(40_000)]
+    first, second, third = (compressed_record({"WARC-Type": "resource"}, one) for one in payloads)
+    for place in range(10, len(second)):
+        # The middle record is corrupted or cut on purpose, after gzip's unchecked head.
+        flipped = second[:place] + bytes([second[place] ^ 0xFF]) + second[place + 1 :]
+        for broken in (flipped, second[:place]):
+            before, damage, after = salvage_records(io.BytesIO(first + broken + third))
+            assert (before.payload, after.payload) == (payloads[0], payloads[2])
+            assert (damage.offset, damage.end) == (len(first), len(first + broken))
+
+
+@pytest.mark.parametrize("junk_bytes", range(16_380, 16_388))
+def test_a_record_after_junk_is_found_across_reads(junk_bytes):
+    junk = bytes(junk_bytes)
+    found = list(salvage_records(io.BytesIO(junk + gzip.compress(SOUND) + junk)))
+    assert [type(one) for one in found] == [Damage, Record, Damage]
+    assert found[0].end == found[1].offset == found[2].end - found[2].offset == junk_bytes
+
+
+def test_a_damaged_file_fails_the_job_unless_it_is_salvaged(spark, tmp_path):
+    sound, broken = gzip.compress(SOUND), gzip.compress(SOUND.replace(b"payload", b"paylord"))
+    (tmp_path / "a.warc.gz").write_bytes(sound + broken + sound[:-3] + sound)
+    files = spark.createDataFrame([(str(tmp_path / "a.warc.gz"),)], "path string")
+    lost = len(broken + sound) - 3
+    assert bag(resolve_revisits(read_archives(files, salvage=True)), "payload", "damage") == {
+        (b"payload", None): 2,
+        (None, f"{lost} bytes lost: it does not match its warc-block-digest"): 1,
+    }
+    with pytest.raises(PythonException, match=f"a.warc.gz, record at byte {len(sound)}"):
+        read_archives(files).collect()
