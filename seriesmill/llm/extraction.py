@@ -6,6 +6,7 @@ page: the same paragraph is article after the headline and a comment after the s
 """
 
 import itertools
+import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -21,22 +22,35 @@ from seriesmill.llm.page_blocks import PATH_NAMES, Block, split_blocks
 from seriesmill.llm.page_layouts import Layout, declared_labels
 from seriesmill.llm.text import decodable
 
-_WORD_BUCKETS, _PATH_BYTES, _SHAPES = 256, (len(PATH_NAMES) + 7) // 8, 12
+_WORD_BUCKETS, _PATH_BYTES, _SHAPES = 256, (len(PATH_NAMES) + 7) // 8, 14
 _SLICE_BYTES, _BLOCKS_AT_ONCE = 2 << 20, 4_096
 _PAGES_PER_UPDATE = 24
 
 Shaped = tuple[Block, tuple[float, ...]]
 
 
+def _steps_from_headline(blocks: Sequence[Block]) -> Iterator[float]:
+    """How many levels above the last headline lies the element around it and each block."""
+    top = "h1" if any(block.element.tag == "h1" for block in blocks) else "h2"
+    headline_depth, shared_depth = math.inf, 0
+    for block in blocks:
+        shared_depth = min(shared_depth, block.shared.depth)
+        if block.element.tag == top:
+            headline_depth = shared_depth = block.element.depth
+            top = "h1"
+        yield headline_depth - shared_depth
+
+
 def _shaped(blocks: Sequence[Block]) -> Iterator[Shaped]:
     """Each block of a page with its length, its links, and where the page's text is around it."""
     total = sum(len(block.text) - block.link_chars for block in blocks) or 1
     holders = [block.element.parent or block.element for block in blocks]
     richest = max((holder.near_chars for holder in holders), default=0) or 1
-    next_shared = [block.shared_depth for block in blocks[1:]] + [0]
-    for block, holder, shared_after in zip(blocks, holders, next_shared):
+    next_shared = [block.shared.depth for block in blocks[1:]] + [0]
+    places = zip(blocks, holders, next_shared, _steps_from_headline(blocks))
+    for block, holder, shared_after, from_headline in places:
         element, outer = block.element, holder.parent or holder
-        descent, ascent = element.depth - block.shared_depth, element.depth - shared_after
+        descent, ascent = element.depth - block.shared.depth, element.depth - shared_after
         shape = (
             min(len(block.text).bit_length(), 10) / 5,
             2 * block.link_chars / max(len(block.text), 1),
@@ -50,6 +64,8 @@ def _shaped(blocks: Sequence[Block]) -> Iterator[Shaped]:
             min(ascent, 4) / 2,
             descent <= 1,
             ascent <= 1,
+            from_headline <= 1,
+            from_headline <= 2,
         )
         yield block, shape
 

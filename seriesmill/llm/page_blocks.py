@@ -52,6 +52,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names that describe what an element has or is filed under, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -59,26 +61,28 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """A block element; ``path`` has the ``BIT`` of each tag and hint from the root down to it.
 
-    Of the characters outside links, ``chars`` counts all within it, and ``near_chars`` those in
-    the blocks that it or its children hold directly.
+    ``parent`` and ``depth`` pass over mere wrappers, which hold no other ``blocks``. Of the
+    characters outside links, ``chars`` counts all within it, and ``near_chars`` those in the blocks
+    that it or its children hold directly.
     """
 
     tag: str
     parent: "Element | None"
     path: int = 0
     depth: int = 0
+    blocks: int = 0
     chars: int = 0
     near_chars: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text; ``shared_depth`` is that of the deepest element around it and the last one."""
+    """A run of text; ``shared`` is the deepest element around both it and the run before."""
 
     text: str
     element: Element
     link_chars: int
-    shared_depth: int
+    shared: Element
 
 
 def _by_name(attributes: str) -> dict[str, str]:
@@ -95,7 +99,8 @@ def _hints(tag: str, attributes: str) -> int:
         names.append(tag)
     if tag in _FALLBACKS or "hidden" in given or _HIDING.search(given.get("style", "")):
         names.append("notice")
-    return sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(" ".join(names))})
+    words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))
+    return sum({_HINT_OF.get(word.lower(), 0) for word in words})
 
 
 def _stands_apart(tag: str, attributes: str) -> bool:
@@ -115,7 +120,26 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     path = parent.path | BIT.get(tag, BIT["div"])
     if hints := _hints(tag, attributes):
         path = path & ~_NEAREST_HINTS | hints | hints << len(HINTS)
-    return Element(tag, parent, path, parent.depth + 1)
+    return Element(tag, parent, path)
+
+
+def _measure(elements: list[Element], blocks: list[Block]) -> None:
+    """Fill in the counts of the ``elements`` below the root, which come in page order."""
+    for block in blocks:
+        block.element.blocks += 1
+        block.element.chars += len(block.text) - block.link_chars
+    for element in reversed(elements):
+        element.parent.blocks += element.blocks
+        element.parent.chars += element.chars
+    for element in elements:
+        parent = element.parent
+        if parent.blocks == element.blocks:
+            element.parent, element.depth = parent.parent, parent.depth
+        else:
+            element.depth = parent.depth + 1
+    for block in blocks:
+        for near in filter(None, (block.element, block.element.parent)):
+            near.near_chars += len(block.text) - block.link_chars
 
 
 def split_blocks(page: str | None) -> list[Block]:
@@ -124,29 +148,26 @@ def split_blocks(page: str | None) -> list[Block]:
     Any text is a page: stray end tags are ignored, a link that is left open ends with the element
     around it, and open elements end where the page does.
     """
-    blocks, runs, open_tags = [], [], Counter()
-    current, link_chars, around_link, shared_depth = Element("", None), 0, None, 0
+    blocks, elements, runs, open_tags = [], [], [], Counter()
+    current = shared = Element("", None)
+    link_chars, around_link = 0, None
 
     def end_block() -> None:
-        nonlocal link_chars, shared_depth
+        nonlocal link_chars, shared
         if text := " ".join("".join(runs).split()):
-            blocks.append(Block(text, current, min(link_chars, len(text)), shared_depth))
-            shared_depth, chars = current.depth, len(text) - blocks[-1].link_chars
-            current.chars += chars
-            current.near_chars += chars
-            if current.parent:
-                current.parent.near_chars += chars
+            blocks.append(Block(text, current, min(link_chars, len(text)), shared))
+            shared = current
         runs.clear()
         link_chars = 0
 
     def close() -> str:
-        nonlocal current, shared_depth, around_link
+        nonlocal current, shared, around_link
         closed, current = current, current.parent
         if closed is around_link:
             around_link = None
-        current.chars += closed.chars
+        if closed is shared:
+            shared = current
         open_tags[closed.tag] -= 1
-        shared_depth = min(shared_depth, current.depth)
         return closed.tag
 
     parts = iter([*_MARKUP.split(page or ""), *[None] * _MARKUP.groups])
@@ -170,10 +191,10 @@ def split_blocks(page: str | None) -> list[Block]:
                 close()
             if tag != "hr":
                 current = _child(current, tag, attributes)
+                elements.append(current)
                 open_tags[tag] += 1
     end_block()
-    while current.parent:
-        close()
+    _measure(elements, blocks)
     return blocks
 
 

@@ -28,7 +28,7 @@ _PHRASES = {
     "extras": ["Share this", "Posted by", "Tags:", "Published on", "Follow us"],
 }
 _MISLEADING_WRAPPERS = [
-    '<div class="with-sidebar">{}</div>',
+    '<div class="sidebar-left">{}</div>',
     '<div class="fixed-header">{}</div>',
     "<form>{}</form>",
 ]
@@ -158,6 +158,9 @@ class Layout:
         def cells(tag: str, most_words: int) -> str:
             return self._several(2, 5, lambda: self._tagged(tag, 1, most_words, "content"))
 
+        def entry(term: str, meaning: str) -> str:
+            return self._tagged(term, 1, 12, "content") + self._tagged(meaning, 4, 90, "content")
+
         if self._maybe(0.8):
             linked = f" {self._tagged('a', 1, 6)} {self._text(3, 40)}" * self._maybe(0.2)
             text = self._text(1 if self._maybe(0.2) else 12, 160, "content") + linked
@@ -170,6 +173,7 @@ class Layout:
             lambda: f"<blockquote>{self._tagged('p', 4, 70, 'content')}</blockquote>",
             lambda: "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), cells("li", 40)),
             lambda: f"<table><tr>{cells('td', 12)}<tr>{cells('td', 12)}</table>",
+            lambda: f"<dl>{self._several(1, 4, lambda: entry('dt', 'dd'))}</dl>",
             self._interruption,
             self._interruption,
         ]
@@ -187,15 +191,26 @@ class Layout:
             opening = self._tagged(self._paragraph, 1 if self._maybe(0.2) else 12, 120, "content")
             return opening + self._several(1, 14, self._passage) * self._maybe(0.9)
 
+        def section() -> str:
+            heading = self._tagged("h2 h3", 1, 12, "content") * self._maybe(0.4)
+            return self._box("content", heading + run()) + self._interruption() * self._maybe(0.3)
+
         title = self._tagged("h1 h1 h1 h2", 1, 16, "content") * self._maybe(0.88)
         title += self._parts(extras=0.2)
         if self._maybe(0.15 + 0.3 * self._use_of_tags):
             title = self._box("header", title)
-        is_divided = self._maybe(0.2)
-        body = self._several(2, 4, lambda: self._box("content", run())) if is_divided else run()
+        body = self._several(2, 4, section) if self._maybe(0.25) else run()
         ending = self._parts(extras=0.2, sidebar=0.08, comments=0.1)
         return self._box("content", title + self._nested(body, 0.3) + ending, "article")
 
+    def _grid(self) -> str:
+        """A page laid out by a table, whose article may be one cell of text with line breaks."""
+        lines = self._several(2, 9, lambda: self._text(8, 120, "content") + "<br>")
+        cells = [self._random.choice([lines, self._article()]), self._parts(menu=0.7, sidebar=0.3)]
+        self._random.shuffle(cells)
+        rows = [[self._parts(header=0.5, menu=0.7)], cells, [self._parts(footer=0.9)]]
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(row) for row in rows)}</table>"
+
     def _page(self) -> str:
         before = self._parts(menu=0.2, advert=0.15, notice=0.05)
         after = self._parts(extras=0.15, advert=0.15, sidebar=0.2, comments=0.45, form=0.2)
@@ -223,6 +238,8 @@ class Layout:
         elif kind < 0.1:
             self._use_of_names = 1
             page = self._parts(menu=1, advert=0.5, sidebar=0.4, form=0.3, footer=0.8)
+        elif kind < 0.15:
+            page = self._grid()
         else:
             page = self._page()
         blocks = split_blocks(page)

@@ -42,6 +42,10 @@ LAYOUTS = [
     "<cookie-banner>{X}</cookie-banner><article><h1>{T}</h1><p title='the hidden truth'>{A}</p>"
     "<p>{A} <span class=sponsored><span>{x}</span> {x}</span> {A}</p><video>{x}</video><p>{A}</p>"
     "</article><site-footer>{X}</site-footer>",
+    "<div><a>{x}</a> <a>{x}</a></div><div><div><h2>{T}</h2></div><div><p>{A}</p></div>"
+    "<div><p>{A}</p></div><div><p>{A}</p></div></div><div><a>{x}</a> © {x}</div>",
+    "<table><tr><td><a>{x}</a> | <a>{x}</a><tr><td><b>{T}</b><br>{A}<br>{A}<td><a>{x}</a><br>"
+    "<a>{x}</a><tr><td>© {x}</table>",
 ]
 
 
@@ -83,9 +87,21 @@ def test_only_the_text_of_real_links_counts_as_linked():
     assert [block.link_chars for block in split_blocks(page)] == [0, 3, 0, 4, 4]
 
 
-def test_words_in_other_attributes_are_no_hints():
-    plain, titled = split_blocks("<p>a<p title='a hidden class=ad, display:none'>b")
-    assert titled.element.path == plain.element.path
+@pytest.mark.parametrize(
+    "attributes", ["title='a hidden class=ad, display:none'", "class='has-comments tag-cookies'"]
+)
+def test_words_that_do_not_name_an_element_are_no_hints(attributes):
+    plain, described = split_blocks(f"<p>a<p {attributes}>b")
+    assert described.element.path == plain.element.path
+
+
+def test_mere_wrappers_do_not_change_where_a_block_stands():
+    def places(page: str) -> list[tuple]:
+        blocks = split_blocks(page)
+        return [(b.element.depth, b.shared.depth, b.element.parent.near_chars) for b in blocks]
+
+    wrapped = "<div><p>a</p><div><div><div><p>bb</div><div><div><p>ccc"
+    assert places(wrapped) == places("<p>a<div><p>bb<p>ccc") == [(1, 0, 1), (2, 0, 5), (2, 1, 5)]
 
 
 def test_gradients_equal_finite_differences():
