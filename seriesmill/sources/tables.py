@@ -7,7 +7,7 @@ Nothing is erased, so earlier versions stay readable until someone expires them.
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ _ERA, _BUCKET = "_era", "_bucket"
 # The file in which ``replace`` tells other tools which subfolder to read.
 CURRENT_NOTE = "_CURRENT"
 
+# How many hash buckets new partitioned tables get, and the file whose name records it for each.
+BUCKETS_SETTING, _BUCKETS_NOTE = "spark.seriesmill.tableBuckets", "_BUCKETS_"
+
 # A glob pattern for the subfolders: first version, last version and a random part.
 VERSION_FOLDER = f"v{'[0-9]' * 6}*-{'[0-9]' * 6}*-{'[0-9a-f]' * 8}"
 
@@ -30,7 +33,8 @@ VERSION_FOLDER = f"v{'[0-9]' * 6}*-{'[0-9]' * 6}*-{'[0-9a-f]' * 8}"
 class Partitioning(NamedTuple):
     """Folders by an ``era``, such as the year or day, and by a hash bucket of the ``id_column``.
 
-    Both must follow from the table's keys and stay the same for as long as the table lives.
+    Both must follow from the table's keys. A new table has so many ``buckets`` unless the session
+    has ``BUCKETS_SETTING``, and keeps its number for as long as it lives.
     """
 
     era: Column
@@ -113,7 +117,7 @@ class Table:
         """All stored rows in the partitions of ``rows`` and, if ``onwards``, in later eras too."""
         if not self.partitioning or not self._live(before):
             return self.read(before)
-        places, era = rows.withColumns(self.partitioning.columns()), F.col(_ERA)
+        places, era = rows.withColumns(self._partition_columns), F.col(_ERA)
         touched = [
             F.when(F.col(_BUCKET) == bucket, era >= min(eras) if onwards else era.isin(eras))
             for bucket, eras in places.groupBy(_BUCKET).agg(F.collect_set(_ERA)).collect()
@@ -173,6 +177,19 @@ class Table:
             rows = rows.join(known, self.keys, "left_anti").select(rows.columns)
         return self.upsert(rows, version)
 
+    @cached_property
+    def _partition_columns(self) -> dict[str, Column]:
+        """A row's era and its bucket, among as many buckets as the table was made with."""
+        buckets = self.partitioning.buckets
+        if notes := glob(self.spark, f"{self.path}/{_BUCKETS_NOTE}*"):
+            buckets = int(notes[0].rpartition(_BUCKETS_NOTE)[2])
+        elif not self._writes():
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(buckets)))
+            if buckets < 1:
+                raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
+            write_note(self.spark, f"{self.path}/{_BUCKETS_NOTE}{buckets}", "")
+        return self.partitioning._replace(buckets=buckets).columns()
+
     def _fold(self, version: int) -> None:
         """Join every few writes into one, and every few of those in turn.
 
@@ -221,7 +238,7 @@ class Table:
         if self.partitioning:
             partition_by = _ERA, _BUCKET
             # Ranges give a small partition one file and still split a large one over many tasks.
-            rows = rows.withColumns(self.partitioning.columns())
+            rows = rows.withColumns(self._partition_columns)
             rows = rows.repartitionByRange(task_count(self.spark), *partition_by, *self.keys)
         writer = rows.write.partitionBy(*partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import materialize, scratch_folder
-from seriesmill.sources.tables import Table
-from tests.support import assert_same_rows, frame
+from seriesmill.sources.partitions import by_id
+from seriesmill.sources.tables import BUCKETS_SETTING, Table
+from tests.support import assert_same_rows, frame, settings
 
 SCHEMA = "key int, value int"
 
@@ -34,6 +35,21 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path, write):
     assert_same_rows(table.read(), [(1, 2)])
 
 
+@pytest.mark.parametrize("later", [{}, {BUCKETS_SETTING: "3"}])
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path, later):
+    def table() -> Table:
+        return Table(spark, str(tmp_path), ["key"], partitioning=by_id("key"))
+
+    stored = [(key, 0) for key in range(200)]
+    with settings(spark, {BUCKETS_SETTING: "21"}):
+        table().insert(frame(spark, stored, SCHEMA))
+    assert len(list(tmp_path.glob("v*/_era=0/_bucket=*"))) == 21
+    with settings(spark, later):
+        added = table().insert(frame(spark, [(5, 1), (77, 1), (200, 1)], SCHEMA))
+    assert_same_rows(added, [(200, 1)])
+    assert_same_rows(table().read(), [*stored, (200, 1)])
+
+
 def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["key"], fold_every=2)
     dice, expected = random.Random(1), []
