@@ -78,7 +78,8 @@ def predict_revisions(lines: DataFrame, catalog: DataFrame, cutoff: datetime) ->
     scored, probability = observations.filter(~is_past), F.lit(_RATE_WITHOUT_CASES)
     for depth in range(1, len(_TRAITS) + 1):
         group, rate = _TRAITS[:depth], f"rate_{depth}"
-        scored = salted_join(scored, rates.select(*group, rate).distinct(), group, "left")
+        group_rates = rates.select(*group, rate).distinct()
+        scored = salted_join(scored, group_rates, group, "left", is_short=True)
         probability = F.coalesce(rate, probability)
     return scored.select(
         *OBSERVATION_KEY, "first_released_at", "revised", probability.alias("probability")

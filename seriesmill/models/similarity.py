@@ -114,8 +114,9 @@ def into_buckets(shapes: DataFrame, seed: int = 1) -> DataFrame:
         )
         if not crowded_count:
             return reduce(DataFrame.unionByName, parts)
-        split = materialize(_split_buckets(salted_join(parts[-1], crowded, ["bucket"]), seed))
-        parts[-1:] = salted_join(parts[-1], crowded, ["bucket"], "left_anti"), split
+        in_crowds = salted_join(parts[-1], crowded, ["bucket"], is_short=True)
+        split = materialize(_split_buckets(in_crowds, seed))
+        parts[-1:] = salted_join(parts[-1], crowded, ["bucket"], "left_anti", is_short=True), split
 
 
 def _best_in_tile(seekers: pa.Table, members: pa.Table) -> pa.Table:

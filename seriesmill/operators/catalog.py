@@ -41,7 +41,8 @@ def with_labels(rows: DataFrame, catalog: DataFrame, code_lists: DataFrame) -> D
     for code_type in CODE_TYPES:
         labels = code_lists.filter(F.col("code_type") == code_type).select("code", "label")
         code = f"{code_type}_code"
-        labelled = salted_join(labelled, labels.toDF(code, f"{code_type}_label"), [code], "left")
+        labels = labels.toDF(code, f"{code_type}_label")
+        labelled = salted_join(labelled, labels, [code], "left", is_short=True)
     return labelled.select(*rows.columns, "title", *[f"{name}_label" for name in CODE_TYPES])
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.hierarchy import ancestors
-from seriesmill.operators.joins import SALTS, hot_key_salts, join_on_few_keys, salted_join
+from seriesmill.operators.joins import (
+    SALTS,
+    hot_key_salts,
+    join_on_few_keys,
+    null_safe_join,
+    salted_join,
+    salted_null_safe_join,
+)
 from seriesmill.operators.ordering import number_rows, with_preceding
 from seriesmill.plans import named_queries
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -87,6 +94,19 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark):
             assert max(tasks.values()) < 1500
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_null_safe_salting_spreads_a_hot_key_without_a_broadcast(spark, explain, hot):
+    keys = f"CASE WHEN id < 3000 THEN {hot} ELSE id END AS feed", "nullif(id DIV 4000, 0) AS year"
+    rows = spark.range(6000).selectExpr("id", *keys)
+    lookup = rows.filter("id BETWEEN 2998 AND 5000").withColumnRenamed("id", "people")
+    with settings(spark, MANY_SLICES):
+        joined = salted_null_safe_join(rows, lookup, ["feed", "year"])
+        assert "Broadcast" not in explain(joined) + explain(salted_join(rows, lookup, ["feed"]))
+        assert_same_rows(joined, null_safe_join(rows, lookup, ["feed", "year"]))
+        tasks = Counter(row[-1] for row in rows_of(joined.select("*", F.spark_partition_id())))
+        assert max(tasks.values()) < 3000
+
+
 def test_order_is_kept_across_the_slices_of_a_hot_group(spark):
     dice = random.Random(4)
     cells = [(dice.choice("hhhhab"), n, n if dice.random() < 0.02 else None) for n in range(600)]
