@@ -11,6 +11,7 @@ from seriesmill.functions.delimited import utf8_text
 from seriesmill.functions.documents import parse_document
 from seriesmill.layout import InputKeys
 from seriesmill.operators.cleaning import Profile, clean_population, clean_series
+from seriesmill.operators.joins import shuffled
 from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 from seriesmill.operators.report_log import SUMMARY_FIGURES, as_text, feed_logs
@@ -61,7 +62,7 @@ def _population_inputs(documents: DataFrame, profile: Profile) -> DataFrame:
 
 def _with_input(feeds: DataFrame, key: str, found: DataFrame) -> DataFrame:
     """Join what was ``found`` under ``key``; a feed keeps the first ``reason`` for its failure."""
-    found = found.withColumn("verdict", F.struct("reason")).drop("reason")
+    found = shuffled(found.withColumn("verdict", F.struct("reason")).drop("reason"))
     problem = F.when(F.col("verdict").isNull(), "absent").otherwise(F.col("verdict.reason"))
     reason = F.coalesce("reason", F.concat(F.lit(f"{key}: "), problem))
     return feeds.join(found, "feed_id", "left").withColumn("reason", reason).drop("verdict")

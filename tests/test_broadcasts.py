@@ -54,3 +54,9 @@ def test_feed_reports_do_not_broadcast_the_population(run):
     rows, broadcast = run("bucket_analytics")
     assert rows == [(1, "analytics complete", 300.0, None, 1, 1)]
     assert "population" not in broadcast
+
+
+def test_landed_documents_are_not_broadcast(run):
+    rows, broadcast = run("landing_to_log")
+    assert (1, "summary", 1, "analytics complete", 300.0, None, 1) in rows
+    assert not broadcast & {"records", "population"}
