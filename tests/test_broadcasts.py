@@ -60,3 +60,9 @@ def test_landed_documents_are_not_broadcast(run):
     rows, broadcast = run("landing_to_log")
     assert (1, "summary", 1, "analytics complete", 300.0, None, 1) in rows
     assert not broadcast & {"records", "population"}
+
+
+def test_a_triggered_run_broadcasts_neither_documents_nor_figures(run):
+    rows, broadcast = run("recompute_on_arrival")
+    assert rows == [(1, 1, 9, "analytics complete", 300.0, None, 1, 1)]
+    assert not broadcast & {"content", "records", "population"}
