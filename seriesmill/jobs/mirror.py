@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import concurrently, materialize, qualified
 from seriesmill.layout import OBJECT_KEY
-from seriesmill.operators.joins import salted_join
+from seriesmill.operators.joins import salted_join, shuffled
 from seriesmill.operators.links import file_links, index_requests, manifest, rejected_links
 from seriesmill.operators.snapshots import NEW, STALE, UPDATED, sync_action
 from seriesmill.sources.buckets import BucketStore
@@ -88,12 +88,13 @@ def mirror_feeds(
         lambda: materialize(web.pages(index_requests(feeds))),
         lambda: materialize(inventory.filter(is_mirrored)),
     )
-    wanted = manifest(file_links(pages)).filter(is_mirrored).join(stored, OBJECT_KEY, "left")
+    listed = manifest(file_links(pages)).filter(is_mirrored)
+    wanted = listed.join(shuffled(stored), OBJECT_KEY, "left")
     with store.staging() as staging:
         downloads = download(wanted, web, output, staging)
         failed = publish(output, failed_feeds=_failed_feeds(pages, downloads))["failed_feeds"]
         actions = publish(output, actions=_plan(downloads, stored, failed))["actions"]
         outdated = actions.filter(F.col("action").isin(NEW, UPDATED))
-        store.commit(downloads.join(outdated, OBJECT_KEY, "left_semi"))
+        store.commit(downloads.join(shuffled(outdated), OBJECT_KEY, "left_semi"))
     store.retire(actions.filter(F.col("action") == STALE), run_id)
     return MirrorRun(run_id, actions, failed)

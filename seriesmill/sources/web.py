@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import task_count
 from seriesmill.functions.urls import without_fragment
+from seriesmill.operators.joins import shuffled
 from seriesmill.operators.responses import is_success, newest_responses
 from seriesmill.operators.snapshots import with_fingerprint
 from seriesmill.sources.filesystems import connect
@@ -185,7 +186,7 @@ class RecordedWeb(Web):
         answers = recorded.select(F.col("url").alias("address"), "status", good_body)
         return (
             requests.withColumn("address", without_fragment(F.col("url")))
-            .join(answers, "address", "left")
+            .join(shuffled(answers), "address", "left")
             .drop("address")
             .withColumn("error", F.when(F.col("status").isNull(), "no answer"))
         )

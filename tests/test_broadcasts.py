@@ -66,3 +66,9 @@ def test_a_triggered_run_broadcasts_neither_documents_nor_figures(run):
     rows, broadcast = run("recompute_on_arrival")
     assert rows == [(1, 1, 9, "analytics complete", 300.0, None, 1, 1)]
     assert not broadcast & {"content", "records", "population"}
+
+
+def test_the_daily_chain_gives_no_task_all_files_or_figures(run):
+    rows, broadcast = run("ingest_to_reports")
+    assert (1, "series_population", "PRS30006032", 2015, "Q01", 1.5, 300, None, None) in rows
+    assert not broadcast & {"html", "content", "object_key", "records", "population"}
