@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import scratch_folder
 from seriesmill.functions.urls import without_fragment
+from seriesmill.operators.joins import shuffled
 from seriesmill.operators.links import page_links
 from seriesmill.sources.web import Web
 
@@ -34,7 +35,7 @@ def crawl(feeds: DataFrame, web: Web) -> DataFrame:
         )
         if depth:
             visited = reader.parquet(levels).filter(is_directory)
-            found = found.join(visited, ["feed_id", "url"], "left_anti")
+            found = found.join(shuffled(visited), ["feed_id", "url"], "left_anti")
         found.write.parquet(f"{levels}/depth={depth}")
         frontier = reader.parquet(f"{levels}/depth={depth}").filter(is_directory).drop("depth")
         if frontier.isEmpty():

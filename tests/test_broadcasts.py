@@ -72,3 +72,9 @@ def test_the_daily_chain_gives_no_task_all_files_or_figures(run):
     rows, broadcast = run("ingest_to_reports")
     assert (1, "series_population", "PRS30006032", 2015, "Q01", 1.5, 300, None, None) in rows
     assert not broadcast & {"html", "content", "object_key", "records", "population"}
+
+
+def test_a_crawl_broadcasts_neither_pages_nor_visited_directories(run):
+    rows, broadcast = run("crawl_directories")
+    assert sorted(rows) == [(1, "old/notes", 1), (1, SERIES_KEY, 0)]
+    assert not broadcast
