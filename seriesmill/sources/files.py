@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import files_at, materialize
 from seriesmill.functions.documents import RECORDS_MEMBER, parse_document
 from seriesmill.operators.cleaning import OBSERVATION_KEY, SERIES_COLUMNS
+from seriesmill.operators.ordering import sort_in_slices
 from seriesmill.operators.records import FIGURE_COLUMNS, document_problem, record_cells
 from seriesmill.operators.series_files import file_lines, unreadable_files
 from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_ranges
@@ -101,7 +102,7 @@ def write_series_file(lines: DataFrame, path: str) -> None:
     ]
     # An empty string is written in quotes, so a line without values is not taken for a blank one.
     filled = lines.fillna("", [*OBSERVATION_KEY, "value"])
-    filled.orderBy("line_id").select(*cells).write.csv(path, **_TAB_SEPARATED)
+    sort_in_slices(filled, "line_id").select(*cells).write.csv(path, **_TAB_SEPARATED)
 
 
 def read_json_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from seriesmill.operators.joins import (
 )
 from seriesmill.operators.ordering import number_rows, with_preceding
 from seriesmill.plans import named_queries
+from seriesmill.sources.files import read_series_file, write_series_file
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -119,6 +120,36 @@ def test_order_is_kept_across_the_slices_of_a_hot_group(spark):
         assert_same_rows(number_rows(rows, ["place"], "n"), [(*row, row[1] + 1) for row in cells])
 
 
+@pytest.fixture
+def slices_of_fifty(monkeypatch):
+    monkeypatch.setattr("seriesmill.operators.ordering.SLICE_ROWS", 50, raising=False)
+
+
+def test_more_rows_make_more_slices_with_a_task_each(spark, slices_of_fifty):
+    rows = spark.range(1000).selectExpr(
+        "id % 10 = 0 AS key", "999 - id AS place", "if(id % 170 = 3, id, NULL) AS value"
+    )
+    in_order = Window.partitionBy("key").orderBy("place")
+    last = F.last("value", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    for result, expected in (
+        (number_rows(rows, ["place"], "n", ["key"]), F.row_number().over(in_order)),
+        (with_preceding(rows, ["key"], ["place"], F.col("value"), "last"), last),
+    ):
+        found = rows_of(result.select("*", F.spark_partition_id()))
+        assert_same_rows([row[:-1] for row in found], rows.select("*", expected))
+        assert max(Counter(row[-1] for row in found).values()) <= 75
+
+
+def test_a_long_series_file_is_sorted_in_small_parts(spark, tmp_path, slices_of_fifty):
+    lines = [(n, None, "S", "2020", "Q01", str(n), "P") for n in range(1000)]
+    unordered = frame(spark, random.Random(5).sample(lines, len(lines)), "observations")
+    write_series_file(unordered, f"{tmp_path}/file")
+    parts = [part.read_text().splitlines()[1:] for part in (tmp_path / "file").glob("part-*")]
+    assert max(map(len, parts)) <= 75
+    read = read_series_file(spark, f"{tmp_path}/file").select("line_id", "value")
+    assert [int(value) for _, value in sorted(rows_of(read))] == list(range(1000))
+
+
 def test_running_counts_do_not_depend_on_the_slices(spark, mixed_dataset):
     estimate = named_queries()["approx_series_counts"]
     in_one_slice = rows_of(estimate(spark, mixed_dataset).select("released_at", "series_so_far"))
