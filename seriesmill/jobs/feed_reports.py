@@ -110,7 +110,7 @@ class FeedReports:
         ]
         stored = Reports(*concurrently(self.spark, *writes))
         figures = summarize_reports(stored, _BY_FEED)
-        summary = inputs.join(figures, "feed_id", "left").fillna(FAILED, ["status"])
+        summary = inputs.join(shuffled(figures), "feed_id", "left").fillna(FAILED, ["status"])
         summary = summary.select(*figures.columns, "reason")
         logs = [partial(self._write_log, log_as, stored, summary)] if log_as else []
         concurrently(self.spark, partial(self._summary.upsert, summary), *logs)

@@ -7,6 +7,7 @@ from seriesmill.jobs.daily_chain import report_on_arrivals
 from seriesmill.jobs.feed_reports import FeedReports
 from seriesmill.jobs.landing import land_validated
 from seriesmill.operators.cleaning import Profile
+from seriesmill.operators.joins import shuffled
 from seriesmill.plans.events import EVENT_DAY_SQL
 from seriesmill.plans.inputs import restore_buckets
 from seriesmill.plans.reports import BEST_YEAR_SQL
@@ -58,7 +59,7 @@ def recompute_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     triggers = refresh_on_arrival(
         events, lambda: BucketSnapshot(load(spark, data_dir, "bucket_objects")), reports, output
     )
-    return triggers.join(reports.summary().drop("reason"), "feed_id")
+    return triggers.join(shuffled(reports.summary().drop("reason")), "feed_id")
 
 
 RECOMPUTE_ON_ARRIVAL_SQL = f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.cluster import across_cores, qualified
 from seriesmill.layout import OBJECT_KEY
+from seriesmill.operators.joins import shuffled_if_long
 from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_ranges, stored_blocks
 from seriesmill.sources.folders import BucketFolders
 from seriesmill.sources.tasks import expand_rows, for_each_row
@@ -42,11 +43,11 @@ class BucketSnapshot:
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Return the wanted objects with their ``content``."""
-        return self.objects.join(wanted, OBJECT_KEY, "left_semi")
+        return self.objects.join(shuffled_if_long(wanted), OBJECT_KEY, "left_semi")
 
     def open_text(self, wanted: DataFrame) -> TextFiles:
         """Return the wanted objects as text files, reading the table once."""
-        return stored_blocks(self.objects, wanted)
+        return stored_blocks(self.objects, shuffled_if_long(wanted))
 
 
 class BucketStore:

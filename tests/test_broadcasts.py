@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from seriesmill.operators.joins import BROADCAST_ROWS
 from seriesmill.plans import named_queries
-from tests.support import at, rows_of, write_dataset
+from seriesmill.sources.buckets import BucketSnapshot, object_of_each
+from seriesmill.sources.tables import Table
+from tests.support import at, frame, rows_of, write_dataset
 
 # The site, its series file and its population document are made up for these tests.
 SITE = "https://files.example/open/"
@@ -15,7 +18,27 @@ DOCUMENT = '{"data": [{"Year": 2015, "Population": 300}]}'
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch, capsys):
+def broadcast_for(spark, monkeypatch, capsys):
+    """Give the columns that a result, or any write on the way to it, plans to broadcast."""
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+
+    def explained_writer(rows):
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    monkeypatch.setattr(frames, "write", property(explained_writer))
+
+    def columns(result) -> set[str]:
+        result.explain("formatted")
+        inputs = re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out)
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    return columns
+
+
+@pytest.fixture
+def run(spark, tmp_path, broadcast_for):
     """Run a query on one feed; give its rows and the columns that any step plans to broadcast."""
     dataset = write_dataset(
         tmp_path,
@@ -32,20 +55,11 @@ def run(spark, tmp_path, monkeypatch, capsys):
         ],
         object_events=[(9, 1, "population.json", "created", len(DOCUMENT), at(), at())],
     )
-    frames = type(spark.range(0))
-    writer_of = frames.write.fget
-
-    def explained_writer(rows):
-        rows.explain("formatted")
-        return writer_of(rows)
-
-    monkeypatch.setattr(frames, "write", property(explained_writer))
 
     def rows_and_broadcasts(name: str) -> tuple[list[tuple], set[str]]:
         result = named_queries()[name](spark, dataset)
-        result.explain("formatted")
-        inputs = re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out)
-        return rows_of(result), set(re.findall(r"(\w+)#", " ".join(inputs)))
+        broadcast = broadcast_for(result)
+        return rows_of(result), broadcast
 
     return rows_and_broadcasts
 
@@ -78,3 +92,36 @@ def test_a_crawl_broadcasts_neither_pages_nor_visited_directories(run):
     rows, broadcast = run("crawl_directories")
     assert sorted(rows) == [(1, "old/notes", 1), (1, SERIES_KEY, 0)]
     assert not broadcast
+
+
+def test_a_triggered_run_broadcasts_neither_summaries_nor_triggers(run):
+    rows, broadcast = run("recompute_on_arrival")
+    assert rows == [(1, 1, 9, "analytics complete", 300.0, None, 1, 1)]
+    assert broadcast <= {"feed_id"}
+
+
+@pytest.mark.parametrize(("count", "broadcast"), [(3, {"key"}), (BROADCAST_ROWS + 1, set())])
+def test_only_a_short_redelivery_is_broadcast(spark, tmp_path, broadcast_for, count, broadcast):
+    table = Table(spark, str(tmp_path), ["key"])
+    table.insert(spark.range(count).toDF("key"))
+    added = table.insert(spark.range(count + 1).toDF("key"))
+    assert broadcast_for(added) == broadcast
+    assert rows_of(added) == [(count,)]
+
+
+def test_reading_a_table_does_not_broadcast_many_changed_keys(spark, tmp_path, broadcast_for):
+    table = Table(spark, str(tmp_path), ["key"])
+    for value, count in enumerate([BROADCAST_ROWS + 3, BROADCAST_ROWS + 1, 1]):
+        table.upsert(spark.range(count).selectExpr("id AS key", f"{value} AS value"))
+    counts = table.read().groupBy("value").count()
+    assert not broadcast_for(counts)
+    assert sorted(rows_of(counts)) == [(0, 2), (1, BROADCAST_ROWS), (2, 1)]
+
+
+def test_a_snapshot_does_not_broadcast_many_wanted_objects(spark, broadcast_for):
+    objects = [(feed_id, SERIES_KEY, at(), SERIES) for feed_id in (-1, 1)]
+    buckets = BucketSnapshot(frame(spark, objects, "bucket_objects"))
+    wanted = object_of_each(spark.range(BROADCAST_ROWS + 1).toDF("feed_id"), SERIES_KEY)
+    for found in (buckets.read(wanted), buckets.open_text(wanted).headers):
+        assert not broadcast_for(found)
+        assert rows_of(found.select("feed_id")) == [(1,)]
