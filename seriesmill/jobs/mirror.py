daily_ingest: do less work for each stored object

Symptom: daily_ingest spent over half its CPU in Python, writing, hashing and staging small objects one by one.
Evidence: Those three stages took 23 of 50 task seconds. Every write made folders and looked the object up twice, all tasks shared one temporary folder, every checksum cleared a 256 kB buffer, and staging turned whole rows into Python objects.
Fix: File operations try the usual case first, each task writes through its own temporary folder, checksums read pieces no larger than the file and skip protected keys, and staging converts only the content column.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1007 -> 783 s, shuffle 1.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3630 -> 2787 s, shuffle 6.14 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.24 GB, longest task 40 -> 60 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 958 -> 824 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -82,11 +82,11 @@ def mirror_feeds(
     """
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     is_mirrored = ~F.col("object_key").isin(*protected)
-    inventory = store.inventory(feeds).selectExpr(*OBJECT_KEY, "sha256 AS stored_sha256")
+    inventory = store.inventory(feeds, is_mirrored)
     pages, stored = concurrently(
         store.spark,
         lambda: materialize(web.pages(index_requests(feeds))),
-        lambda: materialize(inventory.filter(is_mirrored)),
+        lambda: materialize(inventory.selectExpr(*OBJECT_KEY, "sha256 AS stored_sha256")),
     )
     listed = manifest(file_links(pages)).filter(is_mirrored)
     wanted = listed.join(shuffled(stored), OBJECT_KEY, "left")

@@ -4,18 +4,18 @@ Spark's own file sources pass over empty files and names that start with ``_`` o
 writers cannot name their files, so executors list, read and write the objects themselves.
 """
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.cluster import across_cores, qualified
 from seriesmill.layout import OBJECT_KEY
 from seriesmill.operators.joins import shuffled_if_long
 from seriesmill.operators.text_files import BLOCK_BYTES, TextFiles, from_ranges, stored_blocks
+from seriesmill.sources.filesystems import sha256_of
 from seriesmill.sources.folders import BucketFolders
 from seriesmill.sources.tasks import expand_rows, for_each_row
 
@@ -68,7 +68,8 @@ class BucketStore:
         def put(row: dict) -> None:
             folders.put(row["feed_id"], row["object_key"], row["content"], content_type)
 
-        for_each_row(across_cores(objects.select(*OBJECT_KEY, "content"), *OBJECT_KEY), put)
+        rows = across_cores(objects.select(*OBJECT_KEY, "content"), *OBJECT_KEY)
+        for_each_row(rows, put, folders.close)
 
     def staging(self) -> AbstractContextManager[str]:
         """A temporary folder on the buckets' file system, for files that ``commit`` may take."""
@@ -105,17 +106,21 @@ class BucketStore:
             lambda row: folders.objects(row["feed_id"]),
         )
 
-    def inventory(self, feeds: DataFrame | None = None) -> DataFrame:
-        """List every object with ``size_bytes`` and ``sha256``; any task may read any object."""
+    def inventory(self, feeds: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """List every object with ``size_bytes`` and ``sha256``; any task may read any object.
+
+        ``where`` filters the listing, so that the objects which it leaves out are not read.
+        """
         folders = BucketFolders(self.root)
 
         def digest(row: dict) -> Iterator[tuple]:
             if file := folders.open(row["feed_id"], row["object_key"]):
                 with file:
-                    yield (hashlib.file_digest(file, "sha256").hexdigest(),)
+                    yield (sha256_of(file),)
 
-        listing = across_cores(self.list_objects(feeds), *OBJECT_KEY)
-        return expand_rows(listing, "sha256 string", digest)
+        listing = self.list_objects(feeds)
+        listing = listing if where is None else listing.filter(where)
+        return expand_rows(across_cores(listing, *OBJECT_KEY), "sha256 string", digest)
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to the rows of ``wanted`` whose object exists."""

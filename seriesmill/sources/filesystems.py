@@ -1,5 +1,6 @@
 """Direct access from Python to the files behind the locations that Spark uses."""
 
+import hashlib
 import io
 import shutil
 import uuid
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 _BUFFER_BYTES = 1 << 20
+_DIGEST_BYTES = 1 << 18
 
 # The largest object that S3 copies by itself.
 _SERVER_COPY_BYTES = 5 * 10**9
@@ -32,9 +34,13 @@ def is_object_store(file_system: fs.FileSystem) -> bool:
 
 def move(file_system: fs.FileSystem, source: str, target: str) -> None:
     """Rename a file, making the target's folder if need be."""
-    if not is_object_store(file_system):
+    try:
+        file_system.move(source, target)
+    except OSError:
+        if is_object_store(file_system):
+            raise
         file_system.create_dir(target.rpartition("/")[0])
-    file_system.move(source, target)
+        file_system.move(source, target)
 
 
 def put_in_place(file_system: fs.FileSystem, staged: str, target: str) -> None:
@@ -61,6 +67,17 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
         file_system.move(unfinished, path)
 
 
+def sha256_of(file: pa.NativeFile) -> str:
+    """The checksum of an open file, read in pieces that are no larger than the file.
+
+    ``hashlib.file_digest`` clears a full buffer first, which costs more than hashing a small file.
+    """
+    digest, piece_bytes = hashlib.sha256(), min(file.size(), _DIGEST_BYTES)
+    while piece := file.read(piece_bytes):
+        digest.update(piece)
+    return digest.hexdigest()
+
+
 def lines_in_range(file_system: fs.FileSystem, path: str, wanted: dict) -> bytes:
     """The whole lines that begin from the ``start`` up to the ``end`` of the ``wanted`` range.
 

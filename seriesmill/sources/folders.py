@@ -1,13 +1,12 @@
 """File operations on the bucket folders below one root, as a single task performs them."""
 
-import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote, unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from seriesmill.sources.filesystems import (
     connect,
@@ -51,10 +50,13 @@ class BucketFolders:
 
     A key that would leave its folder (``../x``), is too long for a file name or clashes with a
     folder (``a`` beside ``a/b``) is stored under an escaped name, which listings translate back.
+    Every call to the file system is a round trip, so the usual case is tried first and the folder
+    is examined only if that fails.
     """
 
     def __init__(self, root: str):
         self.root = root
+        self._incoming: str | None = None
 
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
@@ -67,10 +69,21 @@ class BucketFolders:
     def _below_root(self, *names) -> str:
         return "/".join([self._connection[1], *map(str, names)])
 
+    def _unfinished_path(self) -> str:
+        # Tasks that create their files in one folder wait for each other at its lock.
+        if self._incoming is None:
+            folder = self._below_root(INCOMING, uuid.uuid4().hex)
+            self._files.create_dir(folder)
+            self._incoming = folder
+        return f"{self._incoming}/{uuid.uuid4().hex}"
+
+    def _file_at(self, feed_id: int, path: str) -> fs.FileInfo | None:
+        info = self._files.get_file_info(self._below_root(feed_id, path))
+        return info if info.is_file else None
+
     def _locate(self, feed_id: int, key: str) -> fs.FileInfo | None:
-        paths = [key, _escaped_path(key)] if _is_safe_path(key) else [_escaped_path(key)]
-        found = (self._files.get_file_info(self._below_root(feed_id, path)) for path in paths)
-        return next((info for info in found if info.is_file), None)
+        plain = self._file_at(feed_id, key) if _is_safe_path(key) else None
+        return plain or self._file_at(feed_id, _escaped_path(key))
 
     def _clashes(self, feed_id: int, key: str) -> bool:
         names = key.split("/")
@@ -113,25 +126,35 @@ class BucketFolders:
         path = info.path if info else self._usual_path(feed_id, key)
         return lines_in_range(self._files, path, wanted)
 
-    def open(self, feed_id: int, key: str) -> io.BufferedReader | None:
+    def open(self, feed_id: int, key: str) -> NativeFile | None:
         """Open an object for reading, or return None if there is no such object."""
-        info = self._locate(feed_id, key)
-        return io.BufferedReader(self._files.open_input_file(info.path)) if info else None
+        try:
+            return self._files.open_input_file(self._usual_path(feed_id, key))
+        except OSError:
+            info = self._locate(feed_id, key)
+            return self._files.open_input_file(info.path) if info else None
 
     def put(self, feed_id: int, key: str, content: bytes, content_type: str | None = None) -> None:
         """Create or replace an object; readers see the old bytes or the new, never a part."""
         if is_object_store(self._files):
             self._store(self._usual_path(feed_id, key), content, content_type)
             return
-        self._files.create_dir(self._below_root(INCOMING))
-        unfinished = self._below_root(INCOMING, uuid.uuid4().hex)
+        unfinished = self._unfinished_path()
         self._store(unfinished, content, content_type)
         self._move_in(unfinished, feed_id, key)
 
+    def close(self) -> None:
+        """Remove the folder that ``put`` has made for its unfinished files, if any."""
+        if self._incoming is not None:
+            self._files.delete_dir(self._incoming)
+            self._incoming = None
+
     def _move_in(self, path: str, feed_id: int, key: str) -> None:
-        existing, target = self._locate(feed_id, key), self._usual_path(feed_id, key)
+        # Only an object with an escaped name can lie elsewhere than at its usual path.
+        existing = self._file_at(feed_id, _escaped_path(key)) and self._locate(feed_id, key)
+        target = existing.path if existing else self._usual_path(feed_id, key)
         try:
-            put_in_place(self._files, path, existing.path if existing else target)
+            put_in_place(self._files, path, target)
         except OSError:
             if not _is_safe_path(key) or not self._clashes(feed_id, key):
                 raise
@@ -150,8 +173,11 @@ class BucketFolders:
     def commit(self, feed_id: int, key: str, staged: str) -> None:
         """Make a file of a ``staging`` folder an object; one that has moved counts as done."""
         path = self._connection[1] + staged.removeprefix(self.root.rstrip("/"))
-        if self._files.get_file_info(path).is_file or not self._locate(feed_id, key):
+        try:
             self._move_in(path, feed_id, key)
+        except OSError:
+            if self._files.get_file_info(path).is_file or not self._locate(feed_id, key):
+                raise
 
     def retire(self, feed_id: int, key: str, run_id: str) -> None:
         """Take an object out of its bucket and keep it under ``_retired/<run_id>``.

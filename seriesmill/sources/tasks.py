@@ -1,6 +1,6 @@
 """Input and output that executors perform row by row."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +12,18 @@ _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 
 
-def expand_rows(rows: DataFrame, added: str, work: Callable[[dict], Iterable[tuple]]) -> DataFrame:
-    """Repeat each row once per tuple that ``work`` yields for it, with the ``added`` columns."""
-    added_schema = StructType.fromDDL(added)
+def expand_rows(
+    rows: DataFrame,
+    added: str,
+    work: Callable[[dict], Iterable[tuple]],
+    consumed: Sequence[str] = (),
+) -> DataFrame:
+    """Repeat each row once per tuple that ``work`` yields for it, with the ``added`` columns.
+
+    If columns are named as ``consumed``, ``work`` sees only these and the result leaves them out.
+    The others then stay in Arrow and never become Python objects.
+    """
+    kept_schema, added_schema = rows.drop(*consumed).schema, StructType.fromDDL(added)
     added_type = pa.struct(to_arrow_schema(added_schema))
 
     def extended(batch: pa.RecordBatch, origins: list[int], results: list[tuple]) -> pa.RecordBatch:
@@ -23,28 +32,38 @@ def expand_rows(rows: DataFrame, added: str, work: Callable[[dict], Iterable[tup
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            given = batch.select(consumed) if consumed else batch
+            kept = batch.select(kept_schema.names) if consumed else batch
             origins, results, size = [], [], 0
-            for origin, row in enumerate(batch.to_pylist()):
+            for origin, row in enumerate(given.to_pylist()):
                 for result in work(row):
                     origins.append(origin)
                     results.append(result)
                     size += sum(len(cell) for cell in result if isinstance(cell, bytes | str))
                     if len(results) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                        yield extended(batch, origins, results)
+                        yield extended(kept, origins, results)
                         origins, results, size = [], [], 0
             if results:
-                yield extended(batch, origins, results)
+                yield extended(kept, origins, results)
+
+    return rows.mapInArrow(expand, StructType([*kept_schema.toNullable(), *added_schema]))
 
-    return rows.mapInArrow(expand, StructType([*rows.schema.toNullable(), *added_schema]))
 
+def for_each_row(
+    rows: DataFrame, action: Callable[[dict], None], close: Callable[[], None] = lambda: None
+) -> None:
+    """Run ``action`` on every row, now. It must be idempotent, because tasks may be retried.
 
-def for_each_row(rows: DataFrame, action: Callable[[dict], None]) -> None:
-    """Run ``action`` on every row, now. It must be idempotent, because tasks may be retried."""
+    Every task ends by calling ``close``, also after a failure.
+    """
 
     def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(row)
+        try:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    action(row)
+        finally:
+            close()
         return iter(())
 
     rows.mapInArrow(act, "done boolean").write.format("noop").mode("append").save()

@@ -178,7 +178,7 @@ class RecordedWeb(Web):
         answers = with_fingerprint(self._look_up(requests, self.remote_files, "content"))
         changed = F.when(~F.equal_null("sha256", "stored_sha256"), F.col("content"))
         answers = answers.withColumn("content", changed)
-        return expand_rows(answers, "staged_path string", stage).drop("content")
+        return expand_rows(answers, "staged_path string", stage, consumed=["content"])
 
     @staticmethod
     def _look_up(requests: DataFrame, recorded: DataFrame, body: str) -> DataFrame:

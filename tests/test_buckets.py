@@ -1,8 +1,11 @@
 """Bucket folders, and text files read from them in blocks."""
 
+import hashlib
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from seriesmill.operators.series_files import file_lines, file_problems
 from seriesmill.operators.text_files import from_contents
 from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.folders import BucketFolders
+from seriesmill.sources.tasks import expand_rows
 from tests.awkward_rows import AWKWARD_ROWS, HEADER
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -66,6 +70,86 @@ def test_retiring_keeps_the_bytes_and_can_be_repeated(folders, tmp_path):
     assert (tmp_path / "_retired/run/1/dir/key").read_bytes() == b"precious"
 
 
+def staged_file(staging: str, name: str, content: bytes) -> str:
+    Path(staging.removeprefix("file:"), name).write_bytes(content)
+    return f"{staging}/{name}"
+
+
+def test_a_usual_object_takes_few_calls_to_the_file_system(folders, tmp_path, monkeypatch):
+    disk = MagicMock(wraps=fs.LocalFileSystem(), type_name="local")
+    monkeypatch.setattr("seriesmill.sources.folders.connect", lambda _: (disk, str(tmp_path)))
+
+    def calls(operation, *arguments) -> list[str]:
+        disk.reset_mock()
+        operation(1, *arguments)
+        return [name for name, *_ in disk.method_calls]
+
+    folders.put(1, "first", b"")
+    assert calls(folders.put, "second", b"") == ["open_output_stream", "get_file_info", "move"]
+    assert calls(folders.open, "second") == ["open_input_file"]
+    with folders.staging() as staging:
+        staged = staged_file(staging, "body", b"")
+        assert calls(folders.commit, "third", staged) == ["get_file_info", "move"]
+
+
+def test_every_writer_has_its_own_folder_for_unfinished_files(spark, folders, tmp_path):
+    other = BucketFolders(folders.root)
+    for writer in (folders, other):
+        writer.put(1, "key", b"old")
+    assert len(list((tmp_path / "_incoming").iterdir())) == 2
+    other.close()
+    BucketStore(spark, folders.root).write(frame(spark, [(1, "key", b"new")] * 2, OBJECTS))
+    folders.put(1, "later", b"")
+    folders.close()
+    assert not any((tmp_path / "_incoming").iterdir())
+    assert folders.open(1, "key").read() == b"new"
+
+
+def test_a_commit_can_be_repeated_but_a_lost_file_fails_it(folders):
+    with folders.staging() as staging:
+        staged = {key: staged_file(staging, str(n), key.encode()) for n, key in enumerate(KEYS)}
+        for key in KEYS * 2:
+            folders.commit(1, key, staged[key])
+        with pytest.raises(FileNotFoundError):
+            folders.commit(1, "lost", f"{staging}/lost")
+    assert sorted(key for key, _ in folders.objects(1)) == sorted(KEYS)
+    assert all(folders.open(1, key).read() == key.encode() for key in KEYS)
+
+
+def test_an_escaped_object_is_replaced_even_once_its_plain_name_is_free(folders):
+    folders.put(1, "file", b"in the way")
+    folders.put(1, "file/below", b"old")
+    folders.retire(1, "file", "run")
+    folders.put(1, "file/below", b"newer")
+    assert list(folders.objects(1)) == [("file/below", 5)]
+
+
+def test_folders_and_absent_names_are_no_objects(folders):
+    folders.put(1, "dir/file", b"")
+    assert not any(folders.open(1, key) for key in ("dir", "dir/file/below", "absent", "", ".."))
+    assert folders.open(None, "dir/file") is None
+
+
+def test_an_inventory_hashes_the_chosen_objects_whole(spark, folders):
+    contents = {key: key.encode() for key in KEYS} | {"large": bytes(range(251)) * 5000}
+    for key, content in (contents | {"left out": b"bytes"}).items():
+        folders.put(1, key, content)
+    found = BucketStore(spark, folders.root).inventory(where=F.col("object_key") != "left out")
+    expected = [
+        (1, key, len(content), hashlib.sha256(content).hexdigest())
+        for key, content in contents.items()
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_only_consumed_columns_reach_the_work_and_they_do_not_come_back(spark):
+    objects = [(1, "a", b"x"), (1, "a", b"x"), (None, None, None), (2, "", b"")]
+    seen = expand_rows(
+        frame(spark, objects, OBJECTS), "seen string", lambda row: [(repr(row),)], ["content"]
+    )
+    assert_same_rows(seen, [(*name, repr({"content": content})) for *name, content in objects])
+
+
 @pytest.mark.parametrize("block_bytes", [1, 17])
 def test_files_read_the_same_in_ranges_in_runs_of_lines_and_whole(spark, tmp_path, block_bytes):
     objects = frame(spark, AWKWARD_ROWS["bucket_objects"], "bucket_objects").drop("modified_at")
