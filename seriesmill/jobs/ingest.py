daily_ingest: compact each population document once

Symptom: daily_ingest ran the JSON compaction over every accepted answer twice, for the object and again for the size in its notice.
Evidence: The two stages that did so took 0.8 s of JVM CPU each for 4,573 documents.
Fix: The compact text is stored with the answers, which are written out anyway, and the bodies of rejected answers are no longer carried along.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1007 -> 783 s, shuffle 1.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3630 -> 2787 s, shuffle 6.14 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.24 GB, longest task 40 -> 60 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 958 -> 824 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -53,8 +53,10 @@ def ingest_feeds(feeds: DataFrame, web: Web, store: BucketStore, output: str) ->
     """
     mirror = mirror_feeds(feeds, web, store, output, protected=[POPULATION_KEY])
     mirrored = feeds.join(mirror.failed_feeds, "feed_id", "left_anti")
-    answers = materialize(check_responses(web.population(mirrored)))
-    accepted = answers.filter(F.col("rejection").isNull())
-    land(accepted, compact_json(F.col("body")), store, output, JSON_CONTENT_TYPE)
+    is_accepted = F.col("rejection").isNull()
+    # Both the object and its notice need the compact text, so it is stored with the answer.
+    document = F.when(is_accepted, compact_json(F.col("body")))
+    answers = materialize(check_responses(web.population(mirrored)).withColumn("body", document))
+    land(answers.filter(is_accepted), F.col("body"), store, output, JSON_CONTENT_TYPE)
     report = _report(feeds, mirror, answers, store.list_objects(feeds))
     return publish(output, ingest_report=report)["ingest_report"]

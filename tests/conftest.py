@@ -30,6 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all DataFrames that the test writes, in their order."""
+    frames, plans = type(spark.range(0)), []
+    writer_of = frames.write.fget
+
+    def explained_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frames, "write", property(explained_writer))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

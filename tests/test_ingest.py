@@ -171,6 +171,18 @@ def test_reports_follow_arrivals_and_nothing_else(spark, run, root, tmp_path):
     assert load(spark, output, NOTICES_TABLE).select("event_id").distinct().count() == 2
 
 
+def test_a_document_is_compacted_once_for_object_and_notice(
+    spark, run, root, tmp_path, written_plans
+):
+    report = run(ingest_feeds, SITE_CONTENT | {"2/dead": b"", "api/2": b""})
+    assert_same_rows(report.select("feed_id", "reason"), [(1, None), (2, "invalid json")])
+    document = b'{"data":[{"Year":2013,"Population":5}]}'
+    assert [path.read_bytes() for path in root.glob("*/population.json")] == [document]
+    notices = load(spark, f"{tmp_path}/output", NOTICES_TABLE)
+    assert rows_of(notices.select("feed_id", "size_bytes")) == [(1, len(document))]
+    assert sum(plan.count("regexp_replace(body") for plan in written_plans) == 1
+
+
 def test_a_landing_alone_triggers_reports_and_one_log(spark, root, tmp_path):
     (root / "1/pr.data.0.Current").write_bytes(HEADER + b"PRS30006032\t2013\tQ01\t1.5\t\n")
     answers = [(feed, feed, at(), 200, SITE_CONTENT["api/1"].decode()) for feed in (1, 2)]
