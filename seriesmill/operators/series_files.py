ingest_to_reports: split each block of a series file once

Symptom: Parsing the series files was the costliest stage of ingest_to_reports.
Evidence: It took 8 task seconds, 6 of them JVM CPU. Spark guards an inner explode with tests for a null or empty array and copies the expression into both, so every block was decoded and split into lines three times.
Fix: file_lines uses an outer explode, which needs no guard. The filter that drops the header also drops the row of an empty block.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1534 -> 1279 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5634 -> 3751 s, shuffle 7.78 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.35 GB, longest task 73 -> 62 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1492 -> 1291 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -61,11 +61,14 @@ def file_lines(files: TextFiles, columns: list[str] = SERIES_COLUMNS) -> DataFra
         *[(F.array_position("names", name) - 1).cast("int").alias(name) for name in columns]
     )
     cells = [F.get("cells", F.col("places")[name]).alias(name) for name in columns]
+    # An inner explode makes Spark split each block twice more, to test it for null and for no
+    # lines. Here such a block gives a row without ``line_no``, which is dropped with the header.
+    lines = F.posexplode_outer("lines").alias("pos", "line")
     return (
         _with_names(files.blocks)
         .filter(_problem(columns).isNull())
         .withColumn("places", places)
-        .select(*files.keys, "places", "lines_before", F.posexplode("lines").alias("pos", "line"))
+        .select(*files.keys, "places", "lines_before", lines)
         .withColumn("line_no", F.col("lines_before") + F.col("pos"))
         .filter(F.col("line_no") > 0)
         .withColumn("cells", once(raw_cells(F.col("line"))))

@@ -18,8 +18,11 @@ from seriesmill.operators.joins import (
     salted_null_safe_join,
 )
 from seriesmill.operators.ordering import number_rows, with_preceding
+from seriesmill.operators.series_files import file_lines
 from seriesmill.plans import named_queries
+from seriesmill.sources.buckets import BucketStore
 from seriesmill.sources.files import read_series_file, write_series_file
+from tests.awkward_rows import HEADER
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -68,6 +71,19 @@ def test_file_contents_are_hashed_before_any_shuffle(plan):
         assert shuffled and not any("content#" in columns for columns in shuffled), name
 
 
+def test_a_block_is_split_once_and_one_without_lines_gives_no_row(spark, tmp_path, explain):
+    # Made-up files: a repeated line around ranges of blank ones, no data, no bytes and no UTF-8.
+    line = b"A\t2013\tQ01\t1\t\n"
+    contents = [HEADER + line + b"\n" * 100 + line + b"B", HEADER, b"", HEADER + b"\xff"]
+    objects = [(feed_id, "file", content) for feed_id, content in enumerate(contents)]
+    store = BucketStore(spark, str(tmp_path), block_bytes=20)
+    store.write(frame(spark, objects, "feed_id bigint, object_key string, content binary"))
+    lines = file_lines(store.open_text(store.list_objects()))
+    assert explain(lines).count("array_remove(split(") == 1
+    expected = [(0, "file", line_no, "A", "2013", "Q01", "1", "") for line_no in (1, 2)]
+    assert_same_rows(lines, [*expected, (0, "file", 3, "B", None, None, None, None)])
+
+
 def test_leaders_are_cut_down_before_their_shuffle(plan):
     assert re.search(r"row_number\(\), 3, Partial", plan("sector_leaders"))
 
