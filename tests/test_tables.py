@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seriesmill.cluster import materialize, scratch_folder
 from seriesmill.sources.partitions import by_id
 from seriesmill.sources.tables import BUCKETS_SETTING, Table
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 SCHEMA = "key int, value int"
 
@@ -50,6 +50,31 @@ def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path, later)
     assert_same_rows(table().read(), [*stored, (200, 1)])
 
 
+def test_a_partitioned_write_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(None, 1), (1, None), (1, None), *[(key, 0) for key in range(200)]]
+    table = Table(spark, str(tmp_path), ["key"], partitioning=by_id("key"))
+    table.upsert(frame(spark, rows, SCHEMA).mapInArrow(counted, SCHEMA))
+    assert computed.value == len(rows)
+    assert_same_rows(table.read(), rows)
+    assert len(table.read().inputFiles()) == len(list(tmp_path.glob("v*/_era=0/_bucket=*")))
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS feed")
+    table = Table(spark, str(tmp_path), ["feed", "id"], partitioning=by_id("feed"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        stored = table.upsert(rows)
+    sizes = [count for _, count in rows_of(stored.groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
 def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["key"], fold_every=2)
     dice, expected = random.Random(1), []
