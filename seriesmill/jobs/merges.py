@@ -31,7 +31,12 @@ class ReleaseTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
-            spark, path, OBSERVATION_KEY, schema=_RELEASES, partitioning=by_year_and_series()
+            spark,
+            path,
+            OBSERVATION_KEY,
+            schema=_RELEASES,
+            partitioning=by_year_and_series(),
+            is_new=F.col("action") == "inserted",
         )
 
     def merge(self, lines: DataFrame) -> None:
@@ -40,7 +45,7 @@ class ReleaseTable:
         batch = newest_values(usable_lines(lines)).drop("line_id", "lines_seen")
         if version:
             batch = materialize(batch)
-        changes = merge_actions(batch, self.table.matching(batch))
+        changes = merge_actions(batch, self.table.matching(batch, exact=False))
         self.table.upsert(changes.withColumn("merge", F.lit(version)), version)
 
     def read(self) -> DataFrame:
